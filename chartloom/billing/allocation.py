@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from chartloom.billing.stays import with_stay
 from chartloom.functions.amounts import total
-from chartloom.operators.joins import lookup
+from chartloom.operators.hot_keys import split_lookup
 from chartloom.runtime.scratch import materialize
 from chartloom.sources.extract import INPATIENT, OUTPATIENT, Extract, comes_from
 from chartloom.sources.records import (
@@ -40,21 +40,21 @@ def unit_totals(receipts: DataFrame) -> DataFrame:
     )
 
 
-def lines_in_units(charge_lines: DataFrame, encounters: DataFrame) -> DataFrame:
-    """The lines of all patients with the ``unit_date`` of their bill.
+def lines_in_units(extract: Extract) -> DataFrame:
+    """The lines of all patients with the ``unit_date`` of their bill, parsed once and written down.
 
     Only inpatient lines need their stay looked up; the many outpatient lines pass unshuffled.
     """
     outpatient, inpatient = (
-        typed_lines(charge_lines.where(comes_from(src))).where(has("pt"))
+        typed_lines(extract["charge_lines"].where(comes_from(src))).where(has("pt"))
         for src in (OUTPATIENT, INPATIENT)
     )
-    in_stays = with_stay(inpatient, encounters)
+    in_stays = with_stay(inpatient, extract["encounters"])
 
     def billed_on(lines: DataFrame, day: str) -> DataFrame:
         return lines.select(*LINE_KEY, F.col(day).alias("unit_date"), "non_covered", "amount")
 
-    return billed_on(outpatient, "svc_date").union(billed_on(in_stays, "admit_date"))
+    return materialize(billed_on(outpatient, "svc_date").union(billed_on(in_stays, "admit_date")))
 
 
 def allocate(lines: DataFrame, totals: DataFrame) -> DataFrame:
@@ -83,7 +83,7 @@ def allocate(lines: DataFrame, totals: DataFrame) -> DataFrame:
         "paid_by_payer": (0.0, share * payer),
         "paid_by_patient": (own_charge * paid_ratio, None),
     }
-    return lookup(lines, class_totals, COVERAGE_CLASS).select(
+    return split_lookup(lines, class_totals, COVERAGE_CLASS, keys_like=lines).select(
         *lines.columns,
         *(
             F.round(F.when(F.col("non_covered"), own).otherwise(covered)).alias(name)
@@ -93,6 +93,5 @@ def allocate(lines: DataFrame, totals: DataFrame) -> DataFrame:
 
 
 def allocated_lines(extract: Extract) -> DataFrame:
-    """``allocate`` for a whole extract. The lines are needed twice, and so are parsed once."""
-    lines = materialize(lines_in_units(extract["charge_lines"], extract["encounters"]))
-    return allocate(lines, unit_totals(extract["receipts"]))
+    """``allocate`` for a whole extract."""
+    return allocate(lines_in_units(extract), unit_totals(extract["receipts"]))

@@ -12,10 +12,9 @@ from chartloom.billing.reports import (
     revenue_by_month,
     running_balances,
 )
-from chartloom.billing.stays import stay_days
+from chartloom.billing.stays import with_stay
 from chartloom.cdm.ids import VISIT_IDS, visit_keys
 from chartloom.mapping.routing import Router
-from chartloom.operators.joins import lookup
 from chartloom.sources.extract import INPATIENT, Extract, comes_from
 from chartloom.sources.records import has, typed_lines
 from chartloom.sources.warehouse import Warehouse
@@ -30,13 +29,8 @@ def inpatient_line_stays(spark: SparkSession, source: str, target: str | None =
     """Find the stay, and so the visit, that each inpatient charge line belongs to."""
     extract = Extract.at(spark, source)
     lines = typed_lines(extract["charge_lines"].where(comes_from(INPATIENT))).where(has("pt"))
-    stay_ids = (
-        VISIT_IDS.extend(Warehouse(spark, target), visit_keys(extract))
-        .where(F.col("src") == INPATIENT)
-        .select("pt", F.col("visit_date").alias("admit_date"), "visit_occurrence_id")
-    )
-    days = lookup(stay_days(lines, extract["encounters"]), stay_ids, ["pt", "admit_date"])
-    return lookup(lines, days, ["pt", "svc_date"]).select(
+    visits = VISIT_IDS.extend(Warehouse(spark, target), visit_keys(extract))
+    return with_stay(lines, extract["encounters"], visits).select(
         *"pt svc_date order_no code amount admit_date discharge_date visit_occurrence_id".split()
     )
 

@@ -7,6 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chartloom.operators.hot_keys import split_lookup
 from chartloom.operators.intervals import latest_covering
 from chartloom.operators.joins import lookup
 from chartloom.sources.extract import INPATIENT, comes_from
@@ -26,14 +27,18 @@ def stays(encounters: DataFrame) -> DataFrame:
     )
 
 
-def stay_days(rows: DataFrame, encounters: DataFrame, day: str = "svc_date") -> DataFrame:
-    """For each patient and ``day`` of ``rows``, the covering stay that began last, if any.
+def with_stay(lines: DataFrame, encounters: DataFrame, visits: DataFrame | None = None) -> DataFrame:
+    """Add the ``admit_date`` and ``discharge_date`` of each line's stay, null if it has none.
 
-    Stays overlap, so this can be an older stay that outlasts a newer one.
+    Stays overlap. Of those that cover the line's day the one that began last counts, which can be
+    an older stay that outlasts a newer one. Given the id map ``visits``, its id is added too.
     """
-    return latest_covering(rows, stays(encounters), "pt", day, "admit_date", "discharge_date")
-
-
-def with_stay(lines: DataFrame, encounters: DataFrame) -> DataFrame:
-    """Add ``admit_date`` and ``discharge_date``, which are null for a line outside every stay."""
-    return lookup(lines, stay_days(lines, encounters), ["pt", "svc_date"])
+    days = latest_covering(
+        lines, stays(encounters), "pt", "svc_date", start="admit_date", end="discharge_date"
+    )
+    if visits is not None:
+        stay_ids = visits.where(F.col("src") == INPATIENT).select(
+            "pt", F.col("visit_date").alias("admit_date"), "visit_occurrence_id"
+        )
+        days = lookup(days, stay_ids, ["pt", "admit_date"])
+    return split_lookup(lines, days, ["pt", "svc_date"], keys_like=lines)

@@ -36,7 +36,7 @@ def _once_per_visit(confirmed: DataFrame, links: Links) -> DataFrame:
     """One row per patient, day, code and visit: a main diagnosis if any, then the first entered."""
     secondary = ~F.col("row_i").eqNullSafe(MAIN_DIAGNOSIS_ROW)
     chosen = (
-        links.to_visit(confirmed, "svc_date")
+        links.to_visit(confirmed, "svc_date", keys_like=confirmed)
         .groupBy("pt", "svc_date", "code", "visit_occurrence_id")
         .agg(F.min(F.struct(secondary.alias("secondary"), "entry")).alias("first"))
     )
@@ -47,7 +47,8 @@ def _once_per_visit(confirmed: DataFrame, links: Links) -> DataFrame:
         "condition_status_concept_id": status.otherwise(concepts.PRIMARY_DIAGNOSIS),
         "condition_source_value": as_text("first.entry.dx_code", SOURCE_VALUE_LENGTH),
     }
-    return links.to_person(links.to_provider(chosen.withColumns(columns).drop("first")))
+    rows = chosen.withColumns(columns).drop("first")
+    return links.to_provider(links.to_person(rows, keys_like=confirmed))
 
 
 def _with_concepts(rows: DataFrame, code_concepts: DataFrame, end_date: Column) -> DataFrame:

@@ -9,7 +9,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chartloom.billing.allocation import allocated_lines
+from chartloom.billing.allocation import lines_in_units
 from chartloom.cdm.conditions import conditions
 from chartloom.cdm.cost import costs
 from chartloom.cdm.ids import EVENT_IDS, PERSON_IDS, PROVIDER_IDS, SHARED_KEYS, VISIT_IDS
@@ -85,6 +85,22 @@ class Conversion:
     extract: Extract
     maps: CodeMaps
     keyed: Mapping[IdMap, DataFrame]
+    billed_lines: DataFrame | None = None
+
+    @classmethod
+    def for_tables(
+        cls,
+        extract: Extract,
+        warehouse: Warehouse,
+        tables: Collection[str],
+        maps: CodeMaps | None = None,
+    ) -> Conversion:
+        """Store the ids that ``tables`` need. Lines meanwhile find their bills, which needs none."""
+        steps = {"ids": partial(cls.with_ids, extract, warehouse, id_maps_of(tables), maps)}
+        if "cost" in tables:
+            steps["billing units"] = partial(lines_in_units, extract)
+        done = run_steps(extract.spark, steps)
+        return replace(done["ids"], billed_lines=done.get("billing units"))
 
     @classmethod
     def with_ids(
@@ -159,7 +175,8 @@ class Conversion:
                 events = self.events[concepts.MEASUREMENT]
                 return measurements(events, extract["lab_devices"], maps, self.links)
             case "cost":
-                return costs(allocated_lines(extract), self.events)
+                lines = lines_in_units(extract) if self.billed_lines is None else self.billed_lines
+                return costs(lines, self.events, extract["receipts"])
             case "note":
                 return notes(extract["clinical_notes"], self.links)
             case _:

@@ -7,10 +7,11 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chartloom.billing.allocation import allocate, unit_totals
 from chartloom.cdm.ids import EVENT_IDS
 from chartloom.model import concepts
 from chartloom.operators.frames import union_all
-from chartloom.operators.joins import lookup
+from chartloom.operators.hot_keys import split_lookup
 from chartloom.sources.extract import CARE_SETTINGS
 from chartloom.sources.records import LINE_KEY
 
@@ -22,12 +23,15 @@ COST_EVENT = ("cost_domain_id", "cost_event_id")
 COST_ORDER = (*COST_EVENT, "total_cost", "revenue_code_source_value")
 
 
-def costs(lines: DataFrame, events: Mapping[str, DataFrame]) -> DataFrame:
+def costs(
+    lines: DataFrame, events: Mapping[str, DataFrame], receipts: DataFrame | None = None
+) -> DataFrame:
     """One cost per line with an amount and domain that has an event with the line's key.
 
     ``events`` holds each domain's events with their ids. Only a key's first event is charged, so
     a code with several concepts is paid once. A key in two domains is charged in both; see
-    ``billing.reports.misrouted_money``. Allocated amounts on ``lines`` are passed on.
+    ``billing.reports.misrouted_money``. With ``receipts``, lines that know their billing unit also
+    get their share of its charges and payments.
     """
     first_events = union_all(
         rows.withColumnRenamed("event_date", "svc_date")
@@ -40,7 +44,10 @@ def costs(lines: DataFrame, events: Mapping[str, DataFrame]) -> DataFrame:
         for domain, rows in events.items()
     )
     label = F.when(F.col("non_covered"), NON_COVERED_LABEL).otherwise(COVERED_LABEL)
-    return lookup(lines.where(F.col("amount") != 0), first_events, LINE_KEY, "inner").withColumns(
+    charged = lines.where(F.col("amount") != 0)
+    if receipts is not None:
+        charged = allocate(charged, unit_totals(receipts))
+    return split_lookup(charged, first_events, LINE_KEY, "inner", keys_like=lines).withColumns(
         {
             "cost_type_concept_id": F.lit(concepts.EHR_RECORD),
             "currency_concept_id": F.lit(concepts.KOREAN_WON),

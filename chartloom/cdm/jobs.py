@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartloom.cdm.conditions import CONDITION_ORDER, conditions_by_two_maps
-from chartloom.cdm.conversion import Conversion, id_maps_of
+from chartloom.cdm.conversion import Conversion
 from chartloom.cdm.ids import (
     CHARGED_ONLY_DOMAINS,
     EVENT_IDS,
@@ -106,7 +106,7 @@ def _table(
 ) -> DataFrame:
     warehouse = Warehouse(spark, target)
     with temporary_tables(spark):
-        conversion = Conversion.with_ids(Extract.at(spark, source), warehouse, id_maps_of([table]))
+        conversion = Conversion.for_tables(Extract.at(spark, source), warehouse, [table])
         store(warehouse, table, conversion.rows(table), append_missing_ids)
     return warehouse.read(table).select(*columns.split())
 
@@ -212,7 +212,7 @@ def cdm_text_transfer(spark: SparkSession, source: str, target: str | None = Non
     warehouse = Warehouse(spark, target)
     columns = ("note_id", "person_id", "note_date", "note_text", "visit_occurrence_id")
     with temporary_tables(spark):
-        conversion = Conversion.with_ids(Extract.at(spark, source), warehouse, id_maps_of(["note"]))
+        conversion = Conversion.for_tables(Extract.at(spark, source), warehouse, ["note"])
         return pipe_text.transfer(
             new_notes(warehouse, conversion.rows("note")), NOTE, columns, warehouse
         )

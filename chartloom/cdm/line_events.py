@@ -63,4 +63,4 @@ def line_event_rows(table: EventTable, events: DataFrame, links: Links) -> DataF
         columns["drug_exposure_end_date"] = _last_day_of_supply()
     if table.domain == concepts.DEVICE:
         columns["device_source_value"] = F.col("device_label")
-    return links.to_all(events, "svc_date").withColumns(columns)
+    return links.to_all(events, "svc_date", keys_like=events).withColumns(columns)

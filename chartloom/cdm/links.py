@@ -6,31 +6,37 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from chartloom.operators.hot_keys import split_lookup
 from chartloom.operators.joins import lookup
 
 
 @dataclass(frozen=True)
 class Links:
-    """The shared id maps. Without the visit or provider map, rows get no such id."""
+    """The shared id maps. Without the visit or provider map, rows get no such id.
+
+    The person and visit maps grow with the data. Where one patient or visit can hold many of the
+    rows, ``keys_like`` gives a scan to find them in; see ``split_lookup``.
+    """
 
     persons: DataFrame
     visits: DataFrame | None = None
     providers: DataFrame | None = None
 
-    def to_person(self, rows: DataFrame) -> DataFrame:
+    def to_person(self, rows: DataFrame, keys_like: DataFrame | None = None) -> DataFrame:
         """Add ``person_id``, leaving out the rows of patients that the master does not know."""
-        return lookup(rows, self.persons, ["pt"], "inner")
+        return split_lookup(rows, self.persons, ["pt"], "inner", keys_like=keys_like)
 
-    def to_visit(self, rows: DataFrame, day: str) -> DataFrame:
+    def to_visit(self, rows: DataFrame, day: str, keys_like: DataFrame | None = None) -> DataFrame:
         """Add the id of the patient's visit that started on ``day`` in the row's ``src``."""
         if self.visits is None:
             return rows
-        return lookup(rows, self.visits.withColumnRenamed("visit_date", day), ["pt", day, "src"])
+        visits = self.visits.withColumnRenamed("visit_date", day)
+        return split_lookup(rows, visits, ["pt", day, "src"], keys_like=keys_like)
 
     def to_provider(self, rows: DataFrame) -> DataFrame:
         if self.providers is None:
             return rows
         return lookup(rows, self.providers.withColumnRenamed("user_id", "doctor"), ["doctor"])
 
-    def to_all(self, rows: DataFrame, day: str) -> DataFrame:
-        return self.to_person(self.to_visit(self.to_provider(rows), day))
+    def to_all(self, rows: DataFrame, day: str, keys_like: DataFrame | None = None) -> DataFrame:
+        return self.to_provider(self.to_person(self.to_visit(rows, day, keys_like), keys_like))

@@ -14,6 +14,7 @@ from chartloom.mapping.code_maps import CONCEPT_PAIR, CodeMaps, with_lab_keys
 from chartloom.model import concepts
 from chartloom.model.tables import EVENT_TABLES, MEASUREMENT
 from chartloom.operators.frames import union_all
+from chartloom.operators.hot_keys import split_lookup
 from chartloom.operators.joins import lookup
 from chartloom.sources.extract import INPATIENT
 from chartloom.sources.records import LAB_RUN_KEY, has, lab_items, lab_values, typed_lab_runs
@@ -110,7 +111,7 @@ def measurements(
     rows = union_all([describe_readings(readings, lab_devices, maps), events.where(~is_reading)])
     if links.visits is not None:
         links = replace(links, visits=_with_visits_for_readings(links.visits))
-    return _as_measurements(links.to_all(rows, "event_date"), "value")
+    return _as_measurements(links.to_all(rows, "event_date", keys_like=events), "value")
 
 
 def readings_per_visit(
@@ -120,5 +121,6 @@ def readings_per_visit(
     runs = typed_lab_runs(lab_results).withColumnRenamed("reg_date", "event_date")
     visits = links.visits.withColumnRenamed("visit_date", "event_date")
     # Runs are linked while they are still one row each; their slots multiply them afterwards.
-    linked = links.to_person(lookup(runs, visits, ["pt", "event_date"], "inner"))
+    in_visits = split_lookup(runs, visits, ["pt", "event_date"], "inner", keys_like=runs)
+    linked = links.to_person(in_visits, keys_like=runs)
     return _as_measurements(describe_readings(lab_values(linked), lab_devices, maps), "raw_value")

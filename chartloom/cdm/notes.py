@@ -20,7 +20,8 @@ def notes(clinical_notes: DataFrame, links: Links) -> DataFrame:
         as_date("svc_date").alias("note_date"),
         F.col("body").alias("note_text"),
     )
-    return links.to_person(links.to_visit(written, "note_date")).withColumns(
+    in_visits = links.to_visit(written, "note_date", keys_like=written)
+    return links.to_person(in_visits, keys_like=written).withColumns(
         {
             "note_type_concept_id": F.lit(concepts.EHR_RECORD),
             "note_class_concept_id": F.lit(concepts.CLINICAL_NOTE),

@@ -1,8 +1,10 @@
 """An exact similarity join on the Jaccard index of character trigrams.
 
-It uses the prefix and position filters of Xiao et al., "Efficient Similarity Joins for Near
-Duplicate Detection" (2008). With every name's trigrams sorted from rare to common, two similar
-names must share one early in both lists, so common trigrams never pair up unrelated names.
+With every name's trigrams sorted from rare to common, two similar names must share one early in
+both lists, so common trigrams never pair up unrelated names (Xiao et al., "Efficient Similarity
+Joins for Near Duplicate Detection", 2008). A small bitmap per name then rules out most remaining
+pairs inside the join (Sandes et al., "Bitmap Filter: Speeding up Exact Set Similarity Joins with
+Bitwise Operations", 2017). Both filters only drop pairs that cannot reach the threshold.
 """
 
 from __future__ import annotations
@@ -16,6 +18,8 @@ from chartloom.functions.amounts import or_zero
 from chartloom.functions.parsing import ColumnOrName
 from chartloom.operators.joins import lookup
 
+_BITMAP = [f"_bits{word}" for word in range(4)]
+
 
 def trigrams(name: ColumnOrName) -> Column:
     """The distinct runs of three code points in a name."""
@@ -32,21 +36,26 @@ def similar_names(queries: DataFrame, candidates: DataFrame, at_least: Fraction)
         .groupBy("_gram")
         .agg(F.count("*").alias("_frequency"))
     )
-    left = _rare_trigrams(queries, frequency, at_least).toDF("query", "_size", "_rest", "_gram")
-    right = _rare_trigrams(candidates, frequency, at_least).toDF(
-        "candidate", "_other_size", "_other_rest", "_gram"
+    left = _rare_trigrams(candidates, frequency, at_least).withColumnRenamed("name", "candidate")
+    right = _rare_trigrams(queries, frequency, at_least).withColumnsRenamed(
+        {"name": "query", **{name: f"_query{name}" for name in ("_size", "_rest", *_BITMAP)}}
     )
-    # Seen from the first trigram they share, two names can only share what is left of both.
-    best_case = F.least("_rest", "_other_rest")
-    sizes = F.col("_size") + F.col("_other_size")
+    sizes = F.col("_size") + F.col("_query_size")
+    # Each bit in which the bitmaps differ stands for a trigram that only one name has. And seen
+    # from the first trigram they share, two names can only share what is left of both.
+    unshared = sum(F.bit_count(F.col(word).bitwiseXOR(F.col(f"_query{word}"))) for word in _BITMAP)
+    best_case = F.least("_rest", "_query_rest", F.shiftright(sizes - unshared, 1))
     shared = F.size(F.array_intersect(trigrams("query"), trigrams("candidate")))
     return (
-        lookup(right, left, ["_gram"], "inner")
+        lookup(left, right, ["_gram"], "inner")
         .where(_reaches(best_case, sizes - best_case, at_least))
         .groupBy("query", "candidate")
         .agg(F.max(sizes).alias("_sizes"))
-        .select("query", "candidate", (shared / (F.col("_sizes") - shared)).alias("similarity"))
+        # Behind a generator the costly count is made once, and not again for every use of it.
+        .withColumn("_shared", F.explode(F.array(shared)))
+        .withColumn("similarity", F.col("_shared") / (F.col("_sizes") - F.col("_shared")))
         .where(F.col("similarity") >= float(at_least))
+        .select("query", "candidate", "similarity")
     )
 
 
@@ -57,13 +66,20 @@ def _reaches(part: Column, whole: Column, share: Fraction) -> Column:
 
 def _rare_trigrams(names: DataFrame, frequency: DataFrame, at_least: Fraction) -> DataFrame:
     """The trigrams that can be a name's first shared one, with how many are left from there."""
-    grams = names.select("name", F.explode(trigrams("name")).alias("_gram"))
+    grams = names.select("name", F.explode(trigrams("name")).alias("_gram")).withColumn(
+        "_bit", F.pmod(F.hash("_gram"), F.lit(64 * len(_BITMAP)))
+    )
     by_rarity = F.sort_array(F.collect_list(F.struct(or_zero("_frequency"), "_gram")))
+    bitmap = (
+        F.expr(f"bit_or(IF(_bit DIV 64 = {word}, 1L << _bit % 64, 0L))").alias(name)
+        for word, name in enumerate(_BITMAP)
+    )
     return (
         lookup(grams, frequency, ["_gram"])
         .groupBy("name")
-        .agg(by_rarity["_gram"].alias("_grams"))
-        .select("name", F.size("_grams").alias("_size"), F.posexplode("_grams"))
-        .select("name", "_size", (F.col("_size") - F.col("pos")).alias("_rest"), "col")
+        .agg(by_rarity["_gram"].alias("_grams"), F.count("*").alias("_size"), *bitmap)
+        .select("name", "_size", *_BITMAP, F.posexplode("_grams").alias("_place", "_gram"))
+        .withColumn("_rest", F.col("_size") - F.col("_place"))
         .where(_reaches(F.col("_rest"), F.col("_size"), at_least))
+        .drop("_place")
     )

@@ -1,204 +1,229 @@
 """The constraints that a database would enforce, as reports. A violation is a count, not an error.
 
-Every function takes tables by name and gives a row for each rule, also where it holds. A table's
-column rules share one scan, and references are counted per value before they meet their parent.
+Every function takes tables by name and gives a row for each rule, also where it holds. Rows are
+reduced to a few numbers of one shape, so all tables share one pre-aggregated shuffle per report.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chartloom.functions.amounts import or_zero, total
-from chartloom.model.layout import Field, Layout
+from chartloom.model.layout import Layout
 from chartloom.operators.frames import literal_rows, union_all
 from chartloom.sources.records import has
 
 Tables = Mapping[str, DataFrame]
 
+NOT_NULL = "not_null"
+LENGTH = "length"
+PRIMARY_KEY = "primary_key"
+FOREIGN_KEY = "foreign_key"
 
-def _per_column(
-    tables: Tables, layouts: Iterable[Layout], measures: Callable[[Field], list[list[Column]]]
-) -> DataFrame:
-    """A row for each list of aggregates that ``measures`` gives for a column of a table."""
-
-    def measured(layout: Layout) -> DataFrame | None:
-        rows = tables[layout.name]
-        present = set(rows.columns)
-        results = [
-            F.struct(F.lit(field.name).alias("column_name"), *aggregates)
-            for field in layout.fields
-            if field.name in present
-            for aggregates in measures(field)
-        ]
-        if not results:
-            return None
-        return rows.agg(F.array(*results).alias("results")).select(
-            F.lit(layout.name).alias("table_name"), F.inline("results")
-        )
+_NAMES = ("table_name", "column_name")
 
-    return union_all(report for report in map(measured, layouts) if report is not None)
 
+@dataclass(frozen=True)
+class Constraint:
+    """One rule for one column. A foreign key points to the id column of ``parent_table``."""
 
-def _nulls(field: Field) -> Column:
-    return F.count("*") - F.count(field.name)
+    table_name: str
+    column_name: str
+    rule: str
+    length_limit: int | None = None
+    parent_table: str | None = None
+
+
+def foreign_key(table: str, column: str, parent: str) -> Constraint:
+    return Constraint(table, column, FOREIGN_KEY, parent_table=parent)
+
+
+def constraints_of(layouts: Iterable[Layout], tables: Tables, *rules: str) -> list[Constraint]:
+    """The layouts' constraints of the kinds ``rules`` whose column and parent ``tables`` have."""
+    found = []
+    for layout in layouts:
+        present = set(tables[layout.name].columns)
+        for field in layout.fields:
+            applies = {
+                NOT_NULL: field.required,
+                LENGTH: field.max_length is not None,
+                PRIMARY_KEY: field.name == layout.id_column,
+                FOREIGN_KEY: field.parent in tables,
+            }
+            found += [
+                Constraint(layout.name, field.name, rule, field.max_length, field.parent)
+                for rule in rules
+                if applies[rule] and field.name in present
+            ]
+    return found
 
 
-def _too_long(field: Field) -> Column:
-    return F.count_if(F.length(field.name) > field.max_length)
+def _by_table(constraints: Sequence[Constraint]) -> dict[str, dict[int, Constraint]]:
+    """Each table's constraints under their ``number``, which is what rows carry of them."""
+    tables: dict[str, dict[int, Constraint]] = {}
+    for number, constraint in enumerate(constraints):
+        tables.setdefault(constraint.table_name, {})[number] = constraint
+    return tables
 
 
-def missing_values(tables: Tables, layouts: Iterable[Layout]) -> DataFrame:
-    """The nulls in each required column."""
+def _report(constraints: Sequence[Constraint], rows: DataFrame, *figures: Column) -> DataFrame:
+    """Every constraint with the ``figures`` of the rows that have its ``number``; 0 if none do."""
+    listed = literal_rows(
+        rows.sparkSession,
+        [{"number": number, **asdict(constraint)} for number, constraint in enumerate(constraints)],
+        """number int, table_name string, column_name string, rule string, length_limit int,
+        parent_table string""",
+    )
+    return listed.join(rows.groupBy("number").agg(*figures), "number", "left").fillna(0)
 
-    def measures(field: Field) -> list[list[Column]]:
-        if not field.required:
-            return []
-        return [[F.count("*").alias("row_count"), _nulls(field).alias("null_count")]]
 
-    return _per_column(tables, layouts, measures)
+def _values(tables: Tables, numbered: Mapping[str, Mapping[int, Constraint]], of: str) -> DataFrame:
+    """A (``number``, ``value``) per row and constraint; ``of`` is SQL with ``{}`` for its column."""
 
+    def stacked(table: str) -> DataFrame:
+        pairs = (f"{number}, {of.format(c.column_name)}" for number, c in numbered[table].items())
+        stack = f"stack({len(numbered[table])}, {', '.join(pairs)}) AS (number, value)"
+        return tables[table].selectExpr(stack)
 
-def text_lengths(tables: Tables, layouts: Iterable[Layout]) -> DataFrame:
-    """The values, in code points, that are longer than their column allows."""
-
-    def measures(field: Field) -> list[list[Column]]:
-        if field.max_length is None:
-            return []
-        return [
-            [
-                F.lit(field.max_length).alias("length_limit"),
-                F.count(field.name).alias("value_count"),
-                _too_long(field).alias("too_long_count"),
-                or_zero(F.max(F.length(field.name))).alias("max_length"),
-            ]
-        ]
+    return union_all(stacked(table) for table in numbered if numbered[table]).where(has("value"))
 
-    return _per_column(tables, layouts, measures)
 
+def broken_rows(tables: Tables, constraints: Sequence[Constraint]) -> DataFrame:
+    """``row_count`` and ``violating_rows`` for not-null and length constraints.
 
-def key_repeats(table: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """How far ``key`` is from identifying the rows: where it is incomplete, and where repeated."""
-    copies = F.when(has(*key), F.col("count"))
-    return (
-        rows.groupBy(*key)
-        .count()
-        .agg(
-            F.lit(table).alias("table_name"),
-            total("count").alias("row_count"),
-            (total("count") - total(copies)).alias("null_key_rows"),
-            F.count(copies).alias("distinct_keys"),
-            F.count_if(copies > 1).alias("repeated_keys"),
-            total(copies - 1).alias("surplus_rows"),
-            or_zero(F.max(copies)).alias("max_copies"),
+    A row becomes one bit per constraint of its table. Nearly all rows are alike in those, so
+    counting the bit patterns leaves a handful of rows per table.
+    """
+
+    def patterns(table: str, numbered: Mapping[int, Constraint]) -> DataFrame:
+        tests = (
+            f"{c.column_name} IS NULL"
+            if c.rule == NOT_NULL
+            else f"length({c.column_name}) > {c.length_limit}"
+            for c in numbered.values()
         )
+        bits = " + ".join(f"IF({test}, {1 << bit}L, 0L)" for bit, test in enumerate(tests))
+        return tables[table].selectExpr(f"{names.index(table)} AS table_no", f"{bits} AS bits")
+
+    by_table = _by_table(constraints)
+    names = list(by_table)
+    numbers = ", ".join(f"array({', '.join(map(str, found))})" for found in by_table.values())
+    counted = (
+        union_all(patterns(*entry) for entry in by_table.items())
+        .groupBy("table_no", "bits")
+        .count()
+        .selectExpr("bits", "count", f"posexplode(array({numbers})[table_no]) AS (bit, number)")
+    )
+    return _report(
+        constraints,
+        counted,
+        F.sum("count").alias("row_count"),
+        F.sum(F.col("count") * F.bit_get("bits", "bit")).alias("violating_rows"),
     )
 
 
-@dataclass(frozen=True)
-class ForeignKey:
-    """A column whose values must occur in the id column of the parent table."""
+def missing_values(tables: Tables, layouts: Iterable[Layout]) -> DataFrame:
+    """The nulls in each required column."""
+    report = broken_rows(tables, constraints_of(layouts, tables, NOT_NULL))
+    return report.select(*_NAMES, "row_count", F.col("violating_rows").alias("null_count"))
 
-    table_name: str
-    column_name: str
-    parent_table: str
-
-
-def foreign_keys(layouts: Iterable[Layout], parents: Iterable[str]) -> list[ForeignKey]:
-    """All of the model's references from ``layouts`` to the tables named in ``parents``."""
-    parents = set(parents)
-    return [
-        ForeignKey(layout.name, field.name, field.parent)
-        for layout in layouts
-        for field in layout.fields
-        if field.parent in parents
-    ]
-
-
-def orphans(tables: Tables, keys: Sequence[ForeignKey]) -> DataFrame:
-    """Per foreign key: its non-null values, and the rows and values whose parent is missing."""
-    rule = ["table_name", "column_name"]
-    parents = dict.fromkeys(key.parent_table for key in keys)
-    values = union_all(
-        _referring_values(tables, [key for key in keys if key.parent_table == parent], parent)
-        for parent in parents
-    )
-    counts = values.groupBy(*rule).agg(
+
+def text_lengths(tables: Tables, layouts: Iterable[Layout]) -> DataFrame:
+    """How long, in code points, the values of each limited column are against its limit."""
+    constraints = constraints_of(layouts, tables, LENGTH)
+    limit = F.lit([constraint.length_limit for constraint in constraints])[F.col("number")]
+    figures = {
+        "value_count": F.count("*"),
+        "too_long_count": F.count_if(F.col("value") > limit),
+        "max_length": F.max("value"),
+    }
+    lengths = _values(tables, _by_table(constraints), "length({})")
+    report = _report(constraints, lengths, *(f.alias(name) for name, f in figures.items()))
+    return report.select(*_NAMES, "length_limit", *figures)
+
+
+def orphans(tables: Tables, keys: Sequence[Constraint]) -> DataFrame:
+    """Per foreign key: its non-null values, and the rows and values whose parent is missing.
+
+    References are counted per value before they meet their parent, so no value is hot.
+    """
+
+    def references_to(parent: str) -> DataFrame:
+        numbered = {
+            table: {number: key for number, key in found.items() if key.parent_table == parent}
+            for table, found in _by_table(keys).items()
+        }
+        known = tables[parent].select(F.col(f"{parent}_id").alias("known")).distinct()
+        return (
+            _values(tables, numbered, "{}")
+            .groupBy("value", "number")
+            .count()
+            .join(known, F.col("value") == F.col("known"), "left")
+            .select("number", "count", F.col("known").isNull().alias("orphan"))
+        )
+
+    return _report(
+        keys,
+        union_all(map(references_to, dict.fromkeys(key.parent_table for key in keys))),
         F.sum("count").alias("checked_rows"),
         F.sum(F.when(F.col("orphan"), F.col("count"))).alias("orphan_rows"),
         F.count_if("orphan").alias("orphan_values"),
-    )
-    schema = "table_name string, column_name string, parent_table string"
-    rules = literal_rows(values.sparkSession, list(map(asdict, keys)), schema)
-    return rules.join(counts, rule, "left").fillna(0)
+    ).drop("number", "length_limit")
 
 
-def _referring_values(tables: Tables, keys: Sequence[ForeignKey], parent: str) -> DataFrame:
-    def values_in(table: str) -> DataFrame:
-        columns = [key.column_name for key in keys if key.table_name == table]
-        values = tables[table].unpivot([], columns, "column_name", "value")
-        return values.where(has("value")).withColumn("table_name", F.lit(table))
+def repeated_ids(tables: Tables, keys: Sequence[Constraint]) -> DataFrame:
+    """Per primary key, the rows beyond the first of each value, as ``violating_rows``.
 
-    known = tables[parent].select(F.col(f"{parent}_id").alias("known")).distinct()
-    return (
-        union_all(map(values_in, dict.fromkeys(key.table_name for key in keys)))
-        .groupBy("value", "table_name", "column_name")
-        .count()
-        .join(known, F.col("value") == F.col("known"), "left")
-        .select("table_name", "column_name", "count", F.col("known").isNull().alias("orphan"))
+    Numeric ids are dense, so they are shuffled as bit sets of 64 neighbours at a time.
+    """
+
+    def marks(number: int, key: Constraint) -> DataFrame:
+        rows, value = tables[key.table_name], key.column_name
+        if dict(rows.dtypes)[value] == "string":
+            place = (f"{value} AS text", "1L AS bit")
+        else:
+            place = (f"bigint({value}) >> 6 AS word", f"1L << int({value} & 63) AS bit")
+        return rows.where(has(value)).selectExpr(f"{number} AS number", *place)
+
+    marked = union_all(marks(number, key) for number, key in enumerate(keys))
+    surplus = marked.groupBy(*marked.drop("bit").columns).agg(
+        (F.count("*") - F.bit_count(F.bit_or("bit"))).alias("surplus")
     )
+    return _report(keys, surplus, F.sum("surplus").alias("violating_rows"))
 
 
 def violations(tables: Tables, layouts: Sequence[Layout]) -> DataFrame:
-    """Every rule of ``layouts`` with its ``violating_rows``.
+    """Every constraint of ``layouts`` with its ``violating_rows``.
 
-    The ``rule`` is not_null, length, primary_key or foreign_key. A reference is checked if its
-    parent is among ``tables``.
+    A foreign key is checked if its parent is among ``tables``.
     """
-
-    def measures(field: Field) -> list[list[Column]]:
-        rules = {"not_null": _nulls} if field.required else {}
-        if field.max_length is not None:
-            rules["length"] = _too_long
-        return [
-            [F.lit(rule).alias("rule"), count(field).alias("violating_rows")]
-            for rule, count in rules.items()
-        ]
-
-    reports = [_per_column(tables, layouts, measures)]
-    if keyed := [layout for layout in layouts if layout.id_column]:
-        reports.append(_repeated_ids(tables, keyed))
-    if keys := foreign_keys(layouts, tables):
-        dangling = orphans(tables, keys).withColumnRenamed("orphan_rows", "violating_rows")
-        reports.append(dangling.withColumn("rule", F.lit("foreign_key")))
-    return union_all(reports).select("table_name", "column_name", "rule", "violating_rows")
-
-
-def _repeated_ids(tables: Tables, layouts: Sequence[Layout]) -> DataFrame:
-    """The rows beyond the first of each primary key value, for all tables in one shuffle."""
-    ids = union_all(
-        tables[layout.name].select(
-            F.lit(layout.name).alias("table_name"),
-            F.col(layout.id_column).cast("string").alias("id"),
-        )
-        for layout in layouts
+    checks = ((broken_rows, NOT_NULL, LENGTH), (repeated_ids, PRIMARY_KEY), (orphans, FOREIGN_KEY))
+    return union_all(
+        check(tables, constraints)
+        .withColumnRenamed("orphan_rows", "violating_rows")
+        .select(*_NAMES, "rule", "violating_rows")
+        for check, *rules in checks
+        if (constraints := constraints_of(layouts, tables, *rules))
     )
-    surplus = (
-        ids.where(has("id"))
-        .groupBy("id", "table_name")
+
+
+def key_repeats(table: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """How far ``key`` is from identifying the rows: where it is incomplete, and where repeated."""
+    copies = F.when(has(*key), F.col("count"))
+    return (
+        rows.groupBy(*key)
         .count()
-        .groupBy("table_name")
-        .agg(F.sum(F.col("count") - 1).alias("violating_rows"))
-    )
-    rules = literal_rows(
-        ids.sparkSession,
-        [
-            {"table_name": layout.name, "column_name": layout.id_column, "rule": "primary_key"}
-            for layout in layouts
-        ],
-        "table_name string, column_name string, rule string",
+        .agg(
+            F.lit(table).alias("table_name"),
+            total("count").alias("row_count"),
+            (total("count") - total(copies)).alias("null_key_rows"),
+            F.count(copies).alias("distinct_keys"),
+            F.count_if(copies > 1).alias("repeated_keys"),
+            total(copies - 1).alias("surplus_rows"),
+            or_zero(F.max(copies)).alias("max_copies"),
+        )
     )
-    return rules.join(surplus, "table_name", "left").fillna(0)

@@ -6,37 +6,42 @@ storing them, so they show what a load would violate and leave every warehouse a
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Collection
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartloom.cdm.conversion import Conversion, id_maps_of
+from chartloom.cdm.ids import PERSON_IDS, PROVIDER_IDS
 from chartloom.functions.parsing import as_text
 from chartloom.mapping.code_maps import CodeMaps
+from chartloom.model.layout import Layout
 from chartloom.model.tables import CDM_TABLES, EVENT_TABLES
 from chartloom.model.vocabulary import CONCEPT, VOCABULARY_TABLES
 from chartloom.operators.frames import union_all
 from chartloom.quality.constraints import (
-    ForeignKey,
+    Constraint,
     Tables,
+    foreign_key,
     key_repeats,
     missing_values,
     orphans,
     text_lengths,
 )
 from chartloom.quality.plausibility import doubtful_dates
+from chartloom.runtime.scratch import materialize
+from chartloom.runtime.steps import run_each
 from chartloom.sources.extract import Extract
 from chartloom.sources.records import LAB_RUN_KEY, LINE_KEY, typed_lab_runs, typed_lines
 from chartloom.vocabulary.release import Release, delivered_table
 
 
-def _to(table: str, *parents: str) -> list[ForeignKey]:
-    return [ForeignKey(table, f"{parent}_id", parent) for parent in parents]
+def _to(table: str, *parents: str) -> list[Constraint]:
+    return [foreign_key(table, f"{parent}_id", parent) for parent in parents]
 
 
-def _to_concept(table: str, *columns: str) -> list[ForeignKey]:
-    return [ForeignKey(table, column, "concept") for column in columns]
+def _to_concept(table: str, *columns: str) -> list[Constraint]:
+    return [foreign_key(table, column, "concept") for column in columns]
 
 
 # The references that studies follow. A load's own report covers all that the model has.
@@ -64,38 +69,58 @@ VOCABULARY_KEYS = (
 )
 
 
-def _drafts(extract: Extract, names: Sequence[str]) -> Tables:
+def _from_drafts(
+    extract: Extract, names: Collection[str], reduce: Callable[[Layout, DataFrame], DataFrame]
+) -> dict[str, DataFrame]:
+    """Build the tables side by side, each once, and keep what ``reduce`` leaves of them."""
     conversion = Conversion.draft(extract, id_maps_of(names))
-    tables = {name: conversion.rows(name) for name in names}
-    for name, rows in tables.items():
-        if (id_column := CDM_TABLES[name].id_column) not in rows.columns:
-            tables[name] = rows.withColumn(id_column, F.monotonically_increasing_id())
-    return tables
+    return run_each(
+        extract.spark,
+        names,
+        lambda name: materialize(reduce(CDM_TABLES[name], conversion.rows(name))),
+    )
 
 
 def check_not_null(spark: SparkSession, source: str) -> DataFrame:
     """Count the missing values in every column that the model requires."""
-    return missing_values(_drafts(Extract.at(spark, source), [*CDM_TABLES]), CDM_TABLES.values())
+
+    def report(layout: Layout, rows: DataFrame) -> DataFrame:
+        if layout.id_column not in rows.columns:
+            # This table is numbered as it is stored, which gives every row an id.
+            rows = rows.withColumn(layout.id_column, F.lit(1))
+        return missing_values({layout.name: rows}, [layout])
+
+    return union_all(_from_drafts(Extract.at(spark, source), CDM_TABLES, report).values())
 
 
 def check_text_lengths(spark: SparkSession, source: str) -> DataFrame:
     """Find the source texts that are longer than the model allows where a load puts them."""
-    names = ["person", "provider", "visit_occurrence", *EVENT_TABLES]
-    return text_lengths(_drafts(Extract.at(spark, source), names), map(CDM_TABLES.get, names))
+    reports = _from_drafts(
+        Extract.at(spark, source),
+        ["person", "provider", "visit_occurrence", *EVENT_TABLES],
+        lambda layout, rows: text_lengths({layout.name: rows}, [layout]),
+    )
+    return union_all(reports.values())
 
 
 def check_foreign_keys(spark: SparkSession, source: str) -> DataFrame:
     """Count the built rows that point to a missing person, visit, provider or concept."""
     extract = Extract.at(spark, source)
-    tables = _drafts(extract, [name for name in CDM_TABLES if name != "cost"])
-    tables = {**tables, CONCEPT.name: delivered_table(extract, CONCEPT)}
-    return orphans(tables, CLINICAL_KEYS).drop("column_name")
+    key_columns = {key.column_name for key in CLINICAL_KEYS}
+    tables = _from_drafts(
+        extract,
+        [name for name in CDM_TABLES if name != "cost"],
+        lambda _, rows: rows.select(*(name for name in rows.columns if name in key_columns)),
+    )
+    tables[CONCEPT.name] = delivered_table(extract, CONCEPT)
+    return orphans(tables, CLINICAL_KEYS).drop("column_name", "rule")
 
 
 def check_event_dates(spark: SparkSession, source: str) -> DataFrame:
     """Count the clinical events that studies would miss or distrust because of their dates."""
     names = ["person", "observation_period", *EVENT_TABLES]
-    return doubtful_dates(_drafts(Extract.at(spark, source), names))
+    draft = Conversion.draft(Extract.at(spark, source), id_maps_of(names) - {PROVIDER_IDS})
+    return doubtful_dates(run_each(spark, names, draft.rows))
 
 
 def check_unique_keys(spark: SparkSession, source: str) -> DataFrame:
@@ -106,7 +131,7 @@ def check_unique_keys(spark: SparkSession, source: str) -> DataFrame:
         "charge_lines": (typed_lines(extract["charge_lines"]), LINE_KEY),
         "lab_results": (typed_lab_runs(extract["lab_results"]), LAB_RUN_KEY),
         "concept": (delivered_table(extract, CONCEPT), ["concept_id"]),
-        "person": (_drafts(extract, ["person"])["person"], ["person_id"]),
+        "person": (Conversion.draft(extract, [PERSON_IDS]).rows("person"), ["person_id"]),
     }
     return union_all(key_repeats(name, rows, key) for name, (rows, key) in keyed.items())
 
@@ -118,4 +143,4 @@ def check_vocabulary_references(spark: SparkSession, source: str) -> DataFrame:
     tables = {name: release.table(layout) for name, layout in VOCABULARY_TABLES.items()}
     claims = CodeMaps.of(extract).valid_claims()
     tables["code_maps"] = claims.select(F.col("concept_id").alias("target_concept"))
-    return orphans(tables, VOCABULARY_KEYS).drop("parent_table")
+    return orphans(tables, VOCABULARY_KEYS).drop("parent_table", "rule")

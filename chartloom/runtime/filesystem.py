@@ -45,8 +45,13 @@ class SharedPath:
             stream.write(bytearray(content.encode("utf-8")))
         finally:
             stream.close()
-        if self.exists() or not self._store.rename(draft._path, self._path):
-            raise FileExistsError(self._location)
+        draft.rename(self._location)
+
+    def rename(self, location: str) -> None:
+        """Give this file or folder a name that is still free."""
+        target = SharedPath(self._spark, location)
+        if target.exists() or not self._store.rename(self._path, target._path):
+            raise FileExistsError(location)
 
     def remove(self) -> None:
         self._store.delete(self._path, True)

@@ -11,6 +11,10 @@ SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Beyond 2,000 partitions Spark otherwise averages block sizes, which hides skew from itself.
+    "spark.shuffle.accurateBlockSkewedFactor": "5",
+    # Every finished stage has its query's plan printed again for listeners; keep that short.
+    "spark.sql.ui.explainMode": "simple",
     # A load compiles several hundred stages, and the next load repeats most of them.
     "spark.sql.codegen.cache.maxEntries": "4000",
     # Recording the Python call site of every expression slows down building wide tables.

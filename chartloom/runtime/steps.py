@@ -16,7 +16,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 CONCURRENCY_SETTING = "spark.chartloom.concurrentSteps"
-DEFAULT_CONCURRENCY = 8
+DEFAULT_CONCURRENCY = 12
 
 Result = TypeVar("Result")
 log = logging.getLogger(__name__)

@@ -2,36 +2,54 @@
 
 from __future__ import annotations
 
+from datetime import date
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chartloom.functions.amounts import or_zero
+from chartloom.runtime.filesystem import SharedPath
+from chartloom.runtime.steps import run_steps
 from chartloom.sources.extract import Extract
 from chartloom.streaming.feed import Feed
 
 DEFAULT_BATCHES = 3
 
 
-def inbox_of(feed: Feed) -> str:
-    """Where a feed that was backfilled looks for further files."""
-    return f"{feed.warehouse.root}/_inbox/{feed.name}"
-
-
 def backfill(feed: Feed, history: Extract, batches: int = DEFAULT_BATCHES) -> DataFrame:
-    """Deliver ``history`` to the feed in order of entry, and return the feed's result.
+    """Deliver ``history`` to the feed's inbox in order of entry, and return the feed's result.
 
     The history is cut into ``batches`` equal stretches of time, which keeps each batch a fraction
     of the whole. The stream stops after each and resumes from its checkpoint for the next.
     """
     if feed.warehouse.last_batch(feed.name) >= 0:
         raise ValueError(f"The stream '{feed.name}' has already run; history would count twice")
-    inbox = inbox_of(feed)
-    day = F.unix_date(F.col("entered_at").cast("date"))
-    first, last = history[feed.inputs[0]].agg(or_zero(F.min(day)), or_zero(F.max(day))).first()
-    stretch = F.width_bucket(day, F.lit(first), F.lit(last + 1), batches)
-    batch_no = F.least(F.greatest(stretch, F.lit(1)), F.lit(batches))
-    for number in range(1, batches + 1):
+    stretches = _stretches(history, feed.inputs[0], batches)
+
+    def folder(table: str, number: int, hidden: bool = False) -> str:
+        # Spark does not look into a folder whose name begins with an underscore.
+        return f"{feed.inbox}/{table}/{'_' if hidden else ''}history-{number}"
+
+    writes = {
+        f"{table} {number}": partial(stretch[table].write.parquet, folder(table, number, True))
+        for number, stretch in enumerate(stretches)
+        for table in feed.inputs
+    }
+    run_steps(history.spark, writes)
+    for number in range(batches):
         for table in feed.inputs:
-            history[table].where(batch_no == number).write.parquet(f"{inbox}/{table}", "append")
-        feed.start(inbox).awaitTermination()
+            SharedPath(history.spark, folder(table, number, True)).rename(folder(table, number))
+        feed.start().awaitTermination()
     return feed.current()
+
+
+def _stretches(history: Extract, table: str, count: int) -> list[Extract]:
+    """Cut by the entry days of one table. The first and last stretch are open-ended."""
+    span = history[table].agg(*(end("entered_at").cast("date") for end in (F.min, F.max)))
+    first, last = (day or date.today() for day in span.first())
+    stretches, rest = [], history
+    for number in range(1, count):
+        cut = first + (last - first) * number / count
+        stretches.append(rest.entered_before(cut))
+        rest = history.entered_since(cut)
+    return [*stretches, rest]

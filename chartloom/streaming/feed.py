@@ -23,15 +23,17 @@ from chartloom.sources.warehouse import Changes, Warehouse
 class Feed(ABC):
     """A stream from the Parquet files that arrive in ``<inbox>/<table>`` into a warehouse.
 
-    ``masters`` supplies the tables that stand still, such as the code maps.
+    ``masters`` supplies the tables that stand still, such as the code maps. Without an ``inbox``,
+    the feed has one of its own inside the warehouse.
     """
 
     name: str
     inputs: tuple[str, ...]
 
-    def __init__(self, masters: Extract, warehouse: Warehouse):
+    def __init__(self, masters: Extract, warehouse: Warehouse, inbox: str | None = None):
         self.masters = masters
         self.warehouse = warehouse
+        self.inbox = inbox or f"{warehouse.root}/_inbox/{self.name}"
 
     @abstractmethod
     def prepare(self, *streams: DataFrame) -> DataFrame:
@@ -45,20 +47,18 @@ class Feed(ABC):
     def current(self) -> DataFrame:
         """The result of all batches so far."""
 
-    def start(
-        self, inbox: str, *, every: str | None = None, max_files: int | None = None
-    ) -> StreamingQuery:
+    def start(self, *, every: str | None = None, max_files: int | None = None) -> StreamingQuery:
         """Resume where the stream last stopped.
 
         It takes in what is waiting and ends, or with an interval such as ``every="1 minute"``
         runs on. ``max_files`` limits the files per batch and input.
         """
-        reader = self.warehouse.spark.readStream
+        reader = self.warehouse.spark.readStream.option("recursiveFileLookup", "true")
         if max_files is not None:
             reader = reader.option("maxFilesPerTrigger", max_files)
         streams = [
-            from_known_sources(table, reader.schema(SCHEMAS[table]).parquet(f"{inbox}/{table}"))
-            for table in self.inputs
+            from_known_sources(name, reader.schema(SCHEMAS[name]).parquet(f"{self.inbox}/{name}"))
+            for name in self.inputs
         ]
         trigger = {"availableNow": True} if every is None else {"processingTime": every}
         return (
