@@ -37,7 +37,9 @@ def device_items(extract: Extract) -> DataFrame:
 
 
 def diagnosis_codes(extract: Extract) -> DataFrame:
-    return Delivery.one_file(extract["reference_files"], DIAGNOSIS_MASTER).as_text_table()
+    """Every row and column of the hospital's diagnosis code list."""
+    delivery = Delivery.of_files(extract["reference_files"], [DIAGNOSIS_MASTER])
+    return delivery.file(DIAGNOSIS_MASTER, ("dx_code", "dx_name", "apply_date")).as_text_table()
 
 
 def _claim_rows(claim_file: DeliveredFile, source_domain: str) -> DataFrame:

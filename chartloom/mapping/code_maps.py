@@ -36,9 +36,13 @@ class CodeMaps:
 
     @classmethod
     def of(cls, extract: Extract) -> CodeMaps:
-        """Type the extract's staged maps. Codes and lab names are put in comparing form."""
+        return cls.from_staged(extract["code_maps"])
+
+    @classmethod
+    def from_staged(cls, staged: DataFrame) -> CodeMaps:
+        """Type maps that are staged as text. Codes and lab names are put in comparing form."""
         return cls(
-            extract["code_maps"].select(
+            staged.select(
                 as_text("map_name").alias("map_name"),
                 as_code("local_code").alias("code"),
                 as_text("target_domain").alias("domain"),

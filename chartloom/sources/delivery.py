@@ -8,6 +8,7 @@ Only headers are collected, one per file. All other lines stay distributed, howe
 from __future__ import annotations
 
 import hashlib
+import logging
 import re
 from collections import Counter
 from collections.abc import Iterable
@@ -28,6 +29,8 @@ from chartloom.sources.formats import LINES
 
 BYTE_ORDER_MARK = "\ufeff"
 
+log = logging.getLogger(__name__)
+
 
 def read_text_folder(spark: SparkSession, folder: str) -> DataFrame:
     """The lines of all files under ``folder``, as (``file_name``, ``line_no``, ``line_text``).
@@ -169,9 +172,12 @@ class Delivery:
             for name, line_no, has_tab, names in sorted(headers.collect())
         }
 
-    def file(self, name: str) -> DeliveredFile:
-        """The named file. One that was not delivered reads like a blank header alone."""
-        return self.files.get(name) or DeliveredFile(name, 0, False, ("",), self.lines.limit(0))
+    def file(self, name: str, usual_headings: tuple[str, ...] = ("",)) -> DeliveredFile:
+        """The named file. One that was not delivered has its ``usual_headings`` and no rows."""
+        if name in self.files:
+            return self.files[name]
+        log.warning("No file was delivered as %s; it reads as empty", name)
+        return DeliveredFile(name, 0, False, usual_headings, self.lines.limit(0))
 
     def records(self) -> DataFrame:
         """The data lines of all files, with ``fields`` and ``well_formed``, in one scan."""
@@ -199,6 +205,8 @@ class Delivery:
         A job on one file then reads only that file's bytes. Each line is written behind its
         number, so files are written and read in parallel with no sort, and errors can name lines.
         """
+        if not self.files:
+            return self
         spark = self.lines.sparkSession
         slugs = literal_rows(
             spark,

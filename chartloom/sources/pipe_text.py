@@ -47,6 +47,15 @@ def from_lines(lines: DataFrame, types: Mapping[str, str]) -> DataFrame:
     )
 
 
+def export_name(table: str) -> str:
+    return f"{table}_export"
+
+
+def export(rows: DataFrame, table: str, warehouse: Warehouse) -> DataFrame:
+    """Replace the text export of ``table`` by ``rows``, and return the lines of its files."""
+    return warehouse.replace(export_name(table), to_lines(rows), LINES)
+
+
 def transfer(
     rows: DataFrame, layout: Layout, columns: Sequence[str], warehouse: Warehouse
 ) -> DataFrame:
@@ -56,7 +65,7 @@ def transfer(
     rows with the line that each came from.
     """
     exported = layout.conform(rows).select(*columns)
-    lines = warehouse.replace(f"{layout.name}_export", to_lines(exported), LINES)
+    lines = export(exported, layout.name, warehouse)
     loaded = from_lines(lines, dict(exported.dtypes))
     if not lines.isEmpty():
         warehouse.append(layout.name, layout.conform(loaded))
