@@ -15,7 +15,9 @@ WASHOUT_DAYS = 365
 # How far from an implant a reading may lie to count as before or after it.
 FOLLOW_UP_DAYS = 180
 
-COHORT = Layout.of("cohort", "cohort_definition_id* subject_id* cohort_start_date* cohort_end_date*")
+COHORT = Layout.of(
+    "cohort", "cohort_definition_id* subject_id* cohort_start_date* cohort_end_date*"
+)
 
 
 def new_procedure_cohorts(
@@ -45,8 +47,8 @@ def change_around(
 ) -> DataFrame:
     """Per patient, item and eye: the last reading day before ``index_date`` and the first after.
 
-    A day's value is the median of its readings. Readings of the index day itself could be from
-    either side of the operation, and are left out.
+    A day's value is the median of its readings, which Spark keeps as a count per distinct value.
+    Readings of the index day itself could be from either side of the operation, and are left out.
     """
     series = ("pt", "lab_id", "item_no", "eye", "index_date")
     offset = F.datediff("reg_date", "index_date")

@@ -167,7 +167,8 @@ EXACT_PERSONS_PER_CODE = Statement(
 
 SORTED_LAB_VALUES = Statement(
     """
-    SELECT lab_id, item_no, coalesce(eye, 'none') AS eye, list_sort(list(value_as_number)) AS numbers
+    SELECT lab_id, item_no, coalesce(eye, 'none') AS eye,
+           list_sort(list(value_as_number)) AS numbers
     FROM readings WHERE value_as_number IS NOT NULL GROUP BY ALL
     """,
     readings=LAB_MEASUREMENTS,

@@ -19,6 +19,7 @@ from chartloom.sources.records import (
     BILLING_UNIT,
     LINE_KEY,
     RECEIPT_AMOUNTS,
+    complete,
     has,
     typed_lines,
     typed_receipts,
@@ -30,8 +31,7 @@ COVERAGE_CLASS = (*BILLING_UNIT, "non_covered")
 def unit_totals(receipts: DataFrame) -> DataFrame:
     """The sums of each unit's receipts: interim bills and later payments add up."""
     return (
-        typed_receipts(receipts)
-        .where(has(*BILLING_UNIT))
+        complete(typed_receipts(receipts), *BILLING_UNIT)
         .groupBy(*BILLING_UNIT)
         .agg(
             *(total(name).alias(name) for name in RECEIPT_AMOUNTS),

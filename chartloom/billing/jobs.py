@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from chartloom.billing.allocation import allocated_lines, unit_totals
 from chartloom.billing.reports import (
@@ -12,7 +11,7 @@ from chartloom.billing.reports import (
     revenue_by_month,
     running_balances,
 )
-from chartloom.billing.stays import with_stay
+from chartloom.billing.stays import stays, with_stay
 from chartloom.cdm.ids import VISIT_IDS, visit_keys
 from chartloom.mapping.routing import Router
 from chartloom.sources.extract import INPATIENT, Extract, comes_from
@@ -25,6 +24,11 @@ def receipt_totals(spark: SparkSession, source: str) -> DataFrame:
     return unit_totals(Extract.at(spark, source)["receipts"])
 
 
+def hospital_stays(spark: SparkSession, source: str) -> DataFrame:
+    """List each stay with the days that its bill covers; an open stay runs to 9999-12-31."""
+    return stays(Extract.at(spark, source)["encounters"])
+
+
 def inpatient_line_stays(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Find the stay, and so the visit, that each inpatient charge line belongs to."""
     extract = Extract.at(spark, source)

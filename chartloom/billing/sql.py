@@ -135,7 +135,8 @@ PATIENT_UNPAID_BALANCES = Statement(
         SELECT *, count(*) FILTER (balance <= 0) OVER bills AS settlements
         FROM balances WINDOW bills AS (PARTITION BY pt ORDER BY unit_date, src, serial_no))
     SELECT * EXCLUDE (settlements),
-           CASE WHEN balance > 0 THEN min(unit_date) OVER (PARTITION BY pt, settlements, balance > 0)
+           CASE WHEN balance > 0
+                THEN min(unit_date) OVER (PARTITION BY pt, settlements, balance > 0)
            END AS owing_since
     FROM runs
     """,

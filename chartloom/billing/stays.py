@@ -27,7 +27,9 @@ def stays(encounters: DataFrame) -> DataFrame:
     )
 
 
-def with_stay(lines: DataFrame, encounters: DataFrame, visits: DataFrame | None = None) -> DataFrame:
+def with_stay(
+    lines: DataFrame, encounters: DataFrame, visits: DataFrame | None = None
+) -> DataFrame:
     """Add the ``admit_date`` and ``discharge_date`` of each line's stay, null if it has none.
 
     Stays overlap. Of those that cover the line's day the one that began last counts, which can be

@@ -13,7 +13,7 @@ from chartloom.model import concepts
 from chartloom.model.layout import SOURCE_VALUE_LENGTH
 from chartloom.operators.joins import lookup
 from chartloom.sources.extract import INPATIENT
-from chartloom.sources.records import has, typed_diagnoses
+from chartloom.sources.records import complete, typed_diagnoses
 
 # The flag of a diagnosis that is only suspected, and the kind of one that was excluded.
 SUSPECTED = "1"
@@ -24,12 +24,12 @@ CONDITION_KEY = ("person_id", "condition_start_date", "code")
 CONDITION_ORDER = (*CONDITION_KEY, "visit_occurrence_id")
 
 
+def is_confirmed() -> Column:
+    return ~F.col("rule_out").eqNullSafe(SUSPECTED) & ~F.col("dx_kind").eqNullSafe(EXCLUDED_KIND)
+
+
 def confirmed_diagnoses(diagnoses: DataFrame) -> DataFrame:
-    return typed_diagnoses(diagnoses).where(
-        has("pt", "svc_date", "code")
-        & ~F.col("rule_out").eqNullSafe(SUSPECTED)
-        & ~F.col("dx_kind").eqNullSafe(EXCLUDED_KIND)
-    )
+    return complete(typed_diagnoses(diagnoses).where(is_confirmed()), "pt", "svc_date", "code")
 
 
 def _once_per_visit(confirmed: DataFrame, links: Links) -> DataFrame:

@@ -95,7 +95,7 @@ class Conversion:
         tables: Collection[str],
         maps: CodeMaps | None = None,
     ) -> Conversion:
-        """Store the ids that ``tables`` need. Lines meanwhile find their bills, which needs none."""
+        """Store the ids that ``tables`` need, and meanwhile find each line's bill for the costs."""
         steps = {"ids": partial(cls.with_ids, extract, warehouse, id_maps_of(tables), maps)}
         if "cost" in tables:
             steps["billing units"] = partial(lines_in_units, extract)

@@ -9,7 +9,7 @@ from chartloom.model import concepts
 from chartloom.operators.frames import union_all
 from chartloom.operators.id_map import IdMap
 from chartloom.sources.extract import CARE_SETTINGS, OUTPATIENT, STAY_HISTORY, Extract, comes_from
-from chartloom.sources.records import has, typed_encounters
+from chartloom.sources.records import complete, typed_encounters
 
 PERSON_IDS = IdMap("person_id_map", "person_id", ("pt",))
 PROVIDER_IDS = IdMap("provider_id_map", "provider_id", ("user_id",))
@@ -66,7 +66,7 @@ def doctor_keys(extract: Extract) -> DataFrame:
 def visit_keys(extract: Extract) -> DataFrame:
     """Every outpatient day and every admission, also of patients missing from the master."""
     encounters = typed_encounters(extract["encounters"].where(comes_from(*CARE_SETTINGS)))
-    return encounters.where(has("pt", "visit_date")).select(*VISIT_IDS.key).distinct()
+    return complete(encounters, "pt", "visit_date").select(*VISIT_IDS.key).distinct()
 
 
 SHARED_KEYS = {PERSON_IDS: patient_keys, PROVIDER_IDS: doctor_keys, VISIT_IDS: visit_keys}

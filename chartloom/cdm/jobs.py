@@ -21,6 +21,7 @@ from chartloom.cdm.ids import (
     SHARED_KEYS,
     VISIT_IDS,
 )
+from chartloom.cdm.line_events import line_event_rows
 from chartloom.cdm.measurements import (
     describe_readings,
     first_readings,
@@ -39,7 +40,7 @@ from chartloom.cdm.visits import admissions, outpatient_days
 from chartloom.mapping.code_maps import CodeMaps
 from chartloom.mapping.routing import Router
 from chartloom.model import concepts
-from chartloom.model.tables import NOTE, OBSERVATION_PERIOD
+from chartloom.model.tables import EVENT_TABLES, NOTE, OBSERVATION_PERIOD
 from chartloom.operators.frames import union_all
 from chartloom.operators.id_map import IdMap
 from chartloom.runtime.scratch import materialize, temporary_tables
@@ -174,6 +175,20 @@ def cdm_procedure_occurrence(
     return _line_table(spark, source, target, "procedure_occurrence", "procedure_date")
 
 
+def procedures_by_stay(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Build the procedure table with the procedures of a stay's later days tied to that stay."""
+    extract, warehouse = Extract.at(spark, source), Warehouse(spark, target)
+    table = EVENT_TABLES["procedure_occurrence"]
+    with temporary_tables(spark):
+        conversion = Conversion.for_tables(extract, warehouse, [table.name])
+        events = conversion.events[table.domain]
+        rows = line_event_rows(table, events, conversion.links, stays_in=extract["encounters"])
+        append_missing_ids(warehouse, table.layout, rows)
+    return warehouse.read(table.name).select(
+        *"procedure_occurrence_id person_id procedure_date visit_occurrence_id".split()
+    )
+
+
 def cdm_device_exposure(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Build the device table from material lines, keeping the model name of a lens or implant."""
     return _line_table(spark, source, target, "device_exposure", "device_exposure_start_date")

@@ -7,11 +7,14 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from chartloom.billing.stays import with_stay
 from chartloom.cdm.links import Links
 from chartloom.functions.parsing import as_integer, as_number, as_text, text_or_empty
 from chartloom.model import concepts
 from chartloom.model.layout import SOURCE_VALUE_LENGTH
 from chartloom.model.tables import EventTable
+from chartloom.operators.frames import union_all
+from chartloom.sources.extract import INPATIENT
 
 
 def with_line_details(events: DataFrame) -> DataFrame:
@@ -52,15 +55,23 @@ def event_columns(table: EventTable, day: str) -> dict[str, Column]:
     }
 
 
-def line_event_rows(table: EventTable, events: DataFrame, links: Links) -> DataFrame:
+def line_event_rows(
+    table: EventTable, events: DataFrame, links: Links, stays_in: DataFrame | None = None
+) -> DataFrame:
     """The rows of ``table`` from its domain's events.
 
     An event only finds a visit that began on its own day, so those of a stay's later days have
-    none; ``billing.stays`` finds the stay that they belong to.
+    none. Given the encounters as ``stays_in``, an inpatient event goes to the stay it is billed to.
     """
     columns = event_columns(table, "svc_date")
     if table.domain == concepts.DRUG:
         columns["drug_exposure_end_date"] = _last_day_of_supply()
     if table.domain == concepts.DEVICE:
         columns["device_source_value"] = F.col("device_label")
-    return links.to_all(events, "svc_date", keys_like=events).withColumns(columns)
+    if stays_in is None:
+        in_visits = links.to_visit(events, "svc_date", keys_like=events)
+    else:
+        outpatient = events.where(F.col("src") != INPATIENT)
+        in_stays = with_stay(events.where(F.col("src") == INPATIENT), stays_in, links.visits)
+        in_visits = union_all([links.to_visit(outpatient, "svc_date", outpatient), in_stays])
+    return links.to_provider(links.to_person(in_visits, keys_like=events)).withColumns(columns)

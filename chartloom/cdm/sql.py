@@ -1,6 +1,6 @@
 """In SQL: the id maps and CDM tables that a load into an empty warehouse gives."""
 
-from chartloom.billing.sql import COST_ALLOCATION
+from chartloom.billing.sql import COST_ALLOCATION, INPATIENT_LINE_STAYS
 from chartloom.functions.sql import (
     Statement,
     ascending,
@@ -79,7 +79,8 @@ NUMBERED_EVENTS = Statement(
 
 LINE_EVENT_ID_MAPS = Statement(
     f"""
-    SELECT domain, {LINE_KEY}, map_index, event_id FROM numbered_events WHERE domain <> 'Measurement'
+    SELECT domain, {LINE_KEY}, map_index, event_id
+    FROM numbered_events WHERE domain <> 'Measurement'
     """,
     numbered_events=NUMBERED_EVENTS,
 )
@@ -356,6 +357,19 @@ DEVICE_EXPOSURE = _line_table(
     "left(replace(concat(trim(claim_code, ' '), ' - ', item_name), '|', '/'), 50)",
 )
 
+PROCEDURES_BY_STAY = Statement(
+    """
+    SELECT event_id AS procedure_occurrence_id, person_id, svc_date AS procedure_date,
+           CASE src WHEN 'OP' THEN visit_occurrence_id ELSE (
+               SELECT max(line.visit_occurrence_id) FROM line_stays line
+               WHERE line.pt = event.pt AND line.svc_date = event.svc_date)
+           END AS visit_occurrence_id
+    FROM linked_events event WHERE domain = 'Procedure'
+    """,
+    linked_events=LINKED_EVENTS,
+    line_stays=INPATIENT_LINE_STAYS,
+)
+
 DESCRIBED_VALUES = Statement(
     f"""
     WITH lab_map AS (

@@ -12,7 +12,7 @@ from chartloom.model import concepts
 from chartloom.operators.frames import union_all
 from chartloom.operators.joins import lookup
 from chartloom.sources.extract import INPATIENT, OUTPATIENT, STAY_HISTORY, comes_from
-from chartloom.sources.records import has, typed_encounters
+from chartloom.sources.records import complete, has, typed_encounters
 
 EMERGENCY_KIND = "E"
 VISIT_DAY = ("pt", "visit_date")
@@ -28,7 +28,7 @@ REGISTRATION_FOLDS = {
 
 
 def _dated(encounters: DataFrame, *sources: str) -> DataFrame:
-    return typed_encounters(encounters.where(comes_from(*sources))).where(has(*VISIT_DAY))
+    return complete(typed_encounters(encounters.where(comes_from(*sources))), *VISIT_DAY)
 
 
 def registrations(encounters: DataFrame) -> DataFrame:

@@ -26,20 +26,18 @@ MAX_WORDS = 1 << 18
 
 def examples(claim_targets: DataFrame, lines: DataFrame) -> DataFrame:
     """One row per code with its ``name``, its ``data_role``, and its ``known_domain`` if mapped."""
-    first = F.min(F.struct("line_no", "name", "domain"))
-    labelled = claim_targets.groupBy("code").agg(
-        first["name"].alias("name"),
-        F.when(first["line_no"] % TEST_EVERY == 0, TEST).otherwise(TRAIN).alias("data_role"),
-        first["domain"].alias("known_domain"),
-    )
-    charged = (
-        lines.where(has("code"))
-        .select("code", "item_name")
-        .distinct()
+    charged = lines.where(has("code")).select("code", "item_name").distinct()
+    first = F.min(F.when(has("line_no"), F.struct("line_no", "name", "domain")))
+    role = F.when(first.isNull(), UNMAPPED).when(first["line_no"] % TEST_EVERY == 0, TEST)
+    return (
+        union_all([claim_targets, charged])
         .groupBy("code")
-        .agg(F.max("item_name").alias("name"), F.lit(UNMAPPED).alias("data_role"))
+        .agg(
+            F.when(first.isNull(), F.max("item_name")).otherwise(first["name"]).alias("name"),
+            role.otherwise(TRAIN).alias("data_role"),
+            first["domain"].alias("known_domain"),
+        )
     )
-    return union_all([labelled, charged.join(labelled, "code", "left_anti")])
 
 
 def _words() -> Column:

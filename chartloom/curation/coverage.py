@@ -49,7 +49,8 @@ def edition_changes(old: DataFrame, new: DataFrame) -> DataFrame:
             F.bool_or(F.col("in_old") != F.col("in_new")).alias("differs"),
         )
         .where("differs")
-        .select("code", kind.otherwise("changed").alias("change_kind"), "old_targets", "new_targets")
+        .withColumn("change_kind", kind.otherwise("changed"))
+        .select("code", "change_kind", "old_targets", "new_targets")
     )
 
 

@@ -19,7 +19,7 @@ from chartloom.sources.warehouse import Warehouse
 
 @dataclass(frozen=True)
 class Report:
-    """A sheet. A work list is ranked by ``most`` descending, then by the expressions in ``then``."""
+    """A sheet. A work list is ranked by ``most`` descending, and ties by the SQL in ``then``."""
 
     rows: Callable[[Extract], DataFrame]
     most: str | None = None

@@ -201,8 +201,9 @@ MAP_EDITION_IMPACT = Statement(
 
 
 def _bytewise(name: str) -> str:
-    """DuckDB counts edits in bytes, so the letters of a pair are first respelled in one byte each."""
-    return f"array_to_string([chr(list_position(letters, c)) FOR c IN string_split({name}, '')], '')"
+    """DuckDB counts edits in bytes, so each pair is first respelled in one-byte letters."""
+    respelled = f"[chr(list_position(letters, c)) FOR c IN string_split({name}, '')]"
+    return f"array_to_string({respelled}, '')"
 
 
 UNCODED_NAME_GROUPS = Statement(

@@ -49,7 +49,7 @@ def _usage(*names: str) -> list[Column]:
 
 
 def _described_usage(
-    lines: DataFrame, master: DataFrame, how: str, attributes: str, measures: str
+    lines: DataFrame, master: DataFrame, attributes: str, measures: str
 ) -> DataFrame:
     """Per code: its name on the lines, the master's greatest ``attributes``, and its usage."""
     described = master.groupBy(as_code("claim_code").alias("code")).agg(
@@ -59,7 +59,7 @@ def _described_usage(
         )
     )
     usage = lines.groupBy("code").agg(*_usage("item_name", *measures.split()))
-    return usage.join(described, "code", how).select(
+    return usage.join(described, "code", "left").select(
         "code", "item_name", *attributes.split(), *measures.split()
     )
 
@@ -80,7 +80,6 @@ def drugs_to_map(extract: Extract) -> DataFrame:
     return _described_usage(
         without_concept(lines, CodeMaps.of(extract), concepts.DRUG),
         extract["code_master"],
-        "left",
         attributes="name_local ingredient maker",
         measures="use_count amount_total last_used",
     )
@@ -88,11 +87,12 @@ def drugs_to_map(extract: Extract) -> DataFrame:
 
 def devices_to_map(extract: Extract) -> DataFrame:
     """Codes that the master classes as materials and the claim map has no device concept for."""
-    lines = typed_lines(extract["charge_lines"])
+    materials = extract["code_master"].where(as_integer("fee_class") == MATERIAL_FEE_CLASS)
+    codes = materials.select(as_code("claim_code").alias("code"))
+    lines = lookup(typed_lines(extract["charge_lines"]), codes, ["code"], "left_semi")
     return _described_usage(
         without_concept(lines, CodeMaps.of(extract), concepts.DEVICE),
-        extract["code_master"].where(as_integer("fee_class") == MATERIAL_FEE_CLASS),
-        "inner",
+        materials,
         attributes="name_local name_en spec maker ins_class",
         measures="use_count amount_total last_used",
     )
@@ -106,7 +106,6 @@ def procedures_to_map(extract: Extract) -> DataFrame:
     return _described_usage(
         without_concept(not_drugs, CodeMaps.of(extract)),
         extract["code_master"],
-        "left",
         attributes="name_local ins_class fee_class",
         measures="use_count amount_total first_used last_used",
     ).where(~listed_elsewhere.eqNullSafe(True))

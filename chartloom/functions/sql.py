@@ -24,7 +24,8 @@ class Statement(str):
                 if parts.setdefault(part, definition) != definition:
                     raise ValueError(f"Two different statements are both named {part}")
         ctes = ",\n".join(f"{name} AS (\n{definition}\n)" for name, definition in parts.items())
-        statement = super().__new__(cls, f"WITH {ctes}\nSELECT * FROM (\n{body}\n)" if ctes else body)
+        whole = f"WITH {ctes}\nSELECT * FROM (\n{body}\n)" if ctes else body
+        statement = super().__new__(cls, whole)
         statement.body, statement.parts = body, parts
         return statement
 

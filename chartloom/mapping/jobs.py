@@ -60,7 +60,8 @@ def mapping_files_load(spark: SparkSession, source: str, target: str | None = No
 
 def claim_map_split(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Split the claim map file by source domain; count the rows and codes written for each."""
-    claim_file = Delivery.one_file(Extract.at(spark, source)["reference_files"], CLAIM_MAP.file_name)
+    lines = Extract.at(spark, source)["reference_files"]
+    claim_file = Delivery.one_file(lines, CLAIM_MAP.file_name)
     written = split_by_source_domain(claim_file, Warehouse(spark, target))
     code = as_code("LOCAL_CD1") if "LOCAL_CD1" in written.columns else F.lit(None)
     return written.groupBy("source_domain").agg(

@@ -18,7 +18,7 @@ from chartloom.mapping.code_maps import CONCEPT_PAIR, CodeMaps
 from chartloom.model import concepts
 from chartloom.operators.joins import lookup
 from chartloom.sources.extract import Extract
-from chartloom.sources.records import DRUG_FEE_CLASS, LINE_KEY, MATERIAL_FEE_CLASS, has
+from chartloom.sources.records import DRUG_FEE_CLASS, LINE_KEY, MATERIAL_FEE_CLASS, complete, has
 
 # Insurance and revenue classes that the code master gives to treatments and operations.
 PROCEDURE_INSURANCE_CLASSES = (26, 27)
@@ -79,26 +79,31 @@ class Router:
         maps = maps or CodeMaps.of(extract)
         return cls(code_routes(extract["code_master"], maps), maps.concept_pairs())
 
-    def with_domains(self, lines: DataFrame) -> DataFrame:
-        """The lines with a complete key, each with the array of its ``domains``."""
-        by_code = self.routes.groupBy(F.col("code").alias("route_code")).agg(
-            F.collect_list("domain").alias("domains")
-        )
-        routed = F.coalesce("domains", F.array())
-        domains = F.when(
-            F.col("fee_class") == DRUG_FEE_CLASS, F.array_append(routed, concepts.DRUG)
-        ).otherwise(routed)
-        complete = lines.where(has(*LINE_KEY))
-        return lookup(complete, by_code, ["route_code"]).withColumn("domains", domains)
+    def with_domains(
+        self, lines: DataFrame, domains: Collection[str] = concepts.LINE_DOMAINS
+    ) -> DataFrame:
+        """The lines with a complete key, each with the array of the ``domains`` that it reaches."""
+        reached = F.array()
+        if by_code := sorted(set(domains) - {concepts.DRUG}):
+            routes = (
+                self.routes.where(F.col("domain").isin(by_code))
+                .groupBy(F.col("code").alias("route_code"))
+                .agg(F.collect_set("domain").alias("domains"))
+            )
+            lines, reached = lookup(lines, routes, ["route_code"]), F.coalesce("domains", reached)
+        if concepts.DRUG in domains:
+            is_drug = F.col("fee_class") == DRUG_FEE_CLASS
+            reached = F.when(is_drug, F.array_append(reached, concepts.DRUG)).otherwise(reached)
+        return complete(lines.withColumn("domains", reached), *LINE_KEY)
 
     def route(
         self, lines: DataFrame, domains: Collection[str] = concepts.LINE_DOMAINS
     ) -> DataFrame:
         """One row per line and ``domain``. From here on ``code`` keeps an empty code as ''."""
         return (
-            self.with_domains(lines)
+            self.with_domains(lines, domains)
+            .where(F.size("domains") > 0)
             .withColumns({"domain": F.explode("domains"), "code": F.col("route_code")})
-            .where(F.col("domain").isin(*domains))
         )
 
     def with_concepts(self, routed: DataFrame) -> DataFrame:
@@ -111,8 +116,9 @@ class Router:
     ) -> DataFrame:
         """The events of the lines, keyed by ``domain``, line key and ``map_index``.
 
-        Lines equal in key and code collapse before they fan out, so resent lines never reach a
-        shuffle twice. ``line_count`` counts them, and ``entry`` is the first entered, raw.
+        Lines equal in key and code collapse on the map side, before they fan out, so however often
+        a key repeats, its window holds one row per code and concept. ``line_count`` counts the
+        collapsed lines, and ``entry`` is the first entered, raw.
         """
         collapsed = (
             self.route(lines, domains)

@@ -57,7 +57,9 @@ ROUTES = Statement(
 )
 
 CODE_DOMAIN_ROUTES = Statement(
-    "SELECT *, (SELECT count(*) FROM lines WHERE route_code = routes.code) AS line_count FROM routes",
+    """
+    SELECT *, (SELECT count(*) FROM lines WHERE route_code = routes.code) AS line_count FROM routes
+    """,
     routes=ROUTES,
     lines=LINES,
 )
@@ -132,13 +134,16 @@ MAPPING_FILES_LOAD = Statement(
     UNION ALL BY NAME
     SELECT 'lab' AS map_name, line_no, left(LABNM, 500) AS local_code,
            left(ItemName, 500) AS local_name, {integer("COMMON_ID")} AS target_concept_id,
-           {integer("LEFT_EYE_ID")} AS left_concept_id, {integer("RIGHT_EYE_ID")} AS right_concept_id
+           {integer("LEFT_EYE_ID")} AS left_concept_id,
+           {integer("RIGHT_EYE_ID")} AS right_concept_id
     FROM lab_file
     """,
     claim_file=CLAIM_FILE,
     condition_file=file_rows("'mapping/condition_map.csv'", f"{_CODE_COLUMNS} INVALID_REASON"),
     drug_file=file_rows("'mapping/drug_map.tsv'", _CODE_COLUMNS),
-    lab_file=file_rows("'mapping/lab_map.tsv'", "LABNM ItemName COMMON_ID LEFT_EYE_ID RIGHT_EYE_ID"),
+    lab_file=file_rows(
+        "'mapping/lab_map.tsv'", "LABNM ItemName COMMON_ID LEFT_EYE_ID RIGHT_EYE_ID"
+    ),
 )
 
 CLAIM_MAP_SPLIT = Statement(

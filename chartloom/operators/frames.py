@@ -25,3 +25,13 @@ def literal_rows(spark: SparkSession, rows: Sequence[Mapping], schema: str) -> D
     """A few rows of settings or labels, as a constant in the plan that needs no Python worker."""
     parsed = F.from_json(F.lit(json.dumps(rows, default=str)), f"array<struct<{schema}>>")
     return spark.range(0, 1, 1, 1).select(F.inline(parsed))
+
+
+def computed_once(rows: DataFrame, *columns: str) -> DataFrame:
+    """The same rows, with costly ``columns`` evaluated once however they are used afterwards.
+
+    Spark moves a filter below the projection that defines its columns, and so parses a value once
+    per condition and once more for the result. It cannot move a filter below a generator.
+    """
+    others = (name for name in rows.columns if name not in columns)
+    return rows.select(F.inline(F.array(F.struct(*columns))), *others)

@@ -29,9 +29,7 @@ def latest_covering(
     first = F.expr(f"shiftright(unix_date({start}) - 1, _shift) + 1")
     last = F.expr(f"shiftright(unix_date({end}) + 1, _shift) - 1")
     blocks = (
-        intervals.select(key, start, end, shift)
-        .where(first <= last)
-        .withColumn("_block", F.explode(_outside_larger_blocks(first, last)))
+        _outside_larger_blocks(intervals.select(key, start, end, shift), first, last)
         .groupBy(key, "_shift", "_block")
         .agg(F.max(F.struct(start, end)).alias("_best"))
     )
@@ -47,16 +45,17 @@ def latest_covering(
     )
 
 
-def _outside_larger_blocks(first: Column, last: Column) -> Column:
-    """The blocks from ``first`` to ``last`` that fill no whole block of the next size."""
-    width = 1 << _LEVEL_BITS
+def _outside_larger_blocks(intervals: DataFrame, first: Column, last: Column) -> DataFrame:
+    """A row per ``_block`` from ``first`` to ``last`` that no larger block already covers."""
+    width, block = 1 << _LEVEL_BITS, F.col("_block")
     near_the_ends = F.array_union(
         F.sequence(first, F.least(last, first + (width - 1))),
         F.sequence(F.greatest(first, last - (width - 1)), last),
     )
-    return F.filter(
-        near_the_ends,
-        lambda block: (block.bitwiseAND(-width) < first) | (block.bitwiseOR(width - 1) > last),
+    return (
+        intervals.where(first <= last)
+        .withColumn("_block", F.explode(near_the_ends))
+        .where((block.bitwiseAND(-width) < first) | (block.bitwiseOR(width - 1) > last))
     )
 
 

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from chartloom.functions.amounts import or_zero
 from chartloom.functions.parsing import ColumnOrName
+from chartloom.operators.frames import computed_once
 from chartloom.operators.joins import lookup
 
 _BITMAP = [f"_bits{word}" for word in range(4)]
@@ -45,17 +46,18 @@ def similar_names(queries: DataFrame, candidates: DataFrame, at_least: Fraction)
     # from the first trigram they share, two names can only share what is left of both.
     unshared = sum(F.bit_count(F.col(word).bitwiseXOR(F.col(f"_query{word}"))) for word in _BITMAP)
     best_case = F.least("_rest", "_query_rest", F.shiftright(sizes - unshared, 1))
-    shared = F.size(F.array_intersect(trigrams("query"), trigrams("candidate")))
-    return (
+    pairs = (
         lookup(left, right, ["_gram"], "inner")
         .where(_reaches(best_case, sizes - best_case, at_least))
         .groupBy("query", "candidate")
         .agg(F.max(sizes).alias("_sizes"))
-        # Behind a generator the costly count is made once, and not again for every use of it.
-        .withColumn("_shared", F.explode(F.array(shared)))
-        .withColumn("similarity", F.col("_shared") / (F.col("_sizes") - F.col("_shared")))
-        .where(F.col("similarity") >= float(at_least))
-        .select("query", "candidate", "similarity")
+        .withColumn("_shared", F.size(F.array_intersect(trigrams("query"), trigrams("candidate"))))
+    )
+    similarity = F.col("_shared") / (F.col("_sizes") - F.col("_shared"))
+    return (
+        computed_once(pairs, "_shared")
+        .where(similarity >= float(at_least))
+        .select("query", "candidate", similarity.alias("similarity"))
     )
 
 

@@ -82,7 +82,7 @@ def _report(constraints: Sequence[Constraint], rows: DataFrame, *figures: Column
 
 
 def _values(tables: Tables, numbered: Mapping[str, Mapping[int, Constraint]], of: str) -> DataFrame:
-    """A (``number``, ``value``) per row and constraint; ``of`` is SQL with ``{}`` for its column."""
+    """A (``number``, ``value``) per row and constraint; ``of`` is SQL, with ``{}`` the column."""
 
     def stacked(table: str) -> DataFrame:
         pairs = (f"{number}, {of.format(c.column_name)}" for number, c in numbered[table].items())

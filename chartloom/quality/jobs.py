@@ -19,9 +19,9 @@ from chartloom.model.layout import Layout
 from chartloom.model.tables import CDM_TABLES, EVENT_TABLES
 from chartloom.model.vocabulary import CONCEPT, VOCABULARY_TABLES
 from chartloom.operators.frames import union_all
+from chartloom.quality.attrition import record_outcomes
 from chartloom.quality.constraints import (
     Constraint,
-    Tables,
     foreign_key,
     key_repeats,
     missing_values,
@@ -144,3 +144,8 @@ def check_vocabulary_references(spark: SparkSession, source: str) -> DataFrame:
     claims = CodeMaps.of(extract).valid_claims()
     tables["code_maps"] = claims.select(F.col("concept_id").alias("target_concept"))
     return orphans(tables, VOCABULARY_KEYS).drop("parent_table", "rule")
+
+
+def source_record_attrition(spark: SparkSession, source: str) -> DataFrame:
+    """Account for every source record: converted, or left out for which reason."""
+    return record_outcomes(Extract.at(spark, source))

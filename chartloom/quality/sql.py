@@ -2,8 +2,15 @@
 
 from chartloom.cdm.sql import EVENT_COLUMNS, PERSON, TABLES
 from chartloom.functions.sql import Statement, date, text, union_all
-from chartloom.mapping.sql import VALID_CLAIMS
-from chartloom.sources.sql import LINES
+from chartloom.mapping.sql import ROUTES, VALID_CLAIMS
+from chartloom.sources.sql import (
+    DIAGNOSIS_ROWS,
+    ENCOUNTER_ROWS,
+    LAB_ITEMS,
+    LAB_VALUES,
+    LINES,
+    PATIENT_ROWS,
+)
 from chartloom.vocabulary.sql import DELIVERED, VOCABULARY_CONCEPTS
 
 _REQUIRED = {
@@ -49,7 +56,8 @@ _TEXTS = {
 def _lengths(table: str, column: str) -> str:
     limit = 255 if column == "provider_name" else 50
     return f"""SELECT '{table}' AS table_name, '{column}' AS column_name, {limit} AS length_limit,
-        count({column}) AS value_count, count(*) FILTER (length({column}) > {limit}) AS too_long_count,
+        count({column}) AS value_count,
+        count(*) FILTER (length({column}) > {limit}) AS too_long_count,
         coalesce(max(length({column})), 0)::INTEGER AS max_length FROM {table}"""
 
 
@@ -171,3 +179,51 @@ CHECK_EVENT_DATES = Statement(
     ),
     **{table: TABLES[table] for table in ("person", "observation_period", *EVENT_COLUMNS)},
 )
+
+_OBSTACLES = {
+    "encounter": (
+        "WHEN visit_date IS NULL THEN 'no_date'",
+        "encounter_rows WHERE src IN ('OP', 'IP')",
+    ),
+    "diagnosis": (
+        """WHEN svc_date IS NULL THEN 'no_date' WHEN code IS NULL THEN 'no_code'
+        WHEN rule_out = '1' OR dx_kind = '5' THEN 'unconfirmed'""",
+        "diagnosis_rows",
+    ),
+    "charge_line": (
+        """WHEN svc_date IS NULL THEN 'no_date'
+        WHEN serial_no IS NULL OR order_no IS NULL THEN 'no_line_number'
+        WHEN (fee_class = 3 OR route_code IN (SELECT code FROM routes)) IS NOT TRUE
+        THEN 'no_domain'""",
+        "lines",
+    ),
+    "lab_value": (
+        "WHEN reg_date IS NULL THEN 'no_date' WHEN slot IS NULL THEN 'unnamed_slot'",
+        "lab_values LEFT JOIN lab_items USING (lab_id, item_no)",
+    ),
+    "note": (
+        f"WHEN {text('body')} IS NULL THEN 'no_text'",
+        f"""(SELECT {text("pt")} AS pt, body FROM clinical_notes
+        WHERE {text("src")} IN ('OP', 'IP'))""",
+    ),
+}
+
+SOURCE_RECORD_ATTRITION = Statement(
+    union_all(
+        f"""SELECT '{kind}' AS record_kind, outcome, count(*) AS record_count,
+            count(DISTINCT pt) AS patient_count
+        FROM (SELECT pt, CASE WHEN pt IS NULL THEN 'no_patient' {obstacles}
+                              WHEN pt IN (SELECT pt FROM patient_rows) THEN 'converted'
+                              ELSE 'unknown_patient' END AS outcome
+              FROM {records})
+        GROUP BY outcome"""
+        for kind, (obstacles, records) in _OBSTACLES.items()
+    ),
+    patient_rows=PATIENT_ROWS,
+    encounter_rows=ENCOUNTER_ROWS,
+    diagnosis_rows=DIAGNOSIS_ROWS,
+    lines=LINES,
+    routes=ROUTES,
+    lab_values=LAB_VALUES,
+    lab_items=LAB_ITEMS,
+)

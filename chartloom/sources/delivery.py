@@ -22,7 +22,7 @@ from chartloom.functions.amounts import or_zero
 from chartloom.functions.delimited import comma_fields, tab_fields, without_carriage_return
 from chartloom.functions.escaping import escape, unescape
 from chartloom.functions.parsing import non_empty
-from chartloom.operators.frames import literal_rows
+from chartloom.operators.frames import computed_once, literal_rows
 from chartloom.runtime.filesystem import SharedPath
 from chartloom.runtime.scratch import fresh_folder, materialize
 from chartloom.sources.formats import LINES
@@ -67,12 +67,13 @@ def read_text_folder(spark: SparkSession, folder: str) -> DataFrame:
 
 def _records(lines: DataFrame, header_line: Column, tabbed: Column, width: Column) -> DataFrame:
     """The non-empty lines after the header, with their ``fields`` and ``well_formed``."""
-    text = without_carriage_return(F.col("line_text"))
-    return (
-        lines.where((F.col("line_no") > header_line) & (text != ""))
-        .withColumn("fields", F.when(tabbed, tab_fields(text)).otherwise(comma_fields(text)))
-        .withColumn("well_formed", F.array_size("fields").eqNullSafe(width))
+    raw = F.col("line_text")
+    text = without_carriage_return(raw)
+    data = lines.where((F.col("line_no") > header_line) & ~raw.isin("", "\r")).withColumn(
+        "fields", F.when(tabbed, tab_fields(text)).otherwise(comma_fields(text))
     )
+    fits = F.array_size("fields").eqNullSafe(width)
+    return computed_once(data, "fields").withColumn("well_formed", fits)
 
 
 @dataclass(frozen=True)

@@ -9,7 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from chartloom.runtime.steps import run_steps
 from chartloom.sources.delivery import Delivery
 from chartloom.sources.extract import Extract
-from chartloom.sources.records import LINE_KEY, has, reject_reason, rejected_lines, typed_lines
+from chartloom.sources.records import (
+    LINE_KEY,
+    complete,
+    reject_reason,
+    rejected_lines,
+    typed_lines,
+)
 from chartloom.sources.staging import profile_columns, stage_files
 from chartloom.sources.warehouse import Warehouse
 
@@ -28,7 +34,7 @@ def charge_lines_intake(spark: SparkSession, source: str, target: str | None = N
     warehouse = Warehouse(spark, target)
     lines = typed_lines(Extract.at(spark, source)["charge_lines"])
     outputs = {
-        "accepted_lines": lines.where(has(*LINE_KEY)).select(*_TYPED_LINE),
+        "accepted_lines": complete(lines, *LINE_KEY).select(*_TYPED_LINE),
         "rejected_lines": rejected_lines(lines),
     }
     with warehouse.transaction() as changes:

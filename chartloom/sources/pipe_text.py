@@ -30,7 +30,7 @@ def to_lines(rows: DataFrame) -> DataFrame:
 
 
 def from_lines(lines: DataFrame, types: Mapping[str, str]) -> DataFrame:
-    """Read each ``line_text`` as the columns in ``types``. A line that does not fit fails the job."""
+    """Read each ``line_text`` as the columns in ``types``. A line that does not fit is an error."""
     line = F.col("line_text")
     # Matching stops at a broken escape, so only a sound line yields the mark as its last field.
     fields = F.regexp_extract_all(F.concat(line, F.lit(f"|{_END_MARK}\n|")), F.lit(_FIELD), 1)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 from operator import and_
 
@@ -17,6 +18,7 @@ from chartloom.functions.parsing import (
     as_text,
     text_or_empty,
 )
+from chartloom.operators.frames import computed_once
 from chartloom.sources.extract import INPATIENT, ITEM_COLUMNS, SYMBOL_COLUMNS, entry_of
 
 LINE_KEY = ("pt", "svc_date", "src", "serial_no", "order_no")
@@ -35,7 +37,12 @@ def has(*columns: str) -> Column:
     return reduce(and_, (F.col(name).isNotNull() for name in columns))
 
 
-def _read(parse, *names: str) -> list[Column]:
+def complete(rows: DataFrame, *key: str) -> DataFrame:
+    """The typed rows in which every column of ``key`` could be read."""
+    return computed_once(rows, *key).where(has(*key))
+
+
+def _read(parse: Callable[[str], Column], *names: str) -> list[Column]:
     return [parse(name).alias(name) for name in names]
 
 

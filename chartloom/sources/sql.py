@@ -132,7 +132,9 @@ def file_rows(file_name: str, headings: str) -> Statement:
         for name in headings.split()
     )
     return Statement(
-        f"SELECT line_no, {columns} FROM file_records WHERE well_formed AND file_name = {file_name}",
+        f"""
+        SELECT line_no, {columns} FROM file_records WHERE well_formed AND file_name = {file_name}
+        """,
         file_records=FILE_RECORDS,
     )
 
@@ -152,7 +154,8 @@ CHARGE_LINES_INTAKE = Statement(
 DELIMITED_FILE_STAGING = Statement(
     f"""
     WITH headed AS (
-        SELECT file_name, tabbed, column_no, coalesce({text("heading")}, 'COL_' || column_no) AS name
+        SELECT file_name, tabbed, column_no,
+               coalesce({text("heading")}, 'COL_' || column_no) AS name
         FROM (SELECT *, unnest(fields) AS heading, generate_subscripts(fields, 1) AS column_no
               FROM file_lines WHERE is_header)),
     named AS (

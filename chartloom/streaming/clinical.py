@@ -89,7 +89,8 @@ class LineEventFeed(Feed):
         lines = typed_lines(batch)
         event = ("domain", *LINE_KEY, "code", *CONCEPT_PAIR)
         routed = self.router.with_concepts(self.router.route(lines)).select(*event)
-        changes.append(self.events, not_seen_before(routed, self.warehouse.find(self.events), event))
+        stored = self.warehouse.find(self.events)
+        changes.append(self.events, not_seen_before(routed, stored, event))
         changes.append(self.set_aside, rejected_lines(lines))
 
     def current(self) -> DataFrame:

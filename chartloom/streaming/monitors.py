@@ -13,6 +13,7 @@ from chartloom.operators.frames import union_all
 from chartloom.operators.joins import lookup
 from chartloom.sources.extract import OUTPATIENT, comes_from
 from chartloom.sources.records import (
+    complete,
     has,
     lab_items,
     lab_values,
@@ -54,7 +55,7 @@ class BillingFeed(Feed):
             (or_zero("payer_charge") + or_zero("patient_charge")).alias("billed"),
             (or_zero("payer_charge") + or_zero("patient_paid")).alias("paid"),
         )
-        return union_all([lines, bills]).where(has(*unit))
+        return complete(union_all([lines, bills]), *unit)
 
     def absorb(self, batch: DataFrame, changes: Changes) -> None:
         self.table.merge(self.warehouse, changes, batch)
@@ -71,7 +72,7 @@ class BillingFeed(Feed):
 class LabValueFeed(Feed):
     """Keeps each device item's count and range of values per month of measurement.
 
-    Devices send a run again when in doubt, so a digest of every run is kept and repeats are dropped.
+    Devices send a run again when in doubt, so every run leaves a digest and repeats are dropped.
     """
 
     name = "lab_values"
@@ -117,7 +118,12 @@ class UnmappedCodeFeed(Feed):
     table = MergedTable(
         "live_unmapped_codes",
         ("week_start", "code"),
-        {"line_count": total, "late_lines": total, "amount_total": total, "first_entered_at": F.min},
+        {
+            "line_count": total,
+            "late_lines": total,
+            "amount_total": total,
+            "first_entered_at": F.min,
+        },
         max_parts=1,
     )
 

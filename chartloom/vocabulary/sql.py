@@ -24,13 +24,14 @@ _RAW = {
     for name, layout in VOCABULARY_TABLES.items()
 }
 
-DELIVERED = {
-    name: Statement(
-        f"SELECT line_no, {', '.join(f'{_typed(c)} AS {c}' for c in layout.columns)} FROM raw_{name}",
-        **{f"raw_{name}": _RAW[f"raw_{name}"]},
-    )
-    for name, layout in VOCABULARY_TABLES.items()
-}
+
+def _delivered(table: str) -> Statement:
+    raw = f"raw_{table}"
+    typed = ", ".join(f"{_typed(name)} AS {name}" for name in VOCABULARY_TABLES[table].columns)
+    return Statement(f"SELECT line_no, {typed} FROM {raw}", **{raw: _RAW[raw]})
+
+
+DELIVERED = {table: _delivered(table) for table in VOCABULARY_TABLES}
 
 VOCABULARY_CONCEPTS = DELIVERED["concept"]
 

@@ -9,13 +9,15 @@ from __future__ import annotations
 from datetime import datetime
 from random import Random
 
+from chartloom.sources.records import RECEIPT_AMOUNTS
 from tests.support import file_lines
 
 PATIENTS = [*"ABCDEFGHIJKL", "A", "A", "A", " A", "a", "007", "7", "환자", "😀", "ｚ", "", " ", None]
 DAYS = [
     *["20230105", "2023-01-05", " 20230105 ", "20230106", "20230204", "20230205", "20230307"] * 2,
     *["20211231", "20220701", "20240229", "20240301", "15821010"],
-    *["20230229", "00000000", "00000101", "2023015", "2023-1-5", "2023-0105", "20230105\n", "", None],
+    *["20230229", "00000000", "00000101", "2023015", "2023-1-5", "2023-0105", "20230105\n"],
+    *["", None],
 ]
 ENTRIES = [
     datetime(2022, 7, 1),
@@ -25,10 +27,11 @@ ENTRIES = [
     datetime(2024, 1, 1),
     datetime(2025, 3, 9, 2, 30),
 ]
+BIRTHS = ["19700101"] * 4 + [" 19851340", "1990", "1990-11-05", "00000000", "21000229", None]
 SETTINGS = ["OP"] * 6 + ["IP"] * 4 + ["OP ", " IP", "op", "ER", ""]
 DOCTORS = ["dr1", " dr1", "DR1", "dr2", "dr3", "의사", "x" * 60, "", None]
 TIMES = ["0930", " 1400", "2430", "0975", "930", "9:30", "-930", "１２３４", "", None]
-SMALL_NUMBERS = ["1", "1", "1", " 1", "01", "+2", "2", "2", "0", "-1", "2.0", "4294967297", "", None]
+SMALL_NUMBERS = ["1"] * 3 + [" 1", "01", "+2", "2", "2", "0", "-1", "2.0", "4294967297", "", None]
 AMOUNTS = ["100", "100", "-100", "250.5", "1e3", ".5", "7", "0", "1,200", "NaN", "1e999", "", None]
 CODES = ["D1", " d1", "D2", "D3", "P1", "p2 ", "P3", "V1", "V2", "T1", "T2", "O1", "X|" * 30, "NEW"]
 DIAGNOSES = ["H251", "H25.1", "h251 ", "H40", "H4.0", "E1.1", "E11", "Z" * 55, "Z" * 56, "", None]
@@ -51,6 +54,11 @@ def odd_tables(seed: int = 7) -> dict[str, list[dict]]:
         made = [{name: random.choice(pool) for name, pool in choices.items()} for _ in range(count)]
         return made + random.sample(made, count // 10)
 
+    def mapped(count: int, map_name: list[str], **keys: list) -> list[dict]:
+        targets = ("target_concept", "source_concept", "left_concept", "right_concept")
+        concepts = dict.fromkeys(targets, CONCEPTS)
+        return rows(count, map_name=map_name, **keys, **concepts, invalid_reason=WITHDRAWN)
+
     cared_for = {"pt": [*PATIENTS, "stranger"], "entered_at": ENTRIES}
     won = [0, 0, 1, 333, 1000, -50, None]
     slots = dict.fromkeys(("item1", "item2", "item3", "item10", "item40"), READINGS)
@@ -60,7 +68,7 @@ def odd_tables(seed: int = 7) -> dict[str, list[dict]]:
             45,
             pt=PATIENTS,
             sex=["M", " male", "남자", "2", "f", "U", "", None],
-            birth=["19700101"] * 4 + [" 19851340", "1990", "1990-11-05", "00000000", "21000229", None],
+            birth=BIRTHS,
             doctor=DOCTORS,
             entered_at=ENTRIES,
         ),
@@ -112,7 +120,7 @@ def odd_tables(seed: int = 7) -> dict[str, list[dict]]:
             src=SETTINGS,
             unit_date=DAYS,
             serial_no=SMALL_NUMBERS,
-            **dict.fromkeys(("payer_charge", "patient_charge", "patient_paid", "nonpay_charge"), won),
+            **dict.fromkeys(RECEIPT_AMOUNTS, won),
         ),
         "lab_results": rows(
             700,
@@ -148,22 +156,12 @@ def odd_tables(seed: int = 7) -> dict[str, list[dict]]:
             {"lab_id": 0, "item1": "IOP"},
         ],
         "code_maps": [
-            row
-            for count, kinds in (
-                (60, {"map_name": ["claim"], "local_code": [*CODES[:-2], ""], "target_domain": DOMAINS}),
-                (8, {"map_name": ["claim"], "local_code": DIAGNOSES[:4], "target_domain": ["Condition"]}),
-                (10, {"map_name": ["condition"], "local_code": DIAGNOSES}),
-                (8, {"map_name": ["drug", " drug"], "local_code": CODES[:5]}),
-                (12, {"map_name": ["admit_from", "discharge_to"], "local_code": ["1", "ER", "", None]}),
-                (14, {"map_name": ["lab"], **lab_names}),
-            )
-            for row in rows(
-                count,
-                **kinds,
-                **dict.fromkeys(("target_concept", "source_concept"), CONCEPTS),
-                **dict.fromkeys(("left_concept", "right_concept"), [*CONCEPTS, None, None]),
-                invalid_reason=WITHDRAWN,
-            )
+            *mapped(60, ["claim"], local_code=[*CODES[:-2], ""], target_domain=DOMAINS),
+            *mapped(8, ["claim"], local_code=DIAGNOSES[:4], target_domain=["Condition"]),
+            *mapped(10, ["condition"], local_code=DIAGNOSES),
+            *mapped(8, ["drug", " drug"], local_code=CODES[:5]),
+            *mapped(12, ["admit_from", "discharge_to"], local_code=["1", "ER", "", None]),
+            *mapped(14, ["lab"], **lab_names),
         ],
         "reference_files": _files(random),
     }

@@ -56,7 +56,8 @@ def test_an_older_open_stay_takes_over_when_a_newer_one_ends(spark, source_of):
         charge_lines=[{"src": "IP", "svc_date": f"202301{day:02}"} for day in (1, 9, 12, 13)],
     )
     rows = jobs.inpatient_line_stays(spark, source).collect()
-    assert {row.svc_date.day: row.visit_occurrence_id for row in rows} == {1: None, 9: 1, 12: 2, 13: 1}
+    visit_by_day = {row.svc_date.day: row.visit_occurrence_id for row in rows}
+    assert visit_by_day == {1: None, 9: 1, 12: 2, 13: 1}
 
 
 def test_debt_dates_from_the_last_time_that_nothing_was_owed(spark, source_of, as_if_large):
@@ -65,8 +66,7 @@ def test_debt_dates_from_the_last_time_that_nothing_was_owed(spark, source_of, a
         receipt(patient=due, paid=paid, unit_date=f"2023010{day}")
         for day, (due, paid) in enumerate(bills, start=1)
     ]
-    balances = jobs.patient_unpaid_balances(spark, source_of(receipts=receipts)).orderBy("unit_date")
+    balances = jobs.patient_unpaid_balances(spark, source_of(receipts=receipts))
+    found = [(row.balance, row.owing_since) for row in balances.orderBy("unit_date").collect()]
     first, fifth = date(2023, 1, 1), date(2023, 1, 5)
-    assert [(row.balance, row.owing_since) for row in balances.collect()] == [
-        *[(10, first), (15, first), (0, None), (-5, None), (4, fifth), (3, fifth)]
-    ]
+    assert found == [(10, first), (15, first), (0, None), (-5, None), (4, fifth), (3, fifth)]

@@ -16,9 +16,8 @@ def claim(code: str, domain: str, concept: int, **more: str) -> dict:
 
 
 def test_the_layouts_have_the_models_columns():
-    assert [len(layout.fields) for layout in CDM_TABLES.values()] == [
-        *(13, 18, 17, 5, 16, 23, 16, 19, 23, 21, 22, 16)
-    ]
+    widths = [len(layout.fields) for layout in CDM_TABLES.values()]
+    assert widths == [13, 18, 17, 5, 16, 23, 16, 19, 23, 21, 22, 16]
     assert sum(field.required for layout in CDM_TABLES.values() for field in layout.fields) == 60
 
 

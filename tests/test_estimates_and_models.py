@@ -21,7 +21,8 @@ def assert_percentiles_fit(row, numbers: list[float]) -> None:
     count = len(numbers)
     assert (row.value_count, row.min_value, row.max_value) == (count, numbers[0], numbers[-1])
     for percentile in PERCENTILES:
-        below, up_to = (side(numbers, row[f"p{percentile}"]) for side in (bisect_left, bisect_right))
+        estimate = row[f"p{percentile}"]
+        below, up_to = bisect_left(numbers, estimate), bisect_right(numbers, estimate)
         assert below < up_to
         assert below <= (percentile + 1) / 100 * count + 1
         assert up_to >= (percentile - 1) / 100 * count - 1
@@ -78,7 +79,8 @@ def test_the_classifier_predicts_every_code_and_most_held_out_ones_right(
     trained = [row.known_domain for row in rows if row.data_role == "train"]
     assert all(row.predicted_domain in set(trained) and 0 <= row.confidence <= 1 for row in rows)
     if len(trained) >= 1_000:
-        right = [row.predicted_domain == row.known_domain for row in rows if row.data_role == "test"]
+        held_out = [row for row in rows if row.data_role == "test"]
+        right = [row.predicted_domain == row.known_domain for row in held_out]
         assert sum(right) / len(right) >= 0.75
 
 
@@ -86,7 +88,8 @@ def test_the_classifier_learns_nothing_from_held_out_rows(spark, source_of):
     header = "LOCAL_CD1\tLOCAL_CD1_NM\tTARGET_DOMAIN_ID\tTARGET_CONCEPT_ID_1"
     mapped = ["A\tred tablet\tDrug", "B\t\tDrug", "C\ttablet\tDrug", "HELD\tlens\tDevice"]
     lines = file_lines("mapping/claim_map.tsv", header, *(f"{row}\t1" for row in mapped))
-    source = source_of(reference_files=lines, charge_lines=[{"claim_code": "n", "item_name": "lens"}])
+    unmapped = [{"claim_code": "new", "item_name": "lens"}]
+    source = source_of(reference_files=lines, charge_lines=unmapped)
     assert rows_of(code_domain_classifier(spark, source), "predicted_domain") == {("Drug",): 5}
 
 

@@ -71,7 +71,8 @@ def test_escaping_is_undone_exactly_and_leaves_one_line(spark):
     def both_ways(text):
         return F.array(escape(text), unescape(escape(text)))
 
-    for text, (escaped, restored) in evaluate(spark, both_ways, all_strings("\\nr|\n\r", 5)).items():
+    texts = all_strings("\\nr|\n\r", 5)
+    for text, (escaped, restored) in evaluate(spark, both_ways, texts).items():
         assert restored == text
         assert not {"\n", "\r"} & set(escaped)
 

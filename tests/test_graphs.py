@@ -46,7 +46,7 @@ def test_closure_ends_on_a_cycle_and_stays_exact_away_from_it(spark):
 def test_chains_end_or_loop_however_long(spark):
     chain = [(node, node + 1) for node in range(70)]
     loops = [(100, 100), (101, 100), (200, 201), (201, 202), (202, 203), (203, 201)]
-    ends = {row[0]: tuple(row[1:]) for row in follow_to_end(edges_frame(spark, chain + loops)).collect()}
+    ends = {row[0]: row[1:] for row in follow_to_end(edges_frame(spark, chain + loops)).collect()}
     assert ends == {node: (70, 70 - node, False) for node, _ in chain} | {
         node: (None, None, True) for node, _ in loops
     }

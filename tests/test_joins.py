@@ -25,7 +25,7 @@ def totals_of(facts):
 def test_hot_rows_are_joined_without_being_shuffled(facts, how):
     joined = split_lookup(facts, totals_of(facts), ["key"], how, keys_like=facts)
     assert rows_of(joined) == rows_of(facts.join(totals_of(facts), "key", how))
-    per_task = joined.withColumn("task", F.spark_partition_id()).groupBy("task").agg(F.count("total"))
+    per_task = joined.groupBy(F.spark_partition_id()).agg(F.count("total"))
     assert max(count for _, count in per_task.collect()) < 6_000
 
 

@@ -148,6 +148,7 @@ def test_the_in_place_load_follows_the_older_rules(odd_extract, warehouse):
     for name, rows in tables.items():
         assert len({row[f"{name}_id"] for row in rows}) == len(rows) > 0
         assert all(row.asDict().get("provider_id") is None for row in rows)
-    assert all(row.procedure_end_date == row.procedure_date for row in tables["procedure_occurrence"])
+    procedures = tables["procedure_occurrence"]
+    assert all(row.procedure_end_date == row.procedure_date for row in procedures)
     assert not any(" - " in row.device_source_value for row in tables["device_exposure"])
     assert all(row.total_cost and row.total_charge is None for row in tables["cost"])

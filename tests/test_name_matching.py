@@ -1,7 +1,7 @@
 """The filtered name joins against comparing all pairs."""
 
 from fractions import Fraction
-from itertools import combinations
+from itertools import combinations, product
 from random import Random
 
 import pytest
@@ -74,16 +74,13 @@ def test_trigram_filters_lose_no_similar_pair(spark, at_least):
         short = {" ".join(random.choices(words, k=random.randint(1, 4))) for _ in range(count)}
         return short | {mistyped(random, long_name, "xyz", 60)}
 
-    def grams(name: str) -> set[str]:
-        return {name[start : start + 3] for start in range(len(name) - 2)}
+    def similarity(one: str, other: str) -> float:
+        a, b = ({name[at : at + 3] for at in range(len(name) - 2)} for name in (one, other))
+        return len(a & b) / max(len(a | b), 1)
 
     queries, candidates = some_names(60), some_names(400)
-    expected = {
-        (query, candidate): len(a & b) / len(a | b)
-        for query in queries
-        for candidate in candidates
-        if (a := grams(query)) and Fraction(len(a & (b := grams(candidate))), len(a | b)) >= at_least
-    }
+    scores = {pair: similarity(*pair) for pair in product(queries, candidates)}
+    expected = {pair: score for pair, score in scores.items() if score >= float(at_least)}
     found = similar_names(names_frame(spark, queries), names_frame(spark, candidates), at_least)
     assert {(row.query, row.candidate): row.similarity for row in found.collect()} == expected
     assert float(at_least) in expected.values()

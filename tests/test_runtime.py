@@ -16,7 +16,8 @@ def file_of(frame) -> Path:
 
 
 def test_scratch_tables_lie_in_the_configured_folder(spark):
-    assert file_of(materialize(spark.range(1))).is_relative_to(spark.conf.get("spark.checkpoint.dir"))
+    configured = spark.conf.get("spark.checkpoint.dir")
+    assert file_of(materialize(spark.range(1))).is_relative_to(configured)
 
 
 def test_a_cluster_never_falls_back_to_a_local_folder():

@@ -64,8 +64,8 @@ def test_pipe_text_carries_every_type_there_and_back(spark, warehouse):
         ],
         "id bigint, x double, day date, moment timestamp_ntz, text string, n int",
     )
-    lines = pipe_text.export(frame, "t", warehouse)
-    assert rows_of(pipe_text.from_lines(lines, dict(frame.dtypes)), *frame.columns) == rows_of(frame)
+    loaded = pipe_text.from_lines(pipe_text.export(frame, "t", warehouse), dict(frame.dtypes))
+    assert rows_of(loaded, *frame.columns) == rows_of(frame)
 
 
 # Deliberately damaged lines, made up for the test.
