@@ -17,9 +17,18 @@ from chartloom.sources.records import complete, has, typed_encounters
 EMERGENCY_KIND = "E"
 VISIT_DAY = ("pt", "visit_date")
 
+
+def _outpatient_concept(emergency: Column) -> Column:
+    return F.when(emergency, concepts.EMERGENCY_VISIT).otherwise(concepts.OUTPATIENT_VISIT)
+
+
+def _emergency_if_any(concept: str) -> Column:
+    return _outpatient_concept(F.bool_or(F.col(concept) == concepts.EMERGENCY_VISIT))
+
+
 # How the registrations of one day combine. The same functions combine partial results.
 REGISTRATION_FOLDS = {
-    "emergency": F.bool_or,
+    "visit_concept_id": _emergency_if_any,
     "visit_start_datetime": F.min,
     "visit_end_datetime": F.max,
     "doctor": F.max,
@@ -36,7 +45,7 @@ def registrations(encounters: DataFrame) -> DataFrame:
     return _dated(encounters, OUTPATIENT).select(
         *VISIT_DAY,
         "visit_kind",
-        F.col("visit_kind").eqNullSafe(EMERGENCY_KIND).alias("emergency"),
+        _outpatient_concept(F.col("visit_kind") == EMERGENCY_KIND).alias("visit_concept_id"),
         F.col("start_moment").alias("visit_start_datetime"),
         F.col("start_moment").alias("visit_end_datetime"),
         "doctor",
@@ -44,15 +53,6 @@ def registrations(encounters: DataFrame) -> DataFrame:
     )
 
 
-def outpatient_concept() -> Column:
-    """One emergency registration makes the whole day an emergency visit."""
-    return (
-        F.when(F.col("emergency"), concepts.EMERGENCY_VISIT)
-        .otherwise(concepts.OUTPATIENT_VISIT)
-        .alias("visit_concept_id")
-    )
-
-
 def outpatient_days(encounters: DataFrame) -> DataFrame:
     """One visit per patient and day. Its source value lists the kind of every registration.
 
@@ -72,7 +72,7 @@ def outpatient_days(encounters: DataFrame) -> DataFrame:
         .agg(*folds, kinds.alias("visit_source_value"))
         .select(
             *VISIT_DAY,
-            outpatient_concept(),
+            "visit_concept_id",
             "visit_start_datetime",
             "visit_end_datetime",
             "visit_source_value",

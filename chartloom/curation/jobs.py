@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,6 +19,7 @@ from chartloom.operators.frames import union_all
 from chartloom.runtime.scratch import materialize
 from chartloom.sources.delivery import DeliveredFile, Delivery
 from chartloom.sources.extract import Extract
+from chartloom.sources.figures import report_figures
 from chartloom.sources.formats import CSV
 from chartloom.sources.records import typed_diagnoses, typed_lines
 from chartloom.sources.warehouse import Warehouse
@@ -28,8 +27,6 @@ from chartloom.vocabulary.release import delivered_table
 
 DRUG_MAP_DRAFT = "drug_map_draft"
 
-log = logging.getLogger(__name__)
-
 
 def _report(spark: SparkSession, source: str, target: str | None, name: str) -> DataFrame:
     return export_reports(Extract.at(spark, source), Warehouse(spark, target), [name])[name]
@@ -99,18 +96,21 @@ def mapping_worklists_export(
     )
 
 
-def condition_code_match(spark: SparkSession, source: str) -> DataFrame:
+def condition_code_match(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Attach the claim map's source concepts to the hospital's diagnosis code list."""
     names = (masters.DIAGNOSIS_MASTER, CLAIM_MAP.file_name)
     delivery = Delivery.of_files(Extract.at(spark, source)["reference_files"], names)
-    return masters.draft_condition_map(*map(delivery.file, names))
+    draft = masters.draft_condition_map(*map(delivery.file, names))
+    report_figures(Warehouse(spark, target), "condition_code_match", draft.input_sizes())
+    return draft.rows()
 
 
 def drug_code_match(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Draft the hospital's drug map from its current drugs and the claim map, as a CSV sheet."""
-    extract = Extract.at(spark, source)
+    extract, warehouse = Extract.at(spark, source), Warehouse(spark, target)
     draft = masters.draft_drug_map(masters.current_drugs(extract), _claim_file(extract))
-    return Warehouse(spark, target).replace(DRUG_MAP_DRAFT, draft, CSV)
+    report_figures(warehouse, "drug_code_match", draft.input_sizes())
+    return warehouse.replace(DRUG_MAP_DRAFT, draft.rows(), CSV)
 
 
 def mapping_coverage(spark: SparkSession, source: str) -> DataFrame:
@@ -141,12 +141,15 @@ def concept_name_suggestions(spark: SparkSession, source: str) -> DataFrame:
     return suggest_concepts(unmapped, delivered_table(extract, CONCEPT))
 
 
-def code_domain_classifier(spark: SparkSession, source: str) -> DataFrame:
-    """Predict each code's domain from its name, and log the accuracy on held-out mapped codes."""
+def code_domain_classifier(
+    spark: SparkSession, source: str, target: str | None = None
+) -> DataFrame:
+    """Predict each code's domain from its name, and report the accuracy on held-out codes."""
     extract = Extract.at(spark, source)
     examples = classifier.examples(
         valid_targets(_claim_file(extract)), typed_lines(extract["charge_lines"])
     )
     predictions = classifier.predict_domains(materialize(examples))
-    log.info("Accuracy on held-out codes: %s", classifier.held_out_accuracy(predictions))
+    figures = {"test_accuracy": classifier.held_out_accuracy(predictions)}
+    report_figures(Warehouse(spark, target), "code_domain_classifier", figures)
     return predictions.drop("name")

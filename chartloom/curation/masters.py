@@ -2,12 +2,19 @@
 
 from __future__ import annotations
 
-import logging
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chartloom.functions.parsing import as_code, as_date, as_integer, as_text, non_zero
+from chartloom.functions.parsing import (
+    ColumnOrName,
+    as_code,
+    as_date,
+    as_integer,
+    as_text,
+    non_zero,
+)
 from chartloom.model import concepts
 from chartloom.operators.frames import union_all
 from chartloom.operators.joins import lookup
@@ -17,8 +24,6 @@ from chartloom.sources.records import DRUG_FEE_CLASS, lab_items
 
 DIAGNOSIS_MASTER = "master/diagnosis_codes.csv"
 
-log = logging.getLogger(__name__)
-
 
 def current_drugs(extract: Extract) -> DataFrame:
     """Each code's master rows from the last day on which it was entered as a drug, unchanged."""
@@ -57,39 +62,45 @@ def _claim_rows(claim_file: DeliveredFile, source_domain: str) -> DataFrame:
     )
 
 
-def _match(own: DataFrame, claims: DataFrame) -> DataFrame:
-    """Attach claim rows to the hospital's rows with exactly the same ``code``.
+@dataclass(frozen=True)
+class MapDraft:
+    """The hospital's rows and the claim map's rows, to be matched on exactly the same ``code``."""
 
-    Rows and distinct codes of both sides are logged, since a code that repeats on both sides
-    multiplies rows, and the curator should know before reading the draft.
-    """
-    sides = {"hospital list": own, "claim map": claims}
-    counts = union_all(
-        rows.agg(F.lit(name).alias("side"), F.count("*"), F.count_distinct("code"))
-        for name, rows in sides.items()
-    )
-    for name, row_count, code_count in counts.collect():
-        log.info("%s: %d rows, %d distinct codes", name, row_count, code_count)
-    return lookup(own, claims, ["code"])
+    own: DataFrame
+    claims: DataFrame
+    columns: tuple[ColumnOrName, ...]
 
+    def rows(self) -> DataFrame:
+        """One row per match. A row of the hospital without one stays, to be filled in by hand."""
+        return lookup(self.own, self.claims, ["code"]).select(*self.columns)
+
+    def input_sizes(self) -> dict[str, int]:
+        """Rows and distinct codes of both sides. Codes that repeat on both multiply the rows."""
+        counts = union_all(
+            rows.agg(F.lit(side).alias("side"), F.count("*"), F.count_distinct("code"))
+            for side, rows in (("hospital", self.own), ("claim_map", self.claims))
+        )
+        sizes = {}
+        for side, row_count, code_count in counts.collect():
+            sizes |= {f"{side}_rows": row_count, f"{side}_codes": code_count}
+        return sizes
 
-def draft_condition_map(master_file: DeliveredFile, claim_file: DeliveredFile) -> DataFrame:
+
+def draft_condition_map(master_file: DeliveredFile, claim_file: DeliveredFile) -> MapDraft:
     """The diagnosis master with the source concepts of the claim map, withdrawn rows included."""
     diagnoses = master_file.rows().select(
         "line_no",
         master_file.field("dx_code").alias("code"),
         master_file.field("dx_name").alias("dx_name"),
     )
-    return _match(diagnoses, _claim_rows(claim_file, concepts.CONDITION)).select(
-        "line_no", "map_line_no", F.col("code").alias("dx_code"), "dx_name", "source_concept_id"
-    )
+    code = F.col("code").alias("dx_code")
+    columns = ("line_no", "map_line_no", code, "dx_name", "source_concept_id")
+    return MapDraft(diagnoses, _claim_rows(claim_file, concepts.CONDITION), columns)
 
 
-def draft_drug_map(drugs: DataFrame, claim_file: DeliveredFile) -> DataFrame:
+def draft_drug_map(drugs: DataFrame, claim_file: DeliveredFile) -> MapDraft:
     """``current_drugs`` with the concepts of the claim rows in force; concept 0 is left empty."""
     claims = _claim_rows(claim_file, concepts.DRUG).where("in_force")
-    return _match(drugs.withColumn("code", F.col("claim_code")), claims).select(
-        "claim_code",
-        "name_local",
-        *(non_zero(name).alias(name) for name in ("target_concept_id", "source_concept_id")),
-    )
+    concept_ids = (non_zero(n).alias(n) for n in ("target_concept_id", "source_concept_id"))
+    columns = ("claim_code", "name_local", *concept_ids)
+    return MapDraft(drugs.withColumn("code", F.col("claim_code")), claims, columns)

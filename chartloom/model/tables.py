@@ -65,6 +65,7 @@ DEVICE_EXPOSURE = Layout.of(
     visit_occurrence_id visit_detail_id device_source_value device_source_concept_id
     unit_concept_id unit_source_value unit_source_concept_id""",
     lengths={"unique_device_id": 255, "production_id": 255},
+    types={"unique_device_id": "string", "production_id": "string"},
 )
 MEASUREMENT = Layout.of(
     "measurement",

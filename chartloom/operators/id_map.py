@@ -8,9 +8,10 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chartloom.operators.hot_keys import is_small
 from chartloom.operators.joins import join_null_safe, missing_from
 from chartloom.operators.numbering import number_rows
-from chartloom.runtime.scratch import temporary_tables
+from chartloom.runtime.scratch import materialize, temporary_tables
 from chartloom.sources.warehouse import Warehouse
 
 
@@ -34,6 +35,9 @@ class IdMap:
         Unseen rows are numbered whole, so a first load never joins them back to the map.
         """
         stored = self.upgrade(warehouse)
+        if stored is not None and not is_small(stored) and is_small(rows):
+            # A small batch is broadcast to pick out its entries, so a large map is not shuffled.
+            stored = materialize(join_null_safe(stored, rows, self.key, "left_semi"))
         fresh = self._add(warehouse, missing_from(rows, stored, self.key))
         if stored is None:
             return fresh

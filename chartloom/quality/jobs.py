@@ -1,7 +1,7 @@
 """Checks to run before a load, on the extract in the folder ``source``.
 
-They build the CDM tables exactly as a load does, but with source keys in place of ids and without
-storing them, so they show what a load would violate and leave every warehouse alone.
+They show what a load would violate and leave every warehouse alone. Unless a check is about the
+ids themselves, its tables are built as drafts, with source keys in their place.
 """
 
 from __future__ import annotations
@@ -19,6 +19,7 @@ from chartloom.model.layout import Layout
 from chartloom.model.tables import CDM_TABLES, EVENT_TABLES
 from chartloom.model.vocabulary import CONCEPT, VOCABULARY_TABLES
 from chartloom.operators.frames import union_all
+from chartloom.plans.load import load_cdm, report_constraints
 from chartloom.quality.attrition import record_outcomes
 from chartloom.quality.constraints import (
     Constraint,
@@ -30,10 +31,11 @@ from chartloom.quality.constraints import (
 )
 from chartloom.quality.plausibility import doubtful_dates
 from chartloom.runtime.scratch import materialize
-from chartloom.runtime.steps import run_each
+from chartloom.runtime.steps import run_each, run_steps
 from chartloom.sources.extract import Extract
 from chartloom.sources.records import LAB_RUN_KEY, LINE_KEY, typed_lab_runs, typed_lines
-from chartloom.vocabulary.release import Release, delivered_table
+from chartloom.sources.warehouse import Warehouse
+from chartloom.vocabulary.release import Release, delivered_table, load_release
 
 
 def _to(table: str, *parents: str) -> list[Constraint]:
@@ -82,15 +84,10 @@ def _from_drafts(
 
 
 def check_not_null(spark: SparkSession, source: str) -> DataFrame:
-    """Count the missing values in every column that the model requires."""
-
-    def report(layout: Layout, rows: DataFrame) -> DataFrame:
-        if layout.id_column not in rows.columns:
-            # This table is numbered as it is stored, which gives every row an id.
-            rows = rows.withColumn(layout.id_column, F.lit(1))
-        return missing_values({layout.name: rows}, [layout])
-
-    return union_all(_from_drafts(Extract.at(spark, source), CDM_TABLES, report).values())
+    """Count the missing values in every required column, ids included, after a trial load."""
+    trial = Warehouse(spark)
+    load_cdm(Extract.at(spark, source), trial, report_violations=False)
+    return missing_values({name: trial.read(name) for name in CDM_TABLES}, CDM_TABLES.values())
 
 
 def check_text_lengths(spark: SparkSession, source: str) -> DataFrame:
@@ -146,6 +143,17 @@ def check_vocabulary_references(spark: SparkSession, source: str) -> DataFrame:
     return orphans(tables, VOCABULARY_KEYS).drop("parent_table", "rule")
 
 
+def cdm_constraint_report(spark: SparkSession, source: str) -> DataFrame:
+    """Load the vocabulary and the CDM on trial, and check every constraint of all their tables."""
+    extract, trial = Extract.at(spark, source), Warehouse(spark)
+    loads = {
+        "vocabulary": lambda: load_release(Release.among(extract["reference_files"]), trial),
+        "cdm": lambda: load_cdm(extract, trial, report_violations=False),
+    }
+    run_steps(spark, loads)
+    return report_constraints(trial)
+
+
 def source_record_attrition(spark: SparkSession, source: str) -> DataFrame:
     """Account for every source record: converted, or left out for which reason."""
     return record_outcomes(Extract.at(spark, source))

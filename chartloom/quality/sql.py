@@ -3,6 +3,8 @@
 from chartloom.cdm.sql import EVENT_COLUMNS, PERSON, TABLES
 from chartloom.functions.sql import Statement, date, text, union_all
 from chartloom.mapping.sql import ROUTES, VALID_CLAIMS
+from chartloom.model.tables import CDM_TABLES
+from chartloom.model.vocabulary import VOCABULARY_TABLES
 from chartloom.sources.sql import (
     DIAGNOSIS_ROWS,
     ENCOUNTER_ROWS,
@@ -159,6 +161,42 @@ CHECK_UNIQUE_KEYS = Statement(
     person=PERSON,
 )
 
+_LAYOUTS = {**CDM_TABLES, **VOCABULARY_TABLES}
+
+
+def _in_full_layout(table: str, rows: Statement) -> Statement:
+    blanks = ", ".join(
+        f"NULL::{field.data_type.removesuffix('_ntz')} AS {field.name}"
+        for field in _LAYOUTS[table].fields
+    )
+    return Statement(f"FROM {table} UNION ALL BY NAME SELECT {blanks} WHERE false", **{table: rows})
+
+
+def _violations(table: str) -> str:
+    counts = []
+    for field in _LAYOUTS[table].fields:
+        name, parent = field.name, field.parent
+        found = f"{name} IN (SELECT {parent}_id FROM {parent})"
+        rules = {
+            "not_null": field.required and f"count(*) - count({name})",
+            "length": field.max_length and f"count(*) FILTER (length({name}) > {field.max_length})",
+            "primary_key": name == f"{table}_id" and f"count({name}) - count(DISTINCT {name})",
+            "foreign_key": parent and f"count({name}) - count(*) FILTER ({found})",
+        }
+        counts += [
+            f"{{column_name: '{name}', rule: '{rule}', violating_rows: {count}}}"
+            for rule, count in rules.items()
+            if count
+        ]
+    return f"""SELECT '{table}' AS table_name, unnest([{", ".join(counts)}], recursive := true)
+        FROM full_{table}"""
+
+
+CONSTRAINT_REPORT = Statement(
+    union_all(map(_violations, _LAYOUTS)),
+    **{f"full_{name}": _in_full_layout(name, rows) for name, rows in (TABLES | DELIVERED).items()},
+)
+
 _END_DATES = {
     "condition_occurrence": "condition_end_date",
     "drug_exposure": "drug_exposure_end_date",

@@ -29,6 +29,10 @@ class SharedPath:
             return []
         return [status.getPath().getName() for status in self._store.listStatus(self._path)]
 
+    def size(self) -> int:
+        """The bytes of all files at and under this path."""
+        return self._store.getContentSummary(self._path).getLength()
+
     def read_text(self) -> str:
         stream = self._store.open(self._path)
         try:

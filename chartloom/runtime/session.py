@@ -21,6 +21,11 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+# Parquet rows take about four times the room in a shuffle, so this makes partitions of 256 MB.
+INPUT_BYTES_PER_PARTITION = 64 << 20
+MAX_SHUFFLE_PARTITIONS = 200_000
+
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Return a session whose master and sizing come from ``spark-submit`` or ``settings``."""
@@ -41,3 +46,14 @@ def local_session(
             **(settings or {}),
         }
     )
+
+
+def size_shuffles(spark: SparkSession, input_bytes: int) -> None:
+    """Choose the number of shuffle partitions for an input, unless someone has chosen it.
+
+    Spark merges partitions that turn out small but never splits those of a sort or aggregation,
+    so the number errs on the high side.
+    """
+    if spark.conf.get(_SHUFFLE_PARTITIONS, None) is None:
+        wanted = min(input_bytes // INPUT_BYTES_PER_PARTITION, MAX_SHUFFLE_PARTITIONS)
+        spark.conf.set(_SHUFFLE_PARTITIONS, max(wanted, spark.sparkContext.defaultParallelism))

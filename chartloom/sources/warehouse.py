@@ -74,15 +74,12 @@ class Warehouse:
 
     def superseded(self) -> list[str]:
         """Folders of replaced tables and failed writes. Ask while no job is writing."""
-        live = {folder for name in self.tables() for folder in self.folders(name)}
-        names = SharedPath(self.spark, self.root).children()
-        written = {
-            f"{self.root}/{name}/{part}"
-            for name in names
-            if name in self.tables()
+        return sorted(
+            folder
+            for name in self.tables()
             for part in SharedPath(self.spark, f"{self.root}/{name}").children()
-        }
-        return sorted(written - live)
+            if (folder := f"{self.root}/{name}/{part}") not in self.folders(name)
+        )
 
     def replace(
         self,
@@ -100,6 +97,11 @@ class Warehouse:
         with self.transaction() as changes:
             return changes.append(name, rows)
 
+    def compact(self, name: str, max_folders: int = 1) -> None:
+        """Rewrite a table into one folder of large files, if appends have left it more folders."""
+        if len(self.folders(name)) > max_folders:
+            self.replace(name, self.read(name))
+
     @contextmanager
     def transaction(self) -> Iterator[Changes]:
         """Collect changes that appear together when the block ends, or not at all if it fails."""

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chartloom.cdm.ids import PERSON_IDS, VISIT_IDS
-from chartloom.cdm.person import birth_year, demographics, patient_entries
-from chartloom.cdm.visits import REGISTRATION_FOLDS, VISIT_DAY, outpatient_concept, registrations
+from chartloom.cdm.person import demographics, patient_entries
+from chartloom.cdm.visits import REGISTRATION_FOLDS, VISIT_DAY, registrations
 from chartloom.mapping.code_maps import CONCEPT_PAIR
 from chartloom.mapping.routing import Router
 from chartloom.sources.extract import OUTPATIENT
@@ -17,37 +17,48 @@ from chartloom.sources.records import LINE_KEY, has, rejected_lines, typed_lines
 from chartloom.sources.warehouse import Changes
 from chartloom.streaming.feed import Feed, MergedTable, not_seen_before
 
+_PERSON_COLUMNS = (
+    "gender_concept_id",
+    "gender_source_value",
+    "year_of_birth",
+    "month_of_birth",
+    "day_of_birth",
+    "birth_datetime",
+)
+
 
 class PersonFeed(Feed):
     """Keeps persons current from registrations and corrections.
 
-    A patient is stored as their last entered row and their last entered row with a birth year.
-    Entry time decides both, so an old row that arrives late overwrites nothing newer.
+    A person has the values of their last entered row, and the year of the last that has one. Both
+    rows are stored with them, so an old row that arrives late overwrites nothing newer.
     """
 
     name = "persons"
     inputs = ("patients",)
-    table = MergedTable("live_persons", ("pt", "person_id"), {"entry": F.max, "dated_entry": F.max})
+    appends_to = (PERSON_IDS.name,)
+    table = MergedTable(
+        "live_persons",
+        ("person_source_value", "person_id"),
+        {
+            **dict.fromkeys(_PERSON_COLUMNS, lambda name: F.max_by(name, "entry")),
+            "year_of_birth": lambda name: F.max_by(name, "entry_with_year"),
+            "entry": F.max,
+            "entry_with_year": F.max,
+        },
+    )
 
     def prepare(self, patients: DataFrame) -> DataFrame:
-        dated = F.when(birth_year("entry.birth").isNotNull(), F.col("entry"))
-        return patient_entries(patients).withColumn("dated_entry", dated)
+        decoded = patient_entries(patients).withColumns(demographics(F.col("entry")))
+        return decoded.withColumn("entry_with_year", F.when(has("year_of_birth"), F.col("entry")))
 
     def absorb(self, batch: DataFrame, changes: Changes) -> None:
-        patients = PERSON_IDS.assign(self.warehouse, self.table.fold(batch, ["pt"]))
-        self.table.merge(self.warehouse, changes, patients)
+        latest = self.table.fold(batch, ["pt", "person_source_value"])
+        self.table.merge(self.warehouse, changes, PERSON_IDS.assign(self.warehouse, latest))
 
     def current(self) -> DataFrame:
-        columns = {**demographics(F.col("entry")), "year_of_birth": birth_year("dated_entry.birth")}
-        return (
-            self.table.read(self.warehouse)
-            .where(has("dated_entry"))
-            .withColumns(columns)
-            .select(
-                *"""person_source_value person_id gender_concept_id gender_source_value
-                year_of_birth month_of_birth day_of_birth birth_datetime""".split()
-            )
-        )
+        persons = self.table.read(self.warehouse).where(has("year_of_birth"))
+        return persons.select(*self.table.key, *_PERSON_COLUMNS)
 
 
 class OutpatientVisitFeed(Feed):
@@ -55,6 +66,7 @@ class OutpatientVisitFeed(Feed):
 
     name = "outpatient_visits"
     inputs = ("encounters",)
+    appends_to = (VISIT_IDS.name,)
     table = MergedTable(
         "live_outpatient_visits", (*VISIT_DAY, "visit_occurrence_id"), REGISTRATION_FOLDS
     )
@@ -67,11 +79,7 @@ class OutpatientVisitFeed(Feed):
         self.table.merge(self.warehouse, changes, VISIT_IDS.assign(self.warehouse, visits))
 
     def current(self) -> DataFrame:
-        return self.table.read(self.warehouse).select(
-            *self.table.key,
-            outpatient_concept(),
-            *"visit_start_datetime visit_end_datetime doctor registration_count".split(),
-        )
+        return self.table.read(self.warehouse)
 
 
 class LineEventFeed(Feed):
@@ -81,6 +89,7 @@ class LineEventFeed(Feed):
     inputs = ("charge_lines",)
     events = "live_line_events"
     set_aside = "live_rejected_lines"
+    appends_to = (events, set_aside)
 
     def prepare(self, charge_lines: DataFrame) -> DataFrame:
         return charge_lines

@@ -19,6 +19,9 @@ from chartloom.runtime.scratch import materialize, temporary_tables
 from chartloom.sources.extract import SCHEMAS, Extract, from_known_sources
 from chartloom.sources.warehouse import Changes, Warehouse
 
+# Every batch adds a folder to the tables that a feed appends to; so many are merged into one.
+MAX_APPENDED_FOLDERS = 512
+
 
 class Feed(ABC):
     """A stream from the Parquet files that arrive in ``<inbox>/<table>`` into a warehouse.
@@ -29,6 +32,7 @@ class Feed(ABC):
 
     name: str
     inputs: tuple[str, ...]
+    appends_to: tuple[str, ...] = ()
 
     def __init__(self, masters: Extract, warehouse: Warehouse, inbox: str | None = None):
         self.masters = masters
@@ -76,6 +80,8 @@ class Feed(ABC):
         with temporary_tables(self.warehouse.spark), self.warehouse.transaction() as changes:
             self.absorb(batch, changes)
             changes.finish_batch(self.name, batch_id)
+        for table in self.appends_to:
+            self.warehouse.compact(table, MAX_APPENDED_FOLDERS)
 
 
 @dataclass(frozen=True)

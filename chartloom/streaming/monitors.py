@@ -78,6 +78,7 @@ class LabValueFeed(Feed):
     name = "lab_values"
     inputs = ("lab_results",)
     seen_runs = "live_lab_run_digests"
+    appends_to = (seen_runs,)
     table = MergedTable(
         "live_lab_values",
         ("month_start", "lab_id", "item_no"),

@@ -9,6 +9,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame
 
 from chartloom.sources.extract import COLUMN_TYPES
@@ -16,6 +17,11 @@ from chartloom.sources.extract import COLUMN_TYPES
 EARLY = datetime(2023, 6, 1)
 LATE = datetime(2024, 6, 1)
 
+# The fixtures of the shared extracts. The odd one finds the most, so it is always used.
+ODD = "odd_source"
+SAMPLE = pytest.param("sample_source", marks=pytest.mark.thorough)
+EMPTY = pytest.param("empty_source", marks=pytest.mark.thorough)
+
 _ARROW_TYPES = {"string": pa.string(), "bigint": pa.int64(), "timestamp_ntz": pa.timestamp("us")}
 # What a hand-written row holds where the test does not care.
 _DEFAULTS = {

@@ -18,7 +18,9 @@ def claim(code: str, domain: str, concept: int, **more: str) -> dict:
 def test_the_layouts_have_the_models_columns():
     widths = [len(layout.fields) for layout in CDM_TABLES.values()]
     assert widths == [13, 18, 17, 5, 16, 23, 16, 19, 23, 21, 22, 16]
-    assert sum(field.required for layout in CDM_TABLES.values() for field in layout.fields) == 60
+    fields = [field for layout in CDM_TABLES.values() for field in layout.fields]
+    assert sum(field.required for field in fields) == 60
+    assert {field.data_type for field in fields if field.max_length} == {"string"}
 
 
 def test_lines_collapse_then_fan_out_in_every_domain_they_reach(spark, source_of):

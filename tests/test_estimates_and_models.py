@@ -1,6 +1,5 @@
 """Jobs without one right answer: estimates against exact figures, models on held-out rows."""
 
-import logging
 from bisect import bisect_left, bisect_right
 from datetime import datetime
 from pathlib import Path
@@ -12,6 +11,7 @@ from chartloom.analytics import jobs, sql
 from chartloom.analytics.sketches import PERCENTILES, patients_per_code, reading_spread
 from chartloom.curation.jobs import code_domain_classifier
 from chartloom.curation.sql import CLASSIFIER_EXAMPLES
+from chartloom.sources.figures import RUN_FIGURES
 from tests.support import LATE, assert_matches_sql, file_lines, rows_of, sql_rows
 
 SOURCES = ["odd_source", "sample_source", "empty_source"]
@@ -67,12 +67,10 @@ def test_percentiles_hold_in_a_group_larger_than_the_sketch(spark):
 
 @pytest.mark.parametrize("source", SOURCES)
 def test_the_classifier_predicts_every_code_and_most_held_out_ones_right(
-    spark, request, caplog, source
+    spark, request, warehouse, source
 ):
     source = request.getfixturevalue(source)
-    with caplog.at_level(logging.INFO, "chartloom"):
-        predictions = code_domain_classifier(spark, source)
-    assert "Accuracy" in caplog.text
+    predictions = code_domain_classifier(spark, source, warehouse.root)
     assert_matches_sql(predictions.select(predictions.columns[:3]), source, CLASSIFIER_EXAMPLES)
 
     rows = predictions.collect()
@@ -82,6 +80,7 @@ def test_the_classifier_predicts_every_code_and_most_held_out_ones_right(
         held_out = [row for row in rows if row.data_role == "test"]
         right = [row.predicted_domain == row.known_domain for row in held_out]
         assert sum(right) / len(right) >= 0.75
+        assert warehouse.read(RUN_FIGURES).first().value == pytest.approx(sum(right) / len(right))
 
 
 def test_the_classifier_learns_nothing_from_held_out_rows(spark, source_of):
@@ -93,16 +92,16 @@ def test_the_classifier_learns_nothing_from_held_out_rows(spark, source_of):
     assert rows_of(code_domain_classifier(spark, source), "predicted_domain") == {("Drug",): 5}
 
 
-def test_admission_risk_ranks_next_years_admissions(spark, data_dir, caplog):
+def test_admission_risk_ranks_next_years_admissions(spark, data_dir, warehouse):
     source = str(data_dir / "sf0.1")
-    with caplog.at_level(logging.INFO, "chartloom"):
-        scored = jobs.admission_risk_model(spark, source)
+    scored = jobs.admission_risk_model(spark, source, warehouse.root)
     assert_matches_sql(scored.drop("risk"), source, sql.ADMISSION_OUTCOMES)
     rows = scored.collect()
     others = sorted(row.risk for row in rows if not row.admitted)
     beaten = [bisect_left(others, row.risk) / len(others) for row in rows if row.admitted]
     assert sum(beaten) / len(beaten) >= 0.72
-    assert "ROC" in caplog.text
+    reported = warehouse.read(RUN_FIGURES).first().value
+    assert reported == pytest.approx(sum(beaten) / len(beaten), abs=0.001)
 
 
 def test_admission_risk_cannot_see_rows_entered_later(spark, sample_source, source_of):

@@ -4,6 +4,7 @@ from itertools import accumulate
 from random import Random
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from chartloom.operators.id_map import IdMap
@@ -42,6 +43,19 @@ def test_a_mass_of_equal_rows_is_spread_over_chunks(spark):
     assert largest.agg(F.max("count")).first()[0] <= 6_000
 
 
+def test_tasks_that_fail_halfway_and_run_again_change_no_number(spark, warehouse):
+    @F.udf("boolean")
+    def fails_at_first(value):
+        if value % 500 == 250 and TaskContext.get().attemptNumber() == 0:
+            raise OSError("executor lost")
+        return True
+
+    shaky = spark.range(0, 4_000, 1, 4).where(fails_at_first("id"))
+    numbered = number_rows(shaky, [F.desc("id")], "n")
+    stored = warehouse.replace("numbered", numbered.where(fails_at_first("n")))
+    assert rows_of(stored) == {(value, 4_000 - value): 1 for value in range(4_000)}
+
+
 def test_running_totals_carry_over_the_chunks_of_a_hot_key(spark):
     random = Random(2)
     rows = [(random.choice("AAAABCD"), step, random.randint(-9, 9)) for step in range(2_000)]
@@ -74,6 +88,16 @@ def test_assigning_returns_only_the_given_rows_with_their_payload(spark, warehou
     assert warehouse.read(THINGS.name).columns == ["name", "part", "thing_id"]
 
 
+def test_a_small_batch_gets_its_ids_from_a_large_map(spark, warehouse, configure):
+    def keys(start: int, end: int):
+        return spark.range(start, end).selectExpr("'n' AS name", "int(id) AS part")
+
+    THINGS.extend(warehouse, keys(0, 20_000))
+    configure({"spark.sql.autoBroadcastJoinThreshold": "10k"})
+    assigned = THINGS.assign(warehouse, keys(-1, 2))
+    assert rows_of(assigned, "part", "thing_id") == {(-1, 20_001): 1, (0, 1): 1, (1, 2): 1}
+
+
 def test_a_map_with_a_shorter_key_is_upgraded_once(spark, warehouse):
     old = spark.createDataFrame([("a", 7)], "name string, thing_id bigint")
     warehouse.replace(THINGS.name, old)

@@ -1,4 +1,4 @@
-"""Scratch space and named steps."""
+"""Scratch space, named steps and shuffle sizes."""
 
 import logging
 from pathlib import Path
@@ -8,6 +8,7 @@ from urllib.parse import urlparse
 import pytest
 
 from chartloom.runtime.scratch import materialize, shared_folder, temporary_tables
+from chartloom.runtime.session import size_shuffles
 from chartloom.runtime.steps import CONCURRENCY_SETTING, StepFailed, run_each, run_steps
 
 
@@ -48,3 +49,12 @@ def test_no_step_starts_after_one_has_failed(spark, configure, caplog):
     assert started == ["first", "second"]
     assert failure.value.step == "second" and isinstance(failure.value.__cause__, OSError)
     assert "first took" in caplog.text
+
+
+def test_shuffles_grow_with_the_input_unless_their_size_was_chosen(spark):
+    session = spark.newSession()
+    size_shuffles(session, 1 << 40)
+    assert session.conf.get("spark.sql.shuffle.partitions") == "8"
+    session.conf.unset("spark.sql.shuffle.partitions")
+    size_shuffles(session, 1 << 40)
+    assert session.conf.get("spark.sql.shuffle.partitions") == "16384"

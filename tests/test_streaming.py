@@ -53,7 +53,7 @@ def ids_given(feed) -> set:
         (LabValueFeed, sql.MONTHLY_LAB_VALUES),
         (UnmappedCodeFeed, sql.WEEKLY_UNMAPPED_CODES),
     ],
-    ids=lambda value: getattr(value, "name", ""),
+    ids=lambda value: getattr(value, "name", "sql"),
 )
 def test_shuffled_batches_and_crashes_lose_and_double_nothing(
     odd_extract, odd_source, warehouse, feed_class, statement

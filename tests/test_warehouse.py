@@ -25,6 +25,14 @@ def test_a_table_can_be_replaced_by_rows_read_from_it(spark, warehouse):
     assert warehouse.superseded() == sorted(old_folders)
 
 
+def test_compacting_keeps_the_rows(spark, warehouse):
+    for start in range(3):
+        warehouse.append("t", spark.range(start, 3))
+        warehouse.compact("t", max_folders=2)
+    assert len(warehouse.folders("t")) == 1
+    assert ids(warehouse.read("t")) == [0, 1, 1, 2, 2, 2]
+
+
 def test_a_failed_transaction_changes_no_table(spark, warehouse):
     warehouse.replace("kept", spark.range(1))
     failing = spark.range(9).select(F.when(F.col("id") == 8, F.raise_error("no")).otherwise(1))
