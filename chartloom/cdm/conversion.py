@@ -29,21 +29,21 @@ from chartloom.operators.id_map import IdMap
 from chartloom.runtime.scratch import materialize
 from chartloom.runtime.steps import run_steps
 from chartloom.sources.extract import Extract
-from chartloom.sources.records import typed_lines
+from chartloom.sources.records import LINE_KEY, typed_lines
 from chartloom.sources.warehouse import Warehouse
 
 _ID_MAPS_OF = {
     "provider": (PROVIDER_IDS,),
     "person": (PERSON_IDS,),
-    "visit_occurrence": (*SHARED_KEYS,),
+    "visit_occurrence": tuple(SHARED_KEYS),
     "observation_period": (PERSON_IDS,),
-    "condition_occurrence": (*SHARED_KEYS,),
+    "condition_occurrence": tuple(SHARED_KEYS),
     "drug_exposure": (*SHARED_KEYS, EVENT_IDS[concepts.DRUG]),
     "procedure_occurrence": (*SHARED_KEYS, EVENT_IDS[concepts.PROCEDURE]),
     "device_exposure": (*SHARED_KEYS, EVENT_IDS[concepts.DEVICE]),
     "measurement": (*SHARED_KEYS, EVENT_IDS[concepts.MEASUREMENT]),
     "observation": (*SHARED_KEYS, EVENT_IDS[concepts.OBSERVATION]),
-    "cost": (*EVENT_IDS.values(),),
+    "cost": tuple(EVENT_IDS.values()),
     "note": (PERSON_IDS, VISIT_IDS),
 }
 
@@ -53,24 +53,31 @@ def id_maps_of(tables: Iterable[str]) -> set[IdMap]:
 
 
 def charged_events(
-    extract: Extract, maps: CodeMaps, domains: Collection[str]
+    extract: Extract, maps: CodeMaps, domains: Collection[str], keys_only: bool = False
 ) -> dict[str, DataFrame]:
-    """Each domain's events from charge lines, out of a single scan of the lines."""
+    """Each domain's events from charge lines, out of a single scan of the lines.
+
+    With ``keys_only`` the first entered line of each is not looked for, which halves the work.
+    """
     events = Router.of(extract, maps).events(typed_lines(extract["charge_lines"]), domains)
-    events = with_line_details(events)
+    if keys_only:
+        events = events.select("domain", *LINE_KEY, "map_index")
+    else:
+        events = with_line_details(events)
     if len(domains) > 1:
         events = materialize(events, partition_by=["domain"])
     return {domain: events.where(F.col("domain") == domain).drop("domain") for domain in domains}
 
 
 def domain_events(
-    extract: Extract, maps: CodeMaps, domains: Collection[str]
+    extract: Extract, maps: CodeMaps, domains: Collection[str], keys_only: bool = False
 ) -> dict[IdMap, DataFrame]:
     """``charged_events`` and device readings, by the id map that numbers them."""
-    events = charged_events(extract, maps, domains) if domains else {}
+    events = charged_events(extract, maps, domains, keys_only) if domains else {}
     if concepts.MEASUREMENT in events:
         readings = first_readings(extract["lab_results"])
-        events[concepts.MEASUREMENT] = measurement_events(readings, events[concepts.MEASUREMENT])
+        both = measurement_events(readings, events[concepts.MEASUREMENT])
+        events[concepts.MEASUREMENT] = both.drop("value") if keys_only else both
     return {EVENT_IDS[domain]: rows for domain, rows in events.items()}
 
 
@@ -96,7 +103,8 @@ class Conversion:
         maps: CodeMaps | None = None,
     ) -> Conversion:
         """Store the ids that ``tables`` need, and meanwhile find each line's bill for the costs."""
-        steps = {"ids": partial(cls.with_ids, extract, warehouse, id_maps_of(tables), maps)}
+        id_maps, keys_only = id_maps_of(tables), EVENT_TABLES.keys().isdisjoint(tables)
+        steps = {"ids": partial(cls.with_ids, extract, warehouse, id_maps, maps, keys_only)}
         if "cost" in tables:
             steps["billing units"] = partial(lines_in_units, extract)
         done = run_steps(extract.spark, steps)
@@ -109,8 +117,12 @@ class Conversion:
         warehouse: Warehouse,
         id_maps: Collection[IdMap],
         maps: CodeMaps | None = None,
+        keys_only: bool = False,
     ) -> Conversion:
-        """Extend the warehouse's ``id_maps`` with the extract's unseen keys, and build on them."""
+        """Extend the warehouse's ``id_maps`` with the extract's unseen keys, and build on them.
+
+        ``keys_only`` events are enough for the cost table, but not for their own tables.
+        """
         maps = maps or CodeMaps.of(extract)
         keyed: dict[IdMap, DataFrame] = {}
 
@@ -121,11 +133,17 @@ class Conversion:
             keyed[id_map] = id_map.assign(warehouse, events)
 
         def route_and_number_events() -> None:
-            events = domain_events(extract, maps, _domains_of(id_maps)).items()
-            run_steps(extract.spark, {m.name: partial(number_events, m, e) for m, e in events})
-
-        shared = {m.name: partial(number_keys, m) for m in SHARED_KEYS if m in id_maps}
-        run_steps(extract.spark, {"events": route_and_number_events, **shared})
+            events = domain_events(extract, maps, _domains_of(id_maps), keys_only)
+            run_steps(
+                extract.spark,
+                {id_map.name: partial(number_events, id_map, events[id_map]) for id_map in events},
+            )
+
+        steps = {"events": route_and_number_events} if _domains_of(id_maps) else {}
+        for id_map in SHARED_KEYS:
+            if id_map in id_maps:
+                steps[id_map.name] = partial(number_keys, id_map)
+        run_steps(extract.spark, steps)
         return cls(extract, maps, keyed)
 
     @classmethod
@@ -136,7 +154,7 @@ class Conversion:
         show an id are spared the sorting that dense ids cost.
         """
         maps = CodeMaps.of(extract)
-        rows = {m: keys(extract) for m, keys in SHARED_KEYS.items() if m in id_maps}
+        rows = {id_map: keys(extract) for id_map, keys in SHARED_KEYS.items() if id_map in id_maps}
         rows.update(domain_events(extract, maps, _domains_of(id_maps)))
         return cls(extract, maps, {id_map: id_map.stand_in(rows[id_map]) for id_map in rows})
 

@@ -18,16 +18,10 @@ from chartloom.cdm.ids import (
     MEASUREMENT_IDS,
     PERSON_IDS,
     PROVIDER_IDS,
-    SHARED_KEYS,
     VISIT_IDS,
 )
 from chartloom.cdm.line_events import line_event_rows
-from chartloom.cdm.measurements import (
-    describe_readings,
-    first_readings,
-    measurement_events,
-    readings_per_visit,
-)
+from chartloom.cdm.measurements import describe_readings, first_readings, readings_per_visit
 from chartloom.cdm.periods import PERIOD_ORDER, periods_to_last_discharge
 from chartloom.cdm.storage import (
     append_conditions,
@@ -38,68 +32,60 @@ from chartloom.cdm.storage import (
 )
 from chartloom.cdm.visits import admissions, outpatient_days
 from chartloom.mapping.code_maps import CodeMaps
-from chartloom.mapping.routing import Router
-from chartloom.model import concepts
 from chartloom.model.tables import EVENT_TABLES, NOTE, OBSERVATION_PERIOD
 from chartloom.operators.frames import union_all
 from chartloom.operators.id_map import IdMap
-from chartloom.runtime.scratch import materialize, temporary_tables
-from chartloom.runtime.steps import run_each
+from chartloom.runtime.scratch import temporary_tables
 from chartloom.sources import pipe_text
 from chartloom.sources.extract import Extract
-from chartloom.sources.records import LINE_KEY, typed_lines
+from chartloom.sources.records import LINE_KEY
 from chartloom.sources.warehouse import Warehouse
 
 
-def _shared_map(spark: SparkSession, source: str, target: str | None, id_map: IdMap) -> DataFrame:
-    keys = SHARED_KEYS[id_map](Extract.at(spark, source))
-    return id_map.extend(Warehouse(spark, target), keys)
+def _id_maps(
+    spark: SparkSession, source: str, target: str | None, *id_maps: IdMap
+) -> list[DataFrame]:
+    warehouse = Warehouse(spark, target)
+    with temporary_tables(spark):
+        Conversion.with_ids(Extract.at(spark, source), warehouse, id_maps, keys_only=True)
+    return [warehouse.read(id_map.name) for id_map in id_maps]
 
 
 def person_id_map(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Give every patient number a dense, lasting person id."""
-    return _shared_map(spark, source, target, PERSON_IDS)
+    return _id_maps(spark, source, target, PERSON_IDS)[0]
 
 
 def provider_id_map(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Give every doctor account that a record names a dense, lasting provider id."""
-    return _shared_map(spark, source, target, PROVIDER_IDS)
+    return _id_maps(spark, source, target, PROVIDER_IDS)[0]
 
 
 def visit_id_map(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Give every outpatient day and every admission a dense, lasting visit id."""
-    entries = _shared_map(spark, source, target, VISIT_IDS)
+    (entries,) = _id_maps(spark, source, target, VISIT_IDS)
     return entries.select("pt", "visit_date", "src", "visit_occurrence_id")
 
 
 def line_event_id_maps(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Give ids to drug, procedure, device and observation events, each domain counting from 1."""
-    extract, warehouse = Extract.at(spark, source), Warehouse(spark, target)
-    events = Router.of(extract).events(typed_lines(extract["charge_lines"]), CHARGED_ONLY_DOMAINS)
-
-    def extend(domain: str) -> DataFrame:
-        id_map = EVENT_IDS[domain]
-        return id_map.extend(warehouse, keys.where(F.col("domain") == domain)).select(
+    stored = _id_maps(spark, source, target, *map(EVENT_IDS.get, CHARGED_ONLY_DOMAINS))
+    return union_all(
+        entries.select(
             F.lit(domain).alias("domain"),
             *LINE_KEY,
             "map_index",
-            F.col(id_map.id_column).alias("event_id"),
+            F.col(EVENT_IDS[domain].id_column).alias("event_id"),
         )
-
-    with temporary_tables(spark):
-        keys = materialize(events.select(*LINE_KEY, "map_index", "domain"), ["domain"])
-        return union_all(run_each(spark, CHARGED_ONLY_DOMAINS, extend).values())
+        for domain, entries in zip(CHARGED_ONLY_DOMAINS, stored)
+    )
 
 
 def measurement_id_map(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Number device readings and charged tests in one id space."""
-    extract = Extract.at(spark, source)
-    tests = Router.of(extract).events(typed_lines(extract["charge_lines"]), [concepts.MEASUREMENT])
-    events = measurement_events(first_readings(extract["lab_results"]), tests)
-    return MEASUREMENT_IDS.extend(Warehouse(spark, target), events).select(
-        *"measurement_id pt event_date src lab_id item_no lr seq".split(),
-        *"serial_no order_no map_index".split(),
-    )
+    (entries,) = _id_maps(spark, source, target, MEASUREMENT_IDS)
+    columns = "measurement_id pt event_date src lab_id item_no lr seq serial_no order_no map_index"
+    return entries.select(*columns.split())
 
 
 def _table(

@@ -87,8 +87,7 @@ def suggest_concepts(
         {"code names": partial(materialize, codes), "concept names": partial(materialize, named)},
     ).values()
 
-    queries, candidates = (rows.select("name").distinct() for rows in (codes, named))
-    pairs = similar_names(queries, candidates, at_least)
+    pairs = similar_names(codes, named, at_least)
     matches = lookup(pairs, named.withColumnRenamed("name", "candidate"), ["candidate"], "inner")
     ranked = _best(matches, "query", [F.desc("similarity"), F.asc("concept_id")], limit)
     return lookup(codes.withColumnRenamed("name", "query"), ranked, ["query"], "inner").select(

@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chartloom.operators.frames import over_all_cores
 from chartloom.operators.joins import lookup
 
 _PATTERN = ["_kept", "_head", "_tail"]
@@ -54,8 +55,9 @@ def _forks(names: DataFrame) -> DataFrame:
         .agg((F.min(following) != F.max(following)).alias("_forks"))
         .where("_forks")
     )
+    at_forks = lookup(cuts.drop("_spelled"), forks, ["_stem"], "left_semi")
     return (
-        lookup(cuts.drop("_spelled"), forks, ["_stem"], "left_semi")
+        over_all_cores(at_forks, "name")
         .groupBy("name")
         .agg(
             F.collect_list(F.when(F.col("_side") == 0, cut)).alias("_heads"),

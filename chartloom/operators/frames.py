@@ -35,3 +35,11 @@ def computed_once(rows: DataFrame, *columns: str) -> DataFrame:
     """
     others = (name for name in rows.columns if name not in columns)
     return rows.select(F.inline(F.array(F.struct(*columns))), *others)
+
+
+def over_all_cores(rows: DataFrame, *key: str) -> DataFrame:
+    """Partition by ``key`` for a step that multiplies its rows many times over.
+
+    Spark merges shuffle partitions by their bytes, which would leave such a step to a few tasks.
+    """
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *key)

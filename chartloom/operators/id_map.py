@@ -34,20 +34,15 @@ class IdMap:
 
         Unseen rows are numbered whole, so a first load never joins them back to the map.
         """
-        stored = self.upgrade(warehouse)
-        if stored is not None and not is_small(stored) and is_small(rows):
-            # A small batch is broadcast to pick out its entries, so a large map is not shuffled.
-            stored = materialize(join_null_safe(stored, rows, self.key, "left_semi"))
-        fresh = self._add(warehouse, missing_from(rows, stored, self.key))
+        stored, fresh = self._add_unseen(warehouse, rows)
         if stored is None:
             return fresh
         return join_null_safe(rows, stored, self.key, "inner").unionByName(fresh)
 
     def extend(self, warehouse: Warehouse, keys: DataFrame) -> DataFrame:
         """Store ids for those of the distinct ``keys`` that have none; return the whole map."""
-        unseen = missing_from(keys.select(*self.key), self.upgrade(warehouse), self.key)
         with temporary_tables(warehouse.spark):
-            self._add(warehouse, unseen)
+            self._add_unseen(warehouse, keys.select(*self.key))
         return warehouse.read(self.name)
 
     def stand_in(self, rows: DataFrame) -> DataFrame:
@@ -55,18 +50,17 @@ class IdMap:
         key = F.col(self.key[0]) if len(self.key) == 1 else F.struct(*self.key)
         return rows.withColumn(self.id_column, key)
 
-    def upgrade(self, warehouse: Warehouse) -> DataFrame | None:
-        """Return the stored map, if any, first rewriting it if it has an older, shorter key."""
+    def upgrade(self, warehouse: Warehouse) -> None:
+        """Rewrite a stored map that has an older, shorter key. Its ids do not change."""
         stored = warehouse.find(self.name)
         if stored is None or not (missing := set(self.key) - set(stored.columns)):
-            return stored
+            return
         if unknown := missing - set(self.added_later):
             raise ValueError(f"{self.name} lacks key columns with no default: {sorted(unknown)}")
         filled = stored.withColumns({name: F.lit(self.added_later[name]) for name in missing})
         with warehouse.transaction() as changes:
             upgraded = changes.replace(self.name, filled.select(*self.key, self.id_column))
             self.require_unique(upgraded)
-        return upgraded
 
     def require_unique(self, entries: DataFrame) -> None:
         """Raise if two entries share a key or an id."""
@@ -74,8 +68,19 @@ class IdMap:
             if not entries.groupBy(*columns).count().where(F.col("count") > 1).isEmpty():
                 raise ValueError(f"{self.name} repeats values of ({', '.join(columns)})")
 
-    def _add(self, warehouse: Warehouse, unseen: DataFrame) -> DataFrame:
-        highest = warehouse.highest(self.name, self.id_column)
-        fresh = number_rows(unseen, self.key, self.id_column, after=highest)
-        warehouse.append(self.name, fresh.select(*self.key, self.id_column))
-        return fresh
+    def _add_unseen(
+        self, warehouse: Warehouse, rows: DataFrame
+    ) -> tuple[DataFrame | None, DataFrame]:
+        """Return the stored entries that ``rows`` may need, and the other rows with new ids."""
+        self.upgrade(warehouse)
+        # Two writers numbering on from the same id would hand it out twice, so the later one fails.
+        with warehouse.transaction(unless_changed=self.name) as changes:
+            stored = warehouse.find(self.name)
+            if stored is not None and not is_small(stored) and is_small(rows):
+                # A small batch is broadcast to pick out its entries, so the map is not shuffled.
+                stored = materialize(join_null_safe(stored, rows, self.key, "left_semi"))
+            highest = warehouse.highest(self.name, self.id_column)
+            unseen = missing_from(rows, stored, self.key)
+            fresh = number_rows(unseen, self.key, self.id_column, after=highest)
+            changes.append(self.name, fresh.select(*self.key, self.id_column))
+        return stored, fresh

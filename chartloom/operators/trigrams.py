@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from chartloom.functions.amounts import or_zero
 from chartloom.functions.parsing import ColumnOrName
-from chartloom.operators.frames import computed_once
+from chartloom.operators.frames import computed_once, over_all_cores
 from chartloom.operators.joins import lookup
 
 _BITMAP = [f"_bits{word}" for word in range(4)]
@@ -30,8 +30,11 @@ def trigrams(name: ColumnOrName) -> Column:
 def similar_names(queries: DataFrame, candidates: DataFrame, at_least: Fraction) -> DataFrame:
     """All (``query``, ``candidate``, ``similarity``) with a similarity of ``at_least`` or more.
 
-    Both inputs hold distinct values of ``name`` and are read more than once.
+    Both inputs have a column ``name`` and are read more than once. Equal names count once.
     """
+    queries, candidates = (
+        over_all_cores(rows.select("name"), "name").distinct() for rows in (queries, candidates)
+    )
     frequency = (
         candidates.select(F.explode(trigrams("name")).alias("_gram"))
         .groupBy("_gram")
@@ -51,11 +54,14 @@ def similar_names(queries: DataFrame, candidates: DataFrame, at_least: Fraction)
         .where(_reaches(best_case, sizes - best_case, at_least))
         .groupBy("query", "candidate")
         .agg(F.max(sizes).alias("_sizes"))
-        .withColumn("_shared", F.size(F.array_intersect(trigrams("query"), trigrams("candidate"))))
     )
+    # Searching the candidate for the query's trigrams is much cheaper than cutting it up again.
+    query_grams = queries.select(F.col("name").alias("query"), trigrams("name").alias("_grams"))
+    shared = F.size(F.filter("_grams", lambda gram: F.col("candidate").contains(gram)))
+    counted = lookup(pairs, query_grams, ["query"]).select(*pairs.columns, shared.alias("_shared"))
     similarity = F.col("_shared") / (F.col("_sizes") - F.col("_shared"))
     return (
-        computed_once(pairs, "_shared")
+        computed_once(counted, "_shared")
         .where(similarity >= float(at_least))
         .select("query", "candidate", similarity.alias("similarity"))
     )

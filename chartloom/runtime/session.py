@@ -11,6 +11,8 @@ SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Where each partition of a lookup table proves this small, hash it and skip both sorts.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Beyond 2,000 partitions Spark otherwise averages block sizes, which hides skew from itself.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
     # Every finished stage has its query's plan printed again for listeners; keep that short.

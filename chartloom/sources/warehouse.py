@@ -103,11 +103,17 @@ class Warehouse:
             self.replace(name, self.read(name))
 
     @contextmanager
-    def transaction(self) -> Iterator[Changes]:
-        """Collect changes that appear together when the block ends, or not at all if it fails."""
+    def transaction(self, unless_changed: str | None = None) -> Iterator[Changes]:
+        """Collect changes that appear together when the block ends, or not at all if it fails.
+
+        They also fail if someone else has meanwhile written to the table ``unless_changed``.
+        """
+        before = unless_changed and self.folders(unless_changed)
         changes = Changes(self.spark, self.root)
         yield changes
         with self._lock:
+            if unless_changed and self.folders(unless_changed) != before:
+                raise RuntimeError(f"Another job wrote to '{unless_changed}'; run this one again")
             listing = copy.deepcopy(self._current())
             for edit in changes.edits:
                 edit(listing)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from chartloom.operators.id_map import IdMap
 from chartloom.operators.numbering import number_rows, running_max, running_sum, sorted_chunks
+from chartloom.sources.warehouse import Warehouse
 from tests.support import rows_of
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
@@ -98,6 +99,18 @@ def test_a_small_batch_gets_its_ids_from_a_large_map(spark, warehouse, configure
     assert rows_of(assigned, "part", "thing_id") == {(-1, 20_001): 1, (0, 1): 1, (1, 2): 1}
 
 
+def test_two_writers_never_hand_out_the_same_id(spark, warehouse):
+    class Overtaken(Warehouse):
+        def highest(self, name: str, id_column: str) -> int:
+            highest = super().highest(name, id_column)
+            THINGS.extend(warehouse, things(spark, ("quick", 1)))
+            return highest
+
+    with pytest.raises(RuntimeError, match="Another job"):
+        THINGS.extend(Overtaken(spark, warehouse.root), things(spark, ("slow", 1)))
+    assert rows_of(warehouse.read(THINGS.name)) == {("quick", 1, 1): 1}
+
+
 def test_a_map_with_a_shorter_key_is_upgraded_once(spark, warehouse):
     old = spark.createDataFrame([("a", 7)], "name string, thing_id bigint")
     warehouse.replace(THINGS.name, old)
