@@ -1,4 +1,4 @@
-"""Billing jobs. Each reads the extract in the folder ``source``."""
+"""Billing jobs. Each reads the extract at ``source``."""
 
 from __future__ import annotations
 
@@ -14,24 +14,25 @@ from chartloom.billing.reports import (
 from chartloom.billing.stays import stays, with_stay
 from chartloom.cdm.ids import VISIT_IDS, visit_keys
 from chartloom.mapping.routing import Router
-from chartloom.sources.extract import INPATIENT, Extract, comes_from
+from chartloom.sources.extract import INPATIENT, comes_from
+from chartloom.sources.hospital_tables import open_extract
 from chartloom.sources.records import has, typed_lines
 from chartloom.sources.warehouse import Warehouse
 
 
 def receipt_totals(spark: SparkSession, source: str) -> DataFrame:
     """Total the receipts of each outpatient bill and each stay."""
-    return unit_totals(Extract.at(spark, source)["receipts"])
+    return unit_totals(open_extract(spark, source)["receipts"])
 
 
 def hospital_stays(spark: SparkSession, source: str) -> DataFrame:
     """List each stay with the days that its bill covers; an open stay runs to 9999-12-31."""
-    return stays(Extract.at(spark, source)["encounters"])
+    return stays(open_extract(spark, source)["encounters"])
 
 
 def inpatient_line_stays(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Find the stay, and so the visit, that each inpatient charge line belongs to."""
-    extract = Extract.at(spark, source)
+    extract = open_extract(spark, source)
     lines = typed_lines(extract["charge_lines"].where(comes_from(INPATIENT))).where(has("pt"))
     visits = VISIT_IDS.extend(Warehouse(spark, target), visit_keys(extract))
     return with_stay(lines, extract["encounters"], visits).select(
@@ -41,26 +42,26 @@ def inpatient_line_stays(spark: SparkSession, source: str, target: str | None =
 
 def cost_allocation(spark: SparkSession, source: str) -> DataFrame:
     """Split each bill's receipts over its lines by amount, covered and non-covered lines apart."""
-    return allocated_lines(Extract.at(spark, source))
+    return allocated_lines(open_extract(spark, source))
 
 
 def cost_reconciliation(spark: SparkSession, source: str) -> DataFrame:
     """Check for every bill that its lines' charges and payments add up to its receipts."""
-    extract = Extract.at(spark, source)
+    extract = open_extract(spark, source)
     return reconcile(allocated_lines(extract), unit_totals(extract["receipts"]))
 
 
 def cost_routing_audit(spark: SparkSession, source: str) -> DataFrame:
     """List the money that the cost table counts in several domains or in none."""
-    extract = Extract.at(spark, source)
+    extract = open_extract(spark, source)
     return misrouted_money(Router.of(extract).with_domains(typed_lines(extract["charge_lines"])))
 
 
 def monthly_revenue(spark: SparkSession, source: str) -> DataFrame:
     """Report charged, paid and unpaid money per month, care setting and coverage."""
-    return revenue_by_month(allocated_lines(Extract.at(spark, source)))
+    return revenue_by_month(allocated_lines(open_extract(spark, source)))
 
 
 def patient_unpaid_balances(spark: SparkSession, source: str) -> DataFrame:
     """Follow what each patient still owes from bill to bill."""
-    return running_balances(unit_totals(Extract.at(spark, source)["receipts"]))
+    return running_balances(unit_totals(open_extract(spark, source)["receipts"]))

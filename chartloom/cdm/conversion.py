@@ -12,7 +12,14 @@ from pyspark.sql import functions as F
 from chartloom.billing.allocation import lines_in_units
 from chartloom.cdm.conditions import conditions
 from chartloom.cdm.cost import costs
-from chartloom.cdm.ids import EVENT_IDS, PERSON_IDS, PROVIDER_IDS, SHARED_KEYS, VISIT_IDS
+from chartloom.cdm.ids import (
+    EVENT_IDS,
+    MEASUREMENT_IDS,
+    PERSON_IDS,
+    PROVIDER_IDS,
+    SHARED_KEYS,
+    VISIT_IDS,
+)
 from chartloom.cdm.line_events import line_event_rows, with_line_details
 from chartloom.cdm.links import Links
 from chartloom.cdm.measurements import first_readings, measurement_events, measurements
@@ -54,31 +61,44 @@ def id_maps_of(tables: Iterable[str]) -> set[IdMap]:
 
 def charged_events(
     extract: Extract, maps: CodeMaps, domains: Collection[str], keys_only: bool = False
-) -> dict[str, DataFrame]:
-    """Each domain's events from charge lines, out of a single scan of the lines.
+) -> DataFrame:
+    """The events that charge lines give in ``domains``, out of a single scan of the lines.
 
     With ``keys_only`` the first entered line of each is not looked for, which halves the work.
     """
     events = Router.of(extract, maps).events(typed_lines(extract["charge_lines"]), domains)
     if keys_only:
-        events = events.select("domain", *LINE_KEY, "map_index")
-    else:
-        events = with_line_details(events)
-    if len(domains) > 1:
-        events = materialize(events, partition_by=["domain"])
-    return {domain: events.where(F.col("domain") == domain).drop("domain") for domain in domains}
+        return events.select("domain", *LINE_KEY, "map_index")
+    return with_line_details(events)
 
 
 def domain_events(
     extract: Extract, maps: CodeMaps, domains: Collection[str], keys_only: bool = False
 ) -> dict[IdMap, DataFrame]:
-    """``charged_events`` and device readings, by the id map that numbers them."""
-    events = charged_events(extract, maps, domains, keys_only) if domains else {}
-    if concepts.MEASUREMENT in events:
+    """``charged_events`` and device readings, by the id map that numbers them.
+
+    Both are written down: they are read several times, and Spark would otherwise take the readings
+    to be as few as the runs and might broadcast them.
+    """
+
+    def route() -> DataFrame:
+        return materialize(charged_events(extract, maps, domains, keys_only), ["domain"])
+
+    def unpivot() -> DataFrame:
         readings = first_readings(extract["lab_results"])
-        both = measurement_events(readings, events[concepts.MEASUREMENT])
-        events[concepts.MEASUREMENT] = both.drop("value") if keys_only else both
-    return {EVENT_IDS[domain]: rows for domain, rows in events.items()}
+        return materialize(readings.drop("value") if keys_only else readings)
+
+    steps = {"routing": route}
+    if concepts.MEASUREMENT in domains:
+        steps["readings"] = unpivot
+    done = run_steps(extract.spark, steps)
+    events = {
+        EVENT_IDS[domain]: done["routing"].where(F.col("domain") == domain).drop("domain")
+        for domain in domains
+    }
+    if "readings" in done:
+        events[MEASUREMENT_IDS] = measurement_events(done["readings"], events[MEASUREMENT_IDS])
+    return events
 
 
 def _domains_of(id_maps: Collection[IdMap]) -> list[str]:
@@ -155,7 +175,12 @@ class Conversion:
         """
         maps = CodeMaps.of(extract)
         rows = {id_map: keys(extract) for id_map, keys in SHARED_KEYS.items() if id_map in id_maps}
-        rows.update(domain_events(extract, maps, _domains_of(id_maps)))
+        domains = _domains_of(id_maps)
+        if len(domains) > 1 or concepts.MEASUREMENT in domains:
+            rows.update(domain_events(extract, maps, domains))
+        elif domains:
+            # One table's events are read once, and stay lazy so that unused columns cost nothing.
+            rows[EVENT_IDS[domains[0]]] = charged_events(extract, maps, domains)
         return cls(extract, maps, {id_map: id_map.stand_in(rows[id_map]) for id_map in rows})
 
     def with_person_ids(self, warehouse: Warehouse) -> Conversion:

@@ -1,6 +1,6 @@
 """Jobs that build one id map or one CDM table.
 
-Each reads the extract in the folder ``source``. Those that take a ``target`` bring their table,
+Each reads the extract at ``source``. Those that take a ``target`` bring their table,
 and the id maps it needs, up to date in that warehouse and return the columns that the extract
 fills; the stored table has the model's full layout.
 """
@@ -37,7 +37,7 @@ from chartloom.operators.frames import union_all
 from chartloom.operators.id_map import IdMap
 from chartloom.runtime.scratch import temporary_tables
 from chartloom.sources import pipe_text
-from chartloom.sources.extract import Extract
+from chartloom.sources.hospital_tables import open_extract
 from chartloom.sources.records import LINE_KEY
 from chartloom.sources.warehouse import Warehouse
 
@@ -47,7 +47,7 @@ def _id_maps(
 ) -> list[DataFrame]:
     warehouse = Warehouse(spark, target)
     with temporary_tables(spark):
-        Conversion.with_ids(Extract.at(spark, source), warehouse, id_maps, keys_only=True)
+        Conversion.with_ids(open_extract(spark, source), warehouse, id_maps, keys_only=True)
     return [warehouse.read(id_map.name) for id_map in id_maps]
 
 
@@ -93,7 +93,7 @@ def _table(
 ) -> DataFrame:
     warehouse = Warehouse(spark, target)
     with temporary_tables(spark):
-        conversion = Conversion.for_tables(Extract.at(spark, source), warehouse, [table])
+        conversion = Conversion.for_tables(open_extract(spark, source), warehouse, [table])
         store(warehouse, table, conversion.rows(table), append_missing_ids)
     return warehouse.read(table).select(*columns.split())
 
@@ -163,7 +163,7 @@ def cdm_procedure_occurrence(
 
 def procedures_by_stay(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Build the procedure table with the procedures of a stay's later days tied to that stay."""
-    extract, warehouse = Extract.at(spark, source), Warehouse(spark, target)
+    extract, warehouse = open_extract(spark, source), Warehouse(spark, target)
     table = EVENT_TABLES["procedure_occurrence"]
     with temporary_tables(spark):
         conversion = Conversion.for_tables(extract, warehouse, [table.name])
@@ -213,7 +213,7 @@ def cdm_text_transfer(spark: SparkSession, source: str, target: str | None = Non
     warehouse = Warehouse(spark, target)
     columns = ("note_id", "person_id", "note_date", "note_text", "visit_occurrence_id")
     with temporary_tables(spark):
-        conversion = Conversion.for_tables(Extract.at(spark, source), warehouse, ["note"])
+        conversion = Conversion.for_tables(open_extract(spark, source), warehouse, ["note"])
         return pipe_text.transfer(
             new_notes(warehouse, conversion.rows("note")), NOTE, columns, warehouse
         )
@@ -221,19 +221,19 @@ def cdm_text_transfer(spark: SparkSession, source: str, target: str | None = Non
 
 def outpatient_visits(spark: SparkSession, source: str) -> DataFrame:
     """Merge each patient's registrations of one day into an outpatient or emergency visit."""
-    return outpatient_days(Extract.at(spark, source)["encounters"])
+    return outpatient_days(open_extract(spark, source)["encounters"])
 
 
 def inpatient_visits(spark: SparkSession, source: str) -> DataFrame:
     """Merge admission rows and their doctor history into one visit per stay."""
-    return admissions(Extract.at(spark, source)["encounters"])
+    return admissions(open_extract(spark, source)["encounters"])
 
 
 def observation_period_from_visits(
     spark: SparkSession, source: str, target: str | None = None
 ) -> DataFrame:
     """Give each person who has no period yet one that reaches to their last discharge."""
-    extract, warehouse = Extract.at(spark, source), Warehouse(spark, target)
+    extract, warehouse = open_extract(spark, source), Warehouse(spark, target)
     with temporary_tables(spark):
         links = Conversion.with_ids(extract, warehouse, [PERSON_IDS]).links
         periods = periods_to_last_discharge(extract["encounters"], extract["patients"], links)
@@ -245,7 +245,7 @@ def condition_occurrence_two_maps(
     spark: SparkSession, source: str, target: str | None = None
 ) -> DataFrame:
     """Load conditions with the hospital's own map as a fallback; return those added."""
-    extract, warehouse = Extract.at(spark, source), Warehouse(spark, target)
+    extract, warehouse = open_extract(spark, source), Warehouse(spark, target)
     conversion = Conversion.with_ids(extract, warehouse, [PERSON_IDS, VISIT_IDS])
     rows = conditions_by_two_maps(
         extract["diagnoses"], extract["encounters"], conversion.maps, conversion.links
@@ -259,7 +259,7 @@ def condition_occurrence_two_maps(
 
 def lab_measurements(spark: SparkSession, source: str) -> DataFrame:
     """Turn wide device runs into one row per value, with the concept for the measured eye."""
-    extract = Extract.at(spark, source)
+    extract = open_extract(spark, source)
     readings = first_readings(extract["lab_results"])
     return describe_readings(readings, extract["lab_devices"], CodeMaps.of(extract)).select(
         "pt",
@@ -276,7 +276,7 @@ def lab_measurements_all_visits(
     spark: SparkSession, source: str, target: str | None = None
 ) -> DataFrame:
     """Attach each device reading to every visit of its day, as the in-place load does."""
-    extract = Extract.at(spark, source)
+    extract = open_extract(spark, source)
     conversion = Conversion.with_ids(extract, Warehouse(spark, target), [PERSON_IDS, VISIT_IDS])
     return readings_per_visit(
         extract["lab_results"], extract["lab_devices"], conversion.maps, conversion.links

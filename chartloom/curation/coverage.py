@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from chartloom.model import concepts
 from chartloom.operators.frames import union_all
-from chartloom.operators.joins import lookup
+from chartloom.operators.hot_keys import split_lookup
+from chartloom.runtime.scratch import materialize
 from chartloom.sources.records import has
 
 
@@ -56,8 +57,9 @@ def edition_changes(old: DataFrame, new: DataFrame) -> DataFrame:
 
 def with_uses(changes: DataFrame, uses: DataFrame) -> DataFrame:
     """The ``changes`` whose code occurs in ``uses``, with the records and patients affected."""
+    uses = uses.where(has("pt"))
     return (
-        lookup(uses.where(has("pt")), changes, ["code"], "inner")
+        split_lookup(uses, materialize(changes), ["code"], "inner", keys_like=uses)
         .groupBy(*changes.columns)
         .agg(F.count("*").alias("use_count"), F.count_distinct("pt").alias("patient_count"))
     )

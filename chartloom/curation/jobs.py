@@ -1,4 +1,4 @@
-"""Curation jobs. Each reads the extract in the folder ``source``; sheets go to ``target``."""
+"""Curation jobs. Each reads the extract at ``source``; sheets go to ``target``."""
 
 from __future__ import annotations
 
@@ -21,6 +21,7 @@ from chartloom.sources.delivery import DeliveredFile, Delivery
 from chartloom.sources.extract import Extract
 from chartloom.sources.figures import report_figures
 from chartloom.sources.formats import CSV
+from chartloom.sources.hospital_tables import open_extract
 from chartloom.sources.records import typed_diagnoses, typed_lines
 from chartloom.sources.warehouse import Warehouse
 from chartloom.vocabulary.release import delivered_table
@@ -29,7 +30,7 @@ DRUG_MAP_DRAFT = "drug_map_draft"
 
 
 def _report(spark: SparkSession, source: str, target: str | None, name: str) -> DataFrame:
-    return export_reports(Extract.at(spark, source), Warehouse(spark, target), [name])[name]
+    return export_reports(open_extract(spark, source), Warehouse(spark, target), [name])[name]
 
 
 def _claim_file(extract: Extract) -> DeliveredFile:
@@ -85,7 +86,7 @@ def mapping_worklists_export(
     spark: SparkSession, source: str, target: str | None = None
 ) -> DataFrame:
     """Export all work lists and master extracts; count the rows and uses in the written files."""
-    sheets = export_reports(Extract.at(spark, source), Warehouse(spark, target))
+    sheets = export_reports(open_extract(spark, source), Warehouse(spark, target))
     return union_all(
         rows.agg(
             F.lit(name).alias("report"),
@@ -99,7 +100,7 @@ def mapping_worklists_export(
 def condition_code_match(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Attach the claim map's source concepts to the hospital's diagnosis code list."""
     names = (masters.DIAGNOSIS_MASTER, CLAIM_MAP.file_name)
-    delivery = Delivery.of_files(Extract.at(spark, source)["reference_files"], names)
+    delivery = Delivery.of_files(open_extract(spark, source)["reference_files"], names)
     draft = masters.draft_condition_map(*map(delivery.file, names))
     report_figures(Warehouse(spark, target), "condition_code_match", draft.input_sizes())
     return draft.rows()
@@ -107,7 +108,7 @@ def condition_code_match(spark: SparkSession, source: str, target: str | None =
 
 def drug_code_match(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Draft the hospital's drug map from its current drugs and the claim map, as a CSV sheet."""
-    extract, warehouse = Extract.at(spark, source), Warehouse(spark, target)
+    extract, warehouse = open_extract(spark, source), Warehouse(spark, target)
     draft = masters.draft_drug_map(masters.current_drugs(extract), _claim_file(extract))
     report_figures(warehouse, "drug_code_match", draft.input_sizes())
     return warehouse.replace(DRUG_MAP_DRAFT, draft.rows(), CSV)
@@ -115,13 +116,13 @@ def drug_code_match(spark: SparkSession, source: str, target: str | None = None)
 
 def mapping_coverage(spark: SparkSession, source: str) -> DataFrame:
     """Show per domain and year how much of the charged activity has a standard concept."""
-    extract = Extract.at(spark, source)
+    extract = open_extract(spark, source)
     return coverage_by_year(Router.of(extract).events(typed_lines(extract["charge_lines"])))
 
 
 def map_edition_impact(spark: SparkSession, source: str) -> DataFrame:
     """List the used codes that the delivered claim map would map differently from the current."""
-    extract = Extract.at(spark, source)
+    extract = open_extract(spark, source)
     changes = edition_changes(
         CodeMaps.of(extract).valid_claims(), valid_targets(_claim_file(extract))
     )
@@ -131,12 +132,12 @@ def map_edition_impact(spark: SparkSession, source: str) -> DataFrame:
 
 def uncoded_name_groups(spark: SparkSession, source: str) -> DataFrame:
     """Group the typing variants of in-house item names, so that each group can get one code."""
-    return spelling_groups(typed_lines(Extract.at(spark, source)["charge_lines"]))
+    return spelling_groups(typed_lines(open_extract(spark, source)["charge_lines"]))
 
 
 def concept_name_suggestions(spark: SparkSession, source: str) -> DataFrame:
     """Suggest up to three standard concepts with a similar name for every unmapped charge code."""
-    extract = Extract.at(spark, source)
+    extract = open_extract(spark, source)
     unmapped = without_concept(typed_lines(extract["charge_lines"]), CodeMaps.of(extract))
     return suggest_concepts(unmapped, delivered_table(extract, CONCEPT))
 
@@ -145,7 +146,7 @@ def code_domain_classifier(
     spark: SparkSession, source: str, target: str | None = None
 ) -> DataFrame:
     """Predict each code's domain from its name, and report the accuracy on held-out codes."""
-    extract = Extract.at(spark, source)
+    extract = open_extract(spark, source)
     examples = classifier.examples(
         valid_targets(_claim_file(extract)), typed_lines(extract["charge_lines"])
     )

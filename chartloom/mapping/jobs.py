@@ -16,19 +16,19 @@ from chartloom.mapping.map_files import (
 from chartloom.mapping.routing import Router
 from chartloom.operators.frames import union_all
 from chartloom.sources.delivery import Delivery
-from chartloom.sources.extract import Extract
+from chartloom.sources.hospital_tables import open_extract
 from chartloom.sources.records import typed_lines
 from chartloom.sources.warehouse import Warehouse
 
 
 def valid_code_map(spark: SparkSession, source: str) -> DataFrame:
     """The usable code-to-concept pairs of each domain."""
-    return CodeMaps.of(Extract.at(spark, source)).concept_pairs()
+    return CodeMaps.of(open_extract(spark, source)).concept_pairs()
 
 
 def code_domain_routes(spark: SparkSession, source: str) -> DataFrame:
     """The codes of each domain but Drug, why they belong there, and how many lines carry them."""
-    extract = Extract.at(spark, source)
+    extract = open_extract(spark, source)
     usage = (
         typed_lines(extract["charge_lines"])
         .groupBy(F.col("route_code").alias("code"))
@@ -40,14 +40,14 @@ def code_domain_routes(spark: SparkSession, source: str) -> DataFrame:
 
 def line_domain_events(spark: SparkSession, source: str) -> DataFrame:
     """Every charge line routed to its domains and fanned out to one event per concept."""
-    extract = Extract.at(spark, source)
+    extract = open_extract(spark, source)
     return Router.of(extract).events(typed_lines(extract["charge_lines"])).drop("entry")
 
 
 def mapping_files_load(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Load the claim, condition, drug and lab map files into typed tables; return all rows."""
     names = [map_file.file_name for map_file in MAP_FILES]
-    delivery = Delivery.of_files(Extract.at(spark, source)["reference_files"], names).unpacked()
+    delivery = Delivery.of_files(open_extract(spark, source)["reference_files"], names).unpacked()
     tables = load_map_files(delivery, Warehouse(spark, target))
     return union_all(
         rows.withColumn("map_name", F.lit(map_name)) for map_name, rows in tables.items()
@@ -60,7 +60,7 @@ def mapping_files_load(spark: SparkSession, source: str, target: str | None = No
 
 def claim_map_split(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Split the claim map file by source domain; count the rows and codes written for each."""
-    lines = Extract.at(spark, source)["reference_files"]
+    lines = open_extract(spark, source)["reference_files"]
     claim_file = Delivery.one_file(lines, CLAIM_MAP.file_name)
     written = split_by_source_domain(claim_file, Warehouse(spark, target))
     code = as_code("LOCAL_CD1") if "LOCAL_CD1" in written.columns else F.lit(None)

@@ -15,8 +15,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chartloom.operators.frames import over_all_cores
+from chartloom.operators.frames import computed_once, over_all_cores
 from chartloom.operators.joins import lookup
+from chartloom.runtime.scratch import materialize
 
 _PATTERN = ["_kept", "_head", "_tail"]
 
@@ -24,13 +25,14 @@ _PATTERN = ["_kept", "_head", "_tail"]
 def links_within_two_edits(names: DataFrame) -> DataFrame:
     """(``source``, ``target``) edges connecting the distinct ``name`` values within two edits."""
     patterns = _patterns(_forks(names))
-    shared = (
+    shared = materialize(
         patterns.groupBy(*_PATTERN)
         .agg(F.min("name").alias("target"), F.count("*").alias("_names"))
         .where(F.col("_names") > 1)
     )
+    # Spark takes the patterns to be as few as the names, and in an inner join might broadcast them.
     return (
-        lookup(patterns, shared, _PATTERN, "inner")
+        computed_once(lookup(patterns, shared, _PATTERN), "target")
         .where(F.col("name") != F.col("target"))
         .select(F.col("name").alias("source"), "target")
     )

@@ -54,8 +54,10 @@ def split_lookup(
     ``table`` must have a fixed bound on its rows per key. The sample only chooses a row's way,
     never its result.
     """
-    harmless = keys_like is None or is_small(table) or is_small(keys_like)
-    if harmless or not (hot := hot_key_hashes(keys_like, on)):
+    if is_small(table):
+        # Left to itself Spark may broadcast the rows instead, if they compress better.
+        return lookup(rows, F.broadcast(table), on, how)
+    if keys_like is None or is_small(keys_like) or not (hot := hot_key_hashes(keys_like, on)):
         return lookup(rows, table, on, how)
     is_hot = F.xxhash64(*on).isin(hot)
     return lookup(rows.where(~is_hot), table, on, how).unionByName(

@@ -1,4 +1,4 @@
-"""Checks to run before a load, on the extract in the folder ``source``.
+"""Checks to run before a load, on the extract at ``source``.
 
 They show what a load would violate and leave every warehouse alone. Unless a check is about the
 ids themselves, its tables are built as drafts, with source keys in their place.
@@ -33,6 +33,7 @@ from chartloom.quality.plausibility import doubtful_dates
 from chartloom.runtime.scratch import materialize
 from chartloom.runtime.steps import run_each, run_steps
 from chartloom.sources.extract import Extract
+from chartloom.sources.hospital_tables import open_extract
 from chartloom.sources.records import LAB_RUN_KEY, LINE_KEY, typed_lab_runs, typed_lines
 from chartloom.sources.warehouse import Warehouse
 from chartloom.vocabulary.release import Release, delivered_table, load_release
@@ -86,14 +87,14 @@ def _from_drafts(
 def check_not_null(spark: SparkSession, source: str) -> DataFrame:
     """Count the missing values in every required column, ids included, after a trial load."""
     trial = Warehouse(spark)
-    load_cdm(Extract.at(spark, source), trial, report_violations=False)
+    load_cdm(open_extract(spark, source), trial, report_violations=False)
     return missing_values({name: trial.read(name) for name in CDM_TABLES}, CDM_TABLES.values())
 
 
 def check_text_lengths(spark: SparkSession, source: str) -> DataFrame:
     """Find the source texts that are longer than the model allows where a load puts them."""
     reports = _from_drafts(
-        Extract.at(spark, source),
+        open_extract(spark, source),
         ["person", "provider", "visit_occurrence", *EVENT_TABLES],
         lambda layout, rows: text_lengths({layout.name: rows}, [layout]),
     )
@@ -102,7 +103,7 @@ def check_text_lengths(spark: SparkSession, source: str) -> DataFrame:
 
 def check_foreign_keys(spark: SparkSession, source: str) -> DataFrame:
     """Count the built rows that point to a missing person, visit, provider or concept."""
-    extract = Extract.at(spark, source)
+    extract = open_extract(spark, source)
     key_columns = {key.column_name for key in CLINICAL_KEYS}
     tables = _from_drafts(
         extract,
@@ -116,13 +117,13 @@ def check_foreign_keys(spark: SparkSession, source: str) -> DataFrame:
 def check_event_dates(spark: SparkSession, source: str) -> DataFrame:
     """Count the clinical events that studies would miss or distrust because of their dates."""
     names = ["person", "observation_period", *EVENT_TABLES]
-    draft = Conversion.draft(Extract.at(spark, source), id_maps_of(names) - {PROVIDER_IDS})
+    draft = Conversion.draft(open_extract(spark, source), id_maps_of(names) - {PROVIDER_IDS})
     return doubtful_dates(run_each(spark, names, draft.rows))
 
 
 def check_unique_keys(spark: SparkSession, source: str) -> DataFrame:
     """Find where the keys that id maps and the model rely on are incomplete or repeated."""
-    extract = Extract.at(spark, source)
+    extract = open_extract(spark, source)
     keyed = {
         "patients": (extract["patients"].select(as_text("pt").alias("pt")), ["pt"]),
         "charge_lines": (typed_lines(extract["charge_lines"]), LINE_KEY),
@@ -135,7 +136,7 @@ def check_unique_keys(spark: SparkSession, source: str) -> DataFrame:
 
 def check_vocabulary_references(spark: SparkSession, source: str) -> DataFrame:
     """Check the references within the delivered vocabulary, and from the claim map into it."""
-    extract = Extract.at(spark, source)
+    extract = open_extract(spark, source)
     release = Release.among(extract["reference_files"])
     tables = {name: release.table(layout) for name, layout in VOCABULARY_TABLES.items()}
     claims = CodeMaps.of(extract).valid_claims()
@@ -145,7 +146,7 @@ def check_vocabulary_references(spark: SparkSession, source: str) -> DataFrame:
 
 def cdm_constraint_report(spark: SparkSession, source: str) -> DataFrame:
     """Load the vocabulary and the CDM on trial, and check every constraint of all their tables."""
-    extract, trial = Extract.at(spark, source), Warehouse(spark)
+    extract, trial = open_extract(spark, source), Warehouse(spark)
     loads = {
         "vocabulary": lambda: load_release(Release.among(extract["reference_files"]), trial),
         "cdm": lambda: load_cdm(extract, trial, report_violations=False),
@@ -156,4 +157,4 @@ def cdm_constraint_report(spark: SparkSession, source: str) -> DataFrame:
 
 def source_record_attrition(spark: SparkSession, source: str) -> DataFrame:
     """Account for every source record: converted, or left out for which reason."""
-    return record_outcomes(Extract.at(spark, source))
+    return record_outcomes(open_extract(spark, source))

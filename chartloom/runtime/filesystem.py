@@ -33,6 +33,9 @@ class SharedPath:
         """The bytes of all files at and under this path."""
         return self._store.getContentSummary(self._path).getLength()
 
+    def make_folder(self) -> None:
+        self._store.mkdirs(self._path)
+
     def read_text(self) -> str:
         stream = self._store.open(self._path)
         try:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from chartloom.runtime.steps import run_steps
 from chartloom.sources.delivery import Delivery
-from chartloom.sources.extract import Extract
+from chartloom.sources.hospital_tables import open_extract
 from chartloom.sources.records import (
     LINE_KEY,
     complete,
@@ -32,7 +32,7 @@ def charge_lines_intake(spark: SparkSession, source: str, target: str | None = N
     again. Returns all of them typed, with the reason for each rejection.
     """
     warehouse = Warehouse(spark, target)
-    lines = typed_lines(Extract.at(spark, source)["charge_lines"])
+    lines = typed_lines(open_extract(spark, source)["charge_lines"])
     outputs = {
         "accepted_lines": complete(lines, *LINE_KEY).select(*_TYPED_LINE),
         "rejected_lines": rejected_lines(lines),
@@ -49,6 +49,6 @@ def delimited_file_staging(
     spark: SparkSession, source: str, target: str | None = None
 ) -> DataFrame:
     """Stage every delivered file as an all-text table, and describe the columns found."""
-    delivery = Delivery(Extract.at(spark, source)["reference_files"]).unpacked()
+    delivery = Delivery(open_extract(spark, source)["reference_files"]).unpacked()
     stage_files(delivery, Warehouse(spark, target))
     return profile_columns(delivery)

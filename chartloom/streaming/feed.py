@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from chartloom.operators.joins import join_null_safe, missing_from
+from chartloom.runtime.filesystem import SharedPath
 from chartloom.runtime.scratch import materialize, temporary_tables
 from chartloom.sources.extract import SCHEMAS, Extract, from_known_sources
 from chartloom.sources.warehouse import Changes, Warehouse
@@ -57,6 +58,8 @@ class Feed(ABC):
         It takes in what is waiting and ends, or with an interval such as ``every="1 minute"``
         runs on. ``max_files`` limits the files per batch and input.
         """
+        for name in self.inputs:
+            SharedPath(self.warehouse.spark, f"{self.inbox}/{name}").make_folder()
         reader = self.warehouse.spark.readStream.option("recursiveFileLookup", "true")
         if max_files is not None:
             reader = reader.option("maxFilesPerTrigger", max_files)

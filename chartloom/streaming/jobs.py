@@ -1,10 +1,10 @@
-"""Backfills: each job streams the extract in ``source`` into ``target`` and returns the result."""
+"""Backfills: each job streams the extract at ``source`` into ``target`` and returns the result."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chartloom.sources.extract import Extract
+from chartloom.sources.hospital_tables import open_extract
 from chartloom.sources.warehouse import Warehouse
 from chartloom.streaming.backfill import backfill
 from chartloom.streaming.clinical import LineEventFeed, OutpatientVisitFeed, PersonFeed
@@ -25,7 +25,7 @@ FEEDS = {
 
 
 def _backfill(spark: SparkSession, source: str, target: str | None, feed: type[Feed]) -> DataFrame:
-    extract = Extract.at(spark, source)
+    extract = open_extract(spark, source)
     return backfill(feed(extract, Warehouse(spark, target)), extract)
 
 

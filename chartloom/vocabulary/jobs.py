@@ -1,4 +1,4 @@
-"""Vocabulary jobs. Each reads the delivered files of the extract in the folder ``source``."""
+"""Vocabulary jobs. Each reads the delivered files of the extract at ``source``."""
 
 from __future__ import annotations
 
@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from chartloom.mapping.code_maps import CodeMaps
 from chartloom.model.vocabulary import CONCEPT, CONCEPT_RELATIONSHIP
 from chartloom.runtime.scratch import materialize
-from chartloom.sources.extract import Extract
+from chartloom.sources.hospital_tables import open_extract
 from chartloom.sources.warehouse import Warehouse
 from chartloom.vocabulary.hierarchy import ancestors, replacements
 from chartloom.vocabulary.release import Release, delivered_table, load_release
@@ -16,25 +16,25 @@ from chartloom.vocabulary.release import Release, delivered_table, load_release
 
 def vocabulary_load(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Replace the nine vocabulary tables by the delivered release; count what each received."""
-    packed = Release.among(Extract.at(spark, source)["reference_files"])
+    packed = Release.among(open_extract(spark, source)["reference_files"])
     return load_release(Release(packed.delivery.unpacked()), Warehouse(spark, target))
 
 
 def vocabulary_concepts(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Replace the concept table alone; return its rows with the line that each came from."""
-    rows = materialize(delivered_table(Extract.at(spark, source), CONCEPT))
+    rows = materialize(delivered_table(open_extract(spark, source), CONCEPT))
     Warehouse(spark, target).replace(CONCEPT.name, CONCEPT.conform(rows))
     return rows
 
 
 def concept_ancestor_closure(spark: SparkSession, source: str) -> DataFrame:
     """Derive all ancestors of the concepts that the vocabulary only links to their parents."""
-    return ancestors(delivered_table(Extract.at(spark, source), CONCEPT_RELATIONSHIP))
+    return ancestors(delivered_table(open_extract(spark, source), CONCEPT_RELATIONSHIP))
 
 
 def concept_replacement_chains(spark: SparkSession, source: str) -> DataFrame:
     """Follow retired concepts to their replacement, and count the codes still mapped to them."""
-    extract = Extract.at(spark, source)
+    extract = open_extract(spark, source)
     in_use = (
         CodeMaps.of(extract)
         .valid_claims()

@@ -1,5 +1,6 @@
 """What loads promise: repeatable, restartable, and never changing an id."""
 
+from pathlib import Path
 from random import Random
 
 import pytest
@@ -124,6 +125,15 @@ def test_unsafe_requests_are_refused_before_anything_is_written(odd_extract, loa
     assert {name: loaded.folders(name) for name in loaded.tables()} == before
 
 
+def test_a_reload_from_an_incomplete_extract_leaves_the_old_rows(spark, source_of, warehouse):
+    source = source_of(patients=[{}])
+    load_cdm(Extract.at(spark, source), warehouse, tables=["person"], report_violations=False)
+    Path(source, "patients.parquet").unlink()
+    with pytest.raises(StepFailed, match="person_id_map"):
+        load_cdm(Extract.at(spark, source), warehouse, tables=["person"], full_reload=True)
+    assert warehouse.read("person").count() == 1
+
+
 def test_the_source_is_described_once(warehouse):
     describe_source(warehouse, SourceDescription(cdm_holder="First", cdm_etl_reference=""))
     describe_source(warehouse, SourceDescription(cdm_holder="Second"))
