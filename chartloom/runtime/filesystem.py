@@ -44,12 +44,15 @@ class SharedPath:
             stream.close()
 
     def publish_text(self, content: str) -> None:
+        self.publish(content.encode("utf-8"))
+
+    def publish(self, content: bytes) -> None:
         """Create a small file that appears whole or not at all, and never over another."""
         folder = self._location.rsplit("/", 1)[0]
         draft = SharedPath(self._spark, f"{folder}/_draft-{uuid.uuid4().hex}")
         stream = self._store.create(draft._path, False)
         try:
-            stream.write(bytearray(content.encode("utf-8")))
+            stream.write(bytearray(content))
         finally:
             stream.close()
         draft.rename(self._location)
