@@ -144,4 +144,4 @@ def outcomes(encounters: DataFrame, year: int) -> DataFrame:
 def area_under_roc(scored: DataFrame) -> float:
     """How well ``risk`` ranks those who were ``admitted`` above the others."""
     labelled = scored.select("risk", F.col("admitted").cast("double").alias("label"))
-    return BinaryClassificationEvaluator(rawPredictionCol="risk").evaluate(labelled)
+    return BinaryClassificationEvaluator(rawPredictionCol="risk", numBins=0).evaluate(labelled)

@@ -1,27 +1,26 @@
 """Proposing a domain for unmapped codes, learned from the names in the national claim map.
 
 The model is naive Bayes over the words of a name. It trains in one pass, and words such as
-"tablet" or "scan" carry nearly all the signal.
+"tablet" or "scan" carry nearly all the signal. Its counts stay a table, which names are joined to,
+so it keeps every word however many there are.
 """
 
 from __future__ import annotations
 
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, StringIndexer
-from pyspark.ml.functions import vector_to_array
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from chartloom.functions.amounts import or_zero
 from chartloom.operators.frames import union_all
+from chartloom.operators.hot_keys import split_lookup
+from chartloom.runtime.scratch import materialize
 from chartloom.sources.records import has
 
 TRAIN, TEST, UNMAPPED = "train", "test", "unmapped"
 # Every fifth line of the map is held out to measure accuracy.
 TEST_EVERY = 5
-# A word in fewer names than this, such as a brand, says nothing about other names.
-MIN_NAMES_PER_WORD = 3
-# The model is sent to every executor, so it keeps this many of the commonest words at most.
-MAX_WORDS = 1 << 18
 
 
 def examples(claim_targets: DataFrame, lines: DataFrame) -> DataFrame:
@@ -41,32 +40,47 @@ def examples(claim_targets: DataFrame, lines: DataFrame) -> DataFrame:
 
 
 def _words() -> Column:
-    """A name's words, and the empty word, so that no name and no vocabulary is without any."""
-    name = F.lower(F.coalesce("name", F.lit("")))
-    return F.array_append(F.regexp_extract_all(name, F.lit(r"[\p{L}\p{N}]+"), 0), "")
+    return F.array_distinct(F.regexp_extract_all(F.lower("name"), F.lit(r"[\p{L}\p{N}]+"), 0))
+
+
+def _word_evidence(train: DataFrame, domains: list[str]) -> DataFrame:
+    """Each ``word`` with its ``evidence``: its smoothed log probability in each of the domains."""
+    in_domains = F.array(*(F.count_if(F.col("known_domain") == domain) for domain in domains))
+    counts = materialize(
+        train.select("known_domain", F.explode(_words()).alias("word"))
+        .groupBy("word")
+        .agg(in_domains.alias("names"))
+    )
+    smoothed = [F.col("names")[place] + 1 for place in range(len(domains))]
+    totals = counts.agg(*map(F.sum, smoothed)).first()
+    logs = F.array(*(F.log(count / F.lit(total)) for count, total in zip(smoothed, totals)))
+    # Decimals add up alike in any order, so equal names get equal predictions.
+    return counts.select("word", logs.cast("array<decimal(12, 9)>").alias("evidence"))
 
 
 def predict_domains(rows: DataFrame) -> DataFrame:
     """Fit on the training ``rows``, then add ``predicted_domain`` and ``confidence`` to all."""
-    worded = rows.withColumn("words", _words())
-    train = worded.where(F.col("data_role") == TRAIN)
-    if not (train_rows := train.count()):
+    train = rows.where(F.col("data_role") == TRAIN)
+    sizes = dict(sorted(train.groupBy("known_domain").count().collect()))
+    if not sizes:
         return rows.withColumns(
             {"predicted_domain": F.lit(None).cast("string"), "confidence": F.lit(0.0)}
         )
-    labels = StringIndexer(inputCol="known_domain", outputCol="label").fit(train)
-    vocabulary = CountVectorizer(
-        inputCol="words",
-        outputCol="features",
-        minDF=min(MIN_NAMES_PER_WORD, train_rows),
-        vocabSize=MAX_WORDS,
-        binary=True,
-    ).fit(train)
-    model = NaiveBayes().fit(vocabulary.transform(labels.transform(train)))
-    return model.transform(vocabulary.transform(worded)).select(
-        *rows.columns,
-        F.lit(labels.labels)[F.col("prediction").cast("int")].alias("predicted_domain"),
-        F.array_max(vector_to_array(F.col("probability"))).alias("confidence"),
+    uses = rows.withColumn("word", F.explode_outer(_words()))
+    scores = (
+        or_zero(F.sum(F.col("evidence")[place])).cast("double") + math.log(size)
+        for place, size in enumerate(sizes.values())
+    )
+    scored = (
+        split_lookup(uses, _word_evidence(train, list(sizes)), ["word"], keys_like=uses)
+        .groupBy(*rows.columns)
+        .agg(F.array(*scores).alias("scores"))
+    )
+    best = F.array_max("scores")
+    winner = F.element_at(F.lit(list(sizes)), F.array_position("scores", best).cast("int"))
+    odds = F.aggregate("scores", F.lit(0.0), lambda total, score: total + F.exp(score - best))
+    return scored.select(
+        *rows.columns, winner.alias("predicted_domain"), (1 / odds).alias("confidence")
     )
 
 

@@ -6,6 +6,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from chartloom.runtime.scratch import temporary_tables
 from chartloom.runtime.steps import run_steps
 from chartloom.sources.delivery import Delivery
 from chartloom.sources.hospital_tables import open_extract
@@ -16,7 +17,7 @@ from chartloom.sources.records import (
     rejected_lines,
     typed_lines,
 )
-from chartloom.sources.staging import profile_columns, stage_files
+from chartloom.sources.staging import stage_files
 from chartloom.sources.warehouse import Warehouse
 
 _TYPED_LINE = (
@@ -49,6 +50,6 @@ def delimited_file_staging(
     spark: SparkSession, source: str, target: str | None = None
 ) -> DataFrame:
     """Stage every delivered file as an all-text table, and describe the columns found."""
-    delivery = Delivery(open_extract(spark, source)["reference_files"]).unpacked()
-    stage_files(delivery, Warehouse(spark, target))
-    return profile_columns(delivery)
+    with temporary_tables(spark):
+        delivery = Delivery(open_extract(spark, source)["reference_files"]).unpacked()
+        return stage_files(delivery, Warehouse(spark, target))

@@ -13,19 +13,26 @@ from chartloom.sources.delivery import DeliveredFile, Delivery
 from chartloom.sources.warehouse import Warehouse
 
 MALFORMED_LINES = "staging_malformed_lines"
+COLUMN_PROFILE = "staging_column_profile"
 
 
-def stage_files(delivery: Delivery, warehouse: Warehouse) -> None:
-    """Replace one table per file, named by its slug, and the table of their malformed lines."""
+def stage_files(delivery: Delivery, warehouse: Warehouse) -> DataFrame:
+    """Replace one table per file, named by its slug, and the table of their malformed lines.
+
+    Their ``profile_columns`` is stored with them, and returned.
+    """
     with warehouse.transaction() as changes:
 
         def stage(file: DeliveredFile) -> DataFrame:
             return changes.replace(file.slug, file.as_text_table())
 
-        malformed = delivery.malformed_lines()
-        steps = {MALFORMED_LINES: partial(changes.replace, MALFORMED_LINES, malformed)}
+        tables = {
+            MALFORMED_LINES: delivery.malformed_lines(),
+            COLUMN_PROFILE: profile_columns(delivery),
+        }
+        steps = {name: partial(changes.replace, name, rows) for name, rows in tables.items()}
         steps.update({file.slug: partial(stage, file) for file in delivery.files.values()})
-        run_steps(warehouse.spark, steps)
+        return run_steps(warehouse.spark, steps)[COLUMN_PROFILE]
 
 
 def profile_columns(delivery: Delivery) -> DataFrame:

@@ -92,6 +92,17 @@ def test_the_classifier_learns_nothing_from_held_out_rows(spark, source_of):
     assert rows_of(code_domain_classifier(spark, source), "predicted_domain") == {("Drug",): 5}
 
 
+def test_the_classifier_learns_from_a_word_that_only_one_name_has(spark, source_of):
+    header = "LOCAL_CD1\tLOCAL_CD1_NM\tTARGET_DOMAIN_ID\tTARGET_CONCEPT_ID_1"
+    lines = file_lines("mapping/claim_map.tsv", header, "A\ttablet\tDrug\t1", "B\tlens\tDevice\t1")
+    names = {"C": "Toric lens", "D": "Small tablet"}
+    unmapped = [{"claim_code": code, "item_name": name} for code, name in names.items()]
+    found = code_domain_classifier(spark, source_of(reference_files=lines, charge_lines=unmapped))
+    predictions = {row.code: (row.predicted_domain, row.confidence) for row in found.collect()}
+    assert predictions["C"] == ("Device", pytest.approx(2 / 3))
+    assert predictions["D"] == ("Drug", pytest.approx(2 / 3))
+
+
 def test_admission_risk_ranks_next_years_admissions(spark, data_dir, warehouse):
     source = str(data_dir / "sf0.1")
     scored = jobs.admission_risk_model(spark, source, warehouse.root)

@@ -10,7 +10,7 @@ from chartloom.sources.delivery import Delivery, read_text_folder
 from chartloom.sources.extract import Extract
 from chartloom.sources.hospital_tables import extract_from_layout
 from chartloom.sources.jobs import charge_lines_intake, delimited_file_staging
-from chartloom.sources.staging import MALFORMED_LINES
+from chartloom.sources.staging import COLUMN_PROFILE, MALFORMED_LINES
 from tests.support import file_lines, rows_of
 
 
@@ -41,7 +41,8 @@ def test_staging_stores_raw_rows_and_sets_malformed_lines_aside(spark, source_of
 
     names = [row.column_name for row in profile.orderBy("column_no").collect()]
     assert names == ["id", "COL_2", "ID_2", "id_2"]
-    (table,) = set(warehouse.tables()) - {MALFORMED_LINES}
+    assert rows_of(warehouse.read(COLUMN_PROFILE)) == rows_of(profile)
+    (table,) = set(warehouse.tables()) - {MALFORMED_LINES, COLUMN_PROFILE}
     assert rows_of(warehouse.read(table)) == {(" 1", 'a, "b"', None, "z"): 1}
     assert rows_of(warehouse.read(MALFORMED_LINES), "line_no") == {(3,): 1, (4,): 1}
 
