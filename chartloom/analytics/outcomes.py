@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from chartloom.model import concepts
 from chartloom.model.layout import Layout
+from chartloom.operators.hot_keys import split_lookup
 from chartloom.operators.joins import lookup
 from chartloom.sources.records import has
 
@@ -43,19 +44,24 @@ def new_procedure_cohorts(
 
 
 def change_around(
-    index_dates: DataFrame, readings: DataFrame, window_days: int = FOLLOW_UP_DAYS
+    index_dates: DataFrame,
+    readings: DataFrame,
+    window_days: int = FOLLOW_UP_DAYS,
+    patients_like: DataFrame | None = None,
 ) -> DataFrame:
     """Per patient, item and eye: the last reading day before ``index_date`` and the first after.
 
     A day's value is the median of its readings, which Spark keeps as a count per distinct value.
     Readings of the index day itself could be from either side of the operation, and are left out.
+    Hot patients are looked for in the scan ``patients_like``; see ``split_lookup``.
     """
+    numeric = readings.where(has("eye", "value_as_number"))
     series = ("pt", "lab_id", "item_no", "eye", "index_date")
     offset = F.datediff("reg_date", "index_date")
     day = F.struct("reg_date", "value")
     before, after = F.col("before"), F.col("after")
     return (
-        lookup(readings.where(has("eye", "value_as_number")), index_dates, ["pt"], "inner")
+        split_lookup(numeric, index_dates, ["pt"], "inner", keys_like=patients_like)
         .where(F.abs(offset).between(1, window_days))
         .groupBy(*series, "reg_date")
         .agg(F.median("value_as_number").alias("value"))

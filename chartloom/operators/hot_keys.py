@@ -1,4 +1,4 @@
-"""Joins of two large tables in which the rows of hot keys are not shuffled at all.
+"""Joins of two large tables in which the rows of each hot key are spread over many tasks.
 
 Adaptive execution finds skew by the bytes of shuffle blocks. It can miss a mass of copies, which
 compresses to little, and with thousands of partitions it only knows average block sizes. The joins
@@ -7,19 +7,22 @@ on which a load depends most therefore count their keys themselves.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chartloom.operators.joins import lookup
 
 SAMPLED_SHARE = 0.01
 HOT_KEY_ROWS = 10_000
-# This bounds the broadcast. Any key beyond the hottest holds under a thousandth of the rows, and
-# takes the ordinary way.
+# This bounds what the plan holds. Any key beyond the hottest has under a thousandth of the rows,
+# and takes the ordinary way.
 MAX_HOT_KEYS = 1_000
 
+_SALT = "_salt"
+
 
 def is_small(rows: DataFrame) -> bool:
     """True if Spark expects ``rows`` to be within the session's broadcast limit."""
@@ -27,16 +30,21 @@ def is_small(rows: DataFrame) -> bool:
     return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
 
 
-def hot_key_hashes(rows: DataFrame, on: Sequence[str]) -> list[int]:
-    """The ``xxhash64`` of the keys that a sample shows to have ``HOT_KEY_ROWS`` rows or more."""
+def hot_values(rows: DataFrame, value: Column, most: int = MAX_HOT_KEYS) -> dict:
+    """The values that a sample shows to have ``HOT_KEY_ROWS`` rows or more, with its counts.
+
+    A small table has none.
+    """
+    if is_small(rows.select(value)):
+        return {}
     hottest = (
         rows.sample(SAMPLED_SHARE, seed=0)
-        .groupBy(F.xxhash64(*on).alias("hash"))
+        .groupBy(value)
         .count()
         .where(F.col("count") >= HOT_KEY_ROWS * SAMPLED_SHARE)
         .orderBy(F.desc("count"))
     )
-    return [row["hash"] for row in hottest.take(MAX_HOT_KEYS)]
+    return dict(hottest.take(most))
 
 
 def split_lookup(
@@ -47,19 +55,26 @@ def split_lookup(
     *,
     keys_like: DataFrame | None,
 ) -> DataFrame:
-    """``lookup``, but the rows of hot keys stay put and have their few matches broadcast to them.
+    """``lookup``, with the rows of hot keys salted and their few matches repeated for each salt.
 
-    ``keys_like`` is a plain scan in which keys are about as frequent as in ``rows``, so that
-    finding the hot ones does not compute ``rows`` twice; None says that no key can be hot.
-    ``table`` must have a fixed bound on its rows per key. The sample only chooses a row's way,
-    never its result.
+    It is one join, which reads each side once. ``keys_like`` is a plain scan in which keys are
+    about as frequent as in ``rows``, so that finding the hot ones does not compute ``rows``; None
+    says that no key can be hot. ``table`` must have a fixed bound on its rows per key. The sample
+    only chooses a row's way, never its result.
     """
     if is_small(table):
         # Left to itself Spark may broadcast the rows instead, if they compress better.
         return lookup(rows, F.broadcast(table), on, how)
-    if keys_like is None or is_small(keys_like) or not (hot := hot_key_hashes(keys_like, on)):
+    key = F.xxhash64(*on)
+    if keys_like is None or not (hot := hot_values(keys_like, key)):
         return lookup(rows, table, on, how)
-    is_hot = F.xxhash64(*on).isin(hot)
-    return lookup(rows.where(~is_hot), table, on, how).unionByName(
-        lookup(rows.where(is_hot), F.broadcast(table.where(is_hot)), on, how)
-    )
+
+    # The hot keys share about as many salts as there are partitions, each by its size.
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    rows_per_salt = sum(hot.values()) / partitions
+    shares = ", ".join(f"{hash_}L, {math.ceil(n / rows_per_salt)}" for hash_, n in hot.items())
+    salts = F.when(key.isin(*hot), F.expr(f"map({shares})")[key]).otherwise(1)
+    # The input partition also spreads exact copies, and is the same when a task is retried.
+    salted = rows.withColumn(_SALT, F.spark_partition_id() % salts)
+    repeated = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
+    return lookup(salted, repeated, [*on, _SALT], how).drop(_SALT)

@@ -36,17 +36,19 @@ def doubtful_dates(tables: Tables) -> DataFrame:
         .select("person_id", start, end)
         .join(tables["person"].select("person_id", "year_of_birth"), "person_id", "full")
     )
+    doubts = {
+        "row_count": F.lit(True),
+        "no_period": start.isNull(),
+        "outside_period": ~F.col("day").between(start, end),
+        "before_birth": F.year("day") < F.col("year_of_birth"),
+        "end_before_start": F.col("ends_early"),
+        "no_visit": F.col("no_visit"),
+    }
+    # Counted by day first, even the walk-in account brings only a few thousand rows to the join.
     counts = (
-        lookup(events, lives, ["person_id"])
+        lookup(events.groupBy(*events.columns).count(), lives, ["person_id"])
         .groupBy("table_name")
-        .agg(
-            F.count("*").alias("row_count"),
-            F.count_if(start.isNull()).alias("no_period"),
-            F.count_if(~F.col("day").between(start, end)).alias("outside_period"),
-            F.count_if(F.year("day") < F.col("year_of_birth")).alias("before_birth"),
-            F.count_if("ends_early").alias("end_before_start"),
-            F.count_if("no_visit").alias("no_visit"),
-        )
+        .agg(*(F.sum(F.when(doubt, F.col("count"))).alias(name) for name, doubt in doubts.items()))
     )
     names = [{"table_name": name} for name in EVENT_TABLES]
     every_table = literal_rows(events.sparkSession, names, "table_name string")

@@ -42,6 +42,8 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def data_dir() -> Path:
     """The folder that holds the sample extracts sf0.001, sf0.01 and sf0.1."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder of the sample extracts", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -103,3 +105,10 @@ def as_if_large(configure):
             "spark.sql.adaptive.coalescePartitions.enabled": "false",
         }
     )
+
+
+@pytest.fixture
+def as_if_skewed(as_if_large, monkeypatch):
+    """Also makes some patients, visits and bills of a small extract count as hot, but not all."""
+    monkeypatch.setattr("chartloom.operators.hot_keys.SAMPLED_SHARE", 1.0)
+    monkeypatch.setattr("chartloom.operators.hot_keys.HOT_KEY_ROWS", 4)

@@ -22,7 +22,8 @@ def totals_of(facts):
 
 
 @pytest.mark.parametrize("how", ["left", "inner"])
-def test_hot_rows_are_joined_without_being_shuffled(facts, how):
+def test_the_rows_of_a_hot_key_are_joined_in_many_tasks(facts, configure, how):
+    configure({"spark.sql.shuffle.partitions": "64"})
     joined = split_lookup(facts, totals_of(facts), ["key"], how, keys_like=facts)
     assert rows_of(joined) == rows_of(facts.join(totals_of(facts), "key", how))
     per_task = joined.groupBy(F.spark_partition_id()).agg(F.count("total"))

@@ -58,11 +58,8 @@ def test_violations_are_reported_and_their_rows_kept(loaded, odd_source):
 
 
 def test_row_order_and_the_choice_of_joins_do_not_matter(
-    spark, loaded, source_of, warehouse, as_if_large, monkeypatch
+    spark, loaded, source_of, warehouse, as_if_skewed
 ):
-    # With these limits some patients, visits and bills count as hot and others do not.
-    monkeypatch.setattr("chartloom.operators.hot_keys.SAMPLED_SHARE", 1.0)
-    monkeypatch.setattr("chartloom.operators.hot_keys.HOT_KEY_ROWS", 4)
     shuffled = {name: Random(0).sample(rows, len(rows)) for name, rows in odd_tables().items()}
     load_cdm(Extract.at(spark, source_of(**shuffled)), warehouse, report_violations=False)
     assert contents(warehouse) == contents(loaded)

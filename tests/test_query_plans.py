@@ -5,6 +5,7 @@ import re
 import pytest
 
 from chartloom.billing.jobs import cost_allocation, inpatient_line_stays, patient_unpaid_balances
+from chartloom.cdm.conversion import Conversion
 from chartloom.cdm.jobs import lab_measurements, outpatient_visits
 from chartloom.curation.jobs import mapping_coverage
 from chartloom.mapping.jobs import code_domain_routes, line_domain_events
@@ -43,3 +44,22 @@ def test_lines_are_scanned_once_for_only_the_needed_columns(
     (scan,) = (line for line in plan.splitlines() if "charge_lines.parquet" in line)
     assert re.findall(r"(\w+):string", scan.split("ReadSchema")[1]) == columns.split()
     assert "StringContains(src,OP)" in scan
+
+
+def test_joins_on_hot_keys_do_not_multiply_the_scans(
+    odd_extract, warehouse, as_if_skewed, configure
+):
+    configure({"spark.sql.maxMetadataStringLength": "2000", "spark.sql.exchange.reuse": "false"})
+    # For each table: a column that only its main input has, and how often that may be scanned.
+    allowed = {
+        "cost": ("non_covered", 2),
+        "measurement": ("measurement_id", 2),
+        "note": ("body", 1),
+        "condition_occurrence": ("dx_code", 1),
+        "drug_exposure": ("days_supply", 1),
+    }
+    conversion = Conversion.for_tables(odd_extract, warehouse, allowed)
+    for table, (column, most) in allowed.items():
+        plan = executed_plan(conversion.rows(table))
+        assert "_salt" in plan and not re.search(UNSCALABLE, plan), table
+        assert 1 <= len(re.findall(rf"ReadSchema: .*\b{column}:", plan)) <= most, table
