@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from chartloom.cdm.links import Links
 from chartloom.functions.parsing import as_date, as_text
 from chartloom.model import concepts
+from chartloom.operators.numbering import short_sort_key
 
-NOTE_ORDER = ("pt", "note_date", "src", "note_text")
+# Notes that tie in these are numbered by their whole text.
+NOTE_ORDER = ("pt", "note_date", "src", "text_key")
 
 
 def notes(clinical_notes: DataFrame, links: Links) -> DataFrame:
@@ -20,7 +22,8 @@ def notes(clinical_notes: DataFrame, links: Links) -> DataFrame:
         as_date("svc_date").alias("note_date"),
         F.col("body").alias("note_text"),
     )
-    in_visits = links.to_visit(written, "note_date", keys_like=written)
+    sortable = written.withColumn("text_key", short_sort_key(written, "note_text"))
+    in_visits = links.to_visit(sortable, "note_date", keys_like=written)
     return links.to_person(in_visits, keys_like=written).withColumns(
         {
             "note_type_concept_id": F.lit(concepts.EHR_RECORD),

@@ -42,10 +42,14 @@ def append_missing_ids(warehouse: Warehouse, layout: Layout, rows: DataFrame) ->
 
 
 def _numbered_on(
-    warehouse: Warehouse, layout: Layout, rows: DataFrame, order: Sequence[str]
+    warehouse: Warehouse,
+    layout: Layout,
+    rows: DataFrame,
+    order: Sequence[str],
+    then_by: str | None = None,
 ) -> DataFrame:
     after = warehouse.highest(layout.name, layout.id_column)
-    return number_rows(_narrowed(rows, layout, order), order, layout.id_column, after)
+    return number_rows(_narrowed(rows, layout, order), order, layout.id_column, after, then_by)
 
 
 def _narrowed(rows: DataFrame, layout: Layout, order: Sequence[str]) -> DataFrame:
@@ -70,7 +74,7 @@ def new_notes(warehouse: Warehouse, rows: DataFrame) -> DataFrame:
     if (stored := warehouse.find(NOTE.name)) is not None:
         rows, stored = (n.withColumn("digest", F.sha2("note_text", 256)) for n in (rows, stored))
         rows = missing_from(rows, stored, ["digest", "person_id", "note_date"])
-    return NOTE.conform(_numbered_on(warehouse, NOTE, rows, NOTE_ORDER))
+    return NOTE.conform(_numbered_on(warehouse, NOTE, rows, NOTE_ORDER, then_by="note_text"))
 
 
 def append_conditions(
