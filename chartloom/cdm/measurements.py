@@ -16,7 +16,7 @@ from chartloom.model.tables import EVENT_TABLES, MEASUREMENT
 from chartloom.operators.frames import union_all
 from chartloom.operators.hot_keys import split_lookup
 from chartloom.operators.joins import lookup
-from chartloom.sources.extract import INPATIENT
+from chartloom.sources.extract import INPATIENT, LAB_SLOTS
 from chartloom.sources.records import LAB_RUN_KEY, has, lab_items, lab_values, typed_lab_runs
 
 # The src under which device readings are numbered, next to charged tests from OP and IP.
@@ -38,12 +38,19 @@ def all_readings(lab_results: DataFrame) -> DataFrame:
 
 
 def first_readings(lab_results: DataFrame) -> DataFrame:
-    """One ``value`` per run key and slot. If a run was repeated, the first value counts."""
-    return (
-        all_readings(lab_results)
-        .groupBy(*LAB_RUN_KEY, "item_no")
-        .agg(F.min(F.struct("entered_at", "value"))["value"].alias("value"))
+    """One ``value`` per run key and slot. If a run was repeated, the first value counts.
+
+    Runs are merged while they are one row each; only then do their slots multiply them.
+    """
+    values = (f"trim(slots[{slot - 1}])" for slot in LAB_SLOTS)
+    firsts = (f"min(IF({v} <> '', struct(entered_at, {v} AS value), NULL)).value" for v in values)
+    merged = (
+        typed_lab_runs(lab_results)
+        .where(has(*LAB_RUN_KEY))
+        .groupBy(*LAB_RUN_KEY)
+        .agg(F.expr(f"array({', '.join(firsts)})").alias("slots"))
     )
+    return lab_values(merged).drop("raw_value")
 
 
 def describe_readings(readings: DataFrame, lab_devices: DataFrame, maps: CodeMaps) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from chartloom.functions.parsing import as_integer
 from chartloom.mapping.code_maps import CONCEPT_PAIR, CodeMaps
 from chartloom.model import concepts
+from chartloom.operators.hot_keys import hot_values
 from chartloom.operators.joins import lookup
 from chartloom.sources.extract import Extract
 from chartloom.sources.records import DRUG_FEE_CLASS, LINE_KEY, MATERIAL_FEE_CLASS, complete, has
@@ -116,15 +117,21 @@ class Router:
     ) -> DataFrame:
         """The events of the lines, keyed by ``domain``, line key and ``map_index``.
 
-        Lines equal in key and code collapse on the map side, before they fan out, so however often
-        a key repeats, its window holds one row per code and concept. ``line_count`` counts the
-        collapsed lines, and ``entry`` is the first entered, raw.
+        Lines equal in key and code collapse before they fan out: ``line_count`` counts them, and
+        ``entry`` is the first entered, raw. One shuffle by key serves collapsing and numbering.
+        The lines of a key that repeats very often are collapsed on the map side before it.
         """
-        collapsed = (
-            self.route(lines, domains)
-            .groupBy(*LINE_KEY, "domain", "code")
-            .agg(F.count("*").alias("line_count"), F.min("entry").alias("entry"))
-        )
+        event = (*LINE_KEY, "domain", "code")
+
+        def collapse(rows: DataFrame) -> DataFrame:
+            folded = F.sum("line_count").alias("line_count"), F.min("entry").alias("entry")
+            return rows.groupBy(*event).agg(*folded)
+
+        routed = self.route(lines, domains).select(*event, F.lit(1).alias("line_count"), "entry")
+        key = F.xxhash64(*LINE_KEY)
+        if hot := hot_values(lines.where(has(*LINE_KEY)), key):
+            routed = routed.where(~key.isin(*hot)).union(collapse(routed.where(key.isin(*hot))))
+        collapsed = collapse(routed.repartition(*LINE_KEY, "domain"))
         within_key = Window.partitionBy(*LINE_KEY, "domain").orderBy(*CONCEPT_PAIR, "code")
         return self.with_concepts(collapsed).select(
             "domain",

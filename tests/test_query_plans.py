@@ -63,3 +63,14 @@ def test_joins_on_hot_keys_do_not_multiply_the_scans(
         plan = executed_plan(conversion.rows(table))
         assert "_salt" in plan and not re.search(UNSCALABLE, plan), table
         assert 1 <= len(re.findall(rf"ReadSchema: .*\b{column}:", plan)) <= most, table
+
+
+def test_routing_shuffles_the_lines_once(spark, odd_source):
+    plan = executed_plan(line_domain_events(spark, odd_source))
+    assert len(re.findall(r"Exchange hashpartitioning\(pt", plan)) == 1
+
+
+def test_device_runs_are_shuffled_before_their_slots_multiply_them(spark, odd_source):
+    plan = executed_plan(lab_measurements(spark, odd_source))
+    (shuffle,) = re.findall(r"Exchange hashpartitioning\(pt.*", plan)
+    assert "item_no" not in shuffle
