@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import contextvars
 import logging
-import threading
 import time
+import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import ThreadPoolExecutor, wait
 from contextlib import contextmanager
 from functools import partial
 from typing import TypeVar
@@ -17,10 +17,14 @@ from pyspark.sql import SparkSession
 
 CONCURRENCY_SETTING = "spark.chartloom.concurrentSteps"
 DEFAULT_CONCURRENCY = 12
+_WATCH_SECONDS = 0.1
 
 Result = TypeVar("Result")
 log = logging.getLogger(__name__)
 
+# What has gone wrong among the steps that this thread works for, however deeply they are nested.
+_failures: contextvars.ContextVar[list[BaseException]] = contextvars.ContextVar("failures")
+
 
 class StepFailed(RuntimeError):
     """A job stopped; ``step`` names where, and the cause is chained."""
@@ -30,6 +34,16 @@ class StepFailed(RuntimeError):
         self.step = name
 
 
+class Cancelled(RuntimeError):
+    """A step gave up because another one had failed."""
+
+
+def stop_if_cancelled() -> None:
+    """Raise ``Cancelled`` if a step that runs beside this one has failed."""
+    if _failures.get(None):
+        raise Cancelled
+
+
 @contextmanager
 def step(name: str) -> Iterator[None]:
     """Log how long the block took, or raise ``StepFailed`` with its name."""
@@ -46,36 +60,39 @@ def step(name: str) -> Iterator[None]:
 def run_steps(spark: SparkSession, steps: Mapping[str, Callable[[], Result]]) -> dict[str, Result]:
     """Run independent steps concurrently and return their results by name.
 
-    After a failure no further step starts. Those under way finish, so their work is kept, and
-    then the first failure is raised.
+    The first failure is raised. From then on no step starts or commits, and the Spark jobs of
+    those under way are cancelled.
     """
     results: dict[str, Result] = {}
-    failures: list[StepFailed] = []
-    stopped = threading.Event()
+    failures = _failures.get([])
+    context, tag = spark.sparkContext, f"chartloom-{uuid.uuid4().hex}"
 
     def attempt(name: str) -> None:
-        if stopped.is_set():
-            return
+        _failures.set(failures)
+        context.addJobTag(tag)
         try:
             with step(name):
+                stop_if_cancelled()
                 results[name] = steps[name]()
-        except StepFailed as failure:
+        except BaseException as failure:
             failures.append(failure)
-            stopped.set()
 
     workers = int(spark.conf.get(CONCURRENCY_SETTING, str(DEFAULT_CONCURRENCY)))
     with ThreadPoolExecutor(workers) as pool:
-        try:
-            started = [
-                pool.submit(
-                    contextvars.copy_context().run, inheritable_thread_target(spark)(attempt), name
-                )
-                for name in steps
-            ]
-            for future in started:
-                future.result()
-        finally:
-            stopped.set()
+        under_way = [
+            pool.submit(
+                contextvars.copy_context().run, inheritable_thread_target(spark)(attempt), name
+            )
+            for name in steps
+        ]
+        # A step may be between two jobs when one fails, so cancelling goes on until all have ended.
+        while under_way:
+            try:
+                under_way = wait(under_way, _WATCH_SECONDS).not_done
+            except KeyboardInterrupt as interrupt:
+                failures.append(interrupt)
+            if failures:
+                context.cancelJobsWithTag(tag)
     if failures:
         raise failures[0]
     return {name: results[name] for name in steps}

@@ -25,6 +25,7 @@ from pyspark.sql.types import StructType
 from chartloom.operators.frames import empty_frame
 from chartloom.runtime.filesystem import SharedPath
 from chartloom.runtime.scratch import fresh_folder
+from chartloom.runtime.steps import stop_if_cancelled
 from chartloom.sources.formats import FORMATS, PARQUET, FileFormat
 
 
@@ -112,6 +113,7 @@ class Warehouse:
         changes = Changes(self.spark, self.root)
         yield changes
         with self._lock:
+            stop_if_cancelled()
             if unless_changed and self.folders(unless_changed) != before:
                 raise RuntimeError(f"Another job wrote to '{unless_changed}'; run this one again")
             listing = copy.deepcopy(self._current())

@@ -1,6 +1,8 @@
 """Scratch space, named steps and shuffle sizes."""
 
 import logging
+import threading
+import time
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
@@ -51,6 +53,33 @@ def test_no_step_starts_after_one_has_failed(spark, configure, caplog):
     assert "first took" in caplog.text
 
 
+def test_a_failure_cancels_the_steps_beside_it_and_none_commits(spark, warehouse):
+    all_started, slow_ended = threading.Barrier(3, timeout=60), threading.Event()
+
+    def slow() -> None:
+        endless = spark.range(0, 10**13, 1, 1).selectExpr("max(xxhash64(id)) AS greatest")
+        all_started.wait()
+        try:
+            run_steps(spark, {"nested": lambda: warehouse.replace("slow", endless)})
+        finally:
+            slow_ended.set()
+
+    def written_but_not_committed() -> None:
+        with warehouse.transaction() as changes:
+            changes.replace("quick", spark.range(1))
+            all_started.wait()
+            slow_ended.wait(60)
+
+    def failing() -> None:
+        all_started.wait()
+        time.sleep(1)
+        raise OSError("disk full")
+
+    with pytest.raises(StepFailed, match="failing"):
+        run_steps(spark, {"slow": slow, "quick": written_but_not_committed, "failing": failing})
+    assert warehouse.tables() == []
+
+
 def test_shuffles_grow_with_the_input_unless_their_size_was_chosen(spark):
     session = spark.newSession()
     size_shuffles(session, 1 << 40)
