@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import json
+import uuid
 from datetime import date
 from functools import partial
 
@@ -20,36 +22,50 @@ def backfill(feed: Feed, history: Extract, batches: int = DEFAULT_BATCHES) -> Da
     """Deliver ``history`` to the feed's inbox in order of entry, and return the feed's result.
 
     The history is cut into ``batches`` equal stretches of time, which keeps each batch a fraction
-    of the whole. The stream stops after each and resumes from its checkpoint for the next.
+    of the whole. The cuts are stored and each stretch is delivered once, so a backfill that stopped
+    anywhere is finished by calling it again, and one that has finished only returns its result.
     """
-    if feed.warehouse.last_batch(feed.name) >= 0:
-        raise ValueError(f"The stream '{feed.name}' has already run; history would count twice")
-    stretches = _stretches(history, feed.inputs[0], batches)
-
-    def folder(table: str, number: int, hidden: bool = False) -> str:
-        # Spark does not look into a folder whose name begins with an underscore.
-        return f"{feed.inbox}/{table}/{'_' if hidden else ''}history-{number}"
-
-    writes = {
-        f"{table} {number}": partial(stretch[table].write.parquet, folder(table, number, True))
-        for number, stretch in enumerate(stretches)
-        for table in feed.inputs
-    }
-    run_steps(history.spark, writes)
-    for number in range(batches):
+    spark = history.spark
+    stretches = _stretches(history, _cut_days(feed, history, batches))
+
+    # Spark does not look into a folder whose name begins with an underscore.
+    def folder(table: str, number: int, prefix: str = "") -> str:
+        return f"{feed.inbox}/{table}/{prefix}history-{number}"
+
+    def write_hidden(table: str, number: int) -> None:
+        if not any(SharedPath(spark, folder(table, number, p)).exists() for p in ("_", "")):
+            draft = folder(table, number, f"_draft-{uuid.uuid4().hex}-")
+            stretches[number][table].write.parquet(draft)
+            SharedPath(spark, draft).rename(folder(table, number, "_"))
+
+    numbers = range(len(stretches))
+    parts = [(table, number) for number in numbers for table in feed.inputs]
+    run_steps(spark, {f"{table} {n}": partial(write_hidden, table, n) for table, n in parts})
+    for number in numbers:
         for table in feed.inputs:
-            SharedPath(history.spark, folder(table, number, True)).rename(folder(table, number))
+            if (hidden := SharedPath(spark, folder(table, number, "_"))).exists():
+                hidden.rename(folder(table, number))
         feed.start().awaitTermination()
     return feed.current()
 
 
-def _stretches(history: Extract, table: str, count: int) -> list[Extract]:
-    """Cut by the entry days of one table. The first and last stretch are open-ended."""
-    span = history[table].agg(*(end("entered_at").cast("date") for end in (F.min, F.max)))
-    first, last = (day or date.today() for day in span.first())
+def _cut_days(feed: Feed, history: Extract, batches: int) -> list[date]:
+    """The days that an earlier call chose, or else even cuts of the first input's entry days."""
+    stored = SharedPath(history.spark, f"{feed.checkpoint}-cuts.json")
+    if not stored.exists():
+        if feed.warehouse.last_batch(feed.name) >= 0:
+            raise ValueError(f"The stream '{feed.name}' has already run; history could count twice")
+        ends = (end("entered_at").cast("date") for end in (F.min, F.max))
+        first, last = (day or date.today() for day in history[feed.inputs[0]].agg(*ends).first())
+        cuts = [first + (last - first) * number / batches for number in range(1, batches)]
+        stored.publish_text(json.dumps(cuts, default=str))
+    return [date.fromisoformat(day) for day in json.loads(stored.read_text())]
+
+
+def _stretches(history: Extract, cuts: list[date]) -> list[Extract]:
+    """The first and last stretch are open-ended."""
     stretches, rest = [], history
-    for number in range(1, count):
-        cut = first + (last - first) * number / count
+    for cut in cuts:
         stretches.append(rest.entered_before(cut))
         rest = history.entered_since(cut)
     return [*stretches, rest]

@@ -39,6 +39,7 @@ class Feed(ABC):
         self.masters = masters
         self.warehouse = warehouse
         self.inbox = inbox or f"{warehouse.root}/_inbox/{self.name}"
+        self.checkpoint = f"{warehouse.root}/_streams/{self.name}"
 
     @abstractmethod
     def prepare(self, *streams: DataFrame) -> DataFrame:
@@ -71,7 +72,7 @@ class Feed(ABC):
         return (
             self.prepare(*streams)
             .writeStream.foreachBatch(self._commit)
-            .option("checkpointLocation", f"{self.warehouse.root}/_streams/{self.name}")
+            .option("checkpointLocation", self.checkpoint)
             .trigger(**trigger)
             .start()
         )

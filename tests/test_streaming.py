@@ -1,5 +1,6 @@
 """Streams give the same result whatever the batches, their order, and the stops between them."""
 
+from functools import partial
 from pathlib import Path
 from random import Random
 
@@ -7,11 +8,13 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from chartloom.cli import named_jobs
+from chartloom.runtime.steps import run_each
 from chartloom.sources.sql import CHARGE_LINES_INTAKE
 from chartloom.streaming import sql
 from chartloom.streaming.backfill import backfill
 from chartloom.streaming.clinical import LineEventFeed, OutpatientVisitFeed, PersonFeed
-from chartloom.streaming.feed import MergedTable
+from chartloom.streaming.feed import Feed, MergedTable
 from chartloom.streaming.jobs import stream_outpatient_visits, stream_person_upsert
 from chartloom.streaming.monitors import BillingFeed, LabValueFeed, UnmappedCodeFeed
 from tests.odd_extract import odd_tables
@@ -31,7 +34,7 @@ def deliver(feed, number: int) -> None:
 
 def forget_that_the_batch_ended(feed, batch_id: int) -> None:
     """Leave the checkpoint as if Spark had died right after the warehouse's commit."""
-    commits = Path(feed.warehouse.root, "_streams", feed.name, "commits")
+    commits = Path(feed.checkpoint, "commits")
     for file in commits.glob(f"*{batch_id}*"):
         file.unlink()
 
@@ -91,14 +94,41 @@ def test_backfilled_visits_are_numbered_without_gaps(spark, sample_source):
     assert ids == list(range(1, len(ids) + 1))
 
 
-def test_history_is_backfilled_once_and_persons_get_unique_ids(
-    spark, odd_extract, odd_source, warehouse
-):
-    persons = stream_person_upsert(spark, odd_source, warehouse.root)
+def test_backfilled_persons_get_unique_ids(spark, odd_source):
+    persons = stream_person_upsert(spark, odd_source)
     assert_matches_sql(persons.drop(*ID_COLUMNS), odd_source, sql.CURRENT_PERSONS)
     assert set(rows_of(persons, "person_id").values()) == {1}
+
+
+def test_a_stream_that_began_without_history_cannot_be_backfilled(odd_extract, warehouse):
+    feed = UnmappedCodeFeed(odd_extract, warehouse)
+    deliver(feed, 0)
+    feed.start().awaitTermination()
     with pytest.raises(ValueError, match="already run"):
-        backfill(PersonFeed(odd_extract, warehouse), odd_extract)
+        backfill(feed, odd_extract)
+
+
+def test_every_backfill_resumes_after_a_stop(spark, odd_source, tmp_path, monkeypatch):
+    jobs = {name: job for name, job in named_jobs().items() if name.startswith("stream_")}
+    stops = {str(tmp_path / name): 1 + number % 2 for number, name in enumerate(jobs)}
+    commit = Feed._commit
+
+    def commit_or_stop(feed, batch, batch_id):
+        if stops.get(feed.warehouse.root) == batch_id:
+            del stops[feed.warehouse.root]
+            raise OSError("stopped")
+        commit(feed, batch, batch_id)
+
+    def stop_and_resume(name: str) -> None:
+        run = partial(jobs[name], spark, odd_source)
+        with pytest.raises(StreamingQueryException, match="stopped"):
+            run(str(tmp_path / name))
+        resumed, repeated = (rows_of(run(str(tmp_path / name))) for _ in range(2))
+        assert resumed == repeated == rows_of(run())
+
+    monkeypatch.setattr(Feed, "_commit", commit_or_stop)
+    run_each(spark, jobs, stop_and_resume)
+    assert len(jobs) == 6 and not stops
 
 
 def test_folding_piled_up_batches_keeps_the_result(spark, warehouse):
