@@ -32,11 +32,6 @@ def reading_as_number(value: str) -> Column:
     return as_number(F.replace(value, F.lit(" "), F.lit("")))
 
 
-def all_readings(lab_results: DataFrame) -> DataFrame:
-    """Every value of every run that names a patient, a day and a device."""
-    return lab_values(typed_lab_runs(lab_results).where(has(*LAB_RUN_KEY)))
-
-
 def first_readings(lab_results: DataFrame) -> DataFrame:
     """One ``value`` per run key and slot. If a run was repeated, the first value counts.
 

@@ -14,11 +14,12 @@ import copy
 import json
 import threading
 import uuid
-from collections.abc import Callable, Iterator, Sequence
+from collections import Counter
+from collections.abc import Callable, Collection, Iterator, Sequence
 from contextlib import contextmanager
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -28,6 +29,8 @@ from chartloom.runtime.scratch import fresh_folder
 from chartloom.runtime.steps import stop_if_cancelled
 from chartloom.sources.formats import FORMATS, PARQUET, FileFormat
 
+_PART = "part"
+
 
 class Warehouse:
     """The tables under ``root``; without a root, under a new folder in shared scratch space."""
@@ -49,20 +52,20 @@ class Warehouse:
         entry = self._current()["tables"].get(name, {})
         return [f"{self.root}/{folder}" for folder in entry.get("folders", ())]
 
-    def read(self, name: str) -> DataFrame:
-        """The table as it is now. Later changes do not show in the returned frame."""
+    def read(self, name: str, parts: Collection[str] | None = None) -> DataFrame:
+        """The table, or some ``parts`` of it, as it is now. Later changes do not show in it."""
         entry = self._current()["tables"].get(name)
         if entry is None:
             raise LookupError(f"No table '{name}' in {self.root}")
         schema = StructType.fromJson(entry["schema"])
-        if not entry["folders"]:
+        chosen = (f for f in entry["folders"] if parts is None or _part_of(f) in (None, *parts))
+        if not (folders := [f"{self.root}/{folder}" for folder in chosen]):
             return empty_frame(self.spark, schema)
-        folders = [f"{self.root}/{folder}" for folder in entry["folders"]]
         return FORMATS[entry["format"]].read(self.spark, folders, schema)
 
-    def find(self, name: str) -> DataFrame | None:
+    def find(self, name: str, parts: Collection[str] | None = None) -> DataFrame | None:
         """Like ``read``, but None if nothing was written since the table was last emptied."""
-        return self.read(name) if self.folders(name) else None
+        return self.read(name, parts) if self.folders(name) else None
 
     def highest(self, name: str, id_column: str) -> int:
         """The table's high-water mark: its highest id, 0 if it has no rows."""
@@ -75,12 +78,11 @@ class Warehouse:
 
     def superseded(self) -> list[str]:
         """Folders of replaced tables and failed writes. Ask while no job is writing."""
-        return sorted(
-            folder
-            for name in self.tables()
-            for part in SharedPath(self.spark, f"{self.root}/{name}").children()
-            if (folder := f"{self.root}/{name}/{part}") not in self.folders(name)
-        )
+        in_use = {folder for name in self.tables() for folder in self.folders(name)}
+        holding = {folder.rpartition("/")[0] for folder in in_use}
+        holding |= {f"{self.root}/{name}" for name in self.tables()}
+        held = {f"{up}/{name}" for up in holding for name in SharedPath(self.spark, up).children()}
+        return sorted(path for path in held - in_use - holding if not path.endswith("/_SUCCESS"))
 
     def replace(
         self,
@@ -93,15 +95,22 @@ class Warehouse:
         with self.transaction() as changes:
             return changes.replace(name, rows, file_format, partition_by)
 
-    def append(self, name: str, rows: DataFrame) -> DataFrame:
+    def append(self, name: str, rows: DataFrame, file_format: FileFormat = PARQUET) -> DataFrame:
         """Add ``rows`` to a table without touching its files, and return them as read back."""
         with self.transaction() as changes:
-            return changes.append(name, rows)
+            return changes.append(name, rows, file_format)
 
     def compact(self, name: str, max_folders: int = 1) -> None:
-        """Rewrite a table into one folder of large files, if appends have left it more folders."""
-        if len(self.folders(name)) > max_folders:
-            self.replace(name, self.read(name))
+        """Rewrite a table into one folder of large files, if appends have left it more folders.
+
+        Of a table that is kept in parts, only the parts with too many folders are rewritten.
+        """
+        for part, folders in Counter(map(_part_of, self.folders(name))).items():
+            if folders > max_folders:
+                own = [folder for folder in self.folders(name) if _part_of(folder) == part]
+                rows = PARQUET.read(self.spark, own, self.read(name, ()).schema)
+                with self.transaction() as changes:
+                    changes.replace_part(name, part, rows)
 
     @contextmanager
     def transaction(self, unless_changed: str | None = None) -> Iterator[Changes]:
@@ -153,9 +162,32 @@ class Changes:
         self.edits.append(lambda listing: listing["tables"].update({name: entry}))
         return written
 
-    def append(self, name: str, rows: DataFrame) -> DataFrame:
-        entry, written = self._write(name, rows, PARQUET, ())
+    def append(self, name: str, rows: DataFrame, file_format: FileFormat = PARQUET) -> DataFrame:
+        entry, written = self._write(name, rows, file_format, ())
+        self._add(name, entry)
+        return written
+
+    def append_in_parts(self, name: str, rows: DataFrame, part: Column) -> None:
+        """Append to a folder for each value of ``part``, so that readers can leave parts out."""
+        (folder,) = self._write(name, rows.withColumn(_PART, part), PARQUET, [_PART])[0]["folders"]
+        children = SharedPath(self._spark, f"{self._root}/{folder}").children()
+        folders = [f"{folder}/{child}" for child in children if _part_of(child)]
+        self._add(name, _entry(rows.schema, PARQUET, folders))
+
+    def replace_part(self, name: str, part: str | None, rows: DataFrame) -> None:
+        """Make ``rows`` the whole of one part; None stands for the rows that are in no part."""
 
+        def drop_part(listing: dict) -> None:
+            stored = listing["tables"][name]
+            stored["folders"] = [folder for folder in stored["folders"] if _part_of(folder) != part]
+
+        self.edits.append(drop_part)
+        if part is None:
+            self.append(name, rows)
+        else:
+            self.append_in_parts(name, rows, F.lit(part))
+
+    def _add(self, name: str, entry: dict) -> None:
         def add_folder(listing: dict) -> None:
             stored = listing["tables"].get(name)
             if stored is None or not stored["folders"]:
@@ -166,7 +198,6 @@ class Changes:
                 raise ValueError(f"The rows appended to '{name}' do not have its columns")
 
         self.edits.append(add_folder)
-        return written
 
     def empty(self, name: str, schema: str | None = None) -> None:
         """Leave a table without rows. With a ``schema``, it is created if it does not exist."""
@@ -197,5 +228,10 @@ def _entry(schema: StructType, file_format: FileFormat, folders: list[str]) -> d
     return {"format": file_format.name, "schema": schema.jsonValue(), "folders": folders}
 
 
+def _part_of(folder: str) -> str | None:
+    column, _, value = folder.rpartition("/")[2].partition("=")
+    return value if column == _PART else None
+
+
 def _shape(entry: dict) -> tuple[str, dict]:
     return entry["format"], {field["name"]: field["type"] for field in entry["schema"]["fields"]}

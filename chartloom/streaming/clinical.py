@@ -15,7 +15,7 @@ from chartloom.mapping.routing import Router
 from chartloom.sources.extract import OUTPATIENT
 from chartloom.sources.records import LINE_KEY, has, rejected_lines, typed_lines
 from chartloom.sources.warehouse import Changes
-from chartloom.streaming.feed import Feed, MergedTable, not_seen_before
+from chartloom.streaming.feed import Feed, MergedTable, SeenRows
 
 _PERSON_COLUMNS = (
     "gender_concept_id",
@@ -87,23 +87,21 @@ class LineEventFeed(Feed):
 
     name = "line_events"
     inputs = ("charge_lines",)
-    events = "live_line_events"
+    events = SeenRows("live_line_events", ("domain", *LINE_KEY, "code", *CONCEPT_PAIR), "svc_date")
     set_aside = "live_rejected_lines"
-    appends_to = (events, set_aside)
+    appends_to = (events.name, set_aside)
 
     def prepare(self, charge_lines: DataFrame) -> DataFrame:
         return charge_lines
 
     def absorb(self, batch: DataFrame, changes: Changes) -> None:
         lines = typed_lines(batch)
-        event = ("domain", *LINE_KEY, "code", *CONCEPT_PAIR)
-        routed = self.router.with_concepts(self.router.route(lines)).select(*event)
-        stored = self.warehouse.find(self.events)
-        changes.append(self.events, not_seen_before(routed, stored, event))
+        routed = self.router.with_concepts(self.router.route(lines))
+        self.events.admit(self.warehouse, changes, routed.select(*self.events.key))
         changes.append(self.set_aside, rejected_lines(lines))
 
     def current(self) -> DataFrame:
-        return self.warehouse.read(self.events)
+        return self.warehouse.read(self.events.name)
 
     @cached_property
     def router(self) -> Router:

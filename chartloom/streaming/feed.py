@@ -12,6 +12,7 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from chartloom.operators.joins import join_null_safe, missing_from
@@ -20,8 +21,8 @@ from chartloom.runtime.scratch import materialize, temporary_tables
 from chartloom.sources.extract import SCHEMAS, Extract, from_known_sources
 from chartloom.sources.warehouse import Changes, Warehouse
 
-# Every batch adds a folder to the tables that a feed appends to; so many are merged into one.
-MAX_APPENDED_FOLDERS = 512
+# A batch adds a folder to each table, or month of one, that it appends to. So many become one.
+MAX_APPENDED_FOLDERS = 128
 
 
 class Feed(ABC):
@@ -119,13 +120,30 @@ class MergedTable:
         return stored if self.max_parts == 1 else self.fold(stored)
 
 
-def not_seen_before(batch: DataFrame, seen: DataFrame | None, key: Sequence[str]) -> DataFrame:
-    """The distinct rows of a batch whose ``key`` is not among the many that were ``seen``.
+@dataclass(frozen=True)
+class SeenRows:
+    """A table of the distinct ``key`` values that a stream has met, kept by the month of ``day``.
 
-    The batch is written down so that Spark knows its size. While it is small it is broadcast to
-    pick its keys out of ``seen``, which is then only scanned, never shuffled.
+    Rows with the same key must have the same day. A batch then reads, and compaction rewrites,
+    only the months that the batch touches.
     """
-    batch = materialize(batch.distinct())
-    if seen is None:
-        return batch
-    return missing_from(batch, join_null_safe(seen, batch.select(*key), key, "left_semi"), key)
+
+    name: str
+    key: tuple[str, ...]
+    day: str
+
+    def admit(self, warehouse: Warehouse, changes: Changes, batch: DataFrame) -> DataFrame:
+        """Store the keys of a batch that are new, and return its distinct rows with those keys.
+
+        The batch is written down so that Spark knows its size. While it is small it is broadcast
+        to pick its keys out of the stored ones, which are then only scanned, never shuffled.
+        """
+        month = F.trunc(self.day, "month").cast("string")
+        rows = materialize(batch.distinct())
+        months = [row[0] for row in rows.select(month).distinct().collect()]
+        if (seen := warehouse.find(self.name, months)) is not None:
+            again = join_null_safe(seen, rows.select(*self.key), self.key, "left_semi")
+            rows = missing_from(rows, again, self.key)
+        keys = rows.select(*self.key, month.alias("_month")).hint("rebalance", "_month")
+        changes.append_in_parts(self.name, keys.drop("_month"), month)
+        return rows

@@ -22,7 +22,7 @@ from chartloom.sources.records import (
     typed_receipts,
 )
 from chartloom.sources.warehouse import Changes
-from chartloom.streaming.feed import Feed, MergedTable, not_seen_before
+from chartloom.streaming.feed import Feed, MergedTable, SeenRows
 
 # A line that is entered more than this long after the care it charges is late.
 LATE_AFTER_DAYS = 7
@@ -77,8 +77,8 @@ class LabValueFeed(Feed):
 
     name = "lab_values"
     inputs = ("lab_results",)
-    seen_runs = "live_lab_run_digests"
-    appends_to = (seen_runs,)
+    seen_runs = SeenRows("live_lab_run_digests", ("digest", "month_start"), "month_start")
+    appends_to = (seen_runs.name,)
     table = MergedTable(
         "live_lab_values",
         ("month_start", "lab_id", "item_no"),
@@ -94,8 +94,7 @@ class LabValueFeed(Feed):
         )
 
     def absorb(self, batch: DataFrame, changes: Changes) -> None:
-        runs = not_seen_before(batch, self.warehouse.find(self.seen_runs), ["digest"])
-        changes.append(self.seen_runs, runs.select("digest"))
+        runs = self.seen_runs.admit(self.warehouse, changes, batch)
         items = lab_items(self.masters["lab_devices"])
         number = reading_as_number("value")
         figures = {

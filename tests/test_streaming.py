@@ -1,5 +1,6 @@
 """Streams give the same result whatever the batches, their order, and the stops between them."""
 
+from datetime import date
 from functools import partial
 from pathlib import Path
 from random import Random
@@ -14,7 +15,7 @@ from chartloom.sources.sql import CHARGE_LINES_INTAKE
 from chartloom.streaming import sql
 from chartloom.streaming.backfill import backfill
 from chartloom.streaming.clinical import LineEventFeed, OutpatientVisitFeed, PersonFeed
-from chartloom.streaming.feed import Feed, MergedTable
+from chartloom.streaming.feed import Feed, MergedTable, SeenRows
 from chartloom.streaming.jobs import stream_outpatient_visits, stream_person_upsert
 from chartloom.streaming.monitors import BillingFeed, LabValueFeed, UnmappedCodeFeed
 from tests.odd_extract import odd_tables
@@ -131,6 +132,22 @@ def test_every_backfill_resumes_after_a_stop(spark, odd_source, tmp_path, monkey
     assert len(jobs) == 6 and not stops
 
 
+def test_a_batch_reads_only_the_stored_keys_of_its_own_months(spark, warehouse):
+    seen = SeenRows("seen", ("day",), "day")
+
+    def admit(*days: date) -> set:
+        batch = spark.createDataFrame([(day,) for day in days], "day date")
+        with warehouse.transaction() as changes:
+            return {row.day for row in seen.admit(warehouse, changes, batch).collect()}
+
+    january, february, later = date(2023, 1, 5), date(2023, 2, 5), date(2023, 2, 6)
+    assert admit(january, february, february) == {january, february}
+    # Deliberately damaged for the test, so that reading January would fail.
+    (file,) = Path(warehouse.root).glob("seen/*/part=2023-01-01/*.parquet")
+    file.write_bytes(b"unreadable")
+    assert admit(february, later) == {later}
+
+
 def test_folding_piled_up_batches_keeps_the_result(spark, warehouse):
     table = MergedTable("sums", ("k",), {"n": F.sum}, max_parts=2)
     for batch in range(5):

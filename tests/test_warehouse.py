@@ -33,6 +33,19 @@ def test_compacting_keeps_the_rows(spark, warehouse):
     assert ids(warehouse.read("t")) == [0, 1, 1, 2, 2, 2]
 
 
+def test_parts_are_read_and_compacted_on_their_own(spark, warehouse):
+    for first, end in ((8, 12), (12, 14), (0, 0)):
+        with warehouse.transaction() as changes:
+            changes.append_in_parts("t", spark.range(first, end), F.expr("id div 10"))
+    (untouched,), crowded = ([f for f in warehouse.folders("t") if f[-1] == n] for n in "01")
+    warehouse.compact("t")
+
+    assert untouched in warehouse.folders("t") and len(warehouse.folders("t")) == 2
+    assert ids(warehouse.read("t")) == list(range(8, 14))
+    assert ids(warehouse.read("t", ["0"])) == [8, 9] and ids(warehouse.read("t", ["7"])) == []
+    assert warehouse.superseded() == sorted([crowded[0], crowded[1].removesuffix("/part=1")])
+
+
 def test_a_failed_transaction_changes_no_table(spark, warehouse):
     warehouse.replace("kept", spark.range(1))
     failing = spark.range(9).select(F.when(F.col("id") == 8, F.raise_error("no")).otherwise(1))
