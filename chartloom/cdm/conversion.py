@@ -53,6 +53,25 @@ _ID_MAPS_OF = {
     "cost": tuple(EVENT_IDS.values()),
     "note": (PERSON_IDS, VISIT_IDS),
 }
+# The source tables that an id map is made from, and those that a table reads besides.
+_SOURCES_OF = {
+    PERSON_IDS: "patients",
+    PROVIDER_IDS: "patients encounters diagnoses charge_lines",
+    VISIT_IDS: "encounters",
+    **dict.fromkeys(EVENT_IDS.values(), "charge_lines code_master"),
+    MEASUREMENT_IDS: "charge_lines code_master lab_results",
+    "provider": "staff_accounts",
+    "observation_period": "encounters",
+    "measurement": "lab_devices",
+    "cost": "encounters receipts",
+    "note": "clinical_notes",
+}
+
+
+def sources_of(tables: Collection[str]) -> set[str]:
+    """The tables of the extract that a load of the CDM ``tables`` reads."""
+    needs = (_SOURCES_OF.get(made, "") for made in (*tables, *id_maps_of(tables)))
+    return {"code_maps", *" ".join(needs).split()}
 
 
 def id_maps_of(tables: Iterable[str]) -> set[IdMap]:
@@ -166,6 +185,18 @@ class Conversion:
         run_steps(extract.spark, steps)
         return cls(extract, maps, keyed)
 
+    @classmethod
+    def with_stored_ids(
+        cls, extract: Extract, warehouse: Warehouse, tables: Collection[str], maps: CodeMaps
+    ) -> Conversion:
+        """Build on the warehouse's id maps as they are. Keys that they lack give no rows."""
+        id_maps = id_maps_of(tables)
+        keyed = {id_map: warehouse.read(id_map.name) for id_map in id_maps & SHARED_KEYS.keys()}
+        if domains := _domains_of(id_maps):
+            for id_map, events in domain_events(extract, maps, domains).items():
+                keyed[id_map] = id_map.recall(warehouse, events)
+        return cls(extract, maps, keyed)
+
     @classmethod
     def draft(cls, extract: Extract, id_maps: Collection[IdMap]) -> Conversion:
         """Build with source keys standing in for ids, storing nothing.

@@ -24,11 +24,14 @@ from chartloom.cdm.line_events import line_event_rows
 from chartloom.cdm.measurements import describe_readings, first_readings, readings_per_visit
 from chartloom.cdm.periods import PERIOD_ORDER, periods_to_last_discharge
 from chartloom.cdm.storage import (
+    IN_PLACE_RULES,
+    STANDARD_RULES,
     append_conditions,
     append_missing_ids,
     append_unmatched,
     new_notes,
     store,
+    writing,
 )
 from chartloom.cdm.visits import admissions, outpatient_days
 from chartloom.mapping.code_maps import CodeMaps
@@ -92,7 +95,7 @@ def _table(
     spark: SparkSession, source: str, target: str | None, table: str, columns: str
 ) -> DataFrame:
     warehouse = Warehouse(spark, target)
-    with temporary_tables(spark):
+    with temporary_tables(spark), writing(warehouse, [table], STANDARD_RULES):
         conversion = Conversion.for_tables(open_extract(spark, source), warehouse, [table])
         store(warehouse, table, conversion.rows(table), append_missing_ids)
     return warehouse.read(table).select(*columns.split())
@@ -162,14 +165,15 @@ def cdm_procedure_occurrence(
 
 
 def procedures_by_stay(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Build the procedure table with the procedures of a stay's later days tied to that stay."""
+    """Replace the procedure table, tying the procedures of a stay's later days to that stay."""
     extract, warehouse = open_extract(spark, source), Warehouse(spark, target)
     table = EVENT_TABLES["procedure_occurrence"]
     with temporary_tables(spark):
         conversion = Conversion.for_tables(extract, warehouse, [table.name])
         events = conversion.events[table.domain]
         rows = line_event_rows(table, events, conversion.links, stays_in=extract["encounters"])
-        append_missing_ids(warehouse, table.layout, rows)
+        with writing(warehouse, [table.name], STANDARD_RULES, anew=True) as emptied:
+            append_missing_ids(emptied, table.layout, rows)
     return warehouse.read(table.name).select(
         *"procedure_occurrence_id person_id procedure_date visit_occurrence_id".split()
     )
@@ -244,13 +248,15 @@ def observation_period_from_visits(
 def condition_occurrence_two_maps(
     spark: SparkSession, source: str, target: str | None = None
 ) -> DataFrame:
-    """Load conditions with the hospital's own map as a fallback; return those added."""
+    """Replace the condition table by that of the in-place load, which has a fallback map."""
     extract, warehouse = open_extract(spark, source), Warehouse(spark, target)
     conversion = Conversion.with_ids(extract, warehouse, [PERSON_IDS, VISIT_IDS])
     rows = conditions_by_two_maps(
         extract["diagnoses"], extract["encounters"], conversion.maps, conversion.links
     )
-    return append_conditions(warehouse, rows, CONDITION_ORDER).select(
+    with writing(warehouse, ["condition_occurrence"], IN_PLACE_RULES, anew=True) as emptied:
+        stored = append_conditions(emptied, rows, CONDITION_ORDER)
+    return stored.select(
         *"""condition_occurrence_id person_id condition_start_date code visit_occurrence_id
         condition_end_date condition_concept_id condition_source_concept_id
         condition_status_concept_id condition_type_concept_id condition_source_value""".split()

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Iterable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from chartloom.cdm.cost import COST_ORDER
 from chartloom.cdm.notes import NOTE_ORDER
 from chartloom.cdm.periods import PERIOD_ORDER
 from chartloom.model.layout import Layout
-from chartloom.model.tables import CDM_TABLES, CONDITION_OCCURRENCE, NOTE
+from chartloom.model.tables import CDM_TABLES, CONDITION_OCCURRENCE, MEASUREMENT, NOTE
 from chartloom.operators.joins import lookup, missing_from
 from chartloom.operators.numbering import number_rows
 from chartloom.sources.warehouse import Warehouse
@@ -20,10 +21,57 @@ from chartloom.sources.warehouse import Warehouse
 # The condition table only keeps a code's first 50 characters, so the whole codes of the stored
 # conditions are kept beside it.
 CONDITION_KEYS = "condition_occurrence_keys"
+# In-place measurements have no id map; this table tells which of them are stored, and how often.
+MEASUREMENT_KEYS = "measurement_keys"
+_KEPT_BESIDE = {CONDITION_OCCURRENCE.name: CONDITION_KEYS, MEASUREMENT.name: MEASUREMENT_KEYS}
+
+# The two sets of rules by which a table can be kept. They identify and number rows differently.
+STANDARD_RULES = "standard"
+IN_PLACE_RULES = "in-place"
 
 Append = Callable[[Warehouse, Layout, DataFrame], None]
 
 
+def refuse_other_rules(warehouse: Warehouse, tables: Iterable[str], rules: str) -> None:
+    """Raise if any of ``tables`` has rows that were written by other rules."""
+    labels = warehouse.labels()
+    if others := [t for t in tables if labels.get(t, rules) != rules and warehouse.folders(t)]:
+        raise ValueError(f"Only a full reload can put {', '.join(others)} under the {rules} rules")
+
+
+@contextmanager
+def writing(
+    warehouse: Warehouse, tables: Collection[str], rules: str, anew: bool = False
+) -> Iterator[Warehouse]:
+    """The warehouse in which to write ``tables`` by ``rules``.
+
+    With ``anew`` they begin empty there. Readers keep any old rows until the block has ended well,
+    and then see all new tables at once. Otherwise each write shows as soon as it is finished.
+    """
+    with replacing(warehouse, tables if anew else ()) as target:
+        refuse_other_rules(target, tables, rules)
+        with target.transaction() as changes:
+            for name in tables:
+                changes.label(name, rules)
+                if not target.folders(name):
+                    changes.empty(name, CDM_TABLES[name].schema)
+        yield target
+
+
+@contextmanager
+def replacing(warehouse: Warehouse, names: Collection[str]) -> Iterator[Warehouse]:
+    """The warehouse with the named tables empty. Rows are only lost if the block ends well."""
+    names = [*names, *(_KEPT_BESIDE[name] for name in names if name in _KEPT_BESIDE)]
+    if not any(map(warehouse.folders, names)):
+        yield warehouse
+        return
+    with warehouse.all_or_nothing(unless_changed=names) as view:
+        with view.transaction() as changes:
+            for name in names:
+                changes.empty(name)
+        yield view
+
+
 def append_above_high_water(warehouse: Warehouse, layout: Layout, rows: DataFrame) -> None:
     """Append the rows whose id exceeds the table's highest. The table itself is never joined."""
     high_water = warehouse.highest(layout.name, layout.id_column)

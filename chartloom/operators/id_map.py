@@ -45,6 +45,10 @@ class IdMap:
             self._add_unseen(warehouse, keys.select(*self.key))
         return warehouse.read(self.name)
 
+    def recall(self, warehouse: Warehouse, rows: DataFrame) -> DataFrame:
+        """Those of ``rows`` whose key has a stored id, with that id. Nothing is written."""
+        return join_null_safe(rows, warehouse.read(self.name), self.key, "inner")
+
     def stand_in(self, rows: DataFrame) -> DataFrame:
         """``rows`` with their key in place of an id, for work that only tells rows apart."""
         key = F.col(self.key[0]) if len(self.key) == 1 else F.struct(*self.key)
@@ -74,7 +78,7 @@ class IdMap:
         """Return the stored entries that ``rows`` may need, and the other rows with new ids."""
         self.upgrade(warehouse)
         # Two writers numbering on from the same id would hand it out twice, so the later one fails.
-        with warehouse.transaction(unless_changed=self.name) as changes:
+        with warehouse.transaction(unless_changed=[self.name]) as changes:
             stored = warehouse.find(self.name)
             if stored is not None and not is_small(stored) and is_small(rows):
                 # A small batch is broadcast to pick out its entries, so the map is not shuffled.

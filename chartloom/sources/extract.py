@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from datetime import date
-from functools import reduce
+from functools import cache, reduce
 from operator import or_
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chartloom.runtime.steps import run_each
+
 # Values of src, which names the hospital table that a row came from.
 OUTPATIENT = "OP"
 INPATIENT = "IP"
@@ -85,8 +88,19 @@ def entry_of(table: str) -> Column:
     return F.struct("entered_at", *(name for name in COLUMN_TYPES[table] if name != "entered_at"))
 
 
+class MissingInput(LookupError):
+    """Needed input is absent. ``names`` are tables, ``table.column`` or file names."""
+
+    def __init__(self, names: Iterable[str]):
+        self.names = sorted(set(names))
+        super().__init__(f"The input lacks {', '.join(self.names)}")
+
+
 class Extract:
-    """The raw tables by name, as in ``extract["patients"]``."""
+    """The raw tables by name, as in ``extract["patients"]``.
+
+    A table that is absent, or lacks a column, raises ``MissingInput``. A column of nulls is there.
+    """
 
     def __init__(self, spark: SparkSession, read: Callable[[str], DataFrame]):
         self.spark = spark
@@ -96,16 +110,37 @@ class Extract:
     @classmethod
     def at(cls, spark: SparkSession, folder: str) -> Extract:
         """The extract whose tables are the files or folders ``<folder>/<table>.parquet``."""
-        return cls(
-            spark,
-            lambda table: spark.read.schema(SCHEMAS[table]).parquet(f"{folder}/{table}.parquet"),
-        )
+
+        @cache
+        def read(table: str) -> DataFrame:
+            path = f"{folder}/{table}.parquet"
+            try:
+                require_columns(table, spark.read.parquet(path).columns)
+            except AnalysisException as error:
+                raise MissingInput([table]) from error
+            return spark.read.schema(SCHEMAS[table]).parquet(path)
+
+        return cls(spark, read)
 
     def __getitem__(self, table: str) -> DataFrame:
         if table not in self._tables:
-            self._tables[table] = from_known_sources(table, self._read(table))
+            rows = self._read(table)
+            require_columns(table, rows.columns)
+            self._tables[table] = from_known_sources(table, rows)
         return self._tables[table]
 
+    def lacking(self, tables: Iterable[str]) -> list[str]:
+        """All that is absent of ``tables``. No rows are read."""
+
+        def absent(table: str) -> list[str]:
+            try:
+                self[table]
+            except MissingInput as missing:
+                return missing.names
+            return []
+
+        return [name for names in run_each(self.spark, tables, absent).values() for name in names]
+
     def entered_before(self, day: date) -> Extract:
         """The extract as it stood when ``day`` began. Masters and maps are always whole."""
         return self._entered(F.col("entered_at") < _midnight(day))
@@ -122,5 +157,10 @@ class Extract:
         return Extract(self.spark, read)
 
 
+def require_columns(table: str, present: Iterable[str]) -> None:
+    if missing := set(COLUMN_TYPES[table]) - {name.lower() for name in present}:
+        raise MissingInput(f"{table}.{name}" for name in missing)
+
+
 def _midnight(day: date) -> Column:
     return F.lit(day.isoformat()).cast("timestamp_ntz")

@@ -10,12 +10,14 @@ names. A *source layout* says which tables feed each table of the extract::
         "clinical_notes": [
           {"src": "OP", "options": {"dbtable": "dbo.clinic_notes"},
            "columns": {"pt": "patient_no", "svc_date": "seen_on", "body": "content"}},
-          {"src": "IP", "options": {"dbtable": "dbo.ward_notes"}, "columns": {...}}
+          {"src": "IP", "options": {"dbtable": "dbo.ward_notes"}, "columns": {...},
+           "absent": ["entered_at"]}
         ]
       }
     }
 
 A table's ``options`` add to the shared ones; give large JDBC tables a ``partitionColumn`` there.
+A column that a hospital does not have must be listed as ``absent``, and then reads as null.
 """
 
 from __future__ import annotations
@@ -28,7 +30,7 @@ from pyspark.sql import functions as F
 
 from chartloom.operators.frames import union_all
 from chartloom.runtime.filesystem import SharedPath
-from chartloom.sources.extract import COLUMN_TYPES, Extract
+from chartloom.sources.extract import COLUMN_TYPES, Extract, MissingInput, require_columns
 
 # Rows of a table that records no entry time all count as entered at once, long ago.
 UNKNOWN_ENTRY_TIME = "1970-01-01"
@@ -42,12 +44,15 @@ def open_extract(spark: SparkSession, source: str) -> Extract:
 
 
 def extract_from_layout(spark: SparkSession, layout: Mapping) -> Extract:
-    """A column that the layout does not rename is taken by its own name, or is null if absent."""
+    """A column that the layout does not rename is taken by its own name, in any case."""
 
     def read_part(table: str, part: Mapping) -> DataFrame:
         options = {**layout.get("options", {}), **part.get("options", {})}
         rows = spark.read.format(layout["format"]).options(**options).load()
-        physical = {name.lower(): name for name in rows.columns} | part.get("columns", {})
+        stored, types = {name.lower() for name in rows.columns}, COLUMN_TYPES[table]
+        named = {name: name for name in types} | part.get("columns", {})
+        physical = {name: own for name, own in named.items() if own.lower() in stored}
+        require_columns(table, {*physical, *part.get("absent", ()), *({"src"} & part.keys())})
         defaults = {"src": part.get("src"), "entered_at": UNKNOWN_ENTRY_TIME}
 
         def value(name: str, data_type: str) -> Column:
@@ -56,12 +61,11 @@ def extract_from_layout(spark: SparkSession, layout: Mapping) -> Extract:
                 return default
             return F.coalesce(rows[f"`{physical[name]}`"].try_cast(data_type), default)
 
-        types = COLUMN_TYPES[table]
         return rows.select(*(value(name, types[name]).alias(name) for name in types))
 
     def read(table: str) -> DataFrame:
         if table not in layout["tables"]:
-            raise LookupError(f"The source layout does not say where to read '{table}'")
+            raise MissingInput([table])
         return union_all(read_part(table, part) for part in layout["tables"][table])
 
     return Extract(spark, read)

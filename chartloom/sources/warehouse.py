@@ -43,6 +43,7 @@ class Warehouse:
         versions = [int(name.removesuffix(".json")) for name in names if name.endswith(".json")]
         self._next_version = max(versions, default=1)
         self._listing: dict = {"tables": {}, "batches": {}}
+        self._held_back: Changes | None = None
 
     def tables(self) -> list[str]:
         return sorted(self._current()["tables"])
@@ -76,6 +77,10 @@ class Warehouse:
         """The last batch of a stream whose changes were committed, -1 if none."""
         return self._current()["batches"].get(stream, -1)
 
+    def labels(self) -> dict[str, str]:
+        """What the writers of tables have noted about them, by table."""
+        return self._current().get("labels", {})
+
     def superseded(self) -> list[str]:
         """Folders of replaced tables and failed writes. Ask while no job is writing."""
         in_use = {folder for name in self.tables() for folder in self.folders(name)}
@@ -113,31 +118,44 @@ class Warehouse:
                     changes.replace_part(name, part, rows)
 
     @contextmanager
-    def transaction(self, unless_changed: str | None = None) -> Iterator[Changes]:
+    def transaction(self, unless_changed: Collection[str] = ()) -> Iterator[Changes]:
         """Collect changes that appear together when the block ends, or not at all if it fails.
 
-        They also fail if someone else has meanwhile written to the table ``unless_changed``.
+        They also fail if someone else has meanwhile written to a table in ``unless_changed``.
         """
-        before = unless_changed and self.folders(unless_changed)
+        before = {name: self.folders(name) for name in unless_changed}
         changes = Changes(self.spark, self.root)
         yield changes
         with self._lock:
             stop_if_cancelled()
-            if unless_changed and self.folders(unless_changed) != before:
-                raise RuntimeError(f"Another job wrote to '{unless_changed}'; run this one again")
+            for name in before:
+                if self.folders(name) != before[name]:
+                    raise RuntimeError(f"Another job wrote to '{name}'; run this one again")
             listing = copy.deepcopy(self._current())
             for edit in changes.edits:
                 edit(listing)
-            self._next_commit().publish_text(json.dumps(listing))
+            if self._held_back is None:
+                self._next_commit().publish_text(json.dumps(listing))
+                self._next_version += 1
+            else:
+                self._held_back.edits += changes.edits
             self._listing = listing
-            self._next_version += 1
+
+    @contextmanager
+    def all_or_nothing(self, unless_changed: Collection[str] = ()) -> Iterator[Warehouse]:
+        """A view of the warehouse whose transactions others see as one, when the block ends."""
+        with self.transaction(unless_changed) as changes:
+            self._current()
+            view = copy.copy(self)
+            view._held_back = changes
+            yield view
 
     def _next_commit(self) -> SharedPath:
         return SharedPath(self.spark, f"{self.root}/_commits/{self._next_version:012d}.json")
 
     def _current(self) -> dict:
         with self._lock:
-            while (commit := self._next_commit()).exists():
+            while self._held_back is None and (commit := self._next_commit()).exists():
                 self._listing = json.loads(commit.read_text())
                 self._next_version += 1
             return self._listing
@@ -159,7 +177,7 @@ class Changes:
         partition_by: Sequence[str] = (),
     ) -> DataFrame:
         entry, written = self._write(name, rows, file_format, partition_by)
-        self.edits.append(lambda listing: listing["tables"].update({name: entry}))
+        self.edits.append(lambda listing: listing["tables"].update({name: copy.deepcopy(entry)}))
         return written
 
     def append(self, name: str, rows: DataFrame, file_format: FileFormat = PARQUET) -> DataFrame:
@@ -191,7 +209,7 @@ class Changes:
         def add_folder(listing: dict) -> None:
             stored = listing["tables"].get(name)
             if stored is None or not stored["folders"]:
-                listing["tables"][name] = entry
+                listing["tables"][name] = copy.deepcopy(entry)
             elif _shape(stored) == _shape(entry):
                 stored["folders"] += entry["folders"]
             else:
@@ -210,6 +228,9 @@ class Changes:
 
         self.edits.append(clear)
 
+    def label(self, name: str, text: str) -> None:
+        self.edits.append(lambda listing: listing.setdefault("labels", {}).update({name: text}))
+
     def finish_batch(self, stream: str, batch_id: int) -> None:
         """Record that these changes are those of one batch of a stream."""
         self.edits.append(lambda listing: listing["batches"].update({stream: batch_id}))

@@ -16,7 +16,7 @@ from chartloom.plans.in_place import IN_PLACE_TABLES, load_in_place
 from chartloom.plans.load import CONSTRAINT_REPORT, load_cdm
 from chartloom.plans.metadata import SourceDescription, describe_source
 from chartloom.runtime.steps import CONCURRENCY_SETTING, StepFailed, run_each
-from chartloom.sources.extract import Extract
+from chartloom.sources.extract import Extract, MissingInput
 from chartloom.sources.warehouse import Warehouse
 from tests.odd_extract import odd_tables
 from tests.support import assert_matches_sql, rows_of, sql_rows, sql_session
@@ -126,7 +126,7 @@ def test_a_reload_from_an_incomplete_extract_leaves_the_old_rows(spark, source_o
     source = source_of(patients=[{}])
     load_cdm(Extract.at(spark, source), warehouse, tables=["person"], report_violations=False)
     Path(source, "patients.parquet").unlink()
-    with pytest.raises(StepFailed, match="person_id_map"):
+    with pytest.raises(MissingInput, match="patients"):
         load_cdm(Extract.at(spark, source), warehouse, tables=["person"], full_reload=True)
     assert warehouse.read("person").count() == 1
 

@@ -95,8 +95,12 @@ def test_a_source_layout_unites_outpatient_and_inpatient_tables(spark, tmp_path)
         {"src": "OP", "options": {"path": f"{tmp_path}/clinic.csv"}},
         {"src": "IP", "options": {"path": f"{tmp_path}/ward.csv"}},
     ]
-    parts[0]["columns"] = {"pt": "No.", "body": "내용"}
+    parts[0] |= {"columns": {"pt": "No.", "body": "내용"}, "absent": ["entered_at"]}
     layout = {"format": "csv", "options": {"header": "true"}, "tables": {"clinical_notes": parts}}
+    assert extract_from_layout(spark, layout).lacking(["clinical_notes"]) == [
+        "clinical_notes.svc_date"
+    ]
+    parts[1]["absent"] = ["svc_date"]
     extract = extract_from_layout(spark, layout)
     assert set(rows_of(extract["clinical_notes"])) == {
         ("007", "OP", "20230105", "red eye", datetime(1970, 1, 1)),
