@@ -12,10 +12,13 @@ from chartloom.cdm.conditions import CONDITION_KEY, CONDITION_ORDER
 from chartloom.cdm.cost import COST_ORDER
 from chartloom.cdm.notes import NOTE_ORDER
 from chartloom.cdm.periods import PERIOD_ORDER
+from chartloom.functions.amounts import or_zero
 from chartloom.model.layout import Layout
 from chartloom.model.tables import CDM_TABLES, CONDITION_OCCURRENCE, MEASUREMENT, NOTE
+from chartloom.operators.frames import repeat_rows
 from chartloom.operators.joins import lookup, missing_from
 from chartloom.operators.numbering import number_rows
+from chartloom.runtime.scratch import materialize
 from chartloom.sources.warehouse import Warehouse
 
 # The condition table only keeps a code's first 50 characters, so the whole codes of the stored
@@ -137,6 +140,25 @@ def append_conditions(
     return numbered
 
 
+def append_measurements(warehouse: Warehouse, rows: DataFrame) -> None:
+    """Append measurements until each ``identity`` is stored as often as ``rows`` have it."""
+    stored = warehouse.find(MEASUREMENT_KEYS)
+    if stored is None and warehouse.folders(MEASUREMENT.name):
+        raise ValueError(f"Without {MEASUREMENT_KEYS}, the measurements need a full reload")
+    order = ("person_id", "measurement_date", "identity")
+    missing = _narrowed(rows, MEASUREMENT, order)
+    missing = missing.groupBy(*missing.columns).count()
+    if stored is not None:
+        counts = stored.groupBy("identity").agg(F.sum("count").alias("stored"))
+        missing = lookup(missing, counts, ["identity"])
+        missing = missing.withColumn("count", F.col("count") - or_zero("stored"))
+    missing = materialize(missing.where(F.col("count") > 0))
+    numbered = _numbered_on(warehouse, MEASUREMENT, repeat_rows(missing, "count"), order)
+    with warehouse.transaction() as changes:
+        changes.append(MEASUREMENT.name, MEASUREMENT.conform(numbered))
+        changes.append(MEASUREMENT_KEYS, missing.select("identity", "count"))
+
+
 def rebuild(warehouse: Warehouse, layout: Layout, rows: DataFrame, order: Sequence[str]) -> None:
     """Replace the table by ``rows``, numbered from 1."""
     numbered = number_rows(_narrowed(rows, layout, order), order, layout.id_column)

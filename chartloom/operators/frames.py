@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+_COPIES_PER_BLOCK = 10_000
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, by column name; a column that a frame lacks is null there."""
@@ -37,6 +39,20 @@ def computed_once(rows: DataFrame, *columns: str) -> DataFrame:
     return rows.select(F.inline(F.array(F.struct(*columns))), *others)
 
 
+def repeat_rows(rows: DataFrame, times: str) -> DataFrame:
+    """Each row as often as its column ``times`` says. Very many copies are made by many tasks."""
+    copies = F.col(times)
+    full_blocks = (
+        rows.where(copies >= _COPIES_PER_BLOCK)
+        .withColumn("_block", F.explode(F.sequence(F.lit(1), F.floor(copies / _COPIES_PER_BLOCK))))
+        .repartition("_block")
+        .withColumn(times, F.lit(_COPIES_PER_BLOCK))
+    )
+    blocks = rows.withColumn(times, copies % _COPIES_PER_BLOCK).union(full_blocks.drop("_block"))
+    each = F.explode(F.array_repeat(times, copies.cast("int")))
+    return blocks.withColumn(times, each).drop(times)
+
+
 def over_all_cores(rows: DataFrame, *key: str) -> DataFrame:
     """Partition by ``key`` for a step that multiplies its rows many times over.
 

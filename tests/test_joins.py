@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from chartloom.operators.frames import repeat_rows
 from chartloom.operators.hot_keys import split_lookup
 from chartloom.operators.joins import lookup, missing_from
 from tests.support import executed_plan, rows_of
@@ -55,3 +56,10 @@ def test_a_stored_null_key_is_not_missing(spark):
     rows = spark.createDataFrame([(1, None), (2, None), (1, 0)], "a int, b int")
     stored = spark.createDataFrame([(1, None)], "a int, b int")
     assert set(rows_of(missing_from(rows, stored, ["a", "b"]))) == {(2, None), (1, 0)}
+
+
+def test_very_many_copies_of_a_row_are_made_by_several_tasks(spark):
+    times = {"never": 0, "few": 3, "many": 200_001}
+    rows = repeat_rows(spark.createDataFrame(list(times.items()), "k string, n bigint"), "n")
+    assert dict(rows.groupBy("k").count().collect()) == {"few": 3, "many": 200_001}
+    assert max(count for _, count in rows.groupBy(F.spark_partition_id()).count().collect()) < 1e5

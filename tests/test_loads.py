@@ -19,7 +19,7 @@ from chartloom.runtime.steps import CONCURRENCY_SETTING, StepFailed, run_each
 from chartloom.sources.extract import Extract, MissingInput
 from chartloom.sources.warehouse import Warehouse
 from tests.odd_extract import odd_tables
-from tests.support import assert_matches_sql, rows_of, sql_rows, sql_session
+from tests.support import EARLY, LATE, assert_matches_sql, rows_of, sql_rows, sql_session
 
 MAP_NAMES = [id_map.name for id_map in ID_MAPS]
 EVERYTHING = [*CDM_TABLES, *MAP_NAMES]
@@ -159,3 +159,27 @@ def test_the_in_place_load_follows_the_older_rules(odd_extract, warehouse):
     assert all(row.procedure_end_date == row.procedure_date for row in procedures)
     assert not any(" - " in row.device_source_value for row in tables["device_exposure"])
     assert all(row.total_cost and row.total_charge is None for row in tables["cost"])
+
+
+def test_the_in_place_load_adds_a_late_repeated_test_and_a_late_equal_reading(
+    spark, source_of, warehouse
+):
+    orders = ((1, EARLY), (2, LATE))
+    source = source_of(
+        patients=[{}],
+        encounters=[{}],
+        charge_lines=[{"claim_code": "T", "order_no": str(n), "entered_at": t} for n, t in orders],
+        code_master=[{"claim_code": "T", "ins_class": "9999", "fee_class": "1"}],
+        lab_devices=[{"lab_id": 1, "lab_name": "Tonometer", "item1": "IOP"}],
+        lab_results=[{"lab_id": 1, "item1": "15", "entered_at": t} for t in (EARLY, EARLY, LATE)],
+    )
+    everything = Extract.at(spark, source)
+
+    def load(extract: Extract, target: Warehouse):
+        load_in_place(extract, target, tables=["measurement"])
+        return rows_of(target.read("measurement").drop("measurement_id"))
+
+    assert sorted(load(everything.entered_before(CUTOFF), warehouse).values()) == [1, 2]
+    caught_up = load(everything, warehouse)
+    assert sorted(caught_up.values()) == [2, 3]
+    assert caught_up == load(everything, warehouse) == load(everything, Warehouse(spark))
