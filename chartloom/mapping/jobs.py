@@ -15,6 +15,7 @@ from chartloom.mapping.map_files import (
 )
 from chartloom.mapping.routing import Router
 from chartloom.operators.frames import union_all
+from chartloom.runtime.scratch import temporary_tables
 from chartloom.sources.delivery import Delivery
 from chartloom.sources.hospital_tables import open_extract
 from chartloom.sources.records import typed_lines
@@ -47,8 +48,9 @@ def line_domain_events(spark: SparkSession, source: str) -> DataFrame:
 def mapping_files_load(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Load the claim, condition, drug and lab map files into typed tables; return all rows."""
     names = [map_file.file_name for map_file in MAP_FILES]
-    delivery = Delivery.of_files(open_extract(spark, source)["reference_files"], names).unpacked()
-    tables = load_map_files(delivery, Warehouse(spark, target))
+    delivery = Delivery.of_files(open_extract(spark, source)["reference_files"], names)
+    with temporary_tables(spark):
+        tables = load_map_files(delivery.unpacked(), Warehouse(spark, target))
     return union_all(
         rows.withColumn("map_name", F.lit(map_name)) for map_name, rows in tables.items()
     ).select(

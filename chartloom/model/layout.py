@@ -33,8 +33,12 @@ _LENGTHS = (
     (r"^(standard_concept|invalid_reason|is_hierarchical|defines_ancestry)$", 1),
 )
 
-# The table that a column points to. Only tables that these jobs write are named.
+# Tables of the model that columns point to, but that an extract has no rows for.
+UNFILLED_TABLES = ("care_site", "location", "visit_detail")
+
+# The table that a column points to.
 _PARENTS = (
+    *((f"^{table}_id$", table) for table in UNFILLED_TABLES),
     (r"concept_id", "concept"),
     (r"^person_id$", "person"),
     (r"^provider_id$", "provider"),

@@ -18,7 +18,7 @@ from chartloom.mapping.code_maps import CodeMaps
 from chartloom.model.layout import Layout
 from chartloom.model.tables import CDM_TABLES, EVENT_TABLES
 from chartloom.model.vocabulary import CONCEPT, VOCABULARY_TABLES
-from chartloom.operators.frames import union_all
+from chartloom.operators.frames import literal_rows, union_all
 from chartloom.plans.load import load_cdm, report_constraints
 from chartloom.quality.attrition import record_outcomes
 from chartloom.quality.constraints import (
@@ -30,7 +30,7 @@ from chartloom.quality.constraints import (
     text_lengths,
 )
 from chartloom.quality.plausibility import doubtful_dates
-from chartloom.runtime.scratch import materialize
+from chartloom.runtime.scratch import materialize, temporary_folder, temporary_tables
 from chartloom.runtime.steps import run_each, run_steps
 from chartloom.sources.extract import Extract
 from chartloom.sources.hospital_tables import open_extract
@@ -84,11 +84,22 @@ def _from_drafts(
     )
 
 
+def _on_trial(spark: SparkSession, check: Callable[[Warehouse], DataFrame]) -> DataFrame:
+    """The row for each rule that ``check`` reports of a warehouse which is removed afterwards."""
+    with temporary_tables(spark):
+        report = check(Warehouse(spark, temporary_folder(spark, "trial")))
+        rules = [row.asDict() for row in report.collect()]
+    return literal_rows(spark, rules, ", ".join(map(" ".join, report.dtypes)))
+
+
 def check_not_null(spark: SparkSession, source: str) -> DataFrame:
     """Count the missing values in every required column, ids included, after a trial load."""
-    trial = Warehouse(spark)
-    load_cdm(open_extract(spark, source), trial, report_violations=False)
-    return missing_values({name: trial.read(name) for name in CDM_TABLES}, CDM_TABLES.values())
+
+    def check(trial: Warehouse) -> DataFrame:
+        load_cdm(open_extract(spark, source), trial, report_violations=False)
+        return missing_values({name: trial.read(name) for name in CDM_TABLES}, CDM_TABLES.values())
+
+    return _on_trial(spark, check)
 
 
 def check_text_lengths(spark: SparkSession, source: str) -> DataFrame:
@@ -146,13 +157,17 @@ def check_vocabulary_references(spark: SparkSession, source: str) -> DataFrame:
 
 def cdm_constraint_report(spark: SparkSession, source: str) -> DataFrame:
     """Load the vocabulary and the CDM on trial, and check every constraint of all their tables."""
-    extract, trial = open_extract(spark, source), Warehouse(spark)
-    loads = {
-        "vocabulary": lambda: load_release(Release.among(extract["reference_files"]), trial),
-        "cdm": lambda: load_cdm(extract, trial, report_violations=False),
-    }
-    run_steps(spark, loads)
-    return report_constraints(trial)
+    extract = open_extract(spark, source)
+
+    def check(trial: Warehouse) -> DataFrame:
+        loads = {
+            "vocabulary": lambda: load_release(Release.among(extract["reference_files"]), trial),
+            "cdm": lambda: load_cdm(extract, trial, report_violations=False),
+        }
+        run_steps(spark, loads)
+        return report_constraints(trial)
+
+    return _on_trial(spark, check)
 
 
 def source_record_attrition(spark: SparkSession, source: str) -> DataFrame:

@@ -176,7 +176,7 @@ def _violations(table: str) -> str:
     counts = []
     for field in _LAYOUTS[table].fields:
         name, parent = field.name, field.parent
-        found = f"{name} IN (SELECT {parent}_id FROM {parent})"
+        found = f"{name} IN (SELECT {parent}_id FROM {parent})" if parent in _LAYOUTS else "false"
         rules = {
             "not_null": field.required and f"count(*) - count({name})",
             "length": field.max_length and f"count(*) FILTER (length({name}) > {field.max_length})",

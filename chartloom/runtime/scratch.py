@@ -40,12 +40,18 @@ def fresh_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/chartloom/{label}-{uuid.uuid4().hex}"
 
 
+def temporary_folder(spark: SparkSession, label: str) -> str:
+    """A ``fresh_folder`` that the enclosing ``temporary_tables`` block, if any, will remove."""
+    folder = fresh_folder(spark, label)
+    if (temporary := _temporary_folders.get()) is not None:
+        temporary.append(folder)
+    return folder
+
+
 def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute ``rows`` once, now, and return them as a table read back from shared storage."""
     spark = rows.sparkSession
-    folder = fresh_folder(spark, "scratch")
-    if (temporary := _temporary_folders.get()) is not None:
-        temporary.append(folder)
+    folder = temporary_folder(spark, "scratch")
     rows.write.parquet(folder, partitionBy=list(partition_by) or None)
     return spark.read.schema(rows.schema).parquet(folder)
 

@@ -24,7 +24,7 @@ from chartloom.functions.escaping import escape, unescape
 from chartloom.functions.parsing import non_empty
 from chartloom.operators.frames import computed_once, literal_rows
 from chartloom.runtime.filesystem import SharedPath
-from chartloom.runtime.scratch import fresh_folder, materialize
+from chartloom.runtime.scratch import materialize, temporary_folder
 from chartloom.sources.formats import LINES
 
 BYTE_ORDER_MARK = "\ufeff"
@@ -215,7 +215,7 @@ class Delivery:
             "file_name string, file string",
         )
         numbered = F.concat_ws("\t", "line_no", escape("line_text", "\n")).alias("value")
-        folder = fresh_folder(spark, "delivery")
+        folder = temporary_folder(spark, "delivery")
         LINES.write(self.lines.join(slugs, "file_name").select(numbered, "file"), folder, ["file"])
 
         number = F.substring_index("value", "\t", 1)

@@ -1,8 +1,11 @@
 """Each kind of constraint, on tables that break it a known number of times."""
 
+from pathlib import Path
+
 from chartloom.model.layout import Layout
 from chartloom.model.vocabulary import DOMAIN
 from chartloom.quality.constraints import violations
+from chartloom.quality.jobs import cdm_constraint_report
 
 SAMPLE = Layout.of("sample", "sample_id* person_id* domain_id sample_source_value")
 
@@ -30,3 +33,11 @@ def test_every_rule_gets_its_count(spark):
         ("domain", "domain_id", "primary_key"): 1,
     }
     assert len(report) == 13
+
+
+def test_a_trial_checks_all_foreign_keys_and_leaves_no_files(spark, source_of):
+    scratch = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(scratch.glob("*/*"))
+    report = cdm_constraint_report(spark, source_of(patients=[{}]))
+    assert report.where("rule = 'foreign_key'").count() == 114
+    assert set(scratch.glob("*/*")) == before
