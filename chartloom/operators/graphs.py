@@ -6,7 +6,7 @@ it is finished, and writes every pass to shared storage so that plans stay short
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chartloom.functions.amounts import or_zero
@@ -67,25 +67,29 @@ def _paths(edges: DataFrame) -> tuple[DataFrame, bool]:
         span *= 2
 
 
-def follow_to_end(successors: DataFrame) -> DataFrame:
+def follow_to_end(successors: DataFrame, mark: Column | None = None) -> DataFrame:
     """Follow each ``source`` along its one ``target`` until a node has no successor.
 
     Returns ``source``, the final ``target``, the ``hops`` taken, and ``loops``; a walk that never
     ends has no target and no hops. Every pass doubles the distance covered, and a pass in which no
     walk arrives shows that only endless ones are left.
+
+    ``trail`` joins the text that each hop of the walk leaves as its ``mark``, the last hop's first.
     """
-    walks = materialize(
-        successors.select(
-            "source", "target", F.lit(1).cast("bigint").alias("hops"), F.lit(False).alias("ended")
-        )
-    )
+    start = {
+        "hops": F.lit(1).cast("bigint"),
+        "trail": F.lit("") if mark is None else mark,
+        "ended": F.lit(False),
+    }
+    walks = materialize(successors.withColumns(start).select("source", "target", *start))
     under_way, before = walks.count(), None
     while under_way not in (0, before):
-        onward = walks.toDF("target", "_next", "_hops", "_ended")
+        onward = walks.toDF("target", "_next", "_hops", "_trail", "_ended")
         advanced = lookup(walks.where(~F.col("ended")), onward, ["target"]).select(
             "source",
             F.coalesce("_next", "target").alias("target"),
             (F.col("hops") + or_zero("_hops")).alias("hops"),
+            F.concat_ws("", "_trail", "trail").alias("trail"),
             F.coalesce("_ended", F.lit(True)).alias("ended"),
         )
         walks = materialize(walks.where("ended").unionByName(advanced))
@@ -96,6 +100,7 @@ def follow_to_end(successors: DataFrame) -> DataFrame:
         F.when(ended, F.col("target")).alias("target"),
         F.when(ended, F.col("hops")).alias("hops"),
         (~ended).alias("loops"),
+        *(() if mark is None else (F.when(ended, F.col("trail")).alias("trail"),)),
     )
 
 

@@ -21,11 +21,15 @@ def of_history(statement: Statement) -> Statement:
     return Statement(f"WITH {earlier} SELECT * FROM ({statement})")
 
 
-def _kept_ids(id_map: Statement, id_column: str, key: str, within: str = "1") -> Statement:
-    """A fresh map of everything, with ``kept_id`` and ``run_no`` as two runs would give them."""
+def _kept_ids(id_map: Statement, *identity: str) -> Statement:
+    return kept_ids(of_history(id_map), id_map, *identity)
+
+
+def kept_ids(first: str, id_map: str, id_column: str, key: str, within: str = "1") -> Statement:
+    """The fresh ``id_map``, with the ``kept_id`` and ``run_no`` it gives after ``first``."""
     same_key = " AND ".join(f"new.{c} IS NOT DISTINCT FROM old.{c}" for c in key.split())
     return Statement(f"""
-        WITH old AS (SELECT *, {within} AS space FROM ({of_history(id_map)})),
+        WITH old AS (SELECT *, {within} AS space FROM ({first})),
         new AS (SELECT *, {within} AS space FROM ({id_map}))
         SELECT new.*, if(old.{id_column} IS NULL, 2, 1) AS run_no,
                coalesce(old.{id_column}, coalesce(highest, 0) + row_number() OVER (
@@ -139,6 +143,87 @@ INCREMENTAL_LOAD = Statement(
     **cdm.TABLES,
 )
 
+PUBLISHING = Statement(
+    """
+    SELECT run_no AS publish_no, table_name,
+           if(replaced, NULL, lag(max_id, 1, 0) OVER runs) AS high_water,
+           row_count - if(replaced, 0, lag(row_count, 1, 0) OVER runs) AS sent_rows,
+           row_count, max_id
+    FROM (SELECT *, table_name IN ('observation_period', 'cost') AS replaced FROM loads)
+    WINDOW runs AS (PARTITION BY table_name ORDER BY run_no)
+    UNION ALL
+    SELECT n, 'cdm_source', NULL, (n = 1)::INTEGER, 1, NULL FROM (VALUES (1), (2), (3)) runs(n)
+    """,
+    loads=INCREMENTAL_LOAD,
+)
+
+_DAY_AND_CONCEPT = {
+    "person": ("NULL::INTEGER", "NULL::DATE"),
+    "visit_occurrence": ("visit_concept_id", "visit_start_date"),
+    **{table: own for table, own in cdm.EVENT_COLUMNS.items() if table not in _MATCHED_BY},
+}
+
+HIGH_WATER_GAPS = Statement(
+    union_all(
+        f"""SELECT '{table}' AS table_name, row_id, high_water, pt, kept_id AS person_id,
+            (SELECT min(entered_at) FROM patient_rows p WHERE p.pt = kept_persons.pt)
+                AS patient_entered_at,
+            event_date, concept_id,
+            '{"late_birth_year" if table == "person" else "late_patient"}' AS reason
+        FROM (SELECT kept_id AS row_id, person_id, {day} AS event_date, {concept} AS concept_id
+              FROM {_with_kept_id(table)}) JOIN kept_persons USING (person_id),
+             (SELECT max({table}_id) AS high_water FROM old_{table})
+        WHERE row_id <= high_water AND row_id NOT IN (SELECT {table}_id FROM old_{table})"""
+        for table, (concept, day) in _DAY_AND_CONCEPT.items()
+    ),
+    **{f"old_{table}": _HISTORY[f"old_{table}"] for table in _DAY_AND_CONCEPT},
+    **_KEPT,
+    **{table: cdm.TABLES[table] for table in _DAY_AND_CONCEPT},
+)
+
+# The columns of the appended tables that point to rows of others, and the maps of those.
+_TO_PERSON, _TO_PROVIDER = {"person_id": "kept_persons"}, {"provider_id": "kept_providers"}
+_TO_VISIT = {**_TO_PERSON, "visit_occurrence_id": "kept_visits"}
+_REFERENCES = {
+    "provider": {},
+    "person": {},
+    "visit_occurrence": _TO_PERSON | _TO_PROVIDER,
+    **dict.fromkeys(cdm.EVENT_COLUMNS, _TO_VISIT | _TO_PROVIDER),
+    "note": _TO_VISIT,
+}
+
+
+def _stale(table: str) -> str:
+    """Only rows of the first run can be stale. They are compared with the second's as JSON."""
+    own_id = f"{table}_id"
+    kept = [
+        f"(SELECT kept_id FROM {ids} WHERE {ids}.{column} = {table}.{column}) AS {column}"
+        for column, ids in _REFERENCES[table].items()
+    ]
+    person = "NULL::BIGINT" if table == "provider" else "old.person_id"
+    found = f"SELECT '{table}' AS table_name, old.{own_id} AS row_id, {person} AS person_id"
+    if table in _MATCHED_BY:
+        current = f"SELECT * EXCLUDE ({own_id}) REPLACE ({', '.join(kept)}) FROM {table}"
+        return f"""{found}, NULL AS changed_columns FROM old_{table} old
+            WHERE json_merge_patch(to_json(old), '{{"{own_id}": null}}')::VARCHAR
+                  NOT IN (SELECT to_json(new)::VARCHAR FROM ({current}) new)"""
+    current = f"""SELECT {table}.* REPLACE ({", ".join([f"kept_id AS {own_id}", *kept])})
+        FROM {_with_kept_id(table)}"""
+    return f"""{found}, if(new.{own_id} IS NULL, NULL, array_to_string(list_sort([
+            name FOR name IN json_keys(to_json(old))
+            IF (to_json(old) ->> name) IS DISTINCT FROM (to_json(new) ->> name)]), ','))
+            AS changed_columns
+        FROM old_{table} old LEFT JOIN ({current}) new ON old.{own_id} = new.{own_id}
+        WHERE to_json(old) <> to_json(new)"""
+
+
+STALE_ROWS = Statement(
+    union_all(map(_stale, _REFERENCES)),
+    **{f"old_{table}": _HISTORY[f"old_{table}"] for table in _REFERENCES},
+    **_KEPT,
+    **{table: cdm.TABLES[table] for table in _REFERENCES},
+)
+
 _SELECTED = ("person", "visit_occurrence", "drug_exposure")
 
 

@@ -49,8 +49,9 @@ def _sheet(name: str, separator: str) -> FileFormat:
 
 
 PARQUET = FileFormat("parquet", "parquet")
+ORC = FileFormat("orc", "orc")
 TSV = _sheet("tsv", "\t")
 CSV = _sheet("csv", ",")
 LINES = FileFormat("lines", "text", {"lineSep": "\n"})
 
-FORMATS = {file_format.name: file_format for file_format in (PARQUET, TSV, CSV, LINES)}
+FORMATS = {file_format.name: file_format for file_format in (PARQUET, ORC, TSV, CSV, LINES)}

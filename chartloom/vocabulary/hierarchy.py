@@ -5,10 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chartloom.model.tables import EVENT_TABLES
 from chartloom.operators.graphs import follow_to_end, transitive_closure
+from chartloom.operators.joins import lookup
+from chartloom.runtime.scratch import materialize
 
 IS_A = "Is a"
 REPLACED_BY = "Concept replaced by"
+PATH_SEPARATOR = " > "
 
 
 def _links(relationships: DataFrame, kind: str) -> DataFrame:
@@ -40,3 +44,41 @@ def replacements(relationships: DataFrame) -> DataFrame:
         F.col("hops").cast("int"),
         "loops",
     )
+
+
+def browsing_tree(concepts: DataFrame, relationships: DataFrame, ancestry: DataFrame) -> DataFrame:
+    """Each clinical concept with its least parent, and the root, depth and path that this gives.
+
+    Parents of any domain come from "Is a" links and from ancestors one level up. Of concepts that
+    repeat an id, the first line counts. A concept whose parents run in a circle has no path.
+    """
+    first = F.min(F.struct("line_no", "concept_name", "domain_id"))
+    defined = materialize(
+        concepts.dropna(subset="concept_id")
+        .groupBy("concept_id")
+        .agg(first["concept_name"].alias("concept_name"), first["domain_id"].alias("domain_id"))
+    )
+    one_up = ancestry.where(F.col("min_levels_of_separation") == 1)
+    links = _links(relationships, IS_A).union(
+        one_up.select("descendant_concept_id", "ancestor_concept_id")
+    )
+    targets = defined.select("concept_id", "concept_name").toDF("target", "name")
+    parents = materialize(
+        lookup(links.where(F.col("source") != F.col("target")), targets, ["target"], "inner")
+        .groupBy("source")
+        .agg(F.min("target").alias("target"), F.min_by("name", "target").alias("name"))
+    )
+    walks = follow_to_end(parents, mark=F.concat_ws("", "name", F.lit(PATH_SEPARATOR)))
+    has_root = ~F.col("loops").eqNullSafe(True)
+    return (
+        defined.where(F.col("domain_id").isin(*(table.domain for table in EVENT_TABLES.values())))
+        .join(parents.toDF("concept_id", "parent_concept_id", "name"), "concept_id", "left")
+        .join(walks.withColumnRenamed("source", "concept_id"), "concept_id", "left")
+        .select(
+            *defined.columns,
+            "parent_concept_id",
+            F.when(has_root, F.coalesce("target", "concept_id")).alias("root_concept_id"),
+            F.when(has_root, F.zeroifnull("hops")).cast("int").alias("depth"),
+            F.when(has_root, F.concat_ws("", "trail", "concept_name")).alias("concept_path"),
+        )
+    )

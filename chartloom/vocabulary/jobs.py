@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartloom.mapping.code_maps import CodeMaps
-from chartloom.model.vocabulary import CONCEPT, CONCEPT_RELATIONSHIP
+from chartloom.model.vocabulary import CONCEPT, CONCEPT_ANCESTOR, CONCEPT_RELATIONSHIP
 from chartloom.runtime.scratch import materialize, temporary_tables
 from chartloom.sources.hospital_tables import open_extract
 from chartloom.sources.warehouse import Warehouse
-from chartloom.vocabulary.hierarchy import ancestors, replacements
+from chartloom.vocabulary.hierarchy import ancestors, browsing_tree, replacements
 from chartloom.vocabulary.release import Release, delivered_table, load_release
 
 
@@ -33,6 +33,15 @@ def concept_ancestor_closure(spark: SparkSession, source: str) -> DataFrame:
     return ancestors(delivered_table(open_extract(spark, source), CONCEPT_RELATIONSHIP))
 
 
+def concept_hierarchy(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Replace the tree that browsing tools show: each clinical concept on one path from its top."""
+    layouts = (CONCEPT, CONCEPT_RELATIONSHIP, CONCEPT_ANCESTOR)
+    release = Release.among(open_extract(spark, source)["reference_files"], layouts)
+    with temporary_tables(spark):
+        tree = browsing_tree(*map(release.table, layouts))
+        return Warehouse(spark, target).replace("concept_hierarchy", tree)
+
+
 def concept_replacement_chains(spark: SparkSession, source: str) -> DataFrame:
     """Follow retired concepts to their replacement, and count the codes still mapped to them."""
     extract = open_extract(spark, source)

@@ -97,3 +97,31 @@ CONCEPT_REPLACEMENT_CHAINS = Statement(
     links=LINKS,
     valid_claims=VALID_CLAIMS,
 )
+
+CONCEPT_HIERARCHY = Statement(
+    """
+    WITH RECURSIVE defined AS (
+        SELECT * FROM concept WHERE concept_id IS NOT NULL
+        QUALIFY row_number() OVER (PARTITION BY concept_id ORDER BY line_no) = 1),
+    parents AS (
+        SELECT tail, min(head) AS head
+        FROM (SELECT tail, head FROM links WHERE relationship_id = 'Is a' UNION
+              SELECT descendant_concept_id, ancestor_concept_id FROM concept_ancestor
+              WHERE min_levels_of_separation = 1)
+        WHERE tail <> head AND head IN (SELECT concept_id FROM defined) GROUP BY tail),
+    walks(path, names) AS (
+        SELECT [concept_id], coalesce(concept_name, '') FROM defined
+        UNION ALL
+        SELECT list_append(path, head), concat(concept_name, ' > ', names)
+        FROM walks JOIN parents ON tail = path[-1] JOIN defined ON concept_id = head
+        WHERE NOT list_contains(path, head))
+    SELECT concept_id, concept_name, domain_id, head AS parent_concept_id,
+           path[-1] AS root_concept_id, (len(path) - 1)::INTEGER AS depth, names AS concept_path
+    FROM defined LEFT JOIN parents ON tail = concept_id
+    LEFT JOIN (FROM walks ANTI JOIN parents ON tail = path[-1]) ON path[1] = concept_id
+    WHERE domain_id IN ('Condition', 'Drug', 'Procedure', 'Device', 'Measurement', 'Observation')
+    """,
+    concept=DELIVERED["concept"],
+    concept_ancestor=DELIVERED["concept_ancestor"],
+    links=LINKS,
+)
