@@ -215,6 +215,7 @@ def _files(random: Random) -> list[dict]:
             *(("LOCAL_CD1", DIAGNOSES), ('"LOCAL_CD1_NM"', names), *concept_pair),
             ("INVALID_REASON", WITHDRAWN),
         ),
+        *file_lines("mapping/drug_map.tsv", "TARGET_CONCEPT_ID_1\tLOCAL_CD1", "7\t d1", "\t"),
         *file("mapping/lab_map.tsv", 5, "\t", ("LABNM", names), ("LEFT_EYE_ID", CONCEPTS)),
         *file(
             "master/diagnosis_codes.csv",

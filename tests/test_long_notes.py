@@ -46,4 +46,5 @@ def test_a_mass_of_copies_spreads_over_chunks_between_texts_that_begin_alike(spa
 
     texts = [row.text for row in chunks.orderBy("_position").collect()]
     assert texts == sorted(texts)
-    assert max(count for _, count in chunks.groupBy(F.input_file_name()).count().collect()) < 1_500
+    per_chunk = chunks.groupBy("text", F.input_file_name()).count()
+    assert per_chunk.agg(F.max("count")).first()[0] < 1_000

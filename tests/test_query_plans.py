@@ -53,7 +53,7 @@ def test_joins_on_hot_keys_do_not_multiply_the_scans(
     # For each table: a column that only its main input has, and how often that may be scanned.
     allowed = {
         "cost": ("non_covered", 2),
-        "measurement": ("measurement_id", 2),
+        "measurement": ("map_index", 2),
         "note": ("body", 1),
         "condition_occurrence": ("dx_code", 1),
         "drug_exposure": ("days_supply", 1),

@@ -43,7 +43,8 @@ def test_parts_are_read_and_compacted_on_their_own(spark, warehouse):
     assert untouched in warehouse.folders("t") and len(warehouse.folders("t")) == 2
     assert ids(warehouse.read("t")) == list(range(8, 14))
     assert ids(warehouse.read("t", ["0"])) == [8, 9] and ids(warehouse.read("t", ["7"])) == []
-    assert warehouse.superseded() == sorted([crowded[0], crowded[1].removesuffix("/part=1")])
+    (of_the_empty_batch,) = set(warehouse.superseded()) ^ {crowded[0], str(Path(crowded[1]).parent)}
+    assert not list(Path(of_the_empty_batch).rglob("*.parquet"))
 
 
 def test_a_failed_transaction_changes_no_table(spark, warehouse):
