@@ -66,6 +66,20 @@ class CharacterModel:
 
     costs: np.ndarray
 
+    @classmethod
+    def from_counts(cls, grams: np.ndarray, occurrences: np.ndarray) -> CharacterModel:
+        """Interpolate the estimates of all orders by the method of Witten and Bell."""
+        counts = np.bincount(grams, occurrences, _SYMBOLS**ORDER).reshape((_SYMBOLS,) * ORDER)
+        chances = np.full(_SYMBOLS, 1 / _SYMBOLS)
+        for forgotten in reversed(range(ORDER)):
+            seen = counts.sum(axis=tuple(range(forgotten)))
+            novelty = np.maximum(np.count_nonzero(seen, axis=-1, keepdims=True), 1)
+            chances = (seen + novelty * chances) / (seen.sum(axis=-1, keepdims=True) + novelty)
+        costs = -np.log(chances).astype(np.float32).ravel()
+        # One boundary after another adds no word.
+        costs[0] = 0
+        return cls(costs)
+
     def restore(self, texts: pa.Array) -> pa.Array:
         """The likeliest originals, in lower case and with one space between tokens."""
         tokens, bounds = _tokens(pc.utf8_lower(texts))
@@ -123,7 +137,7 @@ class CharacterModel:
 
 
 def fit_character_model(documents: DataFrame) -> CharacterModel:
-    """Count the character 4-grams in the words of every ``text``; smooth them by Witten-Bell.
+    """Count the character 4-grams in the words of every ``text``; a null text has none.
 
     A word counts once for each document that has it. Without text, the model is uniform.
     """
@@ -133,17 +147,7 @@ def fit_character_model(documents: DataFrame) -> CharacterModel:
         .agg(F.sum("occurrences").alias("occurrences"))
         .toArrow()
     )
-    counts = np.zeros((_SYMBOLS,) * ORDER)
-    counts.flat[counted["gram"].to_numpy()] = counted["occurrences"].to_numpy()
-    chances = np.full(_SYMBOLS, 1 / _SYMBOLS)
-    for forgotten in reversed(range(ORDER)):
-        # The square root keeps rare words, as slurs are, from drowning in common ones.
-        seen = np.sqrt(counts).sum(axis=tuple(range(forgotten)))
-        novelty = np.maximum(np.count_nonzero(seen, axis=-1, keepdims=True), 1)
-        chances = (seen + novelty * chances) / (seen.sum(axis=-1, keepdims=True) + novelty)
-    costs = -np.log(chances).astype(np.float32).ravel()
-    costs[0] = 0
-    return CharacterModel(costs)
+    return CharacterModel.from_counts(*(column.to_numpy() for column in counted.columns))
 
 
 def lattice(points: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -159,20 +163,20 @@ def lattice(points: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndar
     repeats = _repeats(points, bounds)
     twice = repeats & np.roll(repeats, 1)
     stretched = twice | (repeats & np.roll(repeats, -1))
+    # Where one letter of a token is drawn out, its doubled letters may well be too.
+    is_playful = np.diff(bounds_of(stretched & is_letter)[bounds])[owners] > 0
 
     meanings = _LEET_TABLE.take(np.minimum(points, 127), axis=0)
     is_inner = ~is_letter & ((after_letter & before_letter) | (points == ord(" ")))
-    is_odd = ~is_letter & ~np.isin(points, [*map(ord, _EDGE_MARKS)])
+    is_odd = ~is_letter & ~stretched & ~np.isin(points, [*map(ord, _EDGE_MARKS)])
+    is_filler = is_inner & (repeats | (meanings[:, 0] == 0))
     costs = np.empty((len(points), 4), np.float32)
     costs[:, 0] = np.select(
-        [twice & is_letter, repeats, is_inner, is_odd],
-        [DOUBLING_COST, 0, INNER_BREAK_COST, OUTER_SYMBOL_COST],
+        [twice & is_letter, is_inner, is_odd], [DOUBLING_COST, INNER_BREAK_COST, OUTER_SYMBOL_COST]
     )
     costs[:, 1:3] = np.where(meanings > 0, LEET_COST, np.inf)
-    is_within = (places > bounds[owners]) & (places + 1 < bounds[owners + 1])
-    is_filler = ~is_letter & is_within & (repeats | (meanings[:, 0] == 0))
     costs[:, 3] = np.select(
-        [stretched & is_letter, repeats & is_letter, is_filler],
+        [repeats & is_letter & is_playful, repeats & is_letter, is_filler],
         [STRETCHING_COST, DOUBLING_COST, FILLER_COST],
         np.inf,
     )

@@ -1,4 +1,8 @@
-"""Scoring documents for toxicity, after undoing the disguises that would hide it from a filter."""
+"""Scoring documents for toxicity, after undoing the disguises that would hide it from a filter.
+
+The *terms* of a restored text are its words and their stems. Each term makes two features: that it
+occurs, and that it occurs again.
+"""
 
 from __future__ import annotations
 
@@ -18,17 +22,19 @@ from chartloom.llm.words import NOT_ALPHABETIC, Words, lists
 from chartloom.runtime.scratch import materialize, temporary_tables
 
 MAX_TRAINING_ROWS = 20_000
-PENALTY = 0.5
-# A word also counts as its stem, such as "idio-", so that unseen forms of it are recognised.
-STEM_CHARS = 4
-# Terms are offered to the lasso if toxic documents have them so many times as often as others.
+PENALTY = 0.3
+# Stems, such as "idio-", let forms of a word be recognised that no labelled text had.
+STEM_CHARS = (4, 6)
+# A feature is offered to the lasso if so many toxic documents have it, so many times as often.
+MIN_TOXIC_DOCUMENTS = 3
 MIN_LIFT = 4.0
-MIN_TOXIC_DOCUMENTS = 2
+
+_FEATURES = "features array<struct<term string, again int>>"
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A restored text's log odds are ``intercept`` plus the ``weights`` of the ``terms`` in it."""
+    """A text's log odds are ``intercept`` plus ``weights[term, again]`` for each feature."""
 
     characters: CharacterModel
     terms: pa.Array
@@ -37,9 +43,9 @@ class ToxicityModel:
 
     def score(self, restored: pa.Array) -> np.ndarray:
         words = Words.of(restored, NOT_ALPHABETIC)
-        entries = pc.index_in(_terms_of(words), self.terms).fill_null(-1).to_numpy()
-        texts, terms = _once_per_text(words, entries)
-        return probability(self.intercept + np.bincount(texts, self.weights[terms], len(restored)))
+        texts, terms, again = _features(words, pc.index_in(_terms_of(words), self.terms))
+        margins = np.bincount(texts, self.weights[terms, again], len(restored))
+        return probability(self.intercept + margins)
 
 
 def fit_toxicity(
@@ -57,26 +63,31 @@ def fit_toxicity(
     characters = fit_character_model(documents)
     shared = documents.sparkSession.sparkContext.broadcast(characters)
 
-    def list_terms(texts: pa.Array) -> Columns:
+    def list_features(texts: pa.Array) -> Columns:
         words = Words.of(shared.value.restore(texts), NOT_ALPHABETIC)
         encoded = _terms_of(words).dictionary_encode()
-        owners, terms = _once_per_text(words, encoded.indices.fill_null(-1).to_numpy())
+        owners, terms, again = _features(words, encoded.indices)
+        features = pa.record_batch({"term": encoded.dictionary.take(terms), "again": again})
         bounds = np.searchsorted(owners, np.arange(len(texts) + 1))
-        return {"terms": lists(encoded.dictionary.take(terms), bounds)}
+        return {"features": lists(features.to_struct_array(), bounds)}
 
     with temporary_tables(documents.sparkSession):
-        sample = labelled_texts(documents, labels, "toxic", max_rows)
-        sample = materialize(with_text_columns(sample, list_terms, "terms array<string>").drop("text"))
+        texts = labelled_texts(documents, labels, "toxic", max_rows)
+        sample = materialize(with_text_columns(texts, list_features, _FEATURES).drop("text"))
         rows = sample.select("doc_id", "label").toArrow().sort_by("doc_id")
         truth = rows["label"].to_numpy()
-        suspects = _suspect_terms(sample, int(truth.sum()), int((truth == 0).sum()))
+        suspects = _suspect_features(sample, int(truth.sum()), int((truth == 0).sum()))
 
     ids = suspects["doc_ids"].combine_chunks()
     places = pc.index_in(ids.flatten(), rows["doc_id"].combine_chunks()).to_numpy()
-    features = np.split(places, ids.offsets.to_numpy()[1:])[:-1]
-    intercept, weights = fit_lasso_logistic(features, truth, penalty, nonnegative=True)
-    terms = suspects["term"].combine_chunks().filter(weights > 0)
-    return ToxicityModel(characters, terms, weights[weights > 0], intercept)
+    having = np.split(places, ids.offsets.to_numpy()[1:])[:-1]
+    intercept, fitted = fit_lasso_logistic(having, truth, penalty, nonnegative=True)
+
+    kept = suspects.filter(fitted > 0)
+    terms = kept["term"].combine_chunks().dictionary_encode()
+    weights = np.zeros((len(terms.dictionary), 2))
+    weights[terms.indices.to_numpy(), kept["again"].to_numpy()] = fitted[fitted > 0]
+    return ToxicityModel(characters, terms.dictionary, weights, intercept)
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -87,42 +98,49 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     """
     shared = documents.sparkSession.sparkContext.broadcast(model)
 
-    def judge(texts: pa.Array) -> Columns:
+    def restore_and_score(texts: pa.Array) -> Columns:
         restored = shared.value.characters.restore(texts)
         return {"restored": restored, "score": shared.value.score(restored)}
 
-    return with_text_columns(documents, judge, "restored string, score double")
+    return with_text_columns(documents, restore_and_score, "restored string, score double")
 
 
-def _suspect_terms(sample: DataFrame, n_toxic: int, n_clean: int) -> pa.Table:
-    """Each ``term`` that leans towards the toxic documents of the sample, with its ``doc_ids``."""
-    uses = sample.select("doc_id", "label", F.explode("terms").alias("term"))
+def _suspect_features(sample: DataFrame, n_toxic: int, n_clean: int) -> pa.Table:
+    """Each feature that leans towards the toxic documents of the sample, with its ``doc_ids``."""
+    uses, feature = sample.select("doc_id", "label", F.inline("features")), ["term", "again"]
     toxic, clean = F.col("toxic"), F.col("uses") - F.col("toxic")
     suspects = (
-        uses.groupBy("term")
+        uses.groupBy(*feature)
         .agg(F.sum("label").alias("toxic"), F.count("*").alias("uses"))
         .where(toxic >= MIN_TOXIC_DOCUMENTS)
         .where(toxic * (n_clean + 1) >= MIN_LIFT * (clean + 1) * n_toxic)
     )
     return (
-        uses.join(materialize(suspects.select("term")), "term", "left_semi")
-        .groupBy("term")
+        uses.join(materialize(suspects.select(*feature)), feature, "left_semi")
+        .groupBy(*feature)
         .agg(F.sort_array(F.collect_list("doc_id")).alias("doc_ids"))
         .toArrow()
-        .sort_by("term")
+        .sort_by([(name, "ascending") for name in feature])
     )
 
 
 def _terms_of(words: Words) -> pa.Array:
-    """The distinct words, and after them the stem of each; a short word's stem is null."""
-    stems = pc.binary_join_element_wise(pc.utf8_slice_codeunits(words.distinct, 0, STEM_CHARS), "", "-")
-    is_long = pc.greater_equal(pc.utf8_length(words.distinct), STEM_CHARS)
-    return pa.concat_arrays([words.distinct, pc.if_else(is_long, stems, None)])
-
-
-def _once_per_text(words: Words, entries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct (text, entry) pairs, sorted, given an entry or -1 for each of ``_terms_of``."""
-    found = entries.reshape(2, -1)[:, words.codes]
-    pairs = np.sort((words.owners << 32 | found)[found >= 0])
-    pairs = pairs[np.diff(pairs, prepend=-1) != 0]
-    return pairs >> 32, pairs & 0xFFFFFFFF
+    """The distinct words, and then their stems of each length; null for a word that is shorter."""
+    lengths, terms = pc.utf8_length(words.distinct), [words.distinct]
+    for chars in STEM_CHARS:
+        long_enough = pc.if_else(pc.greater_equal(lengths, chars), words.distinct, None)
+        stems = pc.utf8_slice_codeunits(long_enough, 0, chars)
+        terms.append(pc.binary_join_element_wise(stems, "-", ""))
+    return pa.concat_arrays(terms)
+
+
+def _features(words: Words, numbers: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The text, term and ``again`` of all features, by text, given ``numbers`` for ``_terms_of``.
+
+    Terms whose number is null are left out.
+    """
+    found = numbers.fill_null(-1).to_numpy().reshape(1 + len(STEM_CHARS), -1)[:, words.codes]
+    uses = np.sort((words.owners << 32 | found)[found >= 0])
+    again = np.diff(uses, prepend=-1) == 0
+    first_two = ~(again & np.roll(again, 1))
+    return uses[first_two] >> 32, uses[first_two] & 0xFFFFFFFF, again[first_two].astype(np.int32)
