@@ -6,11 +6,10 @@ two models' probabilities make one small table, over which a token is scored by
 
 from __future__ import annotations
 
-import math
 import string
-from collections import Counter
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,7 +18,7 @@ from chartloom.llm.expressions import let, number_table
 ALPHABET = string.ascii_letters + string.digits + "+/_=-"
 # State 0 is the start of a token, and any character outside the alphabet.
 _STATES = len(ALPHABET) + 1
-_PSEUDO_COUNT = 0.5
+_BACKOFF = 0.1
 
 
 @dataclass(frozen=True)
@@ -42,19 +41,18 @@ def fit_randomness(samples: DataFrame) -> RandomnessModel:
     """
     transitions = _transitions(F.col("sample"))
     pairs = samples.select("is_random", F.explode_outer(transitions).alias("pair"))
-    counts, totals = Counter(), Counter()
+    counts = {label: np.zeros((_STATES, _STATES)) for label in (True, False)}
     for is_random, pair, count in pairs.dropna().groupBy("is_random", "pair").count().collect():
-        counts[is_random, pair] = count
-        totals[is_random, pair // _STATES] += count
+        counts[is_random].flat[pair] = count
+    ratios = _probabilities(counts[True]) / _probabilities(counts[False])
+    return RandomnessModel(tuple(np.log(ratios).ravel().tolist()))
 
-    def log_probability(is_random: bool, pair: int) -> float:
-        total = totals[is_random, pair // _STATES] + _PSEUDO_COUNT * _STATES
-        return math.log((counts[is_random, pair] + _PSEUDO_COUNT) / total)
 
-    def log_ratio(pair: int) -> float:
-        return log_probability(True, pair) - log_probability(False, pair)
-
-    return RandomnessModel(tuple(map(log_ratio, range(_STATES**2))))
+def _probabilities(counts: np.ndarray) -> np.ndarray:
+    """P(second | first), mixed with P(second) so that a foreign word's odd pairs weigh little."""
+    alone = (counts.sum(axis=0) + 1) / (counts.sum() + _STATES)
+    following = (counts + alone) / (counts.sum(axis=1, keepdims=True) + 1)
+    return (1 - _BACKOFF) * following + _BACKOFF * alone
 
 
 def _transitions(token: Column) -> Column:

@@ -24,13 +24,15 @@ MIN_ASSIGNED_CHARS = 6
 ACCESS_KEY = "AKIA[A-Z0-9]{16,}"
 HEX_STRING = "[0-9a-f]{24,}"
 LONG_TOKEN = "[A-Za-z0-9+/_-]{16,}={0,2}"
-# Sixteen random letters and digits reach about 45, and odd identifiers rarely 15.
-MIN_LOG_RATIO = 20.0
+# Sixteen random letters and digits reach about 30, and odd identifiers rarely 10.
+MIN_LOG_RATIO = 15.0
 REDACTION = "[REDACTED]"
 
 MAX_TRAINING_DOCUMENTS = 2_000
 _WORDS_PER_DOCUMENT = 100
 _GENERATED_SAMPLES = 2_000
+# Lines and placeholders that look like long tokens.
+_RULERS = ["+------+--+-+", "++++++++", "________", "////////", "xxxxxxxx", "XXXXXXXX", "00000000"]
 # Words that programs commonly put into names, for corpora that have little code of their own.
 _NAME_WORDS = """abstract access account action adapter address application array async attribute
     authentication background base buffer builder button cache callback change check class client
@@ -129,6 +131,9 @@ def training_samples(
         F.upper(F.array_join(words, "_")),
         F.concat_ws("-", number, F.col("id") % 13, words, F.concat(F.lit("v"), F.col("id") % 10)),
         F.concat_ws("/", words, number, capitalised),
+        F.when(F.col("id") % 4 == 0, F.upper(F.array_join(words, "-"))),
+        F.when(F.col("id") % 4 == 1, F.array_join(words, "+")),
+        F.when(F.col("id") % 4 == 2, F.lit(_RULERS)[F.col("id") % len(_RULERS)]),
     )
     names = numbers.withColumn("words", F.array(*drawn)).select(F.explode(styles).alias("sample"))
 
