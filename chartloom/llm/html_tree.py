@@ -126,6 +126,8 @@ class _TreeBuilder:
             self._close(*_IMPLIED_ENDS[tag])
         if len(self._open) > MAX_DEPTH:
             self._close_from(MAX_DEPTH)
+        if tag == "table" and self._open[-1].tag in _BETWEEN_CELLS:
+            self.end("table")
         element = Element(tag, _attributes(rest))
         if tag in TABLE_PARTS:
             self._open[-1].children.append(element)
