@@ -14,7 +14,7 @@ def in_fold(folds: int, fold: int) -> Column:
 
 
 def bounded_sample(rows: DataFrame, limit: int, draw: Column, per: str | None = None) -> DataFrame:
-    """At most ``limit`` rows, or so many for each value of the label ``per``.
+    """At most ``limit`` distinct rows, or so many for each value of the label ``per``.
 
     The hash ``draw`` decides which, so the sample does not depend on how rows are partitioned.
     A filter first thins the rows out to about twice the limit, and only those are shuffled.
@@ -26,6 +26,7 @@ def bounded_sample(rows: DataFrame, limit: int, draw: Column, per: str | None =
     place = F.row_number().over(Window.partitionBy("_label").orderBy(draw, *rows.columns))
     return (
         rows.where(F.pmod(draw, total) < 2 * limit)
+        .distinct()
         .withColumn("_label", label)
         .withColumn("_place", place)
         .where(F.col("_place") <= limit)
