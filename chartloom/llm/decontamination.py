@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from chartloom.functions.amounts import or_zero
 from chartloom.llm.batches import Columns, summarize_texts, with_text_columns
+from chartloom.llm.bitmaps import bitmap_cells
 from chartloom.llm.words import Words, bounds_of, lists, ranges, window_hashes
 from chartloom.operators.joins import lookup
 from chartloom.runtime.scratch import materialize
@@ -160,14 +161,9 @@ class _WantedShingles:
 def _wanted(shingles: DataFrame) -> Broadcast[_WantedShingles]:
     count, widths = shingles.agg(F.count("*"), F.collect_set("width")).first()
     size = min(1 << (max(count, 1) * _BITMAP_BITS_PER_SHINGLE).bit_length(), _MAX_BITMAP_BITS)
-    cells = (
-        shingles.select(F.col("shingle").bitwiseAND(size - 1).alias("bit"))
-        .groupBy(F.shiftright("bit", 6).alias("cell"))
-        .agg(F.bit_or(F.expr("shiftleft(1L, int(bit & 63))")).alias("bits"))
-        .toArrow()
-    )
+    cells = bitmap_cells(shingles, F.col("shingle"), size).toArrow()
     bitmap = np.zeros(size // 64, np.int64)
-    bitmap[cells["cell"].to_numpy()] = cells["bits"].to_numpy()
+    bitmap[cells["_cell"].to_numpy()] = cells["_bits"].to_numpy()
     return shingles.sparkSession.sparkContext.broadcast(_WantedShingles(sorted(widths), bitmap))
 
 
