@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chartloom.llm.bitmaps import sparse_lookup
 from chartloom.llm.decontamination import contamination
 from chartloom.llm.jobs import packing_list
 from chartloom.llm.language import fit_languages, identify_languages
@@ -17,8 +18,7 @@ from chartloom.llm.markov import fit_randomness
 from chartloom.llm.secret_scan import find_secrets, redacted, training_samples
 from chartloom.llm.similarity_join import similarity_join
 from chartloom.llm.tables import COLUMNS, read_table
-from chartloom.operators.joins import lookup
-from chartloom.runtime.scratch import materialize
+from chartloom.runtime.scratch import materialize, temporary_folder, temporary_tables
 from chartloom.runtime.steps import step
 
 DOCUMENT_COLUMNS = COLUMNS["documents"]
@@ -94,8 +94,10 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``. Each result is written to the shared folder and reread."""
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        with step(name):
-            docs = materialize(stage(spark, docs, sf_dir))
+        folder = temporary_folder(spark, name)
+        with step(name), temporary_tables(spark):
+            stage(spark, docs, sf_dir).write.parquet(folder)
+        docs = spark.read.parquet(folder)
     return docs
 
 
@@ -103,4 +105,4 @@ def _matching(docs: DataFrame, verdicts: DataFrame, how: str) -> DataFrame:
     """Semi- or anti-join documents to verdicts on (``doc_id``, ``text_hash``); null ids match."""
     key = F.struct("doc_id", F.xxhash64("text").alias("text_hash"))
     keys = verdicts.select(F.struct("doc_id", "text_hash").alias("key"))
-    return lookup(docs.withColumn("key", key), keys, ["key"], how).drop("key")
+    return sparse_lookup(docs.withColumn("key", key), keys, ["key"], how).drop("key")
