@@ -35,6 +35,7 @@ from chartloom.llm.batches import (
     text_portions,
     with_text_columns,
 )
+from chartloom.llm.bitmaps import sparse_lookup
 from chartloom.llm.minhash import Similarity
 from chartloom.llm.words import bounds_of, lists, owners_of, ranges
 from chartloom.operators.graphs import connected_components
@@ -142,7 +143,7 @@ def similarity_join(
     wanted = nodes.join(candidates.select("node").distinct(), "node").select(
         "node", "copies", F.col("first").alias("document")
     )
-    node_texts = lookup(texts, materialize(wanted), ["document"], "inner").drop("document")
+    node_texts = sparse_lookup(texts, materialize(wanted), ["document"]).drop("document")
     with_texts = lookup(candidates, node_texts.dropDuplicates(["node"]), ["node"], "inner")
     links = map_groups(with_texts, "tile", partial(_verify, similarity), _LINKS, ["node"])
     return SimilarityJoin(sketches.select("document", "digest"), nodes, materialize(links))
@@ -162,14 +163,14 @@ def _tiles(nodes: DataFrame, block_nodes: int) -> DataFrame:
     """``tile``, ``band``, ``node`` and ``side``: -1 and 1 for two blocks, 0 within a block."""
     members = nodes.select("node", "n_bytes", F.posexplode("signature").alias("band", "bucket"))
     blocks = F.ceil(F.greatest(F.count("*") / block_nodes, F.sum("n_bytes") / BLOCK_BYTES))
-    shared = (
+    shared = materialize(
         members.groupBy("band", "bucket")
         .agg(F.count("*").alias("size"), blocks.alias("blocks"))
         .where(F.col("size") > 1)
     )
     own, other = F.pmod(F.xxhash64("node"), "blocks"), F.col("other")
     return (
-        lookup(members.drop("n_bytes"), shared, ["band", "bucket"], "inner")
+        sparse_lookup(members.drop("n_bytes"), shared, ["band", "bucket"])
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .select(
             F.xxhash64("band", "bucket", F.least(own, other), F.greatest(own, other)).alias("tile"),
