@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chartloom.functions.amounts import or_zero
+from chartloom.operators.hot_keys import split_lookup
 from chartloom.operators.joins import lookup
 from chartloom.runtime.scratch import materialize
 
@@ -130,7 +131,7 @@ def _least_peers(links: DataFrame) -> DataFrame:
 def _large_star(links: DataFrame) -> DataFrame:
     """Move each link from its lower end on to that end's least neighbour."""
     onward = _least_peers(links).withColumnRenamed("node", "peer")
-    moved = lookup(links, onward, ["peer"])
+    moved = split_lookup(links, onward, ["peer"], keys_like=links)
     return moved.select("node", F.coalesce("_least", "peer").alias("peer")).distinct()
 
 

@@ -35,7 +35,7 @@ def hot_values(rows: DataFrame, value: Column, most: int = MAX_HOT_KEYS) -> dict
 
     A small table has none.
     """
-    if is_small(rows.select(value)):
+    if is_small(rows):
         return {}
     hottest = (
         rows.sample(SAMPLED_SHARE, seed=0)
