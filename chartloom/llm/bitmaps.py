@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chartloom.operators.joins import lookup
+from chartloom.operators.hot_keys import split_lookup
 
 # As a table of its non-empty cells, a bitmap of this size has about a million rows at most.
 _JOIN_BITS = 1 << 26
@@ -23,14 +23,19 @@ def bitmap_cells(rows: DataFrame, hashed: Column, size: int) -> DataFrame:
 
 
 def sparse_lookup(
-    rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner"
+    rows: DataFrame,
+    table: DataFrame,
+    on: Sequence[str],
+    how: str = "inner",
+    keys_like: DataFrame | None = None,
 ) -> DataFrame:
-    """An inner, semi or anti ``lookup`` that only shuffles the few ``rows`` which may match.
+    """An inner, semi or anti ``split_lookup`` that only shuffles the ``rows`` which may match.
 
     The more keys ``table`` has, the more rows pass its bitmap; the result is always the same.
     """
     key = F.xxhash64(*on)
     bit, bitmap = key.bitwiseAND(_JOIN_BITS - 1), F.broadcast(bitmap_cells(table, key, _JOIN_BITS))
     is_set = (F.shiftright(bit, 6) == F.col("_cell")) & (F.getbit("_bits", bit % 64) == 1)
-    joined = lookup(rows.join(bitmap, is_set, "left_semi"), table, on, how)
+    likely = rows.join(bitmap, is_set, "left_semi")
+    joined = split_lookup(likely, table, on, how, keys_like=keys_like)
     return rows.join(bitmap, is_set, how).unionByName(joined) if how == "left_anti" else joined

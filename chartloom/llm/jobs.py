@@ -17,7 +17,7 @@ from chartloom.llm.quality import fit_quality, score_quality
 from chartloom.llm.reply_trees import format_reply_trees, turns_as_replies
 from chartloom.llm.samples import in_fold
 from chartloom.llm.secret_scan import find_secrets, training_samples
-from chartloom.llm.similarity_join import similarity_join
+from chartloom.llm.similarity_join import SimilarityJoin
 from chartloom.llm.tables import read_table
 from chartloom.llm.tokens import token_pieces
 from chartloom.llm.toxicity import fit_toxicity, score_toxicity
@@ -112,7 +112,7 @@ def document_languages(spark: SparkSession, source: str) -> DataFrame:
 
 def near_duplicate_classes(spark: SparkSession, source: str) -> DataFrame:
     """For each document, the least id of its group of near duplicates and its number of links."""
-    joined = similarity_join(read_table(spark, source, "documents"))
+    joined = SimilarityJoin(read_table(spark, source, "documents"))
     return joined.classes().select("doc_id", "class_id", "n_links")
 
 

@@ -2,7 +2,7 @@
 
 1. Documents with the same shingle set become one *node*, so copies cost no comparisons.
 2. Nodes that agree in a band of MinHash values share a bucket. A large bucket is cut into blocks,
-   and every two blocks make a *tile*, so that no task holds more than two blocks of it.
+   and two blocks make a *tile*, so that no task holds more than two blocks of it.
 3. In a tile, MinHash values are compared step by step, and a pair is dropped once the posterior
    probability of reaching the threshold is below the tolerance (Satuluri and Parthasarathy,
    "Bayesian Locality Sensitive Hashing for Fast Similarity Search", 2012).
@@ -13,140 +13,203 @@ Pairs travel as a list for each node and tile, never as a row each, and none is
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from dataclasses import dataclass
-from functools import partial
-from itertools import pairwise
+from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from chartloom.functions.amounts import or_zero
-from chartloom.llm.batches import (
-    PORTION_BYTES,
-    Columns,
-    map_groups,
-    portions,
-    readable,
-    text_portions,
-    with_text_columns,
-)
+from chartloom.llm import tiles
+from chartloom.llm.batches import Columns, map_groups, readable, with_text_columns
 from chartloom.llm.bitmaps import sparse_lookup
 from chartloom.llm.minhash import Similarity
-from chartloom.llm.words import bounds_of, lists, owners_of, ranges
+from chartloom.llm.words import lists
 from chartloom.operators.graphs import connected_components
+from chartloom.operators.hot_keys import split_lookup
 from chartloom.operators.joins import lookup
 from chartloom.runtime.scratch import materialize
 
 BLOCK_NODES = 512
 BLOCK_BYTES = 4 << 20
-_PAIRS_AT_ONCE = 1 << 15
 
-_SKETCH = "digest binary, n_shingles bigint, signature array<bigint>"
-_CANDIDATES = "tile bigint, node bigint, partners array<bigint>"
-_LINKS = """node bigint, linked_documents bigint, least_reached bigint,
-    partners array<bigint>, similarities array<double>"""
+_BUCKET = ("band", "bucket")
 
 
-@dataclass(frozen=True)
 class SimilarityJoin:
-    """The stored outcome of ``similarity_join``, to be read by document or by pair."""
+    """Links the documents (``doc_id``, ``text``) whose shingle sets are similar enough.
 
-    members: DataFrame
-    nodes: DataFrame
-    links: DataFrame
+    A null text is empty, and texts without words are linked only to equal texts. Repeated rows are
+    copies of each other. Rows that share an id are compared each by its own text, and a null id
+    counts as greater than all others. Other columns are ignored. Each step is stored in the shared
+    folder when it is first needed.
+    """
+
+    def __init__(
+        self,
+        documents: DataFrame,
+        similarity: Similarity | None = None,
+        block_nodes: int = BLOCK_NODES,
+    ):
+        key = F.struct(
+            F.isnull("doc_id").alias("no_id"), "doc_id", F.xxhash64("text").alias("text_hash")
+        )
+        self._texts = documents.select(key.alias("document"), readable("text").alias("text"))
+        self._similarity = similarity or Similarity()
+        self._block_nodes = block_nodes
 
     def classes(self) -> DataFrame:
         """A row for each document row: ``doc_id``, ``text_hash`` (its ``xxhash64``) and
 
         - ``copy_of``: the least id with the same shingle set, which stands for it in ``pairs``;
         - ``class_id``: the least id that it is connected to by any chain of links;
-        - ``n_links``: the number of other rows that it is linked to, copies included;
-        - ``is_first``: true for one id and text of each class, that of ``class_id``.
+        - ``is_first``: true for one id and text of each class, that of ``class_id``;
+        - ``n_links``: the number of other rows that it is linked to, copies included.
+        """
+        return self._classes(self._all_links)
+
+    def duplicates(self) -> DataFrame:
+        """The rows of ``classes`` that have any link, without ``n_links``.
+
+        Counting the links within a crowd of near copies takes the square of its size. Here each
+        member first meets one block of its bucket, and those that this connects need not meet.
         """
-        edges = self.links.selectExpr("node AS source", "least_reached AS target")
-        degrees = self.links.groupBy("node").agg(F.sum("linked_documents").alias("degree"))
-        linked = materialize(
-            self.nodes.select("node", "digest", "first", "copies")
+        links = self._links(self._buckets.withColumn("probing", F.lit(1)))
+        crowded = self._buckets.where(F.col("blocks") > 1)
+        if not crowded.isEmpty():
+            links = links.union(self._links(self._outsiders_first(crowded, _components(links))))
+        return self._classes(links).where(F.col("n_links") > 0).drop("n_links")
+
+    def pairs(self) -> DataFrame:
+        """``left_id``, ``right_id`` and ``similarity``, once for every link between two sets."""
+        pairs = self._all_links.select("node", F.inline(F.arrays_zip("partners", "similarities")))
+        for end in ("node", "partners"):
+            ids = self._nodes.select("node", "first.doc_id").toDF(end, f"{end}_id")
+            pairs = lookup(pairs, ids, [end], "inner")
+        ends = F.array_sort(F.array("node_id", "partners_id"))
+        return pairs.select(ends[0], ends[1], "similarities").toDF(
+            "left_id", "right_id", "similarity"
+        )
+
+    @cached_property
+    def _sketches(self) -> DataFrame:
+        sized = self._texts.withColumn("n_bytes", F.octet_length("text"))
+        schema = "digest binary, n_shingles bigint, signature array<bigint>"
+        sketched = with_text_columns(sized, partial(_sketch, self._similarity), schema)
+        return materialize(sketched.drop("text"))
+
+    @cached_property
+    def _nodes(self) -> DataFrame:
+        """The distinct sets. Their numbers are arbitrary, and are only used once stored."""
+        return materialize(
+            self._sketches.groupBy("digest")
+            .agg(
+                F.min("document").alias("first"),
+                F.count("*").alias("copies"),
+                F.max("n_bytes").alias("n_bytes"),
+                *(F.any_value(name).alias(name) for name in ("n_shingles", "signature")),
+            )
+            .withColumn("node", F.monotonically_increasing_id())
+        )
+
+    @cached_property
+    def _buckets(self) -> DataFrame:
+        """Each ``node`` of each bucket that has several, with its ``block`` out of ``blocks``."""
+        members = self._nodes.select("node", "n_bytes", F.posexplode("signature").alias(*_BUCKET))
+        blocks = self._blocks_for(F.count("*"), F.sum("n_bytes")).alias("blocks")
+        sizes = members.groupBy(*_BUCKET).agg(F.count("*").alias("size"), blocks)
+        shared = materialize(sizes.where(F.col("size") > 1).drop("size"))
+        placed = sparse_lookup(members, shared, _BUCKET, keys_like=members)
+        return materialize(placed.withColumn("block", _one_of(F.col("blocks"))))
+
+    @cached_property
+    def _all_links(self) -> DataFrame:
+        return self._links(self._buckets.withColumn("probing", F.col("blocks")))
+
+    def _blocks_for(self, nodes: Column, n_bytes: Column) -> Column:
+        return F.ceil(F.greatest(nodes / self._block_nodes, n_bytes / BLOCK_BYTES))
+
+    def _outsiders_first(self, members: DataFrame, components: DataFrame) -> DataFrame:
+        """Cut buckets anew, so that only the nodes outside their largest component are probing."""
+        labelled = materialize(
+            lookup(members, components, ["node"]).withColumn(
+                "component", F.coalesce("component", "node")
+            )
+        )
+        largest = F.max(F.struct("nodes", "n_bytes", "component"))
+        others = (F.sum(name) - largest[name] for name in ("nodes", "n_bytes"))
+        crowds = materialize(
+            labelled.groupBy(*_BUCKET, "component")
+            .agg(F.count("*").alias("nodes"), F.sum("n_bytes").alias("n_bytes"))
+            .groupBy(*_BUCKET)
+            .agg(
+                largest["component"].alias("crowd"),
+                self._blocks_for(largest["nodes"], largest["n_bytes"]).alias("settled"),
+                self._blocks_for(*others).alias("probing"),
+            )
+        )
+        probing, settled = F.col("probing"), F.col("settled")
+        block = F.when(F.col("component") == F.col("crowd"), probing + _one_of(settled))
+        return (
+            split_lookup(labelled, crowds.where(probing > 0), _BUCKET, "inner", keys_like=labelled)
+            .withColumn("block", block.otherwise(_one_of(probing)))
+            .withColumn("blocks", probing + settled)
+        )
+
+    def _links(self, members: DataFrame) -> DataFrame:
+        """The links in the tiles that the first ``probing`` blocks of a bucket make with all."""
+        own, other = F.col("block"), F.col("other")
+        met = F.when(own < F.col("probing"), F.col("blocks")).otherwise(F.col("probing"))
+        tiled = members.withColumn("other", F.explode(F.sequence(F.lit(0), met - 1))).select(
+            F.xxhash64(*_BUCKET, F.least(own, other), F.greatest(own, other)).alias("tile"),
+            "band",
+            "node",
+            F.signum(own - other).cast("int").alias("side"),
+        )
+        signed = lookup(tiled, self._nodes.select("node", "n_shingles", "signature"), ["node"])
+        prune, verify = (partial(step, self._similarity) for step in (tiles.prune, tiles.verify))
+        candidates = materialize(map_groups(signed, "tile", prune, tiles.CANDIDATES, ["side"]))
+
+        wanted = self._nodes.join(candidates.select("node").distinct(), "node").select(
+            "node", "copies", F.col("first").alias("document")
+        )
+        texts = sparse_lookup(self._texts, materialize(wanted), ["document"]).drop("document")
+        with_texts = lookup(candidates, texts.dropDuplicates(["node"]), ["node"], "inner")
+        return materialize(map_groups(with_texts, "tile", verify, tiles.LINKS, ["node"]))
+
+    def _classes(self, links: DataFrame) -> DataFrame:
+        degrees = links.groupBy("node").agg(F.sum("linked_documents").alias("degree"))
+        nodes = materialize(
+            self._nodes.select("node", "digest", "first", "copies")
             .join(degrees, "node", "left")
-            .join(connected_components(edges), "node", "left")
+            .join(_components(links), "node", "left")
             .withColumn("component", F.coalesce("component", "node"))
         )
         heads = (
-            linked.where(F.col("degree").isNotNull())
+            nodes.where(F.col("degree").isNotNull())
             .groupBy("component")
             .agg(F.min("first").alias("head"))
         )
-        head = F.coalesce("head", "first")
-        return lookup(self.members, lookup(linked, heads, ["component"]), ["digest"]).select(
+        headed = split_lookup(nodes, heads, ["component"], keys_like=nodes)
+        members, head = self._sketches.select("document", "digest"), F.coalesce("head", "first")
+        return split_lookup(members, headed, ["digest"], keys_like=self._sketches).select(
             "document.doc_id",
             "document.text_hash",
             F.col("first.doc_id").alias("copy_of"),
             head["doc_id"].alias("class_id"),
-            (F.col("copies") - 1 + or_zero("degree")).alias("n_links"),
             (F.col("document") == head).alias("is_first"),
+            (F.col("copies") - 1 + or_zero("degree")).alias("n_links"),
         )
 
-    def pairs(self) -> DataFrame:
-        """``left_id``, ``right_id`` and ``similarity``, once for every link between two sets."""
-        pairs = self.links.select("node", F.inline(F.arrays_zip("partners", "similarities")))
-        for end in ("node", "partners"):
-            ids = self.nodes.select("node", "first.doc_id").toDF(end, f"{end}_id")
-            pairs = lookup(pairs, ids, [end], "inner")
-        ends = F.array_sort(F.array("node_id", "partners_id"))
-        return pairs.select(ends[0], ends[1], "similarities").toDF(
-            "left_id", "right_id", "similarity"
-        )
 
+def _one_of(blocks: Column) -> Column:
+    return F.pmod(F.xxhash64("node", "band"), blocks)
 
-def similarity_join(
-    documents: DataFrame, similarity: Similarity | None = None, block_nodes: int = BLOCK_NODES
-) -> SimilarityJoin:
-    """Link the documents (``doc_id``, ``text``) whose shingle sets are similar enough.
 
-    A null text is empty, and texts without words are linked only to equal texts. Repeated rows are
-    copies of each other. Rows that share an id are compared each by its own text, and a null id
-    counts as greater than all others. Other columns are ignored.
-    """
-    similarity = similarity or Similarity()
-    key = F.struct(
-        F.isnull("doc_id").alias("no_id"), "doc_id", F.xxhash64("text").alias("text_hash")
-    )
-    texts = documents.select(key.alias("document"), readable("text").alias("text"))
-    sized = texts.withColumn("n_bytes", F.octet_length("text"))
-    sketches = materialize(
-        with_text_columns(sized, partial(_sketch, similarity), _SKETCH).drop("text")
-    )
-    # The numbers of the nodes are arbitrary, and are only used once they are stored.
-    nodes = materialize(
-        sketches.groupBy("digest")
-        .agg(
-            F.min("document").alias("first"),
-            F.count("*").alias("copies"),
-            F.max("n_bytes").alias("n_bytes"),
-            *(F.any_value(name).alias(name) for name in ("n_shingles", "signature")),
-        )
-        .withColumn("node", F.monotonically_increasing_id())
-    )
-
-    tiles = lookup(
-        _tiles(nodes, block_nodes), nodes.select("node", "n_shingles", "signature"), ["node"]
-    )
-    candidates = materialize(
-        map_groups(tiles, "tile", partial(_prune, similarity), _CANDIDATES, ["side", "node"])
-    )
-
-    wanted = nodes.join(candidates.select("node").distinct(), "node").select(
-        "node", "copies", F.col("first").alias("document")
-    )
-    node_texts = sparse_lookup(texts, materialize(wanted), ["document"]).drop("document")
-    with_texts = lookup(candidates, node_texts.dropDuplicates(["node"]), ["node"], "inner")
-    links = map_groups(with_texts, "tile", partial(_verify, similarity), _LINKS, ["node"])
-    return SimilarityJoin(sketches.select("document", "digest"), nodes, materialize(links))
+def _components(links: DataFrame) -> DataFrame:
+    return connected_components(links.selectExpr("node AS source", "least_reached AS target"))
 
 
 def _sketch(similarity: Similarity, texts: pa.Array) -> Columns:
@@ -157,123 +220,3 @@ def _sketch(similarity: Similarity, texts: pa.Array) -> Columns:
         "n_shingles": [len(shingles) for shingles in sets],
         "signature": lists(signatures.ravel(), np.arange(len(sets) + 1) * similarity.bands),
     }
-
-
-def _tiles(nodes: DataFrame, block_nodes: int) -> DataFrame:
-    """``tile``, ``band``, ``node`` and ``side``: -1 and 1 for two blocks, 0 within a block."""
-    members = nodes.select("node", "n_bytes", F.posexplode("signature").alias("band", "bucket"))
-    blocks = F.ceil(F.greatest(F.count("*") / block_nodes, F.sum("n_bytes") / BLOCK_BYTES))
-    shared = materialize(
-        members.groupBy("band", "bucket")
-        .agg(F.count("*").alias("size"), blocks.alias("blocks"))
-        .where(F.col("size") > 1)
-    )
-    own, other = F.pmod(F.xxhash64("node"), "blocks"), F.col("other")
-    return (
-        sparse_lookup(members.drop("n_bytes"), shared, ["band", "bucket"])
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .select(
-            F.xxhash64("band", "bucket", F.least(own, other), F.greatest(own, other)).alias("tile"),
-            "band",
-            "node",
-            F.signum(own - other).cast("int").alias("side"),
-        )
-    )
-
-
-def _prune(similarity: Similarity, rows: pa.RecordBatch, bounds: np.ndarray) -> Iterator[Columns]:
-    """The nodes of each tile that have a promising pair; a pair is listed with one of its nodes."""
-    side, band, sizes = (rows[name].to_numpy() for name in ("side", "band", "n_shingles"))
-    signatures = rows["signature"].flatten().to_numpy().reshape(len(rows), -1)
-    tile = owners_of(bounds)
-    ends = bounds[1:][tile]
-    # A row meets the last rows of its tile: those of the other block, or all that follow it.
-    in_second_block = np.bincount(tile[side > 0], minlength=len(bounds))[tile]
-    met = np.select([side < 0, side == 0], [in_second_block, ends - np.arange(len(rows)) - 1])
-
-    for tiles in portions(np.add.reduceat(met, bounds[:-1]), _PAIRS_AT_ONCE):
-        members = np.arange(bounds[tiles.start], bounds[tiles.stop])
-        kept = []
-        for some in (members[portion] for portion in portions(met[members], _PAIRS_AT_ONCE)):
-            others = ranges(ends[some] - met[some], met[some])
-            pairs = np.array([np.repeat(some, met[some]), others])
-            size_ratio = sizes[pairs].min(axis=0) / sizes[pairs].max(axis=0)
-            pairs = pairs[:, size_ratio >= similarity.threshold]
-            # A pair that shares several buckets belongs to the first.
-            first_band = (signatures[pairs[0]] == signatures[pairs[1]]).argmax(axis=1)
-            kept.append(similarity.promising(signatures, pairs[:, first_band == band[pairs[0]]]))
-        left, right = np.concatenate(kept, axis=1)
-        involved = np.union1d(left, right)
-        yield {
-            "tile": rows["tile"].take(involved),
-            "node": rows["node"].take(involved),
-            "partners": _listed_by(involved, left, rows["node"].take(right)),
-        }
-
-
-def _verify(similarity: Similarity, rows: pa.RecordBatch, bounds: np.ndarray) -> Iterator[Columns]:
-    """A row for each node with links in a tile; a link is listed with one of its nodes."""
-    tile_bytes = np.add.reduceat(pc.binary_length(rows["text"]).to_numpy(), bounds[:-1])
-    for tiles in portions(tile_bytes, PORTION_BYTES):
-        cuts = bounds[tiles.start : tiles.stop + 1]
-        part = rows[cuts[0] : cuts[-1]]
-        left, right, jaccard = _exact_similarities(similarity, part, cuts - cuts[0])
-        alike = jaccard >= similarity.threshold
-        left, right, jaccard = left[alike], right[alike], jaccard[alike]
-
-        nodes, copies = part["node"].to_numpy(), part["copies"].to_numpy()
-        near, far = np.append(left, right), np.append(right, left)
-        involved = np.unique(near)
-        yield {
-            "node": nodes[involved],
-            "linked_documents": np.bincount(near, copies[far])[involved].astype(np.int64),
-            "least_reached": _least_reached(nodes, near, far)[involved],
-            "partners": _listed_by(involved, left, nodes[right]),
-            "similarities": _listed_by(involved, left, jaccard),
-        }
-
-
-def _exact_similarities(
-    similarity: Similarity, rows: pa.RecordBatch, bounds: np.ndarray
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The two rows of every candidate pair, and the Jaccard similarity of their shingle sets."""
-    texts, nodes = rows["text"], rows["node"].to_numpy()
-    sets = [own for some in text_portions(texts) for own in similarity.shingle_sets(texts[some])]
-    sizes = np.array([len(shingles) for shingles in sets])
-    starts = bounds_of(sizes)
-    encoded = pa.array(np.concatenate(sets)).dictionary_encode()
-    codes, is_ours = encoded.indices.to_numpy(), np.zeros(len(encoded.dictionary), bool)
-
-    partners = rows["partners"].flatten().to_numpy()
-    listed = bounds_of(pc.list_value_length(rows["partners"]).to_numpy())
-    right, shared = np.empty_like(partners), np.empty_like(partners)
-    for start, end in pairwise(bounds):
-        pairs = slice(listed[start], listed[end])
-        right[pairs] = start + np.searchsorted(nodes[start:end], partners[pairs])
-    for row in np.flatnonzero(np.diff(listed)):
-        pairs, ours = slice(listed[row], listed[row + 1]), codes[starts[row] : starts[row + 1]]
-        theirs = right[pairs]
-        is_ours[ours] = True
-        found = is_ours[codes[ranges(starts[theirs], sizes[theirs])]]
-        shared[pairs] = np.add.reduceat(found, bounds_of(sizes[theirs])[:-1], dtype=np.int64)
-        is_ours[ours] = False
-    left = owners_of(listed)
-    return left, right, shared / (sizes[left] + sizes[right] - shared)
-
-
-def _least_reached(nodes: np.ndarray, near: np.ndarray, far: np.ndarray) -> np.ndarray:
-    """For each row, the least node that the links between rows lead to.
-
-    An edge to that node keeps the same nodes connected as all these links do.
-    """
-    distinct, places = np.unique(nodes, return_inverse=True)
-    near, far, least = places[near], places[far], np.arange(len(distinct))
-    while (least[near] != least[far]).any():
-        np.minimum.at(least, near, least[far])
-        least = least[least]
-    return distinct[least[places]]
-
-
-def _listed_by(rows: np.ndarray, owners: np.ndarray, values: pa.Array | np.ndarray) -> pa.Array:
-    """For each of the sorted ``rows``, its ``values``, whose sorted ``owners`` are among them."""
-    return lists(values, np.append(np.searchsorted(owners, rows), len(owners)))

@@ -7,8 +7,9 @@ from random import Random
 import numpy as np
 import pytest
 
+from chartloom.llm import tiles
 from chartloom.llm.minhash import Similarity
-from chartloom.llm.similarity_join import similarity_join
+from chartloom.llm.similarity_join import SimilarityJoin
 from tests.llm.support import documents, frame, prose
 from tests.support import rows_of
 
@@ -52,19 +53,21 @@ def test_links_and_classes_are_those_of_comparing_all_pairs(spark, configure, bl
         classes = [low if own == high else own for own in classes]
     assert 0.8 in similarities.values()
 
-    joined = similarity_join(documents(spark, texts), block_nodes=block_nodes)
+    joined = SimilarityJoin(documents(spark, texts), block_nodes=block_nodes)
     assert rows_of(joined.classes(), "doc_id", "copy_of", "class_id", "n_links") == {
         (n, sets.index(sets[n]), classes[n], sum(n in link for link in links)): 1
         for n in range(len(sets))
     }
+    linked = {(n, classes[n]): 1 for link in links for n in link}
+    assert rows_of(joined.duplicates(), "doc_id", "class_id") == linked
     between_sets = (link for link in links if all(sets.index(sets[n]) == n for n in link))
     assert rows_of(joined.pairs()) == {(*link, similarities[link]): 1 for link in between_sets}
 
 
-def test_rows_with_null_or_repeated_ids_are_compared_each_by_its_text(spark, as_if_large):
+def test_rows_with_null_or_repeated_ids_are_compared_each_by_its_text(spark, as_if_skewed):
     text = prose(4, 100)
     rows = [(None, text), (5, f"{text} more"), (5, f"{text} more"), (5, prose(5)), (None, prose(6))]
-    found = similarity_join(frame(spark, "documents", rows)).classes()
+    found = SimilarityJoin(frame(spark, "documents", rows)).classes()
     assert rows_of(found, "doc_id", "class_id", "n_links", "is_first") == {
         (None, 5, 2, False): 1,
         (5, 5, 2, True): 2,
@@ -73,6 +76,19 @@ def test_rows_with_null_or_repeated_ids_are_compared_each_by_its_text(spark, as_
     }
 
 
+def test_grouping_a_crowd_does_not_compare_its_members_with_each_other(spark, monkeypatch):
+    verify, verified = tiles.verify, spark.sparkContext.accumulator(0)
+
+    def counting(similarity, rows, bounds):
+        verified.add(len(rows["partners"].flatten()))
+        return verify(similarity, rows, bounds)
+
+    monkeypatch.setattr(tiles, "verify", counting)
+    crowd = documents(spark, (f"{prose(7, 100)} page{n}" for n in range(1_000)))
+    assert rows_of(SimilarityJoin(crowd, block_nodes=16).duplicates(), "class_id") == {(0,): 1_000}
+    assert 0 < verified.value < 50 * 1_000
+
+
 def test_posteriors_are_the_tails_of_beta_distributions():
     grid = np.linspace(0, 1, 200_001)
     for matches, posterior in enumerate(Similarity().posteriors(32)):
