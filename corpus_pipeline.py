@@ -16,7 +16,7 @@ from chartloom.llm.jobs import packing_list
 from chartloom.llm.language import fit_languages, identify_languages
 from chartloom.llm.markov import fit_randomness
 from chartloom.llm.secret_scan import find_secrets, redacted, training_samples
-from chartloom.llm.similarity_join import similarity_join
+from chartloom.llm.similarity_join import SimilarityJoin
 from chartloom.llm.tables import COLUMNS, read_table
 from chartloom.runtime.scratch import materialize, temporary_folder, temporary_tables
 from chartloom.runtime.steps import step
@@ -43,7 +43,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     repeat both id and text, that with the least other columns stays.
     """
     docs = docs.select(*DOCUMENT_COLUMNS)
-    linked = similarity_join(docs).classes().where(F.col("n_links") > 0)
+    linked = SimilarityJoin(docs).duplicates()
     verdicts = materialize(
         linked.groupBy("doc_id", "text_hash", "is_first")
         .count()
