@@ -27,6 +27,7 @@ from chartloom.functions.amounts import or_zero
 from chartloom.llm.batches import Columns, summarize_texts, with_text_columns
 from chartloom.llm.bitmaps import bitmap_cells
 from chartloom.llm.words import Words, bounds_of, lists, ranges, window_hashes
+from chartloom.operators.hot_keys import split_lookup
 from chartloom.operators.joins import lookup
 from chartloom.runtime.scratch import materialize
 
@@ -120,7 +121,7 @@ def _occurrences(probed: DataFrame, prefixes: DataFrame) -> DataFrame:
     fits = (length <= F.col("n_words")) & start.between(0, F.col("n_words") - length)
     aligned = F.slice("context", F.greatest(F.col("lead") - F.col("offset"), F.lit(0)) + 1, length)
     return (
-        lookup(probes, prefixes, ["shingle"], "inner")
+        split_lookup(probes, prefixes, ["shingle"], "inner", keys_like=probes)
         .where(fits & (aligned == F.col("words")))
         .select("document", "item_id", start.alias("start"), (start + length).alias("end"))
     )

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from chartloom.llm.chat_template import ChatTemplate
 from chartloom.llm.expressions import text_or_empty, with_fields
+from chartloom.operators.hot_keys import split_lookup
 from chartloom.operators.joins import lookup
 from chartloom.runtime.scratch import materialize
 
@@ -104,7 +105,8 @@ def _climb(messages: DataFrame) -> list[DataFrame]:
         onward = stretches.select(
             F.col("id").alias("above"), F.struct("above", "depth", "total").alias("onward")
         )
-        longer = lookup(stretches.where(F.col("above").isNotNull()), onward, ["above"]).select(
+        unfinished = stretches.where(F.col("above").isNotNull())
+        longer = split_lookup(unfinished, onward, ["above"], keys_like=unfinished).select(
             "id",
             "onward.above",
             (F.col("depth") + F.zeroifnull("onward.depth")).alias("depth"),

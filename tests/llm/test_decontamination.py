@@ -34,7 +34,7 @@ def brute_force(doc_id, text, items, window_words: int) -> tuple:
 
 @pytest.mark.parametrize(("window_words", "bitmap_bits"), [(13, 1 << 28), (3, 64)])
 def test_every_occurrence_of_a_window_is_found(
-    spark, as_if_large, monkeypatch, window_words, bitmap_bits
+    spark, as_if_skewed, monkeypatch, window_words, bitmap_bits
 ):
     monkeypatch.setattr("chartloom.llm.decontamination._MAX_BITMAP_BITS", bitmap_bits)
     random = Random(4)
