@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable
+from operator import add
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,14 +25,14 @@ def number_table(values: Iterable[float]) -> Column:
     return F.split(F.lit(",".join(f"{value:.7g}" for value in values)), ",").cast("array<double>")
 
 
-def running_totals(lengths: Column) -> Column:
-    """The sums of the first 0, 1, 2, ... elements of an array of ints.
+def running_totals(numbers: Column, combine: Callable[[Column, Column], Column] = add) -> Column:
+    """The sums, or other folds from 0, of the first 0, 1, 2, ... elements of an array of ints.
 
-    Appending to an array copies it, so the sums are made in blocks and appended a block at a time.
+    Appending to an array copies it, so they are made in blocks and appended a block at a time.
     """
 
-    def append(totals: Column, length: Column) -> Column:
-        return F.concat(totals, F.array(F.element_at(totals, -1) + length))
+    def append(totals: Column, number: Column) -> Column:
+        return F.concat(totals, F.array(combine(F.element_at(totals, -1), number)))
 
     def in_blocks(values: Column) -> Column:
         def append_block(totals: Column, start: Column) -> Column:
@@ -42,7 +43,7 @@ def running_totals(lengths: Column) -> Column:
         starts = F.sequence(F.lit(0), F.size(values), F.lit(_TOTALS_PER_BLOCK))
         return F.aggregate(starts, F.array(F.lit(0)).cast("array<int>"), append_block)
 
-    return let(lengths, in_blocks)
+    return let(numbers, in_blocks)
 
 
 def logistic(margin: Column) -> Column:

@@ -29,6 +29,7 @@ TABLE_PARTS = CELLS | ROW_GROUPS | tags("tr caption colgroup col")
 _VOID = tags("area base br col embed hr img input link meta param source track wbr")
 _RAW_TEXT = tags("script style xmp iframe noembed noframes noscript title textarea")
 _FOREIGN = tags("svg math")
+_STYLING = {"class", "hidden", "id", "style"}
 # These are implied around everything else. What belongs in the head is unseen wherever it stands.
 _SKELETON = tags("html head body")
 
@@ -147,9 +148,9 @@ class _TreeBuilder:
         elif tag in BLOCKS or tag in _SCOPE:
             self._close(HEADINGS if tag in HEADINGS else {tag}, _SCOPE)
         elif (depth := self._find({tag}, _SCOPE)) is not None:
-            # In <b><p>one</b> two, the end of the inline element must not end the block.
+            # In <b><p>one</b> two, the paragraph goes on, unless the element could hide it.
             blocks = [inner for inner in self._open[depth + 1 :] if inner.tag in BLOCKS]
-            if not blocks or self._open[depth].attributes:
+            if not blocks or _STYLING & self._open[depth].attributes.keys():
                 self._close_from(depth)
 
     def _prepare_table_for(self, tag: str) -> None:

@@ -109,8 +109,8 @@ def training_samples(
 ) -> DataFrame:
     """Labelled rows for ``fit_randomness``, for when nobody has labelled any.
 
-    Identifiers are words from at most ``max_documents`` documents and common words of programs,
-    put together in the usual naming styles. Random strings are digests in the usual encodings.
+    Identifiers are a hundred words from each of at most ``max_documents`` documents, and common
+    words of programs in the usual naming styles. Random strings are digests in the usual encodings.
     """
     spark = documents.sparkSession
     texts = documents.select(text_or_empty().alias("text"))
@@ -180,10 +180,10 @@ def _spans(
 
 
 def _without_covered_tokens(spans: Column) -> Column:
-    """Sorted spans without the random tokens that lie within one of the spans just before them."""
+    """Sorted spans without the random tokens that lie within a span before them."""
 
-    def adds_something(span: Column, place: Column) -> Column:
-        reach = F.greatest(*(F.get(spans, place - back)["end"] for back in range(1, len(KINDS))))
-        return (span["kind"] != KINDS.index("random")) | (span["end"] > F.zeroifnull(reach))
+    def adds_something(span: Column, reach: Column) -> Column:
+        return F.when((span["kind"] != KINDS.index("random")) | (span["end"] > reach), span)
 
-    return F.filter(spans, adds_something)
+    reaches = running_totals(spans["end"], F.greatest)
+    return F.array_compact(F.zip_with(spans, reaches, adds_something))
