@@ -126,3 +126,20 @@ def toxicity_scores(spark: SparkSession, source: str) -> DataFrame:
 def _predictions(scored: DataFrame, held_out: Column, threshold: float) -> DataFrame:
     predicted = (F.col("score") >= threshold).cast("int").alias("predicted")
     return scored.select("doc_id", held_out.alias("held_out"), "score", predicted)
+
+
+JOBS = {
+    job.__name__: job
+    for job in (
+        formatted_conversations,
+        document_fingerprints,
+        benchmark_overlap,
+        packed_pieces,
+        quality_scores,
+        page_texts,
+        secret_spans,
+        document_languages,
+        near_duplicate_classes,
+        toxicity_scores,
+    )
+}

@@ -3,9 +3,10 @@
 import pytest
 
 from chartloom.llm import jobs
+from chartloom.llm.__main__ import main
 from chartloom.runtime.steps import run_each
 from tests.llm.support import odd_corpus
-from tests.support import executed_plan
+from tests.support import executed_plan, rows_of
 
 DOCUMENTS = len(odd_corpus()["documents"])
 # The rows that each job gives for the odd corpus.
@@ -36,6 +37,13 @@ def test_odd_rows_all_get_a_result(spark, odd_corpus_source):
         assert all(0 <= row.get("score", 0) <= 1 for row in rows), job
 
 
+def test_any_job_runs_from_the_command_line(spark, corpus_of, tmp_path):
+    source, target = corpus_of(pages=[(1, "u", "<li>a")]), str(tmp_path / "texts")
+    main(["page_texts", "--source", source, "--target", target])
+    assert rows_of(spark.read.parquet(target)) == {(1, "u", "- a"): 1}
+    assert set(jobs.JOBS.values()) == set(ROWS)
+
+
 def test_empty_tables_give_no_rows(spark, empty_corpus_source):
     assert not any(results(spark, empty_corpus_source).values())
 
