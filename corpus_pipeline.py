@@ -44,25 +44,25 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """
     docs = docs.select(*DOCUMENT_COLUMNS)
     linked = SimilarityJoin(docs).duplicates()
-    verdicts = materialize(
+    decided = materialize(
         linked.groupBy("doc_id", "text_hash", "is_first")
         .count()
         .where(~F.col("is_first") | (F.col("count") > 1))
     )
-    repeated = _matching(docs, verdicts.where("is_first"), "left_semi")
+    repeated = _matching(docs, decided.where("is_first"), "left_semi")
     least = F.min(F.struct("lang", "source", "n_chars")).alias("rest")
     once = repeated.groupBy("doc_id", "text").agg(least).select("doc_id", "text", "rest.*")
-    return _matching(docs, verdicts, "left_anti").unionByName(once)
+    return _matching(docs, decided, "left_anti").unionByName(once)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents of whose words a twentieth or more are text of the ``benchmark`` table.
 
-    Null texts stay, and rows that share an id are judged each by its own text.
+    Null texts stay, and rows that share an id are treated each by its own text.
     """
     found = contamination(docs, read_table(spark, sf_dir, "benchmark")).where("contaminated")
-    verdicts = materialize(found.select("doc_id", "text_hash").distinct())
-    return _matching(docs.select(*DOCUMENT_COLUMNS), verdicts, "left_anti")
+    decided = materialize(found.select("doc_id", "text_hash").distinct())
+    return _matching(docs.select(*DOCUMENT_COLUMNS), decided, "left_anti")
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -101,8 +101,8 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
-def _matching(docs: DataFrame, verdicts: DataFrame, how: str) -> DataFrame:
-    """Semi- or anti-join documents to verdicts on (``doc_id``, ``text_hash``); null ids match."""
+def _matching(docs: DataFrame, decided: DataFrame, how: str) -> DataFrame:
+    """Semi- or anti-join ``docs`` on (``doc_id``, ``text_hash``), with null ids matching."""
     key = F.struct("doc_id", F.xxhash64("text").alias("text_hash"))
-    keys = verdicts.select(F.struct("doc_id", "text_hash").alias("key"))
+    keys = decided.select(F.struct("doc_id", "text_hash").alias("key"))
     return sparse_lookup(docs.withColumn("key", key), keys, ["key"], how).drop("key")
