@@ -59,7 +59,7 @@ def contamination(
 
     Returns a row for each document row: ``doc_id``, ``text_hash``, ``n_words``, ``n_hit``,
     ``item_ids`` (of the items that have a window in it, as sorted strings) and ``contaminated``.
-    Null texts have no words. Rows that share an id, even null, are judged each by its own text,
+    Null texts have no words. Rows that share an id, even null, are treated each by its own text,
     which ``text_hash`` (its ``xxhash64``) names. An item with a null id hits words but is not
     listed, and a repeated item counts once. Other columns are ignored.
     """
