@@ -8,7 +8,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -18,6 +18,9 @@ from chartloom.runtime.shipping import ship_library
 
 # Array code needs some tens of times the room of the text that it works on.
 PORTION_BYTES = 1 << 20
+# By default Spark sends up to 10,000 texts at once, and both sides keep the room that this took.
+BATCH_BYTES = 2 << 20
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 Columns = dict[str, pa.Array | np.ndarray | list]
 
@@ -42,7 +45,7 @@ def with_text_columns(
     rows: DataFrame, compute: Callable[[pa.Array], Columns], schema: str, text: str = "text"
 ) -> DataFrame:
     """Add the columns that ``compute`` derives from an array of texts, a value for each text."""
-    ship_library(rows.sparkSession)
+    _prepare_workers(rows.sparkSession)
     layout = _arrow_schema(schema)
 
     @F.arrow_udf(StructType.fromDDL(schema))
@@ -57,7 +60,7 @@ def map_batches(
     rows: DataFrame, compute: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: str
 ) -> DataFrame:
     """The rows that ``compute`` makes of the batches of each partition."""
-    ship_library(rows.sparkSession)
+    _prepare_workers(rows.sparkSession)
     layout = _arrow_schema(schema)
     return rows.mapInArrow(lambda read: (_batch(made, layout) for made in compute(read)), schema)
 
@@ -104,6 +107,13 @@ def map_groups(
     return map_batches(grouped, whole_groups, schema)
 
 
+def _prepare_workers(spark: SparkSession) -> None:
+    """Send the workers this library, and keep their batches small unless a size was chosen."""
+    ship_library(spark)
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
+
+
 def _arrow_schema(schema: str) -> pa.Schema:
     return to_arrow_schema(StructType.fromDDL(schema))
 
