@@ -119,19 +119,15 @@ class Router:
 
         Lines equal in key and code collapse before they fan out: ``line_count`` counts them, and
         ``entry`` is the first entered, raw. One shuffle by key serves collapsing and numbering.
-        The lines of a key that repeats very often are collapsed on the map side before it.
+        Only if some key repeats very often are lines collapsed on the map side, which takes two.
         """
         event = (*LINE_KEY, "domain", "code")
-
-        def collapse(rows: DataFrame) -> DataFrame:
-            folded = F.sum("line_count").alias("line_count"), F.min("entry").alias("entry")
-            return rows.groupBy(*event).agg(*folded)
-
-        routed = self.route(lines, domains).select(*event, F.lit(1).alias("line_count"), "entry")
-        key = F.xxhash64(*LINE_KEY)
-        if hot := hot_values(lines.where(has(*LINE_KEY)), key):
-            routed = routed.where(~key.isin(*hot)).union(collapse(routed.where(key.isin(*hot))))
-        collapsed = collapse(routed.repartition(*LINE_KEY, "domain"))
+        routed = self.route(lines, domains).select(*event, "entry")
+        if not hot_values(lines, F.xxhash64(*LINE_KEY), most=1):
+            routed = routed.repartition(*LINE_KEY, "domain")
+        collapsed = routed.groupBy(*event).agg(
+            F.count("*").alias("line_count"), F.min("entry").alias("entry")
+        )
         within_key = Window.partitionBy(*LINE_KEY, "domain").orderBy(*CONCEPT_PAIR, "code")
         return self.with_concepts(collapsed).select(
             "domain",
