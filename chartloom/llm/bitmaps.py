@@ -33,9 +33,17 @@ def sparse_lookup(
 
     The more keys ``table`` has, the more rows pass its bitmap; the result is always the same.
     """
+    joined = split_lookup(likely_matches(rows, table, on), table, on, how, keys_like=keys_like)
+    return _by_bitmap(rows, table, on, how).unionByName(joined) if how == "left_anti" else joined
+
+
+def likely_matches(rows: DataFrame, table: DataFrame, on: Sequence[str]) -> DataFrame:
+    """All ``rows`` whose key is in ``table`` and some others, found without shuffling them."""
+    return _by_bitmap(rows, table, on, "left_semi")
+
+
+def _by_bitmap(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str) -> DataFrame:
     key = F.xxhash64(*on)
     bit, bitmap = key.bitwiseAND(_JOIN_BITS - 1), F.broadcast(bitmap_cells(table, key, _JOIN_BITS))
     is_set = (F.shiftright(bit, 6) == F.col("_cell")) & (F.getbit("_bits", bit % 64) == 1)
-    likely = rows.join(bitmap, is_set, "left_semi")
-    joined = split_lookup(likely, table, on, how, keys_like=keys_like)
-    return rows.join(bitmap, is_set, how).unionByName(joined) if how == "left_anti" else joined
+    return rows.join(bitmap, is_set, how)

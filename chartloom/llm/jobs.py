@@ -14,7 +14,7 @@ from chartloom.llm.language import fit_languages, identify_languages
 from chartloom.llm.markov import fit_randomness
 from chartloom.llm.packing import WINDOW, pack
 from chartloom.llm.quality import fit_quality, score_quality
-from chartloom.llm.reply_trees import format_reply_trees, turns_as_replies
+from chartloom.llm.reply_trees import format_conversations
 from chartloom.llm.samples import in_fold
 from chartloom.llm.secret_scan import find_secrets, training_samples
 from chartloom.llm.similarity_join import SimilarityJoin
@@ -30,8 +30,7 @@ MIN_TOXICITY_SCORE = 0.5
 
 def formatted_conversations(spark: SparkSession, source: str) -> DataFrame:
     """Each conversation as one training text, with the spans that the loss applies to."""
-    replies = turns_as_replies(read_table(spark, source, "conversations"))
-    return format_reply_trees(replies).selectExpr("tree_id AS conv_id", "formatted", "loss_spans")
+    return format_conversations(read_table(spark, source, "conversations"))
 
 
 def document_fingerprints(spark: SparkSession, source: str) -> DataFrame:

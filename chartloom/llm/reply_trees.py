@@ -2,7 +2,8 @@
 
 Paths are followed by self-joins that double their length, so a depth of a million takes twenty
 passes. The passes carry only a score and a depth for each message. Once the leaves are ranked, the
-same passes lead back from the chosen leaves to all their ancestors, and only then is text joined.
+same passes lead back from the chosen leaves to all their ancestors. Only then is text read, and
+unless its tree is hot it is shuffled once.
 """
 
 from __future__ import annotations
@@ -10,9 +11,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from chartloom.llm.bitmaps import likely_matches
 from chartloom.llm.chat_template import ChatTemplate
 from chartloom.llm.expressions import text_or_empty, with_fields
-from chartloom.operators.hot_keys import split_lookup
+from chartloom.operators.frames import union_all
+from chartloom.operators.hot_keys import hot_values, split_lookup
 from chartloom.operators.joins import lookup
 from chartloom.runtime.scratch import materialize
 
@@ -32,95 +35,98 @@ def format_reply_trees(
     cycle, is on no path. Of rows that repeat an id, that with the highest score counts, ties going
     to the greatest parent, role and text.
     """
-    messages = _distinct_messages(messages)
-    passes = _climb(messages)
-    leaves = _ranked_leaves(messages, passes)
-    if branches is not None:
-        leaves = leaves.where(F.col("rank") <= branches)
-    turns = F.sort_array(F.collect_list(F.struct("depth", "role", "text")))
-    paths = (
-        lookup(_with_ancestors(leaves, passes), messages.select("id", "role", "text"), ["id"])
-        .groupBy("branch")
-        .agg(turns.alias("turns"))
+
+    def pointer(name: str) -> Column:
+        message = F.col(name).cast(messages.schema["message_id"].dataType)
+        return F.when(F.col(name).isNotNull(), _id(F.col("tree_id"), message))
+
+    score = F.coalesce(F.nanvl(F.col("score").cast("double"), F.lit(0.0)), F.lit(0.0))
+    link = F.struct(score.alias("score"), pointer("parent_id").alias("parent")).alias("link")
+    rows = messages.where(F.col("message_id").isNotNull()).select(
+        pointer("message_id").alias("id"), F.struct(link, _turn().alias("turn")).alias("content")
     )
-    rendered = with_fields(paths, (template or ChatTemplate()).render(F.col("turns")))
-    return rendered.select("branch.*", "formatted", "loss_spans")
+    links = rows.groupBy("id").agg(F.max("content.link").alias("link")).select("id", "link.*")
+    best_row = F.array(F.max("content")["turn"])
+    return _formatted(_best_paths(links, branches), rows, best_row, template)
 
 
-def turns_as_replies(conversations: DataFrame) -> DataFrame:
-    """Rows of (``conv_id``, ``turn``, ``role``, ``text``) as trees without forks.
+def format_conversations(
+    conversations: DataFrame, template: ChatTemplate | None = None
+) -> DataFrame:
+    """Format rows of (``conv_id``, ``turn``, ``role``, ``text``) as trees without forks.
 
-    Every row is kept and replies to the one before it. A null turn comes first, and rows of the
-    same turn are ordered by role, then text.
+    Each turn replies to the one before it. Returns ``conv_id``, ``formatted`` and ``loss_spans``.
+    Every row is kept: a null turn comes first, and rows of the same turn are ordered by role, then
+    text. A null role or text is empty, null ids make one conversation, and other columns are
+    ignored.
     """
     rows = conversations.select(
-        "conv_id", "turn", text_or_empty("role").alias("role"), text_or_empty().alias("text")
-    )
-    place = F.row_number().over(Window.partitionBy("conv_id").orderBy("turn", "role", "text"))
-    return rows.select(
-        F.col("conv_id").alias("tree_id"),
-        place.alias("message_id"),
-        F.nullif(place - 1, F.lit(0)).alias("parent_id"),
-        "role",
-        "text",
-        F.lit(0.0).alias("score"),
+        _id(F.col("conv_id"), F.col("turn")).alias("id"), _turn().alias("content")
     )
+    parent = F.lag("id").over(Window.partitionBy("id.tree").orderBy("id.message"))
+    links = rows.select("id").distinct().withColumns({"score": F.lit(0.0), "parent": parent})
+    all_rows = F.sort_array(F.collect_list("content"))
+    formatted = _formatted(_best_paths(links, 1), rows, all_rows, template)
+    return formatted.select(F.col("tree_id").alias("conv_id"), "formatted", "loss_spans")
 
 
-def _distinct_messages(messages: DataFrame) -> DataFrame:
-    """A row for each message, whose ``id`` and ``parent`` are structs of tree and message."""
+def _id(tree: Column, message: Column) -> Column:
+    """As a struct, an id matches its equal even where a part of it is null."""
+    return F.struct(tree.alias("tree"), message.alias("message"))
 
-    def reference(name: str) -> Column:
-        message = F.col(name).cast(messages.schema["message_id"].dataType).alias("message")
-        return F.when(F.col(name).isNotNull(), F.struct(F.col("tree_id").alias("tree"), message))
 
-    content = F.struct(
-        F.coalesce(F.nanvl(F.col("score").cast("double"), F.lit(0.0)), F.lit(0.0)).alias("score"),
-        reference("parent_id").alias("parent"),
-        text_or_empty("role").alias("role"),
-        text_or_empty().alias("text"),
-    )
-    return materialize(
-        messages.where(F.col("message_id").isNotNull())
-        .groupBy("tree_id", "message_id")
-        .agg(F.max(content).alias("content"))
-        .select(reference("message_id").alias("id"), "content.*")
-    )
+def _turn() -> Column:
+    return F.struct(text_or_empty("role").alias("role"), text_or_empty().alias("text"))
+
+
+def _best_paths(links: DataFrame, branches: int | None) -> DataFrame:
+    """``branch``, ``id`` and ``depth``, given each message's ``id``, ``score`` and ``parent``."""
+    links = materialize(links)
+    passes = _climb(links)
+    leaves = _ranked_leaves(links, passes)
+    if branches is not None:
+        leaves = leaves.where(F.col("rank") <= branches)
+    return materialize(_with_ancestors(leaves, passes))
 
 
-def _climb(messages: DataFrame) -> list[DataFrame]:
-    """Pass n has the stretch of up to 2 ** n messages that ends at each message.
+def _climb(links: DataFrame) -> list[DataFrame]:
+    """Pass n has the stretch of up to 2 ** n messages that ends at each message not yet rooted.
 
     A stretch has its ``depth``, its ``total`` score and the message ``above`` it, which is null
     once it starts at a root. A pass in which no stretch gets there shows that only cycles are left.
     """
-    stretches = messages.select(
+    single = links.select(
         "id",
         F.col("parent").alias("above"),
         F.lit(1).cast("bigint").alias("depth"),
         F.col("score").alias("total"),
     )
-    passes, before = [stretches], None
-    while (climbing := stretches.where(F.col("above").isNotNull()).count()) not in (0, before):
-        onward = stretches.select(
+    passes, unfinished, before = [single], single.dropna(subset="above"), None
+    while (climbing := unfinished.count()) not in (0, before):
+        onward = _rooted(passes).unionByName(unfinished).select(
             F.col("id").alias("above"), F.struct("above", "depth", "total").alias("onward")
         )
-        unfinished = stretches.where(F.col("above").isNotNull())
+        # Most trees are shallow, and are not shuffled again while the few deep ones go on.
+        onward = likely_matches(onward, unfinished, ["above"])
         longer = split_lookup(unfinished, onward, ["above"], keys_like=unfinished).select(
             "id",
             "onward.above",
             (F.col("depth") + F.zeroifnull("onward.depth")).alias("depth"),
             (F.col("total") + F.zeroifnull("onward.total")).alias("total"),
         )
-        stretches = materialize(stretches.where(F.col("above").isNull()).unionByName(longer))
-        passes.append(stretches)
-        before = climbing
+        passes.append(materialize(longer))
+        unfinished, before = passes[-1].dropna(subset="above"), climbing
     return passes
 
 
-def _ranked_leaves(messages: DataFrame, passes: list[DataFrame]) -> DataFrame:
-    answered = messages.select(F.col("parent").alias("id")).dropna().distinct()
-    leaves = lookup(passes[-1].where(F.col("above").isNull()), answered, ["id"], "left_anti")
+def _rooted(passes: list[DataFrame]) -> DataFrame:
+    """The stretches that start at a root; each is in the last pass that has its message."""
+    return union_all(passes).where(F.col("above").isNull())
+
+
+def _ranked_leaves(links: DataFrame, passes: list[DataFrame]) -> DataFrame:
+    answered = links.select(F.col("parent").alias("id")).dropna().distinct()
+    leaves = lookup(_rooted(passes), answered, ["id"], "left_anti")
     score = F.col("total") / F.col("depth")
     best_first = Window.partitionBy("id.tree").orderBy(score.desc(), F.desc("depth"), "id.message")
     rank = F.row_number().over(best_first)
@@ -141,3 +147,37 @@ def _with_ancestors(leaves: DataFrame, passes: list[DataFrame]) -> DataFrame:
         jumps = stretches.select("id", "above").dropna()
         found = lookup(found, jumps, ["id"]).select("branch", F.inline(both)).where("depth > 0")
     return found
+
+
+def _formatted(
+    paths: DataFrame, rows: DataFrame, said: Column, template: ChatTemplate | None
+) -> DataFrame:
+    """Render each branch. ``said`` aggregates the ``content`` of a message's rows into its turns.
+
+    The texts and paths of an ordinary tree meet in one task. Those of a hot tree are joined by
+    message and then gathered by branch, so that no task gets more of it than whole paths.
+    """
+    tree, said = F.xxhash64("id.tree"), said.alias("said")
+    hot = hot_values(rows, tree)
+    is_hot = tree.isin(*hot)
+    turns = F.flatten(F.sort_array(F.collect_list(F.struct("depth", "said")))["said"]).alias("turns")
+
+    places = paths.select("id", F.struct("branch", "depth").alias("place"))
+    gathered = (
+        rows.unionByName(places, allowMissingColumns=True)
+        .where(~is_hot)
+        .withColumn("tree", tree)
+        .repartition("tree")
+        .groupBy("tree", "id")
+        .agg(said, F.collect_list("place").alias("places"))
+        .select("tree", "said", F.inline("places"))
+        .groupBy("tree", "branch")
+        .agg(turns)
+        .drop("tree")
+    )
+    if hot:
+        texts, hot_paths = rows.where(is_hot).groupBy("id").agg(said), paths.where(is_hot)
+        joined = split_lookup(hot_paths, texts, ["id"], keys_like=hot_paths)
+        gathered = gathered.unionByName(joined.groupBy("branch").agg(turns))
+    rendered = with_fields(gathered, (template or ChatTemplate()).render(F.col("turns")))
+    return rendered.select("branch.*", "formatted", "loss_spans")

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from chartloom.llm.chat_template import ChatTemplate
-from chartloom.llm.reply_trees import format_reply_trees, turns_as_replies
+from chartloom.llm.reply_trees import format_conversations, format_reply_trees
 from tests.llm.support import frame
 
 MESSAGE = "tree_id int, message_id int, parent_id int, role string, text string, score double"
@@ -60,8 +60,20 @@ def test_orphans_are_roots_and_cycles_are_on_no_path(spark):
 def test_every_row_of_a_long_conversation_is_kept_in_order(spark):
     odd = [(1, None, "user", "first"), *((1, 0, "user", text) for text in "baa")]
     rows = [*odd, *((1, turn, "user", str(turn)) for turn in range(1, 600))]
-    found = paths(turns_as_replies(frame(spark, "conversations", rows)))
-    assert found == {(1, 1): ["first", "a", "a", "b", *map(str, range(1, 600))]}
+    formatted = format_conversations(frame(spark, "conversations", [*rows, (None,), (None, 7)]))
+    found = formatted.select("conv_id", TEMPLATE.parse(F.col("formatted"))["text"]).collect()
+    assert dict(found) == {1: ["first", "a", "a", "b", *map(str, range(1, 600))], None: ["", ""]}
+
+
+def test_a_hot_tree_is_spread_over_tasks_and_keeps_all_its_branches(spark, as_if_skewed):
+    rows = [(1, n, 0, "assistant", f"reply {n}", -float(n)) for n in range(1, 200)]
+    rows += [(tree, 0, None, "user", text, 0.0) for tree in (1, 2) for text in ("lesser", "root")]
+    formatted = format_reply_trees(spark.createDataFrame(rows, MESSAGE), branches=None)
+    texts = TEMPLATE.parse(F.col("formatted"))["text"]
+    found = formatted.select("tree_id", "rank", texts, F.spark_partition_id()).collect()
+    expected = [(1, n, ["root", f"reply {n}"]) for n in range(1, 200)] + [(2, 1, ["root"])]
+    assert sorted(row[:3] for row in found) == expected
+    assert len({task for tree, _, _, task in found if tree == 1}) > 4
 
 
 @pytest.mark.parametrize("template", [TEMPLATE, ChatTemplate("<|start|>", ":\n", "<|end|>", ())])
