@@ -1,7 +1,7 @@
 """Scoring documents for toxicity, after undoing the disguises that would hide it from a filter.
 
 The *terms* of a restored text are its words and their stems. Each term makes two features: that it
-occurs, and that it occurs again.
+occurs, and that it is frequent. The second tells abuse from a long text that has a word by chance.
 """
 
 from __future__ import annotations
@@ -18,23 +18,25 @@ from chartloom.llm.batches import Columns, with_text_columns
 from chartloom.llm.deobfuscation import CharacterModel, fit_character_model
 from chartloom.llm.lasso import fit_lasso_logistic, probability
 from chartloom.llm.samples import labelled_texts
-from chartloom.llm.words import NOT_ALPHABETIC, Words, lists
+from chartloom.llm.words import NOT_ALPHABETIC, Words, lists, ranges
 from chartloom.runtime.scratch import materialize, temporary_tables
 
 MAX_TRAINING_ROWS = 20_000
 PENALTY = 0.3
 # Stems, such as "idio-", let forms of a word be recognised that no labelled text had.
 STEM_CHARS = (4, 6)
+# A term is frequent in a text if it occurs more than once, and at least once in so many words.
+WORDS_PER_FREQUENT_USE = 200
 # A feature is offered to the lasso if so many toxic documents have it, so many times as often.
 MIN_TOXIC_DOCUMENTS = 3
 MIN_LIFT = 4.0
 
-_FEATURES = "features array<struct<term string, again int>>"
+_FEATURES = "features array<struct<term string, frequent int>>"
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A text's log odds are ``intercept`` plus ``weights[term, again]`` for each feature."""
+    """A text's log odds are ``intercept`` plus ``weights[term, frequent]`` for each feature."""
 
     characters: CharacterModel
     terms: pa.Array
@@ -43,8 +45,8 @@ class ToxicityModel:
 
     def score(self, restored: pa.Array) -> np.ndarray:
         words = Words.of(restored, NOT_ALPHABETIC)
-        texts, terms, again = _features(words, pc.index_in(_terms_of(words), self.terms))
-        margins = np.bincount(texts, self.weights[terms, again], len(restored))
+        texts, terms, frequent = _features(words, pc.index_in(_terms_of(words), self.terms))
+        margins = np.bincount(texts, self.weights[terms, frequent], len(restored))
         return probability(self.intercept + margins)
 
 
@@ -57,8 +59,8 @@ def fit_toxicity(
     """Learn spelling from all texts, and toxic terms from at most ``max_rows`` labelled ones.
 
     Terms get weights by lasso logistic regression on ``labels.toxic``. No weight is negative, so
-    padding a text with harmless words cannot lower its score. See ``labelled_texts`` for nulls
-    and repeats. Without any labels, every text scores 0.5.
+    harmless words can make a term less frequent but never offset that it occurs. See
+    ``labelled_texts`` for nulls and repeats. Without any labels, every text scores 0.5.
     """
     characters = fit_character_model(documents)
     shared = documents.sparkSession.sparkContext.broadcast(characters)
@@ -66,8 +68,8 @@ def fit_toxicity(
     def list_features(texts: pa.Array) -> Columns:
         words = Words.of(shared.value.restore(texts), NOT_ALPHABETIC)
         encoded = _terms_of(words).dictionary_encode()
-        owners, terms, again = _features(words, encoded.indices)
-        features = pa.record_batch({"term": encoded.dictionary.take(terms), "again": again})
+        owners, terms, frequent = _features(words, encoded.indices)
+        features = pa.record_batch({"term": encoded.dictionary.take(terms), "frequent": frequent})
         bounds = np.searchsorted(owners, np.arange(len(texts) + 1))
         return {"features": lists(features.to_struct_array(), bounds)}
 
@@ -86,7 +88,7 @@ def fit_toxicity(
     kept = suspects.filter(fitted > 0)
     terms = kept["term"].combine_chunks().dictionary_encode()
     weights = np.zeros((len(terms.dictionary), 2))
-    weights[terms.indices.to_numpy(), kept["again"].to_numpy()] = fitted[fitted > 0]
+    weights[terms.indices.to_numpy(), kept["frequent"].to_numpy()] = fitted[fitted > 0]
     return ToxicityModel(characters, terms.dictionary, weights, intercept)
 
 
@@ -107,7 +109,7 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
 
 def _suspect_features(sample: DataFrame, n_toxic: int, n_clean: int) -> pa.Table:
     """Each feature that leans towards the toxic documents of the sample, with its ``doc_ids``."""
-    uses, feature = sample.select("doc_id", "label", F.inline("features")), ["term", "again"]
+    uses, feature = sample.select("doc_id", "label", F.inline("features")), ["term", "frequent"]
     toxic, clean = F.col("toxic"), F.col("uses") - F.col("toxic")
     suspects = (
         uses.groupBy(*feature)
@@ -135,12 +137,12 @@ def _terms_of(words: Words) -> pa.Array:
 
 
 def _features(words: Words, numbers: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The text, term and ``again`` of all features, by text, given ``numbers`` for ``_terms_of``.
+    """Text, term and ``frequent`` of all features, by text, given ``numbers`` for ``_terms_of``.
 
     Terms whose number is null are left out.
     """
     found = numbers.fill_null(-1).to_numpy().reshape(1 + len(STEM_CHARS), -1)[:, words.codes]
-    uses = np.sort((words.owners << 32 | found)[found >= 0])
-    again = np.diff(uses, prepend=-1) == 0
-    first_two = ~(again & np.roll(again, 1))
-    return uses[first_two] >> 32, uses[first_two] & 0xFFFFFFFF, again[first_two].astype(np.int32)
+    pairs, uses = np.unique((words.owners << 32 | found)[found >= 0], return_counts=True)
+    is_frequent = (uses > 1) & (uses * WORDS_PER_FREQUENT_USE >= words.counts[pairs >> 32])
+    pairs = np.repeat(pairs, 1 + is_frequent)
+    return pairs >> 32, pairs & 0xFFFFFFFF, ranges(0, 1 + is_frequent).astype(np.int32)

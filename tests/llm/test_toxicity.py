@@ -77,6 +77,18 @@ def test_disguised_insults_are_caught_even_at_the_end_of_a_long_text(spark, mode
     assert [score >= 0.5 for score in scores] == [True] * len(toxic) + [False] * len(clean)
 
 
+def test_a_word_that_long_clean_texts_repeat_counts_only_where_it_is_frequent(spark):
+    def text(seed: object, words: int) -> str:
+        return f"trash {prose(seed, words)} trash"
+
+    texts = [text(n, 40 if n < 20 else 2_000) for n in range(60)] + list(map(prose, range(60, 300)))
+    labels = frame(spark, "labels", [(n, None, int(n < 20)) for n in range(300)])
+    model = fit_toxicity(documents(spark, texts), labels)
+    unseen = documents(spark, [text("short", 40), text("long", 2_000)])
+    short, long = by_id(score_toxicity(unseen, model), "score")
+    assert long < 0.5 < short
+
+
 def test_without_labels_every_text_scores_a_half(spark):
     unlabelled = documents(spark, ["some w0rds", None])
     model = fit_toxicity(unlabelled, frame(spark, "labels", []))
