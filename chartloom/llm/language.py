@@ -57,20 +57,24 @@ class LanguageModel:
         return words, self.chain.forward_backward(potentials.take(words.codes, axis=0), chains)[0]
 
 
-def fit_languages(documents: DataFrame, max_passages: int = MAX_TRAINING_PASSAGES) -> LanguageModel:
+def fit_languages(
+    documents: DataFrame,
+    max_passages: int = MAX_TRAINING_PASSAGES,
+    passage_chars: int = PASSAGE_CHARS,
+) -> LanguageModel:
     """Learn the values of ``lang`` from at most ``max_passages`` documents of each.
 
-    Each gives one passage of ``PASSAGE_CHARS`` characters from anywhere in its text. Rows without a
+    Each gives one passage of ``passage_chars`` characters from anywhere in its text. Rows without a
     lang or without a letter are ignored. If that leaves none, the only language is ``und``.
     """
     text = readable("text")
-    start = F.pmod(F.xxhash64(text, F.lit(1)), F.greatest(F.length(text) - PASSAGE_CHARS, F.lit(1)))
+    start = F.pmod(F.xxhash64(text, F.lit(1)), F.greatest(F.length(text) - passage_chars, F.lit(1)))
     labelled = documents.select(F.col("lang").cast("string"), "text").where(
         F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")
     )
     sample = (
         bounded_sample(labelled, max_passages, F.xxhash64("text"), per="lang")
-        .select("lang", F.substring(text, start.cast("int") + 1, PASSAGE_CHARS).alias("passage"))
+        .select("lang", F.substring(text, start.cast("int") + 1, passage_chars).alias("passage"))
         .toArrow()
         .sort_by([("lang", "ascending"), ("passage", "ascending")])
     )

@@ -160,7 +160,8 @@ def _formatted(
     tree, said = F.xxhash64("id.tree"), said.alias("said")
     hot = hot_values(rows, tree)
     is_hot = tree.isin(*hot)
-    turns = F.flatten(F.sort_array(F.collect_list(F.struct("depth", "said")))["said"]).alias("turns")
+    from_the_root = F.sort_array(F.collect_list(F.struct("depth", "said")))
+    turns = F.flatten(from_the_root["said"]).alias("turns")
 
     places = paths.select("id", F.struct("branch", "depth").alias("place"))
     gathered = (

@@ -29,7 +29,7 @@ MIN_LOG_RATIO = 15.0
 REDACTION = "[REDACTED]"
 
 MAX_TRAINING_DOCUMENTS = 2_000
-_WORDS_PER_DOCUMENT = 100
+MAX_TRAINING_WORDS = 100
 _GENERATED_SAMPLES = 2_000
 # Lines and placeholders that look like long tokens.
 _RULERS = ["+------+--+-+", "++++++++", "________", "////////", "xxxxxxxx", "XXXXXXXX", "00000000"]
@@ -105,18 +105,26 @@ def redacted(text: Column, secrets: Column, replacement: str = REDACTION) -> Col
 
 
 def training_samples(
-    documents: DataFrame, max_documents: int = MAX_TRAINING_DOCUMENTS
+    documents: DataFrame,
+    max_documents: int = MAX_TRAINING_DOCUMENTS,
+    max_words: int = MAX_TRAINING_WORDS,
 ) -> DataFrame:
     """Labelled rows for ``fit_randomness``, for when nobody has labelled any.
 
-    Identifiers are a hundred words from each of at most ``max_documents`` documents, and common
-    words of programs in the usual naming styles. Random strings are digests in the usual encodings.
+    Identifiers are up to ``max_words`` words, spread over the whole text, from each of at most
+    ``max_documents`` documents, and common words of programs in the usual naming styles. Random
+    strings are digests in the usual encodings.
     """
+
+    def evenly_spread(words: Column) -> Column:
+        stride = F.ceil(F.size(words) / max_words)
+        return F.filter(words, lambda word, place: place % stride == 0)
+
     spark = documents.sparkSession
     texts = documents.select(text_or_empty().alias("text"))
     plain_words = F.regexp_extract_all("text", F.lit(r"(?<!\S)[A-Za-z][a-z]+(?=[.,]?(?!\S))"), 0)
     corpus_words = bounded_sample(texts, max_documents, F.xxhash64("text")).select(
-        F.slice(plain_words, 1, _WORDS_PER_DOCUMENT).alias("words")
+        let(plain_words, evenly_spread).alias("words")
     )
 
     numbers = spark.range(0, _GENERATED_SAMPLES, 1, 1)

@@ -87,3 +87,9 @@ def test_the_ratio_is_that_of_the_smoothed_counts(spark):
 
     expected = chance(2, 2, 3 / 72) ** 2 / (chance(1, 1, 3 / 70) * chance(0, 1, 1 / 70))
     assert ratios == [pytest.approx(math.log(expected)), 0, None]
+
+
+def test_training_words_are_bounded_and_come_from_the_whole_text(spark):
+    corpus = documents(spark, ["early " * 500 + "late " * 500, None, "42"])
+    samples = training_samples(corpus, max_words=10).where("sample IN ('early', 'late')")
+    assert dict(samples.groupBy("sample").count().collect()) == {"early": 5, "late": 5}
