@@ -7,7 +7,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from chartloom.llm.words import in_lockstep
+from chartloom.llm.words import cut_runs, in_lockstep
 
 _LEARNING_RATE = 0.1
 
@@ -59,6 +59,20 @@ class ChainModel:
             ahead = local * backward
         return posteriors, expected * moves
 
+    def posteriors(self, potentials: np.ndarray, bounds: np.ndarray, context: int) -> np.ndarray:
+        """The posterior of each label at each place, given ``context`` places or more on each side.
+
+        However long the chains are, their sections of that length all advance together: once each
+        alone, and once more with what their neighbours believe at the seams.
+        """
+        cuts = cut_runs(bounds, context)
+        seams, moves = np.setdiff1d(cuts, bounds), np.exp(self.transitions)
+        before, after = self.forward_backward(potentials, cuts)[0][np.array([seams - 1, seams])]
+        joined = potentials.copy()
+        joined[seams] *= before @ moves
+        joined[seams - 1] *= after @ moves.T
+        return self.forward_backward(joined, cuts)[0]
+
 
 def fit_chain_model(
     features: Features,

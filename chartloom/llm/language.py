@@ -33,7 +33,7 @@ from chartloom.llm.words import (
 UNDETERMINED = "und"
 MAX_TRAINING_PASSAGES = 1_000
 PASSAGE_CHARS = 240
-# A text is labelled in consecutive chains of so many words.
+# Training chains have so many words, and a word is labelled given as many on each side, or more.
 CHAIN_WORDS = 128
 
 _NGRAM_SIZES = (1, 2, 3)
@@ -53,8 +53,8 @@ class LanguageModel:
         """The words of the texts, and for each word the probability of each language."""
         words = _words(texts)
         potentials = self.chain.potentials(_features(words.distinct, self.lexicon))
-        chains = cut_runs(words.bounds, CHAIN_WORDS)
-        return words, self.chain.forward_backward(potentials.take(words.codes, axis=0), chains)[0]
+        by_word = potentials.take(words.codes, axis=0)
+        return words, self.chain.posteriors(by_word, words.bounds, CHAIN_WORDS)
 
 
 def fit_languages(

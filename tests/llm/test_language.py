@@ -33,6 +33,14 @@ def test_posteriors_are_those_of_summing_over_all_label_sequences():
     assert np.allclose(found[0], posteriors, atol=1e-5) and np.allclose(found[1], moves, atol=1e-5)
 
 
+def test_long_chains_in_sections_get_the_posteriors_of_the_whole_chains():
+    random, bounds = np.random.default_rng(12), np.array([0, 0, 128, 257, 257, 1_000])
+    potentials = random.random((1_000, 3), np.float32) ** 4
+    chain = ChainModel(np.empty((3, 0)), 3 * np.eye(3) + random.normal(size=(3, 3)))
+    whole = chain.forward_backward(potentials, bounds)[0]
+    assert np.allclose(chain.posteriors(potentials, bounds, 128), whole, atol=1e-4)
+
+
 def test_words_of_code_switched_text_get_their_own_language(spark, model):
     stretches = [(lang, 5 + n % 9) for n, lang in enumerate(list(SYLLABLES) * 20)]
     text = ". ".join(prose(f"new {n}", count, lang) for n, (lang, count) in enumerate(stretches))
