@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from chartloom.llm.expressions import let, running_totals
+from chartloom.llm.expressions import let, running_totals, stretches
 
 _ESCAPE = "\\"
 
@@ -80,12 +80,7 @@ class ChatTemplate:
 
     def learned_text(self, formatted: Column, loss_spans: Column) -> Column:
         """All text under the loss mask, unescaped, with nothing between its parts."""
-
-        def masked(span: Column) -> Column:
-            start, end = span["start"], span["end"]
-            return self.unescape(F.substr(formatted, start + 1, end - start))
-
-        return F.array_join(F.transform(loss_spans, masked), "")
+        return F.array_join(F.transform(stretches(formatted, loss_spans), self.unescape), "")
 
     def escape(self, text: Column) -> Column:
         text = F.replace(text, F.lit(_ESCAPE), F.lit(2 * _ESCAPE))

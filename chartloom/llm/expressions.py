@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _TOTALS_PER_BLOCK = 256
+_CHARS_PER_BLOCK = 256
 
 
 def text_or_empty(name: str = "text") -> Column:
@@ -46,6 +47,24 @@ def running_totals(numbers: Column, combine: Callable[[Column, Column], Column]
     return let(numbers, in_blocks)
 
 
+def stretches(text: Column, spans: Column) -> Column:
+    """The parts of ``text`` under an array of (start, end), in code points, the end excluded.
+
+    Spark finds a place in a string by walking from its start, so the text is first cut into blocks.
+    """
+
+    def stretch(blocks: Column, span: Column) -> Column:
+        start, end = span["start"], span["end"]
+        first, last = ((place / _CHARS_PER_BLOCK).cast("int") for place in (start, end))
+        around = F.array_join(F.slice(blocks, first + 1, last - first + 1), "")
+        return F.substr(around, start % _CHARS_PER_BLOCK + 1, end - start)
+
+    return let(
+        F.regexp_extract_all(text, F.lit(f"(?s).{{1,{_CHARS_PER_BLOCK}}}+"), 0),
+        lambda blocks: F.transform(spans, lambda span: stretch(blocks, span)),
+    )
+
+
 def logistic(margin: Column) -> Column:
     return 1 / (1 + F.exp(-margin))
 
