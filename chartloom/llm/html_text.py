@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 import re
+import string
 import unicodedata
-from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
@@ -12,6 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from chartloom.llm.batches import Columns, with_text_columns
+from chartloom.llm.html_styles import Begun, Styles
 from chartloom.llm.html_tree import (
     BLOCKS,
     HEADINGS,
@@ -35,11 +36,14 @@ _LISTS = tags("dir menu ol ul")
 _PARAGRAPHS = HEADINGS | _LISTS | tags("blockquote dl figure hr p pre table")
 _LINES = BLOCKS | TABLE_PARTS | tags("legend optgroup option textarea")
 _INDENTS = {"blockquote": "> ", "dd": "  "}
+# Roman numerals and their values.
+_NUMERALS = {
+    "m": 1000, "cm": 900, "d": 500, "cd": 400, "c": 100, "xc": 90, "l": 50, "xl": 40,
+    "x": 10, "ix": 9, "v": 5, "iv": 4, "i": 1,
+}
 
 _SPACES = re.compile(r"[\t\n\f\r][ \t\n\f\r]*| [ \t\n\f\r]+")
 _LINE_END = re.compile(r"\r\n?|\n")
-_DECLARATION = re.compile(r"(?:^|;)\s*(display|visibility|white-space)\s*:\s*([a-z-]+)")
-_CSS_COMMENT = re.compile(r"/\*.*?(?:\*/|\Z)", re.DOTALL)
 _INTEGER = re.compile(r"\s*(-?[0-9]{1,9})")
 
 
@@ -62,16 +66,38 @@ def render(html: str) -> str:
     break. List items get their bullet or number and indentation, table cells are padded to their
     column, and preformatted text keeps its white space. Text is hidden by its element's kind, by
     the ``hidden`` attribute, by a closed dialog or details element, and by ``display`` and
-    ``visibility`` in a style attribute or in a style sheet's rule for one tag, class or id.
+    ``visibility`` in a style attribute or style sheet (see ``html_styles``). The page as a whole
+    is never hidden, as pages only do that until their scripts have run.
     """
     page = parse_page(html)
-    return "\n".join(_Layout(page.style_sheets).lines([page.body], _Inherited()))
+    styles, begun = Styles(page.style_sheets), frozenset()
+    for outer in (page.root, page.body) if styles else ():
+        _, begun = styles.cascade(outer, begun)
+    return "\n".join(_Layout(styles).lines(page.body.children, _Inherited(begun=begun)))
 
 
 class _Inherited(NamedTuple):
     visible: bool = True
     preformatted: bool = False
     in_list: bool = False
+    begun: Begun = frozenset()
+
+
+class _Numbering:
+    """The markers of an ordered list's items."""
+
+    def __init__(self, ordered: Element):
+        self._kind = ordered.attributes.get("type", "1")
+        self._step, first = 1, 1
+        if "reversed" in ordered.attributes:
+            self._step, first = -1, sum(child.tag == "li" for child in _elements(ordered))
+        self._next = _integer(ordered, "start", first)
+
+    def marker(self, item: Element) -> str:
+        number, kind = _integer(item, "value", self._next), item.attributes.get("type", self._kind)
+        self._next = number + self._step
+        written = _ordinal(number, kind.lower())
+        return f"{written.upper() if kind.isupper() else written}. "
 
 
 class _Cell(NamedTuple):
@@ -118,12 +144,8 @@ class _Flow:
 
 
 class _Layout:
-    def __init__(self, style_sheets: Iterable[str]):
-        self._styles: dict[str, dict[str, str]] = defaultdict(dict)
-        for sheet in style_sheets:
-            for selectors, declarations in _style_rules(sheet):
-                for selector in selectors.split(",") if declarations else ():
-                    self._styles[selector.strip()].update(declarations)
+    def __init__(self, styles: Styles):
+        self._styles = styles
 
     def lines(self, content: Iterable[Element | str], inherited: _Inherited) -> list[str]:
         flow = _Flow()
@@ -135,9 +157,9 @@ class _Layout:
         content: Iterable[Element | str],
         inherited: _Inherited,
         flow: _Flow,
-        number: int | None = None,
+        numbering: _Numbering | None = None,
     ) -> None:
-        """Write siblings to ``flow``; list items among them count from ``number``, if given."""
+        """Write siblings to ``flow``; without a ``numbering``, list items get bullets."""
         for child in content:
             if isinstance(child, str):
                 if inherited.visible and inherited.preformatted:
@@ -145,10 +167,7 @@ class _Layout:
                 elif inherited.visible:
                     flow.write_collapsed(child)
             elif shown := self._shown(child, inherited):
-                marker = "- "
-                if number is not None and child.tag == "li":
-                    number = _integer(child, "value", number)
-                    marker, number = f"{number}. ", number + 1
+                marker = numbering.marker(child) if numbering and child.tag == "li" else "- "
                 own, breaks = shown
                 flow.set_off(breaks)
                 self._write_element(child, own, flow, marker)
@@ -161,7 +180,7 @@ class _Layout:
         elif tag == "table":
             flow.write_lines(self._table(element, own))
         elif tag == "li":
-            lines = self.lines(content, _Inherited(own.visible, own.preformatted, in_list=True))
+            lines = self.lines(content, own._replace(in_list=True))
             flow.write_lines(_indented(lines, marker, " " * len(marker)))
         elif tag in _INDENTS:
             flow.write_lines(_indented(self.lines(content, own), _INDENTS[tag], _INDENTS[tag]))
@@ -171,7 +190,7 @@ class _Layout:
         elif tag in _PREFORMATTED:
             flow.write_lines(self.lines(content, own))
         else:
-            self._write(content, own, flow, _integer(element, "start", 1) if tag == "ol" else None)
+            self._write(content, own, flow, _Numbering(element) if tag == "ol" else None)
 
     def _shown(self, element: Element, inherited: _Inherited) -> tuple[_Inherited, int] | None:
         """What an element passes on and the line breaks around it; None if it is not displayed."""
@@ -184,11 +203,9 @@ class _Layout:
         if not (self._styles or "style" in attributes or "hidden" in attributes):
             return own, breaks
 
-        style = {"display": "none"} if "hidden" in attributes else {}
-        classes = (f".{name}" for name in attributes.get("class", "").split())
-        for selector in (tag, *classes, f"#{attributes.get('id', '')}"):
-            style |= self._styles.get(selector, {}) | self._styles.get(tag + selector, {})
-        style |= _declarations(attributes.get("style", ""))
+        style, begun = self._styles.cascade(element, own.begun)
+        if begun != own.begun:
+            own = own._replace(begun=begun)
         if style.get("visibility") in ("visible", "hidden", "collapse"):
             own = own._replace(visible=style["visibility"] == "visible")
         if "white-space" in style:
@@ -279,15 +296,15 @@ def _integer(element: Element, attribute: str, default: int) -> int:
     return int(found[1]) if found else default
 
 
-def _declarations(source: str) -> dict[str, str]:
-    return dict(_DECLARATION.findall(source.lower()))
-
-
-def _style_rules(sheet: str) -> Iterator[tuple[str, dict[str, str]]]:
-    """The selectors and declarations of the rules that are not inside ``@media`` or the like."""
-    depth = 0
-    for chunk in _CSS_COMMENT.sub("", sheet).split("}"):
-        *heads, body = chunk.split("{")
-        if depth == 0 and len(heads) == 1:
-            yield heads[0].rpartition(";")[2], _declarations(body)
-        depth = max(depth + len(heads) - 1, 0)
+def _ordinal(number: int, kind: str) -> str:
+    """A number in letters for kind ``a`` and in Roman numerals for ``i``, if it has such a form."""
+    written = ""
+    if kind == "a":
+        while number > 0:
+            number, letter = divmod(number - 1, 26)
+            written = string.ascii_lowercase[letter] + written
+    elif kind == "i" and 0 < number < 4000:
+        for numeral, value in _NUMERALS.items():
+            count, number = divmod(number, value)
+            written += numeral * count
+    return written or str(number)

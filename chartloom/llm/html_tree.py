@@ -71,13 +71,14 @@ class Element:
 
 @dataclass(slots=True)
 class Page:
+    root: Element
     body: Element
-    style_sheets: list[str]
+    style_sheets: list[Element]
 
 
 def parse_page(html: str) -> Page:
     """The tree of any string, however broken its markup is."""
-    builder, style_sheets, position = _TreeBuilder(), [], 0
+    builder, position = _TreeBuilder(), 0
     while markup := _MARKUP.search(html, position):
         if markup.start() > position:
             builder.text(_decoded(html[position : markup.start()]))
@@ -89,11 +90,9 @@ def parse_page(html: str) -> Page:
             content = html[position : _RAW_TEXT_ENDS[tag].search(html, position).start()]
             position += len(content)
             builder.text(_decoded(content) if tag == "textarea" else content)
-            if tag == "style":
-                style_sheets.append(content)
     if position < len(html):
         builder.text(_decoded(html[position:]))
-    return Page(builder.body, style_sheets)
+    return builder.page
 
 
 def _decoded(text: str) -> str:
@@ -107,8 +106,9 @@ def _attributes(source: str) -> dict[str, str]:
 
 class _TreeBuilder:
     def __init__(self) -> None:
-        self.body = Element("body")
-        self._open = [self.body]
+        body = Element("body")
+        self.page = Page(Element("html", children=[body]), body, [])
+        self._open = [body]
         self._open_tags: Counter[str] = Counter()
 
     def text(self, text: str) -> None:
@@ -117,6 +117,10 @@ class _TreeBuilder:
 
     def start(self, tag: str, rest: str = "") -> bool:
         """Add an element, and tell whether it stays open for content."""
+        if tag in ("html", "body"):
+            implied = self.page.root if tag == "html" else self.page.body
+            for name, value in _attributes(rest).items():
+                implied.attributes.setdefault(name, value)
         if tag in _SKELETON or (tag in TABLE_PARTS and not self._open_tags["table"]):
             return False
         if tag in TABLE_PARTS:
@@ -130,6 +134,8 @@ class _TreeBuilder:
         if tag == "table" and self._open[-1].tag in _BETWEEN_CELLS:
             self.end("table")
         element = Element(tag, _attributes(rest))
+        if tag == "style" and not self._open_tags["template"]:
+            self.page.style_sheets.append(element)
         if tag in TABLE_PARTS:
             self._open[-1].children.append(element)
         else:

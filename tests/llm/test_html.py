@@ -28,12 +28,20 @@ LAYOUTS = {
     "<div style='visibility:hidden'>a<b style='visibility:visible'>b</b></div>": "b",
     "<style>.ad, #x, p.y{display:none} @media print{b{display:none}}</style>"
     "<i class='big ad'>1</i><i id=x>2</i><i class=y>3</i><b>4</b><p class=y>5": "34",
+    "<style media=print>b{display:none}</style><b>a</b>": "a",
+    "<template><style>b{display:none}</style></template><b>a</b>": "a",
+    "<style>#a{display:none} i{display:none!important}</style>"
+    "<b id=a style='display:inline'>1</b><i style='display:inline'>2</i>": "1",
     "<details><summary>a</summary>b</details><details open><summary>c</summary>d": "a\nc\nd",
     "<span style='display:block'>a</span><div style='display:inline'>b</div>c": "a\nbc",
     # Lists
     "x<ul><li>a<li>b<br>c<ol start=9><li>d<li>e<li value=1>f</ol><li hidden>g</ul>y": (
         "x\n\n- a\n- b\n  c\n  9. d\n  10. e\n  1. f\n\ny"
     ),
+    "<ol reversed><li>a<li>b</ol><ol type=A start=26><li>c<li>d<li value=0>e</ol>": (
+        "2. a\n1. b\n\nZ. c\nAA. d\n0. e"
+    ),
+    "<ol type=i start=1994><li>a<li type=I>b<li value=4000>c": "mcmxciv. a\nMCMXCV. b\n4000. c",
     "<dl><dt>term<dd>meaning<dt>next</dl>": "term\n  meaning\nnext",
     # Tables
     "<table><caption>Eyes<tfoot><tr><td>sum<td>3<thead><th>side<th>n<tbody><td>왼쪽 눈<td>12": (
@@ -55,6 +63,40 @@ def test_a_page_is_laid_out_as_a_reader_sees_it(html, text):
     assert render(html) == text
 
 
+STYLED = (
+    "<html lang=en><body class=home><div id=tabs>"
+    "<p class='active tab'>a <b>b</b><p class=tab data-Kind='x y'>c</div><b>d</b>"
+)
+SEEN_UNDER_SHEET = {
+    ".tab{display:none} .tab.active{display:block}": "a b d",
+    ".tab{display:none} .active{display:block}": "a b d",
+    ".active{display:block} .tab{display:none}": "d",
+    "#tabs P{display:block} .tab.active{display:none}": "a b c d",
+    "#tabs p{display:block} p{display:none ! important}": "d",
+    "div b{display:none}": "a c d",
+    "div>b{display:none}": "a b c d",
+    "html[lang=en] > .home > b, div > * > b{display:none}": "a c",
+    '[DATA-kind="x y"]{visibility:hidden}': "a b d",
+    "b{display:inline;display:none} .TAB{display:none}": "a c",
+    "p:hover, p + p, > p, b{display:none}": "a c",
+    "body{display:none}": "a b c d",
+    "p{display:none} @media screen and (min-width:40em){.active{display:block}}": "a b d",
+    "@media (max-width:40em){@media all{p{display:none}} div{display:none}} b{display:none}": "a c",
+    "<!-- @import 'a'; /* p{ */ b{display:none} -->": "a c",
+}
+
+
+@pytest.mark.parametrize(("sheet", "seen"), SEEN_UNDER_SHEET.items())
+def test_the_cascade_decides_what_is_seen(sheet, seen):
+    assert render(f"<style>{sheet}</style>{STYLED}").split() == seen.split()
+
+
+@settings(max_examples=300, deadline=None, database=None, derandomize=True)
+@given(st.lists(st.sampled_from([*"{}[]=>.#*,;'\" p", "@media", "display:block"]), max_size=30))
+def test_a_broken_sheet_that_hides_nothing_loses_nothing(parts):
+    assert render(f"<style>{''.join(parts)}</style>{STYLED}").split() == [*"abcd"]
+
+
 TAGS = "p div b a ul ol li dl dd table tr td caption tbody pre h1 br blockquote select option"
 MARKUP = [f"<{end}{tag}>" for tag in TAGS.split() for end in ("", "/")] + ["<td colspan=2>", None]
 
