@@ -17,11 +17,12 @@ def bounded_sample(rows: DataFrame, limit: int, draw: Column, per: str | None =
     """At most ``limit`` distinct rows, or so many for each value of the label ``per``.
 
     The hash ``draw`` decides which, so the sample does not depend on how rows are partitioned.
-    A filter first thins the rows out to about twice the limit, and only those are shuffled.
+    A filter first thins the distinct draws out to about twice the limit, however many copies each
+    has, and only their rows are shuffled.
     """
     label = F.col(per) if per else F.lit("all")
     total = F.lit(1)
-    for value, count in rows.groupBy(label).count().collect():
+    for value, count in rows.groupBy(label).agg(F.approx_count_distinct(draw)).collect():
         total = F.when(label == value, count).otherwise(total)
     place = F.row_number().over(Window.partitionBy("_label").orderBy(draw, *rows.columns))
     return (

@@ -77,6 +77,11 @@ def test_a_sample_is_bounded_per_label_and_the_same_however_rows_lie(spark):
     assert rows_of(samples[0], "rare") == {(False,): 100, (True,): 7}
 
 
+def test_a_mass_of_copies_does_not_crowd_other_rows_out_of_a_sample(spark):
+    rows = spark.range(100_000).select(F.least("id", F.lit(300)).alias("id"))
+    assert bounded_sample(rows, 100, F.xxhash64("id")).count() == 100
+
+
 def test_of_repeated_ids_the_greatest_label_and_text_count(spark):
     texts = frame(spark, "documents", [(1, "a"), (1, "b"), (2, None), (3, "c"), (None, "d")])
     labels = frame(spark, "labels", [(1, 0), (1, 1), (2, 0), (3, None), (3, 7), (None, 1), (4, 1)])
