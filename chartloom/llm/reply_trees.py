@@ -17,8 +17,12 @@ from chartloom.llm.expressions import text_or_empty, with_fields
 from chartloom.operators.frames import union_all
 from chartloom.operators.hot_keys import hot_values, split_lookup
 from chartloom.operators.joins import lookup
+from chartloom.operators.numbering import running_sum, sorted_chunks
 from chartloom.runtime.scratch import materialize
 
+# Up to this rank, Spark drops the other rows of a window before it shuffles them.
+_TOP_RANKS_SETTING = "spark.sql.optimizer.windowGroupLimitThreshold"
+
 
 def format_reply_trees(
     messages: DataFrame, branches: int | None = 1, template: ChatTemplate | None = None
@@ -83,7 +87,7 @@ def _best_paths(links: DataFrame, branches: int | None) -> DataFrame:
     """``branch``, ``id`` and ``depth``, given each message's ``id``, ``score`` and ``parent``."""
     links = materialize(links)
     passes = _climb(links)
-    leaves = _ranked_leaves(links, passes)
+    leaves = _ranked(_leaves(links, passes), branches)
     if branches is not None:
         leaves = leaves.where(F.col("rank") <= branches)
     return materialize(_with_ancestors(leaves, passes))
@@ -124,13 +128,21 @@ def _rooted(passes: list[DataFrame]) -> DataFrame:
     return union_all(passes).where(F.col("above").isNull())
 
 
-def _ranked_leaves(links: DataFrame, passes: list[DataFrame]) -> DataFrame:
+def _leaves(links: DataFrame, passes: list[DataFrame]) -> DataFrame:
     answered = links.select(F.col("parent").alias("id")).dropna().distinct()
     leaves = lookup(_rooted(passes), answered, ["id"], "left_anti")
-    score = F.col("total") / F.col("depth")
-    best_first = Window.partitionBy("id.tree").orderBy(score.desc(), F.desc("depth"), "id.message")
-    rank = F.row_number().over(best_first)
-    return leaves.select("id", "depth", score.alias("score"), rank.alias("rank"))
+    return leaves.select("id", "depth", (F.col("total") / F.col("depth")).alias("score"))
+
+
+def _ranked(leaves: DataFrame, wanted: int | None) -> DataFrame:
+    """Add each leaf's ``rank`` in its tree, such that no task gets all leaves of a hot tree."""
+    best_first = [F.desc("score"), F.desc("depth"), F.col("id.message")]
+    leaves = leaves.withColumn("tree", F.struct("id.tree"))
+    if wanted is not None and wanted <= int(leaves.sparkSession.conf.get(_TOP_RANKS_SETTING)):
+        rank = F.row_number().over(Window.partitionBy("tree").orderBy(*best_first))
+        return leaves.withColumn("rank", rank)
+    counted = running_sum(sorted_chunks(leaves, ["tree", *best_first]), "tree", F.lit(1), "rank")
+    return counted.withColumn("rank", F.col("rank").cast("int"))
 
 
 def _with_ancestors(leaves: DataFrame, passes: list[DataFrame]) -> DataFrame:
