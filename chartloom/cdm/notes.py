@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from chartloom.cdm.links import Links
 from chartloom.functions.parsing import as_date, as_text
 from chartloom.model import concepts
-from chartloom.operators.numbering import short_sort_key
+from chartloom.operators.text_order import with_sort_key
 
+_PATIENT_DAY = ("pt", "note_date", "src")
 # Notes that tie in these are numbered by their whole text.
-NOTE_ORDER = ("pt", "note_date", "src", "text_key")
+NOTE_ORDER = (*_PATIENT_DAY, "text_key")
 
 
 def notes(clinical_notes: DataFrame, links: Links) -> DataFrame:
@@ -22,7 +23,7 @@ def notes(clinical_notes: DataFrame, links: Links) -> DataFrame:
         as_date("svc_date").alias("note_date"),
         F.col("body").alias("note_text"),
     )
-    sortable = written.withColumn("text_key", short_sort_key(written, "note_text"))
+    sortable = with_sort_key(written, _PATIENT_DAY, "note_text", "text_key")
     in_visits = links.to_visit(sortable, "note_date", keys_like=written)
     return links.to_person(in_visits, keys_like=written).withColumns(
         {

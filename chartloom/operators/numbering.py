@@ -14,14 +14,11 @@ from pyspark.sql import functions as F
 
 from chartloom.functions.amounts import or_zero
 from chartloom.functions.parsing import ColumnOrName
-from chartloom.operators.hot_keys import hot_values
 from chartloom.runtime.scratch import materialize
 
 POSITION = "_position"
 # monotonically_increasing_id keeps the row within its partition in this many low bits.
 _ROW_BITS = 33
-_HEAD_CHARS = 24
-_MOST_COPIED = 8
 
 
 def sorted_chunks(
@@ -34,7 +31,7 @@ def sorted_chunks(
     rows spread over several chunks and gives a retried task the same result.
 
     That sample of ``order`` leaves the executors, so a long text belongs in ``then_by``, with its
-    ``short_sort_key`` ending ``order``. Ties then stay in one chunk and are sorted there.
+    key from ``text_order`` ending ``order``. Ties then stay in one chunk and are sorted there.
     """
     spread, within = (["_origin"], []) if then_by is None else ([], [then_by])
     return materialize(
@@ -46,19 +43,6 @@ def sorted_chunks(
     )
 
 
-def short_sort_key(rows: DataFrame, text: str) -> Column:
-    """A few bytes whose order never contradicts that of the long column ``text``.
-
-    They are its first characters and its place among the few most copied texts. Only copies of
-    those differ further, by input partition, so that a mass of them spreads over several chunks.
-    """
-    value = F.col(text)
-    copied = [F.lit(copy) for copy in hot_values(rows.dropna(subset=text), value, _MOST_COPIED)]
-    place = sum(((value > c).cast("int") + (value >= c).cast("int") for c in copied), F.lit(0))
-    origin = F.when(place % 2 == 1, F.spark_partition_id())
-    return F.struct(F.substring(value, 1, _HEAD_CHARS), place, origin)
-
-
 def _chunk() -> Column:
     return F.shiftright(POSITION, _ROW_BITS).cast("int")
 

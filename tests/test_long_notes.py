@@ -5,9 +5,12 @@ import sys
 from pathlib import Path
 from random import Random
 
+import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chartloom.operators.numbering import short_sort_key, sorted_chunks
+from chartloom.operators.numbering import sorted_chunks
+from chartloom.operators.text_order import with_sort_key
 
 # The limit on results is fixed when Spark starts, so this load gets a process of its own.
 LOAD_UNDER_A_RESULT_LIMIT = """
@@ -15,12 +18,18 @@ import sys
 from chartloom.cdm.jobs import cdm_note
 from chartloom.runtime.session import local_session
 
-source, target, scratch = sys.argv[1:]
-limits = {"spark.driver.maxResultSize": "64m", "spark.sql.shuffle.partitions": "200"}
-cdm_note(local_session(4, "3g", {"spark.checkpoint.dir": scratch, **limits}), source, target)
+source, target, *settings = sys.argv[1:]
+settings = {"spark.driver.maxResultSize": "64m", **dict(pair.split("=") for pair in settings)}
+cdm_note(local_session(4, "3g", settings), source, target)
 """
 
 
+def load_notes(source: str, target: str, scratch: Path, *settings: str) -> None:
+    command = [sys.executable, "-c", LOAD_UNDER_A_RESULT_LIMIT, source, target, *settings]
+    command += [f"spark.checkpoint.dir={scratch}", f"spark.sql.warehouse.dir={scratch}/catalog"]
+    subprocess.run(command, cwd=Path(__file__).parents[1], check=True, timeout=600)
+
+
 def test_a_hundred_megabytes_of_notes_are_numbered_under_a_smaller_result_limit(
     source_of, warehouse, tmp_path
 ):
@@ -31,20 +40,57 @@ def test_a_hundred_megabytes_of_notes_are_numbered_under_a_smaller_result_limit(
         patients=[{"pt": pt} for pt, _ in notes],
         clinical_notes=[{"pt": pt, "body": "no change " * 2_000 + end} for pt, end in notes],
     )
-    command = [sys.executable, "-c", LOAD_UNDER_A_RESULT_LIMIT, source, warehouse.root, tmp_path]
-    subprocess.run(command, cwd=Path(__file__).parents[1], check=True, timeout=600)
+    load_notes(source, warehouse.root, tmp_path, "spark.sql.shuffle.partitions=200")
 
     stored = warehouse.read("note").select("note_id", F.right("note_text", F.lit(8))).collect()
     assert sorted(map(tuple, stored)) == [(n, end) for n, (_, end) in enumerate(sorted(notes), 1)]
 
 
-def test_a_mass_of_copies_spreads_over_chunks_between_texts_that_begin_alike(spark, as_if_skewed):
-    ending = F.when(F.col("id") % 2 == 0, "5").otherwise(F.col("id").cast("string"))
-    rows = spark.range(0, 4_000, 1, 16).select(F.concat(F.lit("x" * 100), ending).alias("text"))
-    keyed = rows.withColumn("key", short_sort_key(rows, "text"))
-    chunks = sorted_chunks(keyed, ["key"], then_by="text")
+def test_templated_notes_of_one_patient_day_get_exact_ids(source_of, warehouse, tmp_path):
+    # Notes made up for the test: a template of 680 characters, and a finding that differs.
+    template = "Routine follow-up visit, findings:" * 20
+    findings = [str(number) for number in Random(1).sample(range(10**9), 200_000)]
+    source = source_of(patients=[{}], clinical_notes=[{"body": template + f} for f in findings])
+    chunks = ("spark.sql.shuffle.partitions=32", "spark.sql.adaptive.enabled=false")
+    load_notes(source, warehouse.root, tmp_path, *chunks)
+
+    stored = warehouse.read("note")
+    ends = stored.select("note_id", F.substring("note_text", len(template) + 1, 9).alias("end"))
+    numbered = ends.toArrow().sort_by("note_id").to_pydict()
+    assert numbered == {"note_id": list(range(1, 200_001)), "end": sorted(findings)}
+
+
+def in_chunks(rows: DataFrame) -> DataFrame:
+    return sorted_chunks(with_sort_key(rows, ["day"], "text", "key"), ["day", "key"], "text")
+
+
+def largest_chunk(chunks: DataFrame) -> int:
+    sizes = chunks.withColumn("file", F.input_file_name()).groupBy("file").count()
+    return sizes.agg(F.max("count")).first()[0]
+
+
+def test_a_sample_finds_the_tie_of_a_template(spark, configure):
+    configure({"spark.sql.shuffle.partitions": "32", "spark.sql.adaptive.enabled": "false"})
+    text = "concat(repeat('Routine follow-up visit, findings:', 20), hash(id)) AS text"
+    assert largest_chunk(in_chunks(spark.range(200_000).selectExpr("1 AS day", text))) < 12_500
+
+
+# Made-up texts for 4,000 rows, as expressions of the row's id.
+SHAPES = {
+    "copies among others": "concat(repeat('x', 100), if(id % 2 = 0, '5', string(id)))",
+    "template in a template": "concat(repeat('환', 50), id % 2, repeat('😀', 50), hash(id))",
+    "copied forward": "repeat('é', int(id))",
+    "nulls and empty texts": "CASE id % 3 WHEN 0 THEN '' WHEN 1 THEN concat(chr(0), id) END",
+}
+
+
+@pytest.mark.parametrize("shape", SHAPES)
+def test_ties_of_any_shape_spread_and_keep_their_order(spark, as_if_skewed, monkeypatch, shape):
+    monkeypatch.setattr("chartloom.operators.hot_keys.HOT_KEY_ROWS", 400)
+    day = "if(id < 3900, 7, id % 9) AS day"
+    chunks = in_chunks(spark.range(0, 4_000, 1, 16).selectExpr(day, f"{SHAPES[shape]} AS text"))
 
-    texts = [row.text for row in chunks.orderBy("_position").collect()]
-    assert texts == sorted(texts)
-    per_chunk = chunks.groupBy("text", F.input_file_name()).count()
-    assert per_chunk.agg(F.max("count")).first()[0] < 1_000
+    rows = chunks.orderBy("_position").select("day", "text").collect()
+    assert len(rows) == 4_000
+    assert rows == sorted(rows, key=lambda row: (row.day, row.text is not None, row.text or ""))
+    assert largest_chunk(chunks) < 1_000
