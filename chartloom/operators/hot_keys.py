@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chartloom.operators.joins import lookup
+from chartloom.runtime.session import shuffle_partitions
 
 SAMPLED_SHARE = 0.01
 HOT_KEY_ROWS = 10_000
@@ -24,10 +25,14 @@ MAX_HOT_KEYS = 1_000
 _SALT = "_salt"
 
 
+def expected_bytes(rows: DataFrame) -> int:
+    """The optimizer's estimate, which for a stored table is the size of its files."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
 def is_small(rows: DataFrame) -> bool:
     """True if Spark expects ``rows`` to be within the session's broadcast limit."""
-    limit = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
-    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
+    return expected_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
 def hot_values(rows: DataFrame, value: Column, most: int = MAX_HOT_KEYS) -> dict:
@@ -70,8 +75,7 @@ def split_lookup(
         return lookup(rows, table, on, how)
 
     # The hot keys share about as many salts as there are partitions, each by its size.
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    rows_per_salt = sum(hot.values()) / partitions
+    rows_per_salt = sum(hot.values()) / shuffle_partitions(rows.sparkSession)
     shares = ", ".join(f"{hash_}L, {math.ceil(n / rows_per_salt)}" for hash_, n in hot.items())
     salts = F.when(key.isin(*hot), F.expr(f"map({shares})")[key]).otherwise(1)
     # The input partition also spreads exact copies, and is the same when a task is retried.

@@ -1,4 +1,8 @@
-"""Stored maps from source keys to dense ids that never change."""
+"""Stored maps from source keys to dense ids that never change.
+
+A map is as large as the table that it numbers, and is kept in buckets. A later load finds both the
+ids of known keys and the unseen keys by one left join, which reads the map once and in place.
+"""
 
 from __future__ import annotations
 
@@ -8,12 +12,20 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chartloom.operators.hot_keys import is_small
-from chartloom.operators.joins import join_null_safe, missing_from
+from chartloom.operators.hot_keys import expected_bytes
+from chartloom.operators.joins import join_null_safe
 from chartloom.operators.numbering import number_rows
 from chartloom.runtime.scratch import materialize, temporary_tables
+from chartloom.runtime.session import shuffle_partitions
+from chartloom.sources.buckets import BucketedParquet
 from chartloom.sources.warehouse import Warehouse
 
+# A map gets a bucket for so many bytes, up to the number of shuffle partitions.
+BYTES_PER_BUCKET = 1 << 20
+# It is rewritten once it deserves so many times its buckets, or appends have left so many folders.
+MAX_GROWTH = 4
+MAX_FOLDERS = 64
+
 
 @dataclass(frozen=True)
 class IdMap:
@@ -32,21 +44,34 @@ class IdMap:
     def assign(self, warehouse: Warehouse, rows: DataFrame) -> DataFrame:
         """Return ``rows``, one per key, with their ids, after storing the ids of unseen keys.
 
-        Unseen rows are numbered whole, so a first load never joins them back to the map.
+        Unseen rows are numbered whole, so they are never joined back to the map.
         """
-        stored, fresh = self._add_unseen(warehouse, rows)
-        if stored is None:
-            return fresh
-        return join_null_safe(rows, stored, self.key, "inner").unionByName(fresh)
+        self.upgrade(warehouse)
+        layout = self._bucketed_for(warehouse, rows)
+        # Two writers numbering on from the same id would hand it out twice, so the later one fails.
+        with warehouse.transaction(unless_changed=[self.name]) as changes:
+            known, highest = None, 0
+            if warehouse.folders(self.name):
+                highest = int(warehouse.labels()[self._highest_label])
+                matched = self._joined(warehouse, rows, "left")
+                known = matched.dropna(subset=self.id_column)
+                rows = matched.where(F.isnull(self.id_column)).drop(self.id_column)
+            fresh = number_rows(rows, self.key, self.id_column, after=highest)
+            if (added := fresh.count()) or known is None:
+                changes.append(self.name, fresh.select(*self.key, self.id_column), layout)
+                changes.label(self._highest_label, str(highest + added))
+        return fresh if known is None else known.unionByName(fresh)
 
     def extend(self, warehouse: Warehouse, keys: DataFrame) -> DataFrame:
         """Store ids for those of the distinct ``keys`` that have none; return the whole map."""
         with temporary_tables(warehouse.spark):
-            self._add_unseen(warehouse, keys.select(*self.key))
+            self.assign(warehouse, keys.select(*self.key))
         return warehouse.read(self.name)
 
     def recall(self, warehouse: Warehouse, rows: DataFrame) -> DataFrame:
-        """Those of ``rows`` whose key has a stored id, with that id. Nothing is written."""
+        """Those of ``rows`` whose key has a stored id, with that id. The map is not changed."""
+        if warehouse.buckets(self.name):
+            return self._joined(warehouse, rows, "inner")
         return join_null_safe(rows, warehouse.read(self.name), self.key, "inner")
 
     def stand_in(self, rows: DataFrame) -> DataFrame:
@@ -56,13 +81,15 @@ class IdMap:
 
     def upgrade(self, warehouse: Warehouse) -> None:
         """Rewrite a stored map that has an older, shorter key. Its ids do not change."""
-        stored = warehouse.find(self.name)
-        if stored is None or not (missing := set(self.key) - set(stored.columns)):
+        if not warehouse.folders(self.name):
+            return
+        if not (missing := set(self.key) - set(warehouse.schema(self.name).names)):
             return
         if unknown := missing - set(self.added_later):
             raise ValueError(f"{self.name} lacks key columns with no default: {sorted(unknown)}")
-        filled = stored.withColumns({name: F.lit(self.added_later[name]) for name in missing})
-        with warehouse.transaction() as changes:
+        defaults = {name: F.lit(self.added_later[name]) for name in missing}
+        with warehouse.transaction(unless_changed=[self.name]) as changes:
+            filled = warehouse.read(self.name).withColumns(defaults)
             upgraded = changes.replace(self.name, filled.select(*self.key, self.id_column))
             self.require_unique(upgraded)
 
@@ -72,19 +99,28 @@ class IdMap:
             if not entries.groupBy(*columns).count().where(F.col("count") > 1).isEmpty():
                 raise ValueError(f"{self.name} repeats values of ({', '.join(columns)})")
 
-    def _add_unseen(
-        self, warehouse: Warehouse, rows: DataFrame
-    ) -> tuple[DataFrame | None, DataFrame]:
-        """Return the stored entries that ``rows`` may need, and the other rows with new ids."""
-        self.upgrade(warehouse)
-        # Two writers numbering on from the same id would hand it out twice, so the later one fails.
-        with warehouse.transaction(unless_changed=[self.name]) as changes:
-            stored = warehouse.find(self.name)
-            if stored is not None and not is_small(stored) and is_small(rows):
-                # A small batch is broadcast to pick out its entries, so the map is not shuffled.
-                stored = materialize(join_null_safe(stored, rows, self.key, "left_semi"))
-            highest = warehouse.highest(self.name, self.id_column)
-            unseen = missing_from(rows, stored, self.key)
-            fresh = number_rows(unseen, self.key, self.id_column, after=highest)
-            changes.append(self.name, fresh.select(*self.key, self.id_column))
-        return stored, fresh
+    @property
+    def _highest_label(self) -> str:
+        """Every bucketed write notes the highest id, so that finding it takes no scan."""
+        return f"highest id of {self.name}"
+
+    def _joined(self, warehouse: Warehouse, rows: DataFrame, how: str) -> DataFrame:
+        layout = BucketedParquet(key=self.key, buckets=warehouse.buckets(self.name))
+        folders, schema = warehouse.folders(self.name), warehouse.schema(self.name)
+        with layout.joined(rows, folders, schema, how) as joined:
+            return materialize(joined)
+
+    def _bucketed_for(self, warehouse: Warehouse, rows: DataFrame) -> BucketedParquet:
+        """The map's layout, after rewriting a map that has no buckets or too few for ``rows``."""
+        stored, buckets = warehouse.find(self.name), warehouse.buckets(self.name)
+        size = max(expected_bytes(side) for side in (rows, stored) if side is not None)
+        deserved = min(size // BYTES_PER_BUCKET + 1, shuffle_partitions(warehouse.spark))
+        if deserved < buckets * MAX_GROWTH and len(warehouse.folders(self.name)) < MAX_FOLDERS:
+            return BucketedParquet(key=self.key, buckets=buckets)
+        layout = BucketedParquet(key=self.key, buckets=max(deserved, buckets))
+        if stored is not None:
+            with warehouse.transaction(unless_changed=[self.name]) as changes:
+                highest = warehouse.highest(self.name, self.id_column)
+                changes.replace(self.name, warehouse.read(self.name), layout)
+                changes.label(self._highest_label, str(highest))
+        return layout

@@ -23,6 +23,10 @@ class SharedPath:
         """The absolute path without scheme or host."""
         return self._store.makeQualified(self._path).toUri().getPath()
 
+    def uri(self) -> str:
+        """The absolute path with scheme and host."""
+        return self._store.makeQualified(self._path).toString()
+
     def children(self) -> list[str]:
         """Names in this folder; none if the folder does not exist."""
         if not self.exists():

@@ -50,6 +50,10 @@ def local_session(
     )
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get(_SHUFFLE_PARTITIONS))
+
+
 def size_shuffles(spark: SparkSession, input_bytes: int) -> None:
     """Choose the number of shuffle partitions for an input, unless someone has chosen it.
 

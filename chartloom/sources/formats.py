@@ -15,6 +15,7 @@ class FileFormat:
     source: str
     options: Mapping[str, str] = field(default_factory=dict)
     read_options: Mapping[str, str] = field(default_factory=dict)
+    buckets: int = 0
 
     def write(self, rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> None:
         """Write to a folder that does not exist yet."""

@@ -53,11 +53,16 @@ class Warehouse:
         entry = self._current()["tables"].get(name, {})
         return [f"{self.root}/{folder}" for folder in entry.get("folders", ())]
 
+    def schema(self, name: str) -> StructType:
+        return StructType.fromJson(self._entry_of(name)["schema"])
+
+    def buckets(self, name: str) -> int:
+        """The number of buckets in each of the table's folders, 0 if it has none."""
+        return self._entry_of(name).get("buckets", 0) if self.folders(name) else 0
+
     def read(self, name: str, parts: Collection[str] | None = None) -> DataFrame:
         """The table, or some ``parts`` of it, as it is now. Later changes do not show in it."""
-        entry = self._current()["tables"].get(name)
-        if entry is None:
-            raise LookupError(f"No table '{name}' in {self.root}")
+        entry = self._entry_of(name)
         schema = StructType.fromJson(entry["schema"])
         chosen = (f for f in entry["folders"] if parts is None or _part_of(f) in (None, *parts))
         if not (folders := [f"{self.root}/{folder}" for folder in chosen]):
@@ -113,7 +118,7 @@ class Warehouse:
         for part, folders in Counter(map(_part_of, self.folders(name))).items():
             if folders > max_folders:
                 own = [folder for folder in self.folders(name) if _part_of(folder) == part]
-                rows = PARQUET.read(self.spark, own, self.read(name, ()).schema)
+                rows = PARQUET.read(self.spark, own, self.schema(name))
                 with self.transaction() as changes:
                     changes.replace_part(name, part, rows)
 
@@ -150,6 +155,12 @@ class Warehouse:
             view._held_back = changes
             yield view
 
+    def _entry_of(self, name: str) -> dict:
+        entry = self._current()["tables"].get(name)
+        if entry is None:
+            raise LookupError(f"No table '{name}' in {self.root}")
+        return entry
+
     def _next_commit(self) -> SharedPath:
         return SharedPath(self.spark, f"{self.root}/_commits/{self._next_version:012d}.json")
 
@@ -246,7 +257,8 @@ class Changes:
 
 
 def _entry(schema: StructType, file_format: FileFormat, folders: list[str]) -> dict:
-    return {"format": file_format.name, "schema": schema.jsonValue(), "folders": folders}
+    layout = {"format": file_format.name, "buckets": file_format.buckets}
+    return {**layout, "schema": schema.jsonValue(), "folders": folders}
 
 
 def _part_of(folder: str) -> str | None:
@@ -254,5 +266,6 @@ def _part_of(folder: str) -> str | None:
     return value if column == _PART else None
 
 
-def _shape(entry: dict) -> tuple[str, dict]:
-    return entry["format"], {field["name"]: field["type"] for field in entry["schema"]["fields"]}
+def _shape(entry: dict) -> tuple[str, int, dict]:
+    types = {field["name"]: field["type"] for field in entry["schema"]["fields"]}
+    return entry["format"], entry.get("buckets", 0), types

@@ -36,7 +36,6 @@ class PersonFeed(Feed):
 
     name = "persons"
     inputs = ("patients",)
-    appends_to = (PERSON_IDS.name,)
     table = MergedTable(
         "live_persons",
         ("person_source_value", "person_id"),
@@ -66,7 +65,6 @@ class OutpatientVisitFeed(Feed):
 
     name = "outpatient_visits"
     inputs = ("encounters",)
-    appends_to = (VISIT_IDS.name,)
     table = MergedTable(
         "live_outpatient_visits", (*VISIT_DAY, "visit_occurrence_id"), REGISTRATION_FOLDS
     )

@@ -31,6 +31,7 @@ def spark(tmp_path_factory):
         "spark.master": "local[8,2]",
         "spark.default.parallelism": "2",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         # Tests run thousands of tiny stages, which the JVM's quick compiler serves best.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
     }

@@ -1,5 +1,6 @@
 """Dense numbers, running totals and id maps."""
 
+from contextlib import contextmanager
 from itertools import accumulate
 from random import Random
 
@@ -101,10 +102,11 @@ def test_a_small_batch_gets_its_ids_from_a_large_map(spark, warehouse, configure
 
 def test_two_writers_never_hand_out_the_same_id(spark, warehouse):
     class Overtaken(Warehouse):
-        def highest(self, name: str, id_column: str) -> int:
-            highest = super().highest(name, id_column)
-            THINGS.extend(warehouse, things(spark, ("quick", 1)))
-            return highest
+        @contextmanager
+        def transaction(self, unless_changed=()):
+            with super().transaction(unless_changed) as changes:
+                yield changes
+                THINGS.extend(warehouse, things(spark, ("quick", 1)))
 
     with pytest.raises(RuntimeError, match="Another job"):
         THINGS.extend(Overtaken(spark, warehouse.root), things(spark, ("slow", 1)))
