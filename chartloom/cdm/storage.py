@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Collection, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 
@@ -89,7 +90,25 @@ def append_missing_ids(warehouse: Warehouse, layout: Layout, rows: DataFrame) ->
     """
     if (stored := warehouse.find(layout.name)) is not None:
         rows = lookup(rows, stored.select(layout.id_column), [layout.id_column], "left_anti")
-    warehouse.append(layout.name, layout.conform(rows))
+    high_water = warehouse.highest(layout.name, layout.id_column)
+    with warehouse.transaction() as changes:
+        added = changes.append(layout.name, layout.conform(rows))
+        if high_water and not added.where(F.col(layout.id_column) < high_water).isEmpty():
+            changes.label(_gaps_label(layout.name), uuid.uuid4().hex)
+
+
+def load_mark(warehouse: Warehouse, table: str) -> str:
+    """A text that stays the same for as long as the table only gains rows above its highest id.
+
+    It names the write that began the table's present content, which any reload or other rewrite
+    supersedes, and the last write that filled gaps between its ids.
+    """
+    begun_by = [folder.rpartition("/")[2] for folder in warehouse.folders(table)[:1]]
+    return " ".join([*begun_by, warehouse.labels().get(_gaps_label(table), "appended")])
+
+
+def _gaps_label(table: str) -> str:
+    return f"gaps filled in {table}"
 
 
 def _numbered_on(

@@ -157,6 +157,49 @@ PUBLISHING = Statement(
     loads=INCREMENTAL_LOAD,
 )
 
+_LINKED_TO = {"provider": "1", "cost": "cost_event_id"}
+
+
+def _fresh_links(table: str, built: str) -> str:
+    return f"SELECT {table}_id, {_LINKED_TO.get(table, 'person_id')} FROM {built}"
+
+
+def _kept_links(table: str) -> str:
+    """Each row's own id and the id that it points to, after a full reload that kept the maps."""
+    if table == "provider":
+        return f"SELECT kept_id, 1 FROM {_with_kept_id(table)}"
+    if table == "cost":
+        return """SELECT row_number() OVER (ORDER BY cost_domain_id, kept_id), kept_id FROM cost
+            JOIN (SELECT domain, event_id, kept_id FROM kept_events
+                  UNION ALL SELECT 'Measurement', measurement_id, kept_id FROM kept_measurements)
+              ON domain = cost_domain_id AND event_id = cost_event_id"""
+    if table in ("observation_period", "condition_occurrence"):
+        own_id, rows = "row_number() OVER (ORDER BY kept_id)", table
+    elif table == "note":
+        own_id, rows = "note_id", table
+    else:
+        own_id, rows = "id", f"(SELECT kept_id AS id, person_id FROM {_with_kept_id(table)})"
+    return f"SELECT {own_id}, kept_id FROM {rows} JOIN kept_persons USING (person_id)"
+
+
+TARGET_RELOAD = Statement(
+    union_all(
+        f"""SELECT {run_no} AS run_no, '{table}' AS table_name, count(*) AS row_count,
+            coalesce(max(id), 0) AS max_id,
+            coalesce(sum(id * linked % 1000003), 0)::BIGINT AS link_total
+        FROM ({links}) delivered(id, linked)"""
+        for table in cdm.TABLES
+        for run_no, links in (
+            (1, _fresh_links(table, f"old_{table}")),
+            (2, _kept_links(table)),
+            (3, _fresh_links(table, table)),
+        )
+    ),
+    **_HISTORY,
+    **_KEPT,
+    **cdm.TABLES,
+)
+
 _DAY_AND_CONCEPT = {
     "person": ("NULL::INTEGER", "NULL::DATE"),
     "visit_occurrence": ("visit_concept_id", "visit_start_date"),
