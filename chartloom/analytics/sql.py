@@ -135,6 +135,28 @@ FIRST_PROCEDURE_COHORTS = Statement(
     observed_persons=OBSERVED_PERSONS,
 )
 
+COHORT_INCIDENCE_RATES = Statement(
+    """
+    WITH onsets AS (
+        SELECT person_id AS subject_id, condition_concept_id AS outcome_concept_id,
+               min(condition_start_date) AS onset
+        FROM condition_occurrence WHERE condition_concept_id <> 0 GROUP BY ALL
+    ), risks AS (
+        SELECT *, least(cohort_start_date + 365, cohort_end_date, onset) AS last_day
+        FROM cohort_entries CROSS JOIN (SELECT DISTINCT outcome_concept_id FROM onsets)
+        LEFT JOIN onsets USING (subject_id, outcome_concept_id))
+    SELECT cohort_definition_id, outcome_concept_id, count(*) AS persons_at_risk,
+           sum(last_day - cohort_start_date)::BIGINT AS days_at_risk,
+           count(*) FILTER (onset = last_day) AS case_count,
+           case_count / persons_at_risk AS incidence_proportion,
+           case_count * 365250 / days_at_risk AS incidence_rate
+    FROM risks WHERE last_day > cohort_start_date
+    GROUP BY cohort_definition_id, outcome_concept_id HAVING case_count > 0
+    """,
+    cohort_entries=FIRST_PROCEDURE_COHORTS,
+    condition_occurrence=CONDITION_OCCURRENCE,
+)
+
 LAB_CHANGE_AROUND_DEVICE = Statement(
     """
     WITH daily AS (
