@@ -7,10 +7,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chartloom.operators.hot_keys import split_lookup
+from chartloom.operators.hot_keys import is_small, split_lookup
 
-# As a table of its non-empty cells, a bitmap of this size has about a million rows at most.
-_JOIN_BITS = 1 << 26
+# A bitmap is broadcast as the table of its non-empty cells: at most a million, or four million.
+_USUAL_BITS = 1 << 26
+MAX_BITS = 1 << 28
+# With this many bits a key, 3% of other keys pass; with the least, 39%.
+_BITS_PER_KEY = 32
+_LEAST_BITS_PER_KEY = 2
 
 
 def bitmap_cells(rows: DataFrame, hashed: Column, size: int) -> DataFrame:
@@ -31,19 +35,36 @@ def sparse_lookup(
 ) -> DataFrame:
     """An inner, semi or anti ``split_lookup`` that only shuffles the ``rows`` which may match.
 
-    The more keys ``table`` has, the more rows pass its bitmap; the result is always the same.
+    The bitmap is sized by the rows of ``table``, which should be stored. Where even the largest
+    would let most rows pass, there is none, and all rows are shuffled once.
     """
-    joined = split_lookup(likely_matches(rows, table, on), table, on, how, keys_like=keys_like)
-    return _by_bitmap(rows, table, on, how).unionByName(joined) if how == "left_anti" else joined
+    if is_small(table) or (keys := table.count()) * _LEAST_BITS_PER_KEY > MAX_BITS:
+        return split_lookup(rows, table, on, how, keys_like=keys_like)
+    size = min(1 << (keys * _BITS_PER_KEY).bit_length(), MAX_BITS)
+    passing = _by_bitmap(rows, table, on, "left_semi", size)
+    joined = split_lookup(passing, table, on, how, keys_like=keys_like)
+    if how == "left_anti":
+        return _by_bitmap(rows, table, on, how, size).unionByName(joined)
+    return joined
 
 
-def likely_matches(rows: DataFrame, table: DataFrame, on: Sequence[str]) -> DataFrame:
-    """All ``rows`` whose key is in ``table`` and some others, found without shuffling them."""
-    return _by_bitmap(rows, table, on, "left_semi")
+def likely_matches(
+    rows: DataFrame, table: DataFrame, on: Sequence[str], or_where: Column | None = None
+) -> DataFrame:
+    """All ``rows`` whose key is in ``table`` and some others, found without shuffling them.
+
+    Rows for which ``or_where`` holds stay in any case.
+    """
+    if or_where is None:
+        return _by_bitmap(rows, table, on, "left_semi", _USUAL_BITS)
+    marked = _by_bitmap(rows, table, on, "left", _USUAL_BITS)
+    return marked.where(F.col("_bits").isNotNull() | or_where).drop("_cell", "_bits")
 
 
-def _by_bitmap(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str) -> DataFrame:
+def _by_bitmap(
+    rows: DataFrame, table: DataFrame, on: Sequence[str], how: str, size: int
+) -> DataFrame:
     key = F.xxhash64(*on)
-    bit, bitmap = key.bitwiseAND(_JOIN_BITS - 1), F.broadcast(bitmap_cells(table, key, _JOIN_BITS))
+    bit, bitmap = key.bitwiseAND(size - 1), F.broadcast(bitmap_cells(table, key, size))
     is_set = (F.shiftright(bit, 6) == F.col("_cell")) & (F.getbit("_bits", bit % 64) == 1)
     return rows.join(bitmap, is_set, how)

@@ -1,5 +1,7 @@
 """What the exactly defined jobs of this package return, in DuckDB's SQL."""
 
+from chartloom.llm.license_notices import NOTICES
+
 BENCHMARK_OVERLAP = r"""
 WITH split AS (
     SELECT kind, id, regexp_extract_all(
@@ -29,3 +31,44 @@ SELECT id AS doc_id, len(words) AS n_words, coalesce(places, 0) AS n_hit,
 FROM split LEFT JOIN hits USING (id)
 WHERE kind = 'document'
 """
+
+_NOTICE_ROWS = ", ".join(f"('{label}', $${text}$$)" for label, text in NOTICES)
+
+# Every block is compared with every notice that it shares a pair of words with.
+LICENSE_LABELS = rf"""
+WITH split AS (
+    SELECT id, label, regexp_extract_all(
+        translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS words
+    FROM (SELECT doc_id AS id, NULL AS label, text FROM documents
+        UNION ALL SELECT row_number() OVER (), * FROM (VALUES {_NOTICE_ROWS}))
+), places AS (
+    SELECT id, label, place, word || ' ' || lead(word) OVER onwards AS pair,
+        lead(word, 2) OVER onwards AS third
+    FROM (SELECT id, label, unnest(words) AS word, unnest(range(len(words))) AS place FROM split)
+    WINDOW onwards AS (PARTITION BY id, label ORDER BY place)
+), mentions AS (
+    SELECT id, place, CASE WHEN pair = 'mit license' THEN 'mit'
+        WHEN pair = 'apache license' THEN 'apache'
+        WHEN pair = 'general public' AND third = 'license' THEN 'gpl' END AS named
+    FROM places WHERE label IS NULL AND named IS NOT NULL
+), notices AS (
+    SELECT DISTINCT id AS notice, label, pair, count(DISTINCT pair) OVER whole AS size,
+        greatest(16, 1 << length(bin(max(place) OVER whole))) AS stride
+    FROM places WHERE label IS NOT NULL WINDOW whole AS (PARTITION BY id)
+), findings AS (
+    SELECT id, n.label, NULL AS place, count(DISTINCT pair) / size AS score
+    FROM places p JOIN notices n USING (pair), (VALUES (0), (1)) blocks(back)
+    WHERE p.label IS NULL GROUP BY id, notice, n.label, size, p.place // stride - back
+    HAVING 5 * count(DISTINCT pair) >= 4 * size
+    UNION ALL SELECT id, named, place, 0.5 FROM mentions
+)
+SELECT id AS doc_id, n_words, count(place) AS n_base, min(place) AS first_word,
+    max(place) AS last_word,
+    coalesce(string_agg(DISTINCT label, ',' ORDER BY label) FILTER (place IS NOT NULL), '')
+        AS base_labels,
+    coalesce(string_agg(DISTINCT label, ',' ORDER BY label), '') AS labels,
+    coalesce(max(score), 0) AS score
+FROM (SELECT id, len(words) AS n_words FROM split WHERE label IS NULL) LEFT JOIN findings USING (id)
+GROUP BY id, n_words
+"""
