@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 import string
 from array import array
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 from pathlib import Path
 
@@ -28,7 +28,7 @@ _MAX_REMEMBERED_BYTES = 8 << 20
 
 _SPACES = b" \t\n\r"
 _LATIN_LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
-_LATIN_WORD = re.compile(f"[{_LATIN_LETTERS}]+")
+LATIN_WORD = re.compile(f"[{_LATIN_LETTERS}]+")
 _PROBES = [
     " Two  words,\tthen.\n\nIt's 3.14...\r\nÉté, e.g. naïve. 한국어 (x, y) camelCase a.b,c ",
     _LATIN_LETTERS,
@@ -69,6 +69,40 @@ def token_pieces(documents: DataFrame, tokenizer_file: str, window: int, end_id:
     return map_batches(texts, cut, _PIECES)
 
 
+class WordMemory:
+    """The ids of the words met so far, up to a bounded size, so that each is encoded only once."""
+
+    def __init__(self, encode: Callable[[list[str]], Iterable[list[int]]]):
+        self._encode = encode
+        self._words = pa.array([], pa.string())
+        self._ids, self._bounds = end_to_end([])
+
+    def ids(self, words: pa.DictionaryArray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all words, end to end, and their bounds."""
+        codes = self._remember(words.dictionary)[words.indices.to_numpy()]
+        lengths = self._bounds[codes + 1] - self._bounds[codes]
+        return self._ids[ranges(self._bounds[codes], lengths)], bounds_of(lengths)
+
+    def _remember(self, words: pa.Array) -> np.ndarray:
+        """The place of each distinct word among the remembered, which gain those that are new."""
+        while self._words.nbytes > _MAX_REMEMBERED_BYTES:
+            # The words met first are mostly the common ones.
+            self._words = self._words[: len(self._words) // 2]
+            self._bounds = self._bounds[: len(self._words) + 1]
+            self._ids = self._ids[: self._bounds[-1]]
+        wanted = pc.index_in(self._words, words).fill_null(-1).to_numpy()
+        places = np.full(len(words), -1)
+        places[wanted[wanted >= 0]] = np.flatnonzero(wanted >= 0)
+        new = words.filter(places < 0)
+        places[places < 0] = len(self._words) + np.arange(len(new))
+
+        ids, bounds = end_to_end(self._encode(new.to_numpy(zero_copy_only=False).tolist()))
+        self._words = pa.concat_arrays([self._words, new])
+        self._ids = np.append(self._ids, ids)
+        self._bounds = np.append(self._bounds, bounds[1:] + self._bounds[-1])
+        return places
+
+
 class Encoder:
     """A tokenizer that, where this gives the same ids, encodes each distinct word only once.
 
@@ -82,8 +116,7 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._prepared_letters = {ord(letter): self._prepared(letter) for letter in _LATIN_LETTERS}
-        self._words = pa.array([], pa.string())
-        self._ids, self._bounds = _end_to_end([])
+        self._memory = WordMemory(self._ids_of_words)
         probes = pa.array(_PROBES)
         self.by_word = all(
             map(np.array_equal, self._encode_by_word(probes), self._encode_whole(probes))
@@ -94,37 +127,15 @@ class Encoder:
         return self._encode_by_word(texts) if self.by_word else self._encode_whole(texts)
 
     def _encode_whole(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        return _end_to_end(map(self._ids_of, texts.to_pylist()))
+        return end_to_end(map(self._ids_of, texts.to_pylist()))
 
     def _encode_by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         data, bounds = utf8(texts)
         after_letter = among(data, string.ascii_letters.encode())[:-1]
         stops = np.flatnonzero(after_letter & among(data, b".,")[1:]) + 1
         words, starts = split_bytes(data, _SPACES, np.append(bounds, stops))
-        encoded = words.dictionary_encode()
-        codes = self._remember(encoded.dictionary)[encoded.indices.to_numpy()]
-        lengths = np.diff(self._bounds)[codes]
-        ids = self._ids[ranges(self._bounds[codes], lengths)]
-        return ids, bounds_of(lengths)[np.searchsorted(starts, bounds)]
-
-    def _remember(self, words: pa.Array) -> np.ndarray:
-        """The place of each distinct word among the remembered, which gain those that are new."""
-        while self._words.nbytes > _MAX_REMEMBERED_BYTES:
-            # The words met first are mostly the common ones.
-            self._words = self._words[: len(self._words) // 2]
-            self._bounds = self._bounds[: len(self._words) + 1]
-            self._ids = self._ids[: self._bounds[-1]]
-        wanted = pc.index_in(self._words, words).fill_null(-1).to_numpy()
-        places = np.full(len(words), -1)
-        places[wanted[wanted >= 0]] = np.flatnonzero(wanted >= 0)
-        new = words.filter(places < 0)
-        places[places < 0] = len(self._words) + np.arange(len(new))
-
-        ids, bounds = _end_to_end(self._ids_of_words(new.to_numpy(zero_copy_only=False)))
-        self._words = pa.concat_arrays([self._words, new])
-        self._ids = np.append(self._ids, ids)
-        self._bounds = np.append(self._bounds, bounds[1:] + self._bounds[-1])
-        return places
+        ids, by_word = self._memory.ids(words.dictionary_encode())
+        return ids, by_word[np.searchsorted(starts, bounds)]
 
     def _ids_of(self, text: str) -> list[int]:
         return self._tokenizer.encode(text, add_special_tokens=False).ids
@@ -133,7 +144,7 @@ class Encoder:
         """Plain Latin words go straight to the tokenizer's model, which saves half the time."""
         tokenize = self._tokenizer.model.tokenize
         for word in words:
-            if _LATIN_WORD.fullmatch(word):
+            if LATIN_WORD.fullmatch(word):
                 yield [token.id for token in tokenize(word.translate(self._prepared_letters))]
             else:
                 yield self._ids_of(word)
@@ -148,7 +159,7 @@ class Encoder:
         return text
 
 
-def _end_to_end(encodings: Iterable[list[int]]) -> tuple[np.ndarray, np.ndarray]:
+def end_to_end(encodings: Iterable[list[int]]) -> tuple[np.ndarray, np.ndarray]:
     ids, bounds = array("I"), [0]
     for encoding in encodings:
         ids.fromlist(encoding)
