@@ -11,18 +11,22 @@ from chartloom.llm.decontamination import contamination
 from chartloom.llm.fingerprints import text_fingerprints
 from chartloom.llm.html_text import extract_text
 from chartloom.llm.language import fit_languages, identify_languages
+from chartloom.llm.licenses import find_licenses
 from chartloom.llm.markov import fit_randomness
 from chartloom.llm.packing import WINDOW, pack
+from chartloom.llm.periodic_runs import find_runs
 from chartloom.llm.quality import fit_quality, score_quality
 from chartloom.llm.reply_trees import format_conversations
 from chartloom.llm.samples import in_fold
 from chartloom.llm.secret_scan import find_secrets, training_samples
 from chartloom.llm.similarity_join import SimilarityJoin
 from chartloom.llm.tables import read_table
+from chartloom.llm.token_alignment import align_tokens, with_link_counts
 from chartloom.llm.tokens import token_pieces
 from chartloom.llm.toxicity import fit_toxicity, score_toxicity
 
 TOKENIZER_FILE = "word_bpe_49k.json"
+ALIGNED_TOKENIZER_FILES = ("byte_bpe_50k.json", "piece_bpe_32k.model")
 END_OF_DOCUMENT = 1
 MIN_QUALITY_SCORE = 0.3
 MIN_TOXICITY_SCORE = 0.5
@@ -61,7 +65,7 @@ def packing_list(documents: DataFrame, tokenizer_dir: str | None = None) -> Data
 
     ``tokenizer_dir`` holds ``TOKENIZER_FILE``, and defaults to the variable ``TOKENIZER_DIR``.
     """
-    tokenizer = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+    tokenizer = _tokenizer_path(tokenizer_dir, TOKENIZER_FILE)
     pieces = token_pieces(documents, tokenizer, WINDOW, END_OF_DOCUMENT)
     checksum = F.crc32("ids").alias("ids_crc32")
     return pack(pieces.select("doc_id", "start", "length", checksum, "doc_tokens"))
@@ -122,6 +126,74 @@ def toxicity_scores(spark: SparkSession, source: str) -> DataFrame:
     return _predictions(score_toxicity(documents, model), held_out, MIN_TOXICITY_SCORE)
 
 
+def periodic_runs(spark: SparkSession, source: str) -> DataFrame:
+    """The ``run_report`` of all documents."""
+    return run_report(read_table(spark, source, "documents"))
+
+
+def run_report(documents: DataFrame) -> DataFrame:
+    """For each document, the run that repeats most often, and digests of all runs and the rest.
+
+    Of runs that repeat equally often, the first counts. Without a run, its columns are null.
+    """
+
+    def stronger(best: Column, run: Column) -> Column:
+        repeats_more = run["length"] * best["period"] > best["length"] * run["period"]
+        return F.when(repeats_more, run).otherwise(best)
+
+    def line(run: Column) -> Column:
+        return F.concat(F.concat_ws(",", run["start"], run["length"], run["period"]), F.lit("\n"))
+
+    strongest = F.aggregate("runs", F.get("runs", 0), stronger)
+    found = find_runs(documents.select("doc_id", "text")).withColumn("strongest", strongest)
+    return found.select(
+        "doc_id",
+        F.size("runs").cast("bigint").alias("n_runs"),
+        "strongest.*",
+        F.expr("1000 * strongest.length div strongest.period").alias("exponent_milli"),
+        F.sha2(F.array_join(F.transform("runs", line), ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
+
+
+def license_labels(spark: SparkSession, source: str) -> DataFrame:
+    """Where each document names a license, and the labels of those and of the notices it holds."""
+
+    def listed(labels: Column) -> Column:
+        return F.array_join(F.sort_array(F.array_distinct(labels)), ",")
+
+    return find_licenses(read_table(spark, source, "documents")).select(
+        "doc_id",
+        "n_words",
+        F.size("mentions").cast("bigint").alias("n_base"),
+        F.array_min("mentions.start").cast("bigint").alias("first_word"),
+        F.array_max("mentions.start").cast("bigint").alias("last_word"),
+        listed(F.col("mentions.label")).alias("base_labels"),
+        listed(F.concat("mentions.label", "notices.label")).alias("labels"),
+        "score",
+    )
+
+
+def tokenizer_alignment(
+    spark: SparkSession, source: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """How each document's tokens under two tokenizers line up, and how usual their links are.
+
+    ``tokenizer_dir`` holds the ``ALIGNED_TOKENIZER_FILES``, and defaults to ``TOKENIZER_DIR``.
+    """
+    files = (_tokenizer_path(tokenizer_dir, name) for name in ALIGNED_TOKENIZER_FILES)
+    sizes = ("n_a", "n_b", "n_groups", "n_links")
+    documents = read_table(spark, source, "documents")
+    aligned = align_tokens(documents, *files, columns=(*sizes, "notation", "id_pairs"))
+    digest = F.when(F.col("n_groups") > 0, F.sha2("notation", 256)).otherwise("")
+    narrow = aligned.select("doc_id", *sizes, digest.alias("groups_sha256"), "id_pairs")
+    return with_link_counts(narrow).select("doc_id", *sizes, "n_best", "count_sum", "groups_sha256")
+
+
+def _tokenizer_path(folder: str | None, name: str) -> str:
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
+
+
 def _predictions(scored: DataFrame, held_out: Column, threshold: float) -> DataFrame:
     predicted = (F.col("score") >= threshold).cast("int").alias("predicted")
     return scored.select("doc_id", held_out.alias("held_out"), "score", predicted)
@@ -140,5 +212,8 @@ JOBS = {
         document_languages,
         near_duplicate_classes,
         toxicity_scores,
+        periodic_runs,
+        license_labels,
+        tokenizer_alignment,
     )
 }

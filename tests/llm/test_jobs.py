@@ -21,8 +21,15 @@ ROWS = {
     jobs.document_languages: DOCUMENTS,
     jobs.near_duplicate_classes: DOCUMENTS,
     jobs.toxicity_scores: DOCUMENTS,
+    jobs.periodic_runs: DOCUMENTS,
+    jobs.license_labels: DOCUMENTS,
+    jobs.tokenizer_alignment: DOCUMENTS,
 }
 MAY_BE_NULL = {"doc_id", "class_id", "conv_id", "page_id", "url"}
+NULL_IF_NOTHING_FOUND = {
+    jobs.periodic_runs: {"start", "length", "period", "exponent_milli"},
+    jobs.license_labels: {"first_word", "last_word"},
+}
 
 
 def results(spark, source: str) -> dict:
@@ -32,8 +39,10 @@ def results(spark, source: str) -> dict:
 def test_odd_rows_all_get_a_result(spark, odd_corpus_source):
     for (job, expected), rows in zip(ROWS.items(), results(spark, odd_corpus_source).values()):
         rows = [row.asDict() for row in rows]
-        assert sum(row.get("start", 0) == 0 for row in rows) == expected, job
-        assert {name for row in rows for name in row if row[name] is None} <= MAY_BE_NULL, job
+        later_pieces = sum(row["start"] > 0 for row in rows) if job is jobs.packed_pieces else 0
+        assert len(rows) - later_pieces == expected, job
+        nulls = {name for row in rows for name in row if row[name] is None}
+        assert nulls <= MAY_BE_NULL | NULL_IF_NOTHING_FOUND.get(job, set()), job
         assert all(0 <= row.get("score", 0) <= 1 for row in rows), job
 
 
@@ -48,8 +57,10 @@ def test_empty_tables_give_no_rows(spark, empty_corpus_source):
     assert not any(results(spark, empty_corpus_source).values())
 
 
-@pytest.mark.parametrize("job", [jobs.document_fingerprints, jobs.secret_spans])
-def test_fingerprints_and_secret_scans_need_no_python_workers(spark, corpus_of, job):
+@pytest.mark.parametrize(
+    "job", [jobs.document_fingerprints, jobs.secret_spans, jobs.license_labels]
+)
+def test_fingerprints_and_scans_need_no_python_workers(spark, corpus_of, job):
     plan = executed_plan(job(spark, corpus_of(documents=[(1, "some words")])))
     assert not any(node in plan for node in ("Python", "Arrow", "Pandas", "RDD"))
 
