@@ -7,14 +7,14 @@ other selector, such as ``a:hover``, are ignored.
 from __future__ import annotations
 
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 from chartloom.llm.html_tree import Element
 
-# The selectors that an element's ancestors have begun to match: each rule and its next step.
-Begun = frozenset[tuple[int, int]]
+# The node from which all selectors start, and which no element reaches.
+_START = 0
 
 _COMMENT = re.compile(r"/\*.*?(?:\*/|\Z)|<!--|-->", re.DOTALL)
 _DECLARATION = re.compile(
@@ -45,41 +45,68 @@ class _Declaration(NamedTuple):
 
 
 class Styles:
-    """The rules of a page's ``style`` elements."""
+    """The rules of a page's ``style`` elements, applied while the page is walked.
+
+    Selectors share their first steps as the *nodes* of a trie. Each further step is indexed by one
+    of its marks, so an element only meets the pending steps that name it.
+    """
 
     def __init__(self, sheets: Iterable[Element]):
-        self._rules: list[tuple[list[_Step], list[_Declaration]]] = []
-        self._starting_with: dict[str, list[tuple[int, int]]] = defaultdict(list)
-        for sheet in sheets:
-            if _suits_screen(sheet.attributes.get("media", "")):
-                for selectors, body in _blocks("".join(sheet.children)):
-                    for selector in selectors.split(",") if _declarations(body) else ():
-                        self._add(_steps(selector.strip()), body)
+        self._nodes: dict[tuple[int, _Step], int] = {}
+        self._declared: dict[int, dict[str, _Declaration]] = defaultdict(dict)
+        # By mark and ``is_child``: the nodes that such a step leaves, and its marks and target.
+        self._steps: dict[tuple[str, bool], dict[int, list[tuple[frozenset[str], int]]]] = {}
+        self._indexed: Counter[str] = Counter()
+        # The nodes that each entered element has reached, and how many of them reached each.
+        self._reached: list[dict[int, None]] = [{}]
+        self._pending = Counter([_START])
+        suitable = (sheet for sheet in sheets if _suits_screen(sheet.attributes.get("media", "")))
+        rules = (rule for sheet in suitable for rule in _blocks("".join(sheet.children)))
+        for number, (selectors, body) in enumerate(rules):
+            declarations = _winners(_declarations(body, number)).values()
+            for selector in selectors.split(",") if declarations else ():
+                self._add(_steps(selector.strip()), declarations)
 
     def __bool__(self) -> bool:
-        return bool(self._rules)
+        return bool(self._nodes)
+
+    def enter(self, element: Element) -> dict[str, str]:
+        """The properties declared for a child of the element that was last entered and not left."""
+        marks, reached = _marks(element), {}
+        for is_child, sources in ((False, self._pending), (True, self._reached[-1])):
+            for leaving in filter(None, (self._steps.get((mark, is_child)) for mark in marks)):
+                for source in leaving.keys() & sources.keys():
+                    reached |= {node: None for needed, node in leaving[source] if needed <= marks}
+        self._reached.append(reached)
+        self._pending.update(reached.keys())
 
-    def cascade(self, element: Element, begun: Begun) -> tuple[dict[str, str], Begun]:
-        """The properties that are declared for an element, and what is begun for its children."""
-        marks = _marks(element)
         declared = _declarations(element.attributes.get("style", ""))
-        below = {(rule, step) for rule, step in begun if not self._rules[rule][0][step].is_child}
-        starting = (start for mark in marks for start in self._starting_with.get(mark, ()))
-        for rule, step in (*begun, *starting):
-            steps, declarations = self._rules[rule]
-            if steps[step].marks <= marks:
-                if step + 1 < len(steps):
-                    below.add((rule, step + 1))
-                else:
-                    declared += declarations
+        declared += (each for node in reached for each in self._declared[node].values())
         style = {"display": "none"} if "hidden" in element.attributes else {}
-        return style | {each.name: each.value for each in sorted(declared)}, frozenset(below)
+        return style | {name: each.value for name, each in _winners(declared).items()}
+
+    def leave(self) -> None:
+        for node in self._reached.pop():
+            self._pending[node] -= 1
+            if not self._pending[node]:
+                del self._pending[node]
+
+    def _add(self, steps: list[_Step], declarations: Iterable[_Declaration]) -> None:
+        node, specificity = _START, _specificity(steps)
+        for step in steps:
+            if (node, step) not in self._nodes:
+                self._nodes[node, step] = len(self._nodes) + 1
+                mark = min(sorted(step.marks), key=self._indexed.__getitem__)
+                self._indexed[mark] += 1
+                leaving = self._steps.setdefault((mark, step.is_child), defaultdict(list))
+                leaving[node].append((step.marks, self._nodes[node, step]))
+            node = self._nodes[node, step]
+        weighed = (each._replace(specificity=specificity) for each in declarations)
+        self._declared[node] = _winners([*self._declared[node].values(), *weighed])
+
 
-    def _add(self, steps: list[_Step], body: str) -> None:
-        if steps:
-            number = len(self._rules)
-            self._starting_with[min(steps[0].marks)].append((number, 0))
-            self._rules.append((steps, _declarations(body, _specificity(steps), number)))
+def _winners(declarations: Iterable[_Declaration]) -> dict[str, _Declaration]:
+    return {each.name: each for each in sorted(declarations)}
 
 
 def _blocks(sheet: str) -> Iterator[tuple[str, str]]:
@@ -101,12 +128,10 @@ def _suits_screen(queries: str) -> bool:
     return any(map(_WIDE_SCREEN.fullmatch, queries.lower().split(",")))
 
 
-def _declarations(
-    source: str, specificity: tuple[int, ...] = (), rule: int = 0
-) -> list[_Declaration]:
-    """The declarations of a rule, or without a ``specificity`` those of a style attribute."""
+def _declarations(source: str, rule: int | None = None) -> list[_Declaration]:
+    """The declarations of the sheets' ``rule`` of that number, or else of a style attribute."""
     return [
-        _Declaration(bool(important), not specificity, specificity, (rule, place), name, value)
+        _Declaration(bool(important), rule is None, (), (rule or 0, place), name, value)
         for place, (name, value, important) in enumerate(_DECLARATION.findall(source.lower()))
     ]
 

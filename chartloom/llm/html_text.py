@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import re
 import string
-import unicodedata
 from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
@@ -12,30 +11,37 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from chartloom.llm.batches import Columns, with_text_columns
-from chartloom.llm.html_styles import Begun, Styles
+from chartloom.llm.html_styles import Styles
+from chartloom.llm.html_tables import Cell, Grid, table_lines
 from chartloom.llm.html_tree import (
     BLOCKS,
+    CELLS,
     HEADINGS,
     ROW_GROUPS,
     TABLE_PARTS,
     Element,
+    decoded,
     parse_page,
     tags,
 )
 
-CELL_SEPARATOR = " | "
-# A longer cell is written whole but does not widen its column, or one could pad all other rows.
-MAX_ALIGNED_WIDTH = 80
+# Lists and quotes are indented up to this column, so that the text grows no faster than the page.
+MAX_MARGIN = 400
 
 _UNSEEN = tags(
-    """audio canvas colgroup datalist defs desc iframe metadata noembed noframes noscript rp script
-    style template title video"""
+    """audio canvas colgroup datalist defs desc iframe metadata noembed noframes rp script style
+    template title video"""
 )
 _PREFORMATTED = tags("listing pre textarea xmp")
 _LISTS = tags("dir menu ol ul")
 _PARAGRAPHS = HEADINGS | _LISTS | tags("blockquote dl figure hr p pre table")
 _LINES = BLOCKS | TABLE_PARTS | tags("legend optgroup option textarea")
-_INDENTS = {"blockquote": "> ", "dd": "  "}
+_INDENTS = {"blockquote": "> ", "dd": "  ", **dict.fromkeys(_PREFORMATTED, "")}
+# These stand in a box of their own within the line; "text" is a label of a drawing.
+_SET_APART = tags("button input text")
+_INPUTS_WITHOUT_TEXT = tags("checkbox color file hidden image password radio range")
+_BUTTON_LABELS = {"submit": "Submit", "reset": "Reset"}
+_ORDER_IN_TABLE = {"thead": -1, "tfoot": 1}
 # Roman numerals and their values.
 _NUMERALS = {
     "m": 1000, "cm": 900, "d": 500, "cd": 400, "c": 100, "xc": 90, "l": 50, "xl": 40,
@@ -50,7 +56,9 @@ _INTEGER = re.compile(r"\s*(-?[0-9]{1,9})")
 def extract_text(pages: DataFrame) -> DataFrame:
     """Add ``text``, the visible text of ``html``, to every row; see ``render``.
 
-    A null or empty page has the empty text. A column that is already named ``text`` is replaced.
+    A null or empty page has the empty text. Every row is kept, repeated or not, so no rows give
+    none. A column that is already named ``text`` is replaced. A page of any size or depth is
+    rendered whole in one task, in time and room that grow in proportion.
     """
 
     def rendered(sources: pa.Array) -> Columns:
@@ -63,24 +71,41 @@ def render(html: str) -> str:
     """All text that a reader of the page would see, navigation and footers included.
 
     Paragraphs, headings, lists and tables are set off by an empty line and other blocks by a line
-    break. List items get their bullet or number and indentation, table cells are padded to their
-    column, and preformatted text keeps its white space. Text is hidden by its element's kind, by
-    the ``hidden`` attribute, by a closed dialog or details element, and by ``display`` and
-    ``visibility`` in a style attribute or style sheet (see ``html_styles``). The page as a whole
-    is never hidden, as pages only do that until their scripts have run.
+    break. List items get their bullet or number and indentation, table cells are wrapped and padded
+    to their column (see ``html_tables``), and preformatted text keeps its white space. The cells of
+    a table that frames the page are blocks. Form fields show their value, and as no script runs,
+    ``noscript`` is shown.
+
+    Text is hidden by its element's kind, by the ``hidden`` attribute, by a closed dialog or details
+    element, and by ``display`` and ``visibility`` in a style attribute or style sheet (see
+    ``html_styles``). The page as a whole is never hidden, as pages only do that until their scripts
+    have run.
     """
-    page = parse_page(html)
-    styles, begun = Styles(page.style_sheets), frozenset()
+    page, flow = parse_page(html), _Flow()
+    styles = Styles(page.style_sheets)
     for outer in (page.root, page.body) if styles else ():
-        _, begun = styles.cascade(outer, begun)
-    return "\n".join(_Layout(styles).lines(page.body.children, _Inherited(begun=begun)))
+        styles.enter(outer)
+    unfinished = [_Layout(styles).write(page.body.children, _Inherited(flow))]
+    while unfinished:
+        if (inner := next(unfinished[-1], None)) is None:
+            unfinished.pop()
+        else:
+            unfinished.append(inner)
+    return flow.text()
+
+
+# Work that yields the work on an element's content in place of calling it, so that no page is too
+# deep for Python's stack.
+_Work = Iterator["_Work"]
 
 
 class _Inherited(NamedTuple):
+    flow: _Flow
     visible: bool = True
     preformatted: bool = False
     in_list: bool = False
-    begun: Begun = frozenset()
+    numbering: _Numbering | None = None
+    table: _Table | None = None
 
 
 class _Numbering:
@@ -100,26 +125,48 @@ class _Numbering:
         return f"{written.upper() if kind.isupper() else written}. "
 
 
-class _Cell(NamedTuple):
-    column: int
-    span: int
-    lines: list[str]
+class _Table:
+    """The rows of a table so far, and the grid of its present group of rows."""
+
+    def __init__(self) -> None:
+        self.rows: list[list[Cell]] = [[]]
+        self.grid = Grid()
+
+
+class _Box(NamedTuple):
+    """What begins the first line of an indented block and its others, and the breaks before it."""
+
+    first: str
+    others: str
+    breaks: int
 
 
 class _Flow:
-    """Lines of text in the making. Spaces and breaks are only written once more text follows."""
+    """Lines of text in the making. Spaces, breaks and markers are written once text follows."""
 
     def __init__(self) -> None:
+        self.is_rigid = False
         self._parts: list[str] = []
         self._breaks = 0
         self._space = False
+        self._empty_boxes: list[_Box] = []
+        self._margins = [""]
 
     def write(self, text: str) -> None:
-        if text:
-            if self._parts:
-                self._parts.append("\n" * self._breaks or " " * self._space)
-            self._parts.append(text)
-            self._breaks, self._space = 0, False
+        if not text:
+            return
+        margin = self._margins[-1]
+        breaks = self._empty_boxes[0].breaks if self._empty_boxes else self._breaks
+        if self._parts and breaks:
+            self._parts.append(f"\n{margin.rstrip()}" * (breaks - 1) + f"\n{margin}")
+        elif self._parts and self._space:
+            self._parts.append(" ")
+        for box in self._empty_boxes:
+            margin += box.others * (len(margin) < MAX_MARGIN)
+            self._margins.append(margin)
+            self._parts.append(box.first)
+        self._parts.append(text)
+        self._breaks, self._space, self._empty_boxes = 0, False, []
 
     def write_collapsed(self, text: str) -> None:
         if "  " in text or not text.isprintable():
@@ -129,6 +176,7 @@ class _Flow:
         self._space |= text.endswith(" ")
 
     def write_lines(self, lines: Iterable[str]) -> None:
+        self.is_rigid = True
         for number, line in enumerate(lines):
             self._breaks += number > 0
             self.write(line)
@@ -136,155 +184,119 @@ class _Flow:
     def new_line(self) -> None:
         self._breaks += 1
 
-    def set_off(self, breaks: int) -> None:
-        self._breaks = max(self._breaks, breaks)
+    def set_off(self, breaks: int, space: bool) -> None:
+        self._breaks, self._space = max(self._breaks, breaks), self._space or space
 
-    def lines(self) -> list[str]:
-        return "".join(self._parts).replace("\xa0", " ").split("\n") if self._parts else []
+    def open_box(self, first: str, others: str) -> None:
+        self._empty_boxes.append(_Box(first, others, self._breaks))
+
+    def close_box(self) -> None:
+        """Breaks at the start and end of a box are dropped, and an empty box leaves no trace."""
+        if self._empty_boxes:
+            self._breaks = self._empty_boxes.pop().breaks
+        else:
+            self._breaks = 0
+            self._margins.pop()
+
+    def text(self) -> str:
+        return "".join(self._parts).replace("\xa0", " ")
 
 
 class _Layout:
     def __init__(self, styles: Styles):
-        self._styles = styles
-
-    def lines(self, content: Iterable[Element | str], inherited: _Inherited) -> list[str]:
-        flow = _Flow()
-        self._write(content, inherited, flow)
-        return flow.lines()
-
-    def _write(
-        self,
-        content: Iterable[Element | str],
-        inherited: _Inherited,
-        flow: _Flow,
-        numbering: _Numbering | None = None,
-    ) -> None:
-        """Write siblings to ``flow``; without a ``numbering``, list items get bullets."""
+        self._styles, self._has_rules = styles, bool(styles)
+
+    def write(self, content: Iterable[Element | str], inherited: _Inherited) -> _Work:
+        flow = inherited.flow
         for child in content:
             if isinstance(child, str):
                 if inherited.visible and inherited.preformatted:
                     flow.write_lines(_LINE_END.split(child))
                 elif inherited.visible:
                     flow.write_collapsed(child)
-            elif shown := self._shown(child, inherited):
-                marker = numbering.marker(child) if numbering and child.tag == "li" else "- "
-                own, breaks = shown
-                flow.set_off(breaks)
-                self._write_element(child, own, flow, marker)
-                flow.set_off(breaks)
-
-    def _write_element(self, element: Element, own: _Inherited, flow: _Flow, marker: str) -> None:
-        tag, content = element.tag, element.children
+                continue
+            tag, attributes = child.tag, child.attributes
+            if tag in _UNSEEN or (tag == "dialog" and "open" not in attributes):
+                continue
+            is_styled = self._has_rules or "style" in attributes or "hidden" in attributes
+            style = self._styles.enter(child) if is_styled else {}
+            if style.get("display") != "none":
+                own, breaks = _styled(tag, style, inherited)
+                flow.set_off(breaks, tag in _SET_APART)
+                yield from self._write_element(child, own)
+                flow.set_off(breaks, tag in _SET_APART)
+            if is_styled:
+                self._styles.leave()
+
+    def _write_element(self, element: Element, own: _Inherited) -> _Work:
+        tag, content, flow = element.tag, element.children, own.flow
         if tag == "br":
             flow.new_line()
+        elif tag == "input":
+            yield self.write([_field_text(element)], own)
         elif tag == "table":
-            flow.write_lines(self._table(element, own))
+            table = None if element.is_frame else _Table()
+            parts = sorted(_elements(element), key=lambda part: _ORDER_IN_TABLE.get(part.tag, 0))
+            yield self.write(parts, own._replace(table=table))
+            flow.write_lines(table_lines(table.rows) if table else ())
+        elif tag in TABLE_PARTS and own.table:
+            yield from self._write_table_part(element, own, own.table)
         elif tag == "li":
-            lines = self.lines(content, own._replace(in_list=True))
-            flow.write_lines(_indented(lines, marker, " " * len(marker)))
+            marker = own.numbering.marker(element) if own.numbering else "- "
+            flow.open_box(marker, " " * len(marker))
+            yield self.write(content, own._replace(in_list=True))
+            flow.close_box()
         elif tag in _INDENTS:
-            flow.write_lines(_indented(self.lines(content, own), _INDENTS[tag], _INDENTS[tag]))
+            flow.open_box(_INDENTS[tag], _INDENTS[tag])
+            yield self.write(content, own)
+            flow.close_box()
+        elif tag in _LISTS:
+            numbering = _Numbering(element) if tag == "ol" else None
+            yield self.write(content, own._replace(numbering=numbering))
         elif tag == "details" and "open" not in element.attributes:
             summaries = [child for child in _elements(element) if child.tag == "summary"]
-            self._write(summaries[:1], own, flow)
-        elif tag in _PREFORMATTED:
-            flow.write_lines(self.lines(content, own))
+            yield self.write(summaries[:1], own)
         else:
-            self._write(content, own, flow, _Numbering(element) if tag == "ol" else None)
-
-    def _shown(self, element: Element, inherited: _Inherited) -> tuple[_Inherited, int] | None:
-        """What an element passes on and the line breaks around it; None if it is not displayed."""
-        tag, attributes = element.tag, element.attributes
-        if tag in _UNSEEN or (tag == "dialog" and "open" not in attributes):
-            return None
-        nested_list = tag in _LISTS and inherited.in_list
-        breaks = 2 if tag in _PARAGRAPHS and not nested_list else int(tag in _LINES)
-        own = inherited._replace(preformatted=True) if tag in _PREFORMATTED else inherited
-        if not (self._styles or "style" in attributes or "hidden" in attributes):
-            return own, breaks
-
-        style, begun = self._styles.cascade(element, own.begun)
-        if begun != own.begun:
-            own = own._replace(begun=begun)
-        if style.get("visibility") in ("visible", "hidden", "collapse"):
-            own = own._replace(visible=style["visibility"] == "visible")
-        if "white-space" in style:
-            own = own._replace(preformatted=style["white-space"].startswith("pre"))
-        if display := style.get("display"):
-            breaks = 0 if display.startswith("inline") and tag != "li" else max(breaks, 1)
-        return None if display == "none" else (own, breaks)
-
-    def _table(self, table: Element, inherited: _Inherited) -> list[str]:
-        others, rows, free_from = [], [], {}
-        for part, own in self._table_parts(table, inherited):
-            if part.tag != "tr":
-                others += self.lines([part], own)
-                continue
-            cells, column = [], 0
-            for cell in _elements(part):
-                if shown := self._shown(cell, own):
-                    while free_from.get(column, 0) > len(rows):
-                        column += 1
-                    span = min(max(_integer(cell, "colspan", 1), 1), MAX_ALIGNED_WIDTH)
-                    last_row = len(rows) + _integer(cell, "rowspan", 1)
-                    free_from |= dict.fromkeys(range(column, column + span), last_row)
-                    cells.append(_Cell(column, span, self.lines(cell.children, shown[0])))
-                    column += span
-            rows.append([cell for cell in cells if cell.lines])
-        return [*others, *_aligned(rows)]
-
-    def _table_parts(
-        self, parent: Element, inherited: _Inherited
-    ) -> Iterator[tuple[Element, _Inherited]]:
-        """The displayed rows and captions, with the head's rows first and the foot's last."""
-        order = {"thead": -1, "tfoot": 1}
-        for part in sorted(_elements(parent), key=lambda part: order.get(part.tag, 0)):
-            if (shown := self._shown(part, inherited)) and part.tag in ROW_GROUPS:
-                yield from self._table_parts(part, shown[0])
-            elif shown:
-                yield part, shown[0]
-
-
-def _aligned(rows: list[list[_Cell]]) -> Iterator[str]:
-    """The lines of a table's rows. Columns in which no text begins take no room."""
-    cells = [cell for row in rows for cell in row]
-    widths = dict.fromkeys(sorted({cell.column for cell in cells}), 0)
-
-    def room(first: int, end: int) -> int:
-        spanned = [widths[column] for column in range(first, end) if column in widths]
-        return sum(spanned) + len(CELL_SEPARATOR) * (len(spanned) - 1)
-
-    for cell in sorted(cells, key=lambda cell: cell.span):
-        fitting = [width for width in map(_width, cell.lines) if width <= MAX_ALIGNED_WIDTH]
-        lacking = max(fitting, default=0) - room(cell.column, cell.column + cell.span)
-        widths[cell.column] += max(lacking, 0)
-
-    for row in filter(None, rows):
-        slots, end = [], 0
-        for cell in row:
-            slots += [([], widths[empty]) for empty in range(end, cell.column) if empty in widths]
-            end = cell.column + cell.span
-            slots.append((cell.lines, room(cell.column, end)))
-        for number in range(max(len(cell.lines) for cell in row)):
-            while len(slots[-1][0]) <= number:
-                slots.pop()
-            texts = ((lines[number] if number < len(lines) else "", size) for lines, size in slots)
-            padded = (text + " " * (size - _width(text)) for text, size in texts)
-            yield CELL_SEPARATOR.join(padded).rstrip(" ")
-
-
-def _width(text: str) -> int:
-    """The columns that a text takes in a fixed-width font."""
-    if text.isascii():
-        return len(text)
-    spacing = (character for character in text if not unicodedata.combining(character))
-    return sum(1 + (unicodedata.east_asian_width(character) in "WF") for character in spacing)
-
-
-def _indented(lines: list[str], first: str, others: str) -> Iterator[str]:
-    for number, line in enumerate(lines):
-        prefix = others if number else first
-        yield prefix + line if line else prefix.rstrip()
+            yield self.write(content, own)
+
+    def _write_table_part(self, part: Element, own: _Inherited, table: _Table) -> _Work:
+        """Collect a cell in its row. A caption goes straight to the flow, and so comes first."""
+        if part.tag in CELLS:
+            flow, rows = _Flow(), _integer(part, "rowspan", 1)
+            span = table.grid.place(max(_integer(part, "colspan", 1), 1), 1 if rows < 0 else rows)
+            yield self.write(part.children, own._replace(flow=flow))
+            if text := flow.text():
+                table.rows[-1].append(Cell(*span, text.split("\n"), flow.is_rigid))
+        elif part.tag in ROW_GROUPS:
+            table.grid = Grid()
+            yield self.write(part.children, own)
+            table.grid = Grid()
+        else:
+            if part.tag == "tr":
+                table.rows.append([])
+                table.grid.next_row()
+            yield self.write(part.children, own)
+
+
+def _styled(tag: str, style: dict[str, str], inherited: _Inherited) -> tuple[_Inherited, int]:
+    """What a displayed element passes on, and the line breaks around it."""
+    nested_list = tag in _LISTS and inherited.in_list
+    breaks = 2 if tag in _PARAGRAPHS and not nested_list else int(tag in _LINES)
+    own = inherited._replace(preformatted=True) if tag in _PREFORMATTED else inherited
+    if style.get("visibility") in ("visible", "hidden", "collapse"):
+        own = own._replace(visible=style["visibility"] == "visible")
+    if "white-space" in style:
+        own = own._replace(preformatted=style["white-space"].startswith("pre"))
+    if display := style.get("display"):
+        breaks = 0 if display.startswith("inline") and tag != "li" else max(breaks, 1)
+    return own, breaks
+
+
+def _field_text(field: Element) -> str:
+    attributes = field.attributes
+    kind = attributes.get("type", "").lower()
+    shown = attributes.get("value") or _BUTTON_LABELS.get(kind) or attributes.get("placeholder", "")
+    return "" if kind in _INPUTS_WITHOUT_TEXT else decoded(shown)
 
 
 def _elements(parent: Element) -> list[Element]:

@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 import re
-from collections import Counter
+from collections import defaultdict
 from collections.abc import Set
 from dataclasses import dataclass, field
 from html import unescape
 
-# As in browsers, elements that would nest deeper than this become siblings.
-MAX_DEPTH = 200
+# A table with so many levels of tables inside it holds no data, but frames the page.
+FRAME_LEVELS = 3
 
 
 def tags(names: str) -> frozenset[str]:
@@ -27,7 +27,7 @@ CELLS = tags("td th")
 ROW_GROUPS = tags("thead tbody tfoot")
 TABLE_PARTS = CELLS | ROW_GROUPS | tags("tr caption colgroup col")
 _VOID = tags("area base br col embed hr img input link meta param source track wbr")
-_RAW_TEXT = tags("script style xmp iframe noembed noframes noscript title textarea")
+_RAW_TEXT = tags("script style xmp iframe noembed noframes title textarea")
 _FOREIGN = tags("svg math")
 _STYLING = {"class", "hidden", "id", "style"}
 # These are implied around everything else. What belongs in the head is unseen wherever it stands.
@@ -67,6 +67,7 @@ class Element:
     tag: str
     attributes: dict[str, str] = field(default_factory=dict)
     children: list[Element | str] = field(default_factory=list)
+    is_frame: bool = False
 
 
 @dataclass(slots=True)
@@ -77,11 +78,11 @@ class Page:
 
 
 def parse_page(html: str) -> Page:
-    """The tree of any string, however broken its markup is."""
+    """The tree of any string, however broken or deep its markup is, in linear time."""
     builder, position = _TreeBuilder(), 0
     while markup := _MARKUP.search(html, position):
         if markup.start() > position:
-            builder.text(_decoded(html[position : markup.start()]))
+            builder.text(decoded(html[position : markup.start()]))
         position = markup.end()
         closing, tag, rest = markup.groups()
         if closing:
@@ -89,13 +90,13 @@ def parse_page(html: str) -> Page:
         elif tag and builder.start(tag := tag.lower(), rest) and tag in _RAW_TEXT:
             content = html[position : _RAW_TEXT_ENDS[tag].search(html, position).start()]
             position += len(content)
-            builder.text(_decoded(content) if tag == "textarea" else content)
+            builder.text(decoded(content) if tag == "textarea" else content)
     if position < len(html):
-        builder.text(_decoded(html[position:]))
+        builder.text(decoded(html[position:]))
     return builder.page
 
 
-def _decoded(text: str) -> str:
+def decoded(text: str) -> str:
     return unescape(_OVERLONG_REFERENCE.sub("&#xFFFD;", text)) if "&" in text else text
 
 
@@ -109,7 +110,8 @@ class _TreeBuilder:
         body = Element("body")
         self.page = Page(Element("html", children=[body]), body, [])
         self._open = [body]
-        self._open_tags: Counter[str] = Counter()
+        # The depths at which each tag is open, so that no search walks the open elements.
+        self._depths: dict[str, list[int]] = defaultdict(list)
 
     def text(self, text: str) -> None:
         if not (self._open[-1].tag in _BETWEEN_CELLS and text.isspace()):
@@ -121,7 +123,7 @@ class _TreeBuilder:
             implied = self.page.root if tag == "html" else self.page.body
             for name, value in _attributes(rest).items():
                 implied.attributes.setdefault(name, value)
-        if tag in _SKELETON or (tag in TABLE_PARTS and not self._open_tags["table"]):
+        if tag in _SKELETON or (tag in TABLE_PARTS and not self._depths["table"]):
             return False
         if tag in TABLE_PARTS:
             self._prepare_table_for(tag)
@@ -129,25 +131,25 @@ class _TreeBuilder:
             self._close({"p"}, _SCOPE)
         if tag in _IMPLIED_ENDS:
             self._close(*_IMPLIED_ENDS[tag])
-        if len(self._open) > MAX_DEPTH:
-            self._close_from(MAX_DEPTH)
         if tag == "table" and self._open[-1].tag in _BETWEEN_CELLS:
             self.end("table")
         element = Element(tag, _attributes(rest))
-        if tag == "style" and not self._open_tags["template"]:
+        if tag == "style" and not self._depths["template"]:
             self.page.style_sheets.append(element)
         if tag in TABLE_PARTS:
             self._open[-1].children.append(element)
         else:
             self._insert(element)
-        if tag in _VOID or (rest.endswith("/") and (tag in _FOREIGN or self._within(_FOREIGN))):
+        if tag in _VOID or (rest.endswith("/") and (tag in _FOREIGN or self._innermost(_FOREIGN))):
             return False
+        if tag == "table" and len(self._depths[tag]) >= FRAME_LEVELS:
+            self._open[self._depths[tag][-FRAME_LEVELS]].is_frame = True
+        self._depths[tag].append(len(self._open))
         self._open.append(element)
-        self._open_tags[tag] += 1
         return True
 
     def end(self, tag: str) -> None:
-        if tag == "br" or (tag == "p" and not self._open_tags["p"]):
+        if tag == "br" or (tag == "p" and not self._depths["p"]):
             self.start(tag)
         if tag in TABLE_PARTS or tag == "table":
             self._close({tag}, _TABLE_SCOPE)
@@ -155,8 +157,8 @@ class _TreeBuilder:
             self._close(HEADINGS if tag in HEADINGS else {tag}, _SCOPE)
         elif (depth := self._find({tag}, _SCOPE)) is not None:
             # In <b><p>one</b> two, the paragraph goes on, unless the element could hide it.
-            blocks = [inner for inner in self._open[depth + 1 :] if inner.tag in BLOCKS]
-            if not blocks or _STYLING & self._open[depth].attributes.keys():
+            holds_block = depth < len(self._open) - 1 and self._innermost(BLOCKS) > depth
+            if not holds_block or _STYLING & self._open[depth].attributes.keys():
                 self._close_from(depth)
 
     def _prepare_table_for(self, tag: str) -> None:
@@ -175,17 +177,15 @@ class _TreeBuilder:
         else:
             self._open[-1].children.append(content)
 
-    def _within(self, wanted: Set[str]) -> bool:
-        return any(map(self._open_tags.get, wanted))
+    def _innermost(self, wanted: Set[str]) -> int:
+        """The depth of the innermost open element that is wanted, or 0."""
+        return max([depths[-1] for depths in map(self._depths.get, wanted) if depths] or [0])
 
     def _find(self, wanted: Set[str], scope: Set[str]) -> int | None:
         """The depth of the innermost open element that is wanted, if it is in scope."""
-        if self._within(wanted):
-            for depth in range(len(self._open) - 1, 0, -1):
-                if self._open[depth].tag in wanted:
-                    return depth
-                if self._open[depth].tag in scope:
-                    break
+        depth = self._innermost(wanted)
+        if depth and (depth == len(self._open) - 1 or depth >= self._innermost(scope)):
+            return depth
         return None
 
     def _close(self, wanted: Set[str], scope: Set[str]) -> None:
@@ -194,4 +194,4 @@ class _TreeBuilder:
 
     def _close_from(self, depth: int) -> None:
         while len(self._open) > depth:
-            self._open_tags[self._open.pop().tag] -= 1
+            self._depths[self._open.pop().tag].pop()

@@ -1,6 +1,8 @@
 """Rendering against layouts worked out by hand. The broken markup is made up for the tests."""
 
 import re
+import time
+from itertools import count, product
 
 import pytest
 from hypothesis import given, settings
@@ -23,7 +25,10 @@ LAYOUTS = {
     ),
     # Visibility
     "<!DOCTYPE html><head><title>t</title><style>p{}</style><script>'</p>'</script>seen": "seen",
-    "a<!-- <p>b --><template><p>c</template><noscript>d</noscript><svg><title/></svg>e": "ae",
+    "a<!-- <p>b --><template><p>c</template><noscript>d</noscript><svg><title/></svg>e": "ade",
+    "Name<input value='A &amp; B'><input placeholder=City><input type=PASSWORD value=x>"
+    "<input type=radio value=y><input type=submit><button>Go</button>": "Name A & B City Submit Go",
+    "a<svg><text>la<tspan>bel</tspan></text><text>two</text></svg>b": "a label two b",
     "<p hidden>a<p style='DISPLAY: none'>b<p>c<input type=hidden value=d><dialog>e</dialog>": "c",
     "<div style='visibility:hidden'>a<b style='visibility:visible'>b</b></div>": "b",
     "<style>.ad, #x, p.y{display:none} @media print{b{display:none}}</style>"
@@ -51,6 +56,11 @@ LAYOUTS = {
         "a | b   | c\n  | bbb\n  | d   | e\nf       | g"
     ),
     "<table>stray<tr><td>a<td><table><td>b<td>c</table></table>": "stray\n\na | b | c",
+    "<table><tbody><td rowspan=0>a<td>b<tr><td>c<tr><td>d<tbody><td>e<td>f": (
+        "a | b\n  | c\n  | d\ne | f"
+    ),
+    "<table><td>menu<td><table><td><table><td><table><td>a<td>b": "menu\n\na | b",
+    "<ol><font><li><table><td>a<td>b<tr><td>cc<td>d</table><li>e": "1. a  | b\n   cc | d\n2. e",
     # Broken markup
     "<b><p>one</b> two</p></div></td><td>three": "one two\n\nthree",
     "<h1>a<h2>b</h1>c<p><b>d<p>e<!-- never closed": "a\n\nb\n\nc\n\nd\n\ne",
@@ -113,8 +123,72 @@ def test_very_deep_pages_are_rendered_whole(opening):
     assert render(f"{opening} word " * 3_000).count("word") == 3_000
 
 
-def test_one_long_cell_does_not_pad_the_other_rows():
-    assert render(f"<table><td>{'x' * 999}<td>a<tr><td>y<td>b").splitlines()[1] == "y | b"
+@pytest.mark.parametrize("opening", ["<font size=2>", "<div>", "<span><b></i>"])
+def test_pages_render_alike_after_thousands_of_unclosed_tags(opening):
+    parts = ["<div hidden><p>unseen</p></div>", *(html for html in LAYOUTS if "<ol" in html)]
+    parts += [html for html in LAYOUTS if "<table>" in html or "<style>." in html]
+    for html in parts:
+        assert render(opening * 5_000 + html) == render(html)
+
+
+SPANS = st.tuples(st.sampled_from([1, 1, 2, 3, 100]), st.sampled_from([1, 1, 1, 0, 2, 3]))
+
+
+@settings(max_examples=400, deadline=None, database=None, derandomize=True)
+@given(st.lists(st.lists(SPANS, max_size=5), max_size=7))
+def test_cells_stand_where_a_plain_grid_puts_them(rows):
+    taken, columns, html = set(), {}, "<table>"
+    for number, row in enumerate(rows):
+        html, end = f"{html}<tr>", 0
+        for wide, high in row:
+            start = next(column for column in count(end) if (number, column) not in taken)
+            end, text = start + wide, f"w{len(columns)}" + "x" * (len(html) % 7)
+            taken.update(product(range(number, number + (high or len(rows))), range(start, end)))
+            html += f"<td colspan={wide} rowspan={high}>{text}"
+            columns[text] = start, end
+
+    lines = [list(re.finditer(r"\w+", line)) for line in render(html).splitlines()]
+    assert list(map(len, lines)) == [len(row) for row in rows if row]
+    placed = {word[0]: word.span() for line in lines for word in line}
+    assert list(placed) == list(columns)
+    for ours, theirs in product(columns, repeat=2):
+        assert (columns[ours][0] < columns[theirs][0]) == (placed[ours][0] < placed[theirs][0])
+        assert columns[ours][1] > columns[theirs][0] or placed[ours][1] + 3 <= placed[theirs][0]
+
+
+def test_a_wide_span_and_wide_cells_stay_aligned():
+    spanned = render(f"<table><td colspan=100>a<td>end<tr>{'<td>b' * 100}<td>end").splitlines()
+    assert [line.index("end") for line in spanned] == [400, 400]
+
+    wrapped = render(f"<table><td>{'word ' * 40}<td>a<tr><td>y<td>b").splitlines()
+    full, rest = " ".join(["word"] * 16), " ".join(["word"] * 8)
+    assert wrapped == [f"{full} | a", full, rest, f"{'y':79} | b"]
+
+
+@pytest.mark.parametrize(
+    "html",
+    [
+        "<table>" + "<tr><td rowspan=9999>word" * 4_000,
+        f"<table><td>{'x' * 9_999}<td>a" + "<tr><td>y<td>word" * 4_000,
+        "<table><td>word<td>" * 4_000,
+    ],
+    ids=["row spans", "one long word", "nested"],
+)
+def test_no_table_is_padded_out_of_proportion(html):
+    text = render(html)
+    assert len(text) < len(html) and text.count("word") == 4_000
+
+
+@pytest.mark.parametrize("selector", ["div .c{n}", ".c{n} b", ".all.c{n}", "div > .c{n} > *"])
+def test_many_rules_take_time_in_proportion(selector):
+    def seconds(size: int) -> float:
+        rules = "".join(f"{selector.format(n=n)}{{display:none}}" for n in range(1, size))
+        body = "".join(f"<div><p class='all c{n}'><b>w{n}</b></div>" for n in range(size))
+        started = time.process_time()
+        assert render(f"<style>{rules}</style>{body}") == "w0"
+        return time.process_time() - started
+
+    assert seconds(8_000) < 4 * 16 * seconds(500)
 
 
 def test_every_row_gets_its_text_in_place_of_an_older_one(spark):
