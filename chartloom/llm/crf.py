@@ -7,7 +7,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from chartloom.llm.words import cut_runs, in_lockstep
+from chartloom.llm.words import bounds_of, cut_runs, in_lockstep, ranges
 
 _LEARNING_RATE = 0.1
 
@@ -40,7 +40,7 @@ class ChainModel:
 
         ``potentials`` has a row for each place, and ``bounds`` cuts the places into chains.
         """
-        moves = np.exp(self.transitions).astype(np.float32)
+        moves = np.exp(self.transitions).astype(potentials.dtype)
         ones = np.ones((len(moves), 1), np.float32)
         steps, forward = in_lockstep(bounds), []
         for places in steps:
@@ -59,20 +59,48 @@ class ChainModel:
             ahead = local * backward
         return posteriors, expected * moves
 
-    def posteriors(self, potentials: np.ndarray, bounds: np.ndarray, context: int) -> np.ndarray:
-        """The posterior of each label at each place, given ``context`` places or more on each side.
+    def posteriors(self, potentials: np.ndarray, bounds: np.ndarray, section: int) -> np.ndarray:
+        """The exact posterior of each label at each place, in steps bounded by ``section``.
 
-        However long the chains are, their sections of that length all advance together: once each
-        alone, and once more with what their neighbours believe at the seams.
+        However long the chains are, their sections of that length all advance together. A scan over
+        the sections' transfer matrices tells each what the whole rest of its chain says.
         """
-        cuts = cut_runs(bounds, context)
-        seams, moves = np.setdiff1d(cuts, bounds), np.exp(self.transitions)
-        before, after = self.forward_backward(potentials, cuts)[0][np.array([seams - 1, seams])]
+        cuts, moves = cut_runs(bounds, section), np.exp(self.transitions)
+        per_chain = -(-np.diff(bounds) // section)
+        linked = np.flatnonzero(np.repeat(per_chain > 1, per_chain))
+        starts, lengths = cuts[linked], np.diff(cuts)[linked]
+        transfers = self._transfers(potentials[ranges(starts, lengths)], bounds_of(lengths))
+
+        # What reaches each section's first place from before, and its last place from behind.
+        before, behind = np.ones((2, len(linked), len(moves)))
+        later_sections = in_lockstep(bounds_of(per_chain[per_chain > 1]))[1:]
+        for own in later_sections:
+            left = np.einsum("si,sij->sj", before[own - 1], transfers[own - 1])
+            before[own] = _normalised(left @ moves)
+        for own in reversed(later_sections):
+            right = np.einsum("sij,sj->si", transfers[own], behind[own])
+            behind[own - 1] = _normalised(right @ moves.T)
+
         joined = potentials.copy()
-        joined[seams] *= before @ moves
-        joined[seams - 1] *= after @ moves.T
+        joined[starts] *= before
+        joined[starts + lengths - 1] *= behind
         return self.forward_backward(joined, cuts)[0]
 
+    def _transfers(self, potentials: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        """For each section, the weight of all paths by first and last label, up to a factor."""
+        moves, labels = np.exp(self.transitions), len(self.transitions)
+        # Lockstep takes the longest first, so the sections that go on are always the first here.
+        order = np.argsort(-np.diff(bounds), kind="stable")
+        transfers = np.eye(labels) * potentials[bounds[order], None, :]
+        for places in in_lockstep(bounds)[1:]:
+            moved = np.tensordot(transfers[: len(places)], moves, 1) * potentials[places, None, :]
+            transfers[: len(places)] = moved / moved.sum(axis=(1, 2), keepdims=True)
+        return transfers[np.argsort(order)]
+
+
+def _normalised(rows: np.ndarray) -> np.ndarray:
+    return rows / rows.sum(axis=1, keepdims=True)
+
 
 def fit_chain_model(
     features: Features,

@@ -3,6 +3,9 @@
 A word's features are its affixes, its character n-grams and its entry in a lexicon. Only documents
 carry labels, so the model learns to switch on chains that are spliced together from stretches of
 differently labelled documents. Applying it takes one pass over the texts and no shuffle.
+
+A CRF only chooses among the languages that it knows. Whether a text is in any of them shows in how
+many of its letter trigrams the chosen language is known to have.
 """
 
 from __future__ import annotations
@@ -12,7 +15,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chartloom.llm.batches import Columns, readable, with_text_columns
@@ -33,7 +36,7 @@ from chartloom.llm.words import (
 UNDETERMINED = "und"
 MAX_TRAINING_PASSAGES = 1_000
 PASSAGE_CHARS = 240
-# Training chains have so many words, and a word is labelled given as many on each side, or more.
+# Training chains have so many words, and so have the sections in which long texts advance.
 CHAIN_WORDS = 128
 
 _NGRAM_SIZES = (1, 2, 3)
@@ -43,11 +46,76 @@ _MEAN_STRETCH_WORDS = 12
 _MIN_LEXICON_COUNT = 2
 
 
+@dataclass(frozen=True)
+class Spelling:
+    """Which ``trigrams`` each language ``has``, and the share of a new text's that those cover.
+
+    That share is the Good-Turing estimate, so scripts with thousands of letters are judged fairly.
+    """
+
+    trigrams: pa.Array
+    has: np.ndarray
+    coverage: np.ndarray
+
+    @classmethod
+    def fit(cls, words: Words, labels: np.ndarray, n_labels: int) -> Spelling:
+        owners, trigrams = _trigrams(words.distinct)
+        encoded = trigrams.dictionary_encode()
+        uses = np.zeros((len(words.distinct), n_labels))
+        np.add.at(uses, (words.codes, labels), 1)
+        # The last row stands for all trigrams that no language has.
+        counts = np.zeros((len(encoded.dictionary) + 1, n_labels))
+        np.add.at(counts, encoded.indices.to_numpy(), uses[owners])
+        coverage = counts.sum(axis=0, where=counts > 1) / np.maximum(counts.sum(axis=0), 1)
+        return cls(encoded.dictionary, np.ascontiguousarray(counts.T > 0), coverage)
+
+    def familiarity(self, words: Words, labels: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        """Each text's known share of trigrams in its language, as a part of the usual, up to 1."""
+        owners, trigrams = _trigrams(words.distinct)
+        places = pc.index_in(trigrams, self.trigrams).fill_null(-1).to_numpy()
+        known = np.array([np.bincount(owners, has[places]) for has in self.has])
+        found = words.sum_by_text(weights * known[labels[words.owners], words.codes])
+        letters = words.sum_by_text(weights * np.bincount(owners)[words.codes])
+        usual = letters * self.coverage[labels]
+        return np.divide(found, usual, out=np.ones(len(usual)), where=usual > found)
+
+
 @dataclass(frozen=True)
 class LanguageModel:
     languages: list[str]
     lexicon: pa.Array
     chain: ChainModel
+    spelling: Spelling
+
+    @classmethod
+    def fit(cls, passages: pa.Array, languages: pa.Array) -> LanguageModel:
+        encoded, words = languages.dictionary_encode(), _words(passages)
+        names = encoded.dictionary.to_pylist() or [UNDETERMINED]
+        labels = encoded.indices.to_numpy()[words.owners]
+        counts = np.bincount(words.codes, minlength=len(words.distinct))
+        lexicon = words.distinct.filter(counts >= _MIN_LEXICON_COUNT)
+
+        order = _code_switched(words)
+        chain = fit_chain_model(
+            _features(words.distinct, lexicon),
+            rows=words.codes[order],
+            labels=labels[order],
+            bounds=cut_runs(np.array([0, len(order)]), CHAIN_WORDS),
+            shape=(len(names), 2**_HASH_BITS + len(lexicon) + 1),
+        )
+        return cls(names, lexicon, chain, Spelling.fit(words, labels, len(names)))
+
+    def identify(self, texts: pa.Array) -> Columns:
+        words, posteriors = self.posteriors(texts)
+        expected = np.array([words.sum_by_text(chances) for chances in posteriors.T])
+        best = expected.argmax(axis=0)
+        belonging = posteriors[np.arange(len(posteriors)), best[words.owners]]
+        counted = expected.max(axis=0) * self.spelling.familiarity(words, best, belonging)
+        names = np.array([*self.languages, UNDETERMINED], object)
+        return {
+            "lang_pred": names[np.where(words.counts > 0, best, -1)],
+            "score": (counted / np.maximum(words.counts, 1)).clip(0, 1),
+        }
 
     def posteriors(self, texts: pa.Array) -> tuple[Words, np.ndarray]:
         """The words of the texts, and for each word the probability of each language."""
@@ -62,56 +130,43 @@ def fit_languages(
     max_passages: int = MAX_TRAINING_PASSAGES,
     passage_chars: int = PASSAGE_CHARS,
 ) -> LanguageModel:
-    """Learn the values of ``lang`` from at most ``max_passages`` documents of each.
+    """Learn the values of ``lang`` from at most ``max_passages`` labelled passages of each.
 
-    Each gives one passage of ``passage_chars`` characters from anywhere in its text. Rows without a
-    lang or without a letter are ignored. If that leaves none, the only language is ``und``.
+    Whole texts are split into passages of ``passage_chars`` characters and the rest of a word. The
+    documents of a language give theirs in turn, so a few long ones teach as much as many short.
+    Rows without a lang or a letter are ignored. If that leaves none, the only language is ``und``.
     """
-    text = readable("text")
-    start = F.pmod(F.xxhash64(text, F.lit(1)), F.greatest(F.length(text) - passage_chars, F.lit(1)))
     labelled = documents.select(F.col("lang").cast("string"), "text").where(
         F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")
     )
+    passage = F.lit(rf"(?s).{{1,{passage_chars}}}+\S{{0,{passage_chars}}}+")
+    passages = F.array_distinct(F.regexp_extract_all(readable("text"), passage, 0))
+    drawn = F.transform(passages, lambda text: F.struct(F.xxhash64(text), text.alias("text")))
+    place = F.row_number().over(Window.partitionBy("lang").orderBy("turn", "passage"))
     sample = (
         bounded_sample(labelled, max_passages, F.xxhash64("text"), per="lang")
-        .select("lang", F.substring(text, start.cast("int") + 1, passage_chars).alias("passage"))
+        .select("lang", F.posexplode(F.sort_array(drawn)).alias("turn", "passage"))
+        .withColumn("place", place)
+        .where(F.col("place") <= max_passages)
+        .select("passage.text", "lang")
         .toArrow()
-        .sort_by([("lang", "ascending"), ("passage", "ascending")])
+        .sort_by([("lang", "ascending"), ("text", "ascending")])
     )
-    languages = sample["lang"].combine_chunks().dictionary_encode()
-    words = _words(sample["passage"].combine_chunks())
-    counts = np.bincount(words.codes, minlength=len(words.distinct))
-    lexicon = words.distinct.filter(counts >= _MIN_LEXICON_COUNT)
-
-    order = _code_switched(words)
-    chain = fit_chain_model(
-        _features(words.distinct, lexicon),
-        rows=words.codes[order],
-        labels=languages.indices.to_numpy()[words.owners[order]],
-        bounds=cut_runs(np.array([0, len(order)]), CHAIN_WORDS),
-        shape=(max(len(languages.dictionary), 1), 2**_HASH_BITS + len(lexicon) + 1),
-    )
-    return LanguageModel(languages.dictionary.to_pylist() or [UNDETERMINED], lexicon, chain)
+    return LanguageModel.fit(*(column.combine_chunks() for column in sample.columns))
 
 
 def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
     """Add ``lang_pred``, the language with the most expected words, and ``score``, their share.
 
-    Of tied languages the first by name wins. A text that is null or has no letter gets ``und`` and
-    0. Every row is kept, and columns that have the names of the new ones are replaced.
+    Words count less as far as their spelling is foreign to that language, so a text in none of the
+    learned languages scores near 0. Of tied languages the first by name wins. A text that is null
+    or has no letter gets ``und`` and 0. Every row is kept, repeated or not, so no rows give none.
+    Columns that have the names of the new ones are replaced. A text of any length is labelled
+    whole in one task, in time and room that grow in proportion.
     """
     shared = documents.sparkSession.sparkContext.broadcast(model)
-
-    def identify(texts: pa.Array) -> Columns:
-        words, posteriors = shared.value.posteriors(texts)
-        expected = np.array([words.sum_by_text(chances) for chances in posteriors.T])
-        names = np.array([*shared.value.languages, UNDETERMINED], object)
-        return {
-            "lang_pred": names[np.where(words.counts > 0, expected.argmax(axis=0), -1)],
-            "score": (expected.max(axis=0) / np.maximum(words.counts, 1)).clip(0, 1),
-        }
-
-    return with_text_columns(documents, identify, "lang_pred string, score double")
+    schema = "lang_pred string, score double"
+    return with_text_columns(documents, lambda texts: shared.value.identify(texts), schema)
 
 
 def label_words(documents: DataFrame, model: LanguageModel) -> DataFrame:
@@ -145,6 +200,15 @@ def _words(texts: pa.Array) -> Words:
     return Words(words.distinct, words.codes[kept], np.searchsorted(kept, words.bounds))
 
 
+def _trigrams(words: pa.Array) -> tuple[np.ndarray, pa.Array]:
+    """For each letter, its word, and one number for it and its neighbours; an edge counts as 0."""
+    points, bounds = code_points(words)
+    letters = points.astype(np.int64)
+    before, after = np.roll(letters, 1), np.roll(letters, -1)
+    before[bounds[:-1]] = after[bounds[1:] - 1] = 0
+    return owners_of(bounds), pa.array(before << 42 | letters << 21 | after)
+
+
 def _features(words: pa.Array, lexicon: pa.Array) -> Features:
     points, bounds = code_points(words)
     letters, owners, lengths = mix(points.astype(np.uint64)), owners_of(bounds), np.diff(bounds)

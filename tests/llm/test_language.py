@@ -1,8 +1,10 @@
 """Forward-backward against all label sequences, and the fitted model on held-out texts."""
 
 from itertools import pairwise, product
+from random import Random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from chartloom.llm.crf import ChainModel
@@ -33,12 +35,32 @@ def test_posteriors_are_those_of_summing_over_all_label_sequences():
     assert np.allclose(found[0], posteriors, atol=1e-5) and np.allclose(found[1], moves, atol=1e-5)
 
 
-def test_long_chains_in_sections_get_the_posteriors_of_the_whole_chains():
-    random, bounds = np.random.default_rng(12), np.array([0, 0, 128, 257, 257, 1_000])
-    potentials = random.random((1_000, 3), np.float32) ** 4
-    chain = ChainModel(np.empty((3, 0)), 3 * np.eye(3) + random.normal(size=(3, 3)))
+@pytest.mark.parametrize(("section", "stickiness", "evidence"), [(128, 3, 4), (3, 12, 0.05)])
+def test_long_chains_in_sections_get_the_posteriors_of_the_whole_chains(
+    section, stickiness, evidence
+):
+    random, bounds = np.random.default_rng(12), np.array([0, 0, 128, 257, 257, 259, 1_000])
+    potentials = random.random((1_000, 3)) ** evidence
+    chain = ChainModel(np.empty((3, 0)), stickiness * np.eye(3) + random.normal(size=(3, 3)))
     whole = chain.forward_backward(potentials, bounds)[0]
-    assert np.allclose(chain.posteriors(potentials, bounds, 128), whole, atol=1e-4)
+    assert np.allclose(chain.posteriors(potentials, bounds, section), whole, rtol=0, atol=1e-12)
+
+
+def test_a_language_is_learned_from_two_long_documents(spark):
+    rows = [(n, prose(n, lang=lang), lang) for n in range(450) for lang in ("aa", "bb")]
+    rows += [(n, prose(n, 2_800, "cc"), "cc") for n in range(2)]
+    model = fit_languages(frame(spark, "documents", rows))
+    found = model.identify(pa.array([prose(f"new {n}", 20, "cc") for n in range(200)]))
+    assert set(found["lang_pred"]) == {"cc"} and found["score"].min() > 0.8
+
+
+@pytest.mark.parametrize(("first", "last"), ["ая", "가힣", "az"])
+def test_texts_in_no_learned_language_score_low(model, first, last):
+    random, letters = Random(3), list(map(chr, range(ord(first), ord(last) + 1)))
+    words = ["".join(random.choices(letters, k=random.randint(2, 9))) for _ in range(3_000)]
+    unknown = model.identify(pa.array([" ".join(words[n::100]) for n in range(100)]))
+    known = model.identify(pa.array([prose(f"new {n}", 30, "bb") for n in range(100)]))
+    assert unknown["score"].max() < 0.2 and known["score"].min() > 0.9
 
 
 def test_words_of_code_switched_text_get_their_own_language(spark, model):
