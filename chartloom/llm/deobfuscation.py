@@ -3,6 +3,9 @@
 The writer is taken for a noisy channel. Each written character offers a few readings, each at a
 cost, which makes a lattice; the Viterbi algorithm finds the path through it that the channel and a
 character language model together find likeliest. Only distinct tokens with a choice are decoded.
+
+A spaced-out passage is one token, however long. Each gap in it reads as a word boundary or as
+nothing: cheaply as a boundary where it is wider than the others, and as nothing where it is not.
 """
 
 from __future__ import annotations
@@ -25,12 +28,13 @@ from chartloom.llm.words import (
     Words,
     bounds_of,
     code_points,
-    cut_runs,
     in_lockstep,
     lists,
     owners_of,
-    split,
+    ranges,
+    split_bytes,
     strings,
+    utf8,
 )
 
 # The letters that a digit or symbol stands for in leetspeak.
@@ -46,6 +50,10 @@ STRETCHING_COST = -math.log(0.5)
 # A symbol or a space between letters is mostly meant to be read over.
 INNER_BREAK_COST = -math.log(0.005)
 OUTER_SYMBOL_COST = -math.log(0.02)
+# Where gaps differ in width, reading one against its width costs this.
+MISREAD_GAP_COST = -math.log(0.0005)
+# Evenly spaced letters are taken for one word up to this number; beyond, no reading is favoured.
+MAX_SPACED_WORD = 14
 
 # The language model is a dense table over four symbols of five bits: 0 for a word boundary, 1 to
 # 26 for a to z, and five classes for all other letters.
@@ -54,9 +62,10 @@ _BITS = 5
 _SYMBOLS = 1 << _BITS
 _STATES = _SYMBOLS ** (ORDER - 1)
 
-# A longer token is decoded in consecutive lattices of so many characters.
-_LATTICE_CHARS = 64
+# Lattices of up to so many characters advance together as arrays, and longer ones each alone.
+_LOCKSTEP_CHARS = 64
 _DROPPED = 0x110000
+_NARROW_GAP, _WIDE_GAP = " ", "\t"
 _EDGE_MARKS = ".,;:?!\"'()"
 
 
@@ -87,22 +96,53 @@ class CharacterModel:
         has_choice = _has_choice(encoded.dictionary)
         decoded = self._decode(encoded.dictionary.filter(has_choice))
         restored = pc.replace_with_mask(encoded.dictionary, has_choice, decoded)
+        restored = pc.replace_substring(restored, _WIDE_GAP, " ")
         return pc.binary_join(lists(restored.take(encoded.indices), bounds), " ")
 
     def _decode(self, tokens: pa.Array) -> pa.Array:
         points, bounds = code_points(tokens)
         readings, costs = lattice(points, bounds)
-        chosen = self.viterbi(readings, costs, cut_runs(bounds, _LATTICE_CHARS))
+        chosen = self.viterbi(readings, costs, bounds)
         read = readings[np.arange(len(points)), chosen]
         sizes = np.searchsorted([0, 0x80, 0x800, 0x10000], read, side="right") * (read != _DROPPED)
         data = read[read != _DROPPED].astype("<u4").tobytes().decode("utf-32-le").encode()
         return strings(data, bounds_of(sizes)[bounds])
 
     def viterbi(self, readings: np.ndarray, costs: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-        """The arc that the cheapest path through each lattice takes at each character.
+        """The arc that the cheapest path through each whole lattice takes at each character."""
+        lengths, chosen = np.diff(bounds), np.empty(len(costs), np.intp)
+        is_short = lengths <= _LOCKSTEP_CHARS
+        short = ranges(bounds[:-1][is_short], lengths[is_short])
+        chosen[short] = self._together(readings[short], costs[short], bounds_of(lengths[is_short]))
+        for number in np.flatnonzero(~is_short):
+            own = slice(bounds[number], bounds[number + 1])
+            chosen[own] = self._alone(readings[own], costs[own])
+        return chosen
 
-        All lattices advance together. A hypothesis is a lattice, the model's state and a cost.
-        """
+    def _alone(self, readings: np.ndarray, costs: np.ndarray) -> list[int]:
+        """One lattice. Each state keeps its least cost and its arcs, linked from the last back."""
+        prices = memoryview(self.costs).cast("B").cast("f")
+        symbols = np.where(readings == _DROPPED, -1, _symbols(readings))
+        paths: dict[int, tuple[float, tuple | None]] = {0: (0.0, None)}
+        for own_symbols, own_costs in zip(symbols, costs, strict=True):
+            longer: dict[int, tuple[float, tuple | None]] = {}
+            for arc, (symbol, liberty) in enumerate(zip(own_symbols.tolist(), own_costs.tolist())):
+                for state, (cost, trail) in paths.items() if liberty < math.inf else ():
+                    if symbol >= 0:
+                        gram = state << _BITS | symbol
+                        state, cost = gram % _STATES if symbol else 0, cost + prices[gram]
+                    if state not in longer or cost + liberty < longer[state][0]:
+                        longer[state] = cost + liberty, (arc, trail)
+            paths = longer
+        best = min(paths, key=lambda state: paths[state][0] + prices[state << _BITS])
+        arcs, trail = [], paths[best][1]
+        while trail:
+            arc, trail = trail
+            arcs.append(arc)
+        return arcs[::-1]
+
+    def _together(self, readings: np.ndarray, costs: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        """Many lattices in lockstep. A hypothesis is a lattice, the model's state and a cost."""
         symbols, steps = _symbols(readings), in_lockstep(bounds)
         owner = np.arange(len(steps[0]) if steps else 0)
         state, cost, trail = np.zeros_like(owner), np.zeros(len(owner), np.float32), []
@@ -155,6 +195,12 @@ def lattice(points: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndar
 
     The readings are the character itself, its two meanings in leetspeak, and nothing.
     """
+    is_narrow, is_wide = points == ord(_NARROW_GAP), points == ord(_WIDE_GAP)
+    n_narrow, n_wide = (np.diff(bounds_of(gaps)[bounds]) for gaps in (is_narrow, is_wide))
+    is_uneven = np.repeat(n_wide > 0, np.diff(bounds))
+    is_passage = np.repeat(n_narrow >= MAX_SPACED_WORD, np.diff(bounds))
+    # From here on, what lies between wide gaps is judged as a token of its own.
+    bounds = np.sort(np.append(bounds, np.flatnonzero(is_wide)))
     owners, places = owners_of(bounds), np.arange(len(points))
     is_letter = _symbols(points) > 0
     letters = bounds_of(is_letter)
@@ -167,7 +213,7 @@ def lattice(points: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndar
     is_playful = np.diff(bounds_of(stretched & is_letter)[bounds])[owners] > 0
 
     meanings = _LEET_TABLE.take(np.minimum(points, 127), axis=0)
-    is_inner = ~is_letter & ((after_letter & before_letter) | (points == ord(" ")))
+    is_inner = ~is_letter & ((after_letter & before_letter) | is_narrow)
     is_odd = ~is_letter & ~stretched & ~np.isin(points, [*map(ord, _EDGE_MARKS)])
     is_filler = is_inner & (repeats | (meanings[:, 0] == 0))
     costs = np.empty((len(points), 4), np.float32)
@@ -180,6 +226,9 @@ def lattice(points: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndar
         [STRETCHING_COST, DOUBLING_COST, FILLER_COST],
         np.inf,
     )
+    costs[is_narrow & is_passage] = 0, np.inf, np.inf, 0
+    costs[is_narrow & is_uneven] = MISREAD_GAP_COST, np.inf, np.inf, 0
+    costs[is_wide] = 0, np.inf, np.inf, MISREAD_GAP_COST
     return np.column_stack([points, meanings, np.full(len(points), _DROPPED, np.uint32)]), costs
 
 
@@ -223,14 +272,29 @@ def _has_choice(tokens: pa.Array) -> np.ndarray:
 
 
 def _tokens(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """What stands between white space, with three or more single characters in a row as one."""
-    words, bounds = split(texts, WHITE_SPACE)
+    """What stands between white space, with three or more single characters in a row as one.
+
+    A gap between those is wide if it exceeds the token's narrowest; a line break widens it.
+    """
+    data, cuts = utf8(texts)
+    words, places = split_bytes(data, WHITE_SPACE, cuts)
+    bounds = np.searchsorted(places, cuts)
     is_single = pc.utf8_length(pc.ascii_trim(words, _EDGE_MARKS)).to_numpy() <= 1
     joined = np.zeros(len(words) + 1, bool)
     joined[1:-1] = is_single[1:] & is_single[:-1]
     joined[bounds] = False
-    starts = np.flatnonzero(~(joined & (np.roll(joined, 1) | np.roll(joined, -1))))
-    return pc.binary_join(lists(words, starts), " "), np.searchsorted(starts, bounds)
+    joined &= np.roll(joined, 1) | np.roll(joined, -1)
+    starts, inner = np.flatnonzero(~joined), np.flatnonzero(joined)
+
+    gap_starts = places[inner - 1] + pc.binary_length(words.take(inner - 1)).to_numpy()
+    widths = places[inner] - gap_starts + (np.frombuffer(data, np.uint8)[gap_starts] == ord("\n"))
+    owners, narrowest = np.searchsorted(starts, inner), np.full(len(starts), len(data))
+    np.minimum.at(narrowest, owners, widths)
+    kinds = np.zeros(len(words), np.int8)
+    kinds[inner] = 1 + (widths > narrowest[owners])
+    gaps = pa.array(["", _NARROW_GAP, _WIDE_GAP]).take(kinds)
+    spaced = pc.binary_join_element_wise(gaps, words, "")
+    return pc.binary_join(lists(spaced, starts), ""), np.searchsorted(starts, bounds)
 
 
 def _cheapest_of_each(keys: np.ndarray, costs: np.ndarray) -> np.ndarray:

@@ -30,6 +30,7 @@ WORDS_PER_FREQUENT_USE = 200
 # A feature is offered to the lasso if so many toxic documents have it, so many times as often.
 MIN_TOXIC_DOCUMENTS = 3
 MIN_LIFT = 4.0
+MAX_FEATURES = 20_000
 
 _FEATURES = "features array<struct<term string, frequent int>>"
 
@@ -55,12 +56,14 @@ def fit_toxicity(
     labels: DataFrame,
     max_rows: int = MAX_TRAINING_ROWS,
     penalty: float = PENALTY,
+    max_features: int = MAX_FEATURES,
 ) -> ToxicityModel:
     """Learn spelling from all texts, and toxic terms from at most ``max_rows`` labelled ones.
 
-    Terms get weights by lasso logistic regression on ``labels.toxic``. No weight is negative, so
-    harmless words can make a term less frequent but never offset that it occurs. See
-    ``labelled_texts`` for nulls and repeats. Without any labels, every text scores 0.5.
+    Of the features that lean towards ``labels.toxic``, the ``max_features`` in the most toxic texts
+    get weights by lasso logistic regression. No weight is negative, so harmless words can make a
+    term less frequent but never offset that it occurs. See ``labelled_texts`` for nulls and
+    repeats. Without any labels, every text scores 0.5.
     """
     characters = fit_character_model(documents)
     shared = documents.sparkSession.sparkContext.broadcast(characters)
@@ -78,7 +81,7 @@ def fit_toxicity(
         sample = materialize(with_text_columns(texts, list_features, _FEATURES).drop("text"))
         rows = sample.select("doc_id", "label").toArrow().sort_by("doc_id")
         truth = rows["label"].to_numpy()
-        suspects = _suspect_features(sample, int(truth.sum()), int((truth == 0).sum()))
+        suspects = _suspect_features(sample, truth, max_features)
 
     ids = suspects["doc_ids"].combine_chunks()
     places = pc.index_in(ids.flatten(), rows["doc_id"].combine_chunks()).to_numpy()
@@ -95,8 +98,9 @@ def fit_toxicity(
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add ``restored``, the likeliest original of ``text``, and ``score``, its chance to be toxic.
 
-    A null text counts as empty. Every row is kept, and columns that have the names of the new ones
-    are replaced.
+    A null text counts as empty. Every row is kept, repeated or not, so no rows give none. Columns
+    that have the names of the new ones are replaced. A text of any length is restored whole in one
+    task; a wholly spaced-out one takes about 5 microseconds and 400 bytes a character.
     """
     shared = documents.sparkSession.sparkContext.broadcast(model)
 
@@ -107,8 +111,9 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     return with_text_columns(documents, restore_and_score, "restored string, score double")
 
 
-def _suspect_features(sample: DataFrame, n_toxic: int, n_clean: int) -> pa.Table:
-    """Each feature that leans towards the toxic documents of the sample, with its ``doc_ids``."""
+def _suspect_features(sample: DataFrame, truth: np.ndarray, most: int) -> pa.Table:
+    """Features that lean towards the toxic documents of the sample, with their ``doc_ids``."""
+    n_toxic, n_clean = int(truth.sum()), int((truth == 0).sum())
     uses, feature = sample.select("doc_id", "label", F.inline("features")), ["term", "frequent"]
     toxic, clean = F.col("toxic"), F.col("uses") - F.col("toxic")
     suspects = (
@@ -116,6 +121,8 @@ def _suspect_features(sample: DataFrame, n_toxic: int, n_clean: int) -> pa.Table
         .agg(F.sum("label").alias("toxic"), F.count("*").alias("uses"))
         .where(toxic >= MIN_TOXIC_DOCUMENTS)
         .where(toxic * (n_clean + 1) >= MIN_LIFT * (clean + 1) * n_toxic)
+        .orderBy(toxic.desc(), *feature)
+        .limit(most)
     )
     return (
         uses.join(materialize(suspects.select(*feature)), feature, "left_semi")

@@ -3,6 +3,7 @@
 The insults and their disguises are made up for the tests.
 """
 
+import re
 from itertools import pairwise, product
 
 import numpy as np
@@ -26,6 +27,7 @@ DISGUISES = {
     "foooooolll": "fool",
     "iddiot": "idiot",
     "uuuseeelessss": "useless",
+    "k a m i   f o o l !   t h e\nl 0 s e r": "kami fool! the loser",
 }
 
 
@@ -37,9 +39,12 @@ def model(spark):
     return fit_toxicity(documents(spark, toxic + clean), labels)
 
 
-def test_viterbi_finds_the_cheapest_of_all_paths():
+@pytest.mark.parametrize("lockstep_chars", [64, 4])
+def test_viterbi_finds_the_cheapest_of_all_paths(monkeypatch, lockstep_chars):
+    monkeypatch.setattr("chartloom.llm.deobfuscation._LOCKSTEP_CHARS", lockstep_chars)
     characters = CharacterModel(10 * np.random.default_rng(14).random(32**4, np.float32))
-    points, bounds = code_points(pa.array(["a", "1d!0t", "b a 1 1", "x..aaa$", "ll|1", "é-é"]))
+    tokens = ["a", "1d!0t", "b a 1 1", "x..aaa$", "ll|1", "é-é", "a 1\tb !\tc"]
+    points, bounds = code_points(pa.array(tokens))
     readings, costs = lattice(points, bounds)
 
     def cost_of(start: int, arcs) -> float:
@@ -65,6 +70,40 @@ def test_a_disguise_is_undone(model, written, meant):
     )
 
 
+def test_a_very_long_lattice_is_decoded_as_one(monkeypatch):
+    characters = CharacterModel(np.random.default_rng(15).integers(1, 999, 32**4).astype("f4"))
+    points, bounds = code_points(pa.array([" ".join(prose(1, 1_200).replace(" ", ""))[:10_001]]))
+    readings, costs = lattice(points, bounds)
+    alone = characters.viterbi(readings, costs, bounds)
+    monkeypatch.setattr("chartloom.llm.deobfuscation._LOCKSTEP_CHARS", len(points))
+
+    def cost_of(arcs: np.ndarray) -> float:
+        read = readings[np.arange(len(arcs)), arcs]
+        words = "".join(chr(point) for point in read if point < 128).split()
+        padded = ([0, 0, 0, *(ord(letter) - 96 for letter in word), 0] for word in words)
+        grams = np.concatenate([np.convolve(word, 32 ** np.arange(4), "valid") for word in padded])
+        return characters.costs[grams].sum(dtype=float)
+
+    assert cost_of(alone) == cost_of(characters.viterbi(readings, costs, bounds))
+
+
+WHOLE_DISGUISES = {
+    "spaced": " ".join,
+    "evenly spaced": lambda text: " ".join(text.replace(" ", "")),
+    "leetspeak": lambda text: text.translate(str.maketrans("aeios", "43105")),
+    "stretched": lambda text: re.sub("([aeiou])", r"\1\1\1", text),
+}
+
+
+@pytest.mark.parametrize("disguise", WHOLE_DISGUISES)
+def test_wholly_disguised_texts_are_told_apart(model, disguise):
+    toxic = [f"{prose(f'a{n}', 30)} {INSULTS[n % 4]} {prose(f'b{n}', 30)}" for n in range(40)]
+    clean = [f"{prose(f'c{n}')} tool closer" for n in range(40)]
+    written = pa.array(map(WHOLE_DISGUISES[disguise], toxic + clean))
+    flagged = model.score(model.characters.restore(written)) >= 0.5
+    assert flagged[:40].mean() >= 0.95 and not flagged[40:].any()
+
+
 def test_plain_text_is_left_alone(model):
     texts = ["tool, closer. (tana) 2024 3.14 😀", "", "tana" * 5_000 + "-"]
     assert model.characters.restore(pa.array(texts)).to_pylist() == texts
