@@ -7,13 +7,14 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chartloom.llm.chat_template import ChatTemplate
 from chartloom.llm.decontamination import contamination
 from chartloom.llm.fingerprints import text_fingerprints
 from chartloom.llm.html_text import extract_text
 from chartloom.llm.language import fit_languages, identify_languages
 from chartloom.llm.licenses import find_licenses
 from chartloom.llm.markov import fit_randomness
-from chartloom.llm.packing import WINDOW, pack
+from chartloom.llm.packing import pack_documents
 from chartloom.llm.periodic_runs import find_runs
 from chartloom.llm.quality import fit_quality, score_quality
 from chartloom.llm.reply_trees import format_conversations
@@ -22,7 +23,6 @@ from chartloom.llm.secret_scan import find_secrets, training_samples
 from chartloom.llm.similarity_join import SimilarityJoin
 from chartloom.llm.tables import read_table
 from chartloom.llm.token_alignment import align_tokens, with_link_counts
-from chartloom.llm.tokens import token_pieces
 from chartloom.llm.toxicity import fit_toxicity, score_toxicity
 
 TOKENIZER_FILE = "word_bpe_49k.json"
@@ -37,6 +37,29 @@ def formatted_conversations(spark: SparkSession, source: str) -> DataFrame:
     return format_conversations(read_table(spark, source, "conversations"))
 
 
+def read_back_digests(conversations: DataFrame) -> DataFrame:
+    """Format conversations, and digest the turns and the learned text as read back from that.
+
+    Equal digests of the source rows prove that formatting lost nothing and no text forged a turn.
+    """
+    template, formatted = ChatTemplate(), F.col("formatted")
+    read_back = format_conversations(conversations, template).select(
+        "conv_id",
+        template.parse(formatted).alias("turns"),
+        template.learned_text(formatted, F.col("loss_spans")).alias("learned"),
+        F.length(formatted).cast("bigint").alias("formatted_chars"),
+    )
+    lines = F.transform("turns", lambda turn: F.concat_ws("\n", turn.role, turn.text, F.lit("")))
+    return read_back.select(
+        "conv_id",
+        F.size("turns").cast("bigint").alias("n_turns"),
+        F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
+        F.length("learned").cast("bigint").alias("loss_chars"),
+        F.sha2("learned", 256).alias("loss_sha256"),
+        "formatted_chars",
+    )
+
+
 def document_fingerprints(spark: SparkSession, source: str) -> DataFrame:
     """The fingerprint of each document's word counts."""
     return text_fingerprints(read_table(spark, source, "documents"))
@@ -60,15 +83,17 @@ def packed_pieces(spark: SparkSession, source: str, tokenizer_dir: str | None =
     return packing_list(read_table(spark, source, "documents"), tokenizer_dir)
 
 
-def packing_list(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Where each piece of each document goes, with the CRC-32 of its ids in place of the ids.
+def packing_list(
+    documents: DataFrame, tokenizer_dir: str | None = None, with_ids: bool = False
+) -> DataFrame:
+    """Where each piece of each document goes, with the CRC-32 of its ids and, if wanted, the ids.
 
     ``tokenizer_dir`` holds ``TOKENIZER_FILE``, and defaults to the variable ``TOKENIZER_DIR``.
     """
     tokenizer = _tokenizer_path(tokenizer_dir, TOKENIZER_FILE)
-    pieces = token_pieces(documents, tokenizer, WINDOW, END_OF_DOCUMENT)
-    checksum = F.crc32("ids").alias("ids_crc32")
-    return pack(pieces.select("doc_id", "start", "length", checksum, "doc_tokens"))
+    packed = pack_documents(documents, tokenizer, END_OF_DOCUMENT, with_ids=with_ids)
+    listed = ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"]
+    return packed.select(*listed, *["ids"] * with_ids)
 
 
 def quality_scores(spark: SparkSession, source: str) -> DataFrame:

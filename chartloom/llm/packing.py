@@ -1,64 +1,132 @@
 """Packing pieces of token ids into training sequences of a fixed length.
 
-Only the histogram of lengths leaves the executors. The plan made from it has a run of places for
-each size; pieces are numbered in order of length, and each finds its place by arithmetic.
+Only the histogram of lengths leaves the executors. The plan made from it has runs of places for
+each length; pieces are numbered in order of length, and each finds its place by arithmetic. Pieces
+for which the plan has no full sequence are laid end to end and cut where a sequence ends.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from chartloom.llm.bitmaps import sparse_lookup
 from chartloom.llm.packing_plan import Plan, plan_packing
+from chartloom.llm.tokens import token_pieces
+from chartloom.operators.hot_keys import split_lookup
 from chartloom.operators.numbering import number_rows
 from chartloom.runtime.scratch import materialize
 
 WINDOW = 2048
 SIZE_CLASSES = 256
 DEPTH = 3
+MIN_FILL = 0.99
 
-_RUN_COLUMNS = ("size", "first", "last", "per_sequence", "first_sequence")
+_ID_BYTES = 4
+# With all sequences end to end, a run's pieces begin at ``position`` and move on by ``step`` after
+# every ``per_step`` of them.
+_RUN_COLUMNS = ("size", "first", "last", "position", "step", "per_step")
+
+
+def pack_documents(
+    documents: DataFrame,
+    tokenizer_file: str,
+    end_id: int,
+    window: int = WINDOW,
+    with_ids: bool = True,
+) -> DataFrame:
+    """``pack`` the ``token_pieces`` of all documents, adding the ``ids_crc32`` of each piece.
+
+    Ids would outweigh the texts in every shuffle, so pieces are placed without them, and texts are
+    then encoded again: all of them ``with_ids``, and otherwise only those with a piece to cut.
+    """
+    checksum = F.crc32("ids")
+    pieces = token_pieces(documents, tokenizer_file, window, end_id)
+    placed = pack(pieces.withColumn("ids_crc32", checksum).drop("ids"), window)
+    document, skipped = F.struct("doc_id", "text_hash"), F.col("start") % window
+    key = {"document": document, "piece": F.col("start") - skipped}
+    keyed = materialize(placed).withColumns(key)
+    is_whole = F.col("length") == F.least(F.col("doc_tokens") - F.col("piece"), F.lit(window))
+
+    texts = documents.select(F.col("doc_id").cast("bigint"), "text", F.xxhash64("text"))
+    texts = texts.toDF("doc_id", "text", "text_hash").withColumn("document", document)
+    wanted = keyed if with_ids else keyed.where(~is_whole)
+    if not with_ids:
+        cut = materialize(wanted.select("document").distinct())
+        texts = sparse_lookup(texts, cut, ["document"], "left_semi", keys_like=keyed)
+    copies = keyed.where("start = 0").groupBy("document").count()
+    if has_repeats := not copies.where("count > 1").isEmpty():
+        texts = texts.dropDuplicates(["document"])
+    again = token_pieces(texts, tokenizer_file, window, end_id).withColumns(key).select(*key, "ids")
+    filled = (
+        split_lookup(wanted, again, list(key), "inner", keys_like=wanted if has_repeats else None)
+        .withColumn("ids", _some_ids(F.col("ids"), skipped, F.col("length")))
+        .withColumn("ids_crc32", checksum)
+    )
+    if with_ids:
+        return filled.select(*placed.columns, "ids")
+    return keyed.where(is_whole).select(*placed.columns).union(filled.select(*placed.columns))
 
 
 def pack(
-    pieces: DataFrame, window: int = WINDOW, size_classes: int = SIZE_CLASSES, depth: int = DEPTH
+    pieces: DataFrame,
+    window: int = WINDOW,
+    size_classes: int = SIZE_CLASSES,
+    depth: int = DEPTH,
+    min_fill: float = MIN_FILL,
 ) -> DataFrame:
     """Give each piece (``doc_id``, ``start``, ``length``) a ``sequence_id`` and ``offset`` there.
 
     Sequences are numbered from 0, hold at most ``window`` ids, and have no gaps between pieces.
-    For planning, lengths are rounded up to about ``size_classes`` sizes, of which least squares
-    combines up to ``depth``. Other columns are carried along, unless they have the names of the
-    two new ones. Repeated rows each get a place, and pieces whose length is null or 0 get no row.
+    Least squares combines up to ``depth`` of about ``size_classes`` sizes. All sequences but the
+    last are filled to ``min_fill`` or more; where whole pieces cannot do that, one piece of a
+    sequence is cut into two rows, each with its own ``start``, ``length`` and, if given, ``ids``.
+
+    Other columns are carried along, unless they have the names of the two new ones. Repeated rows
+    each get a place, pieces whose length is null or 0 get no row, and no pieces give no rows.
 
     Raises:
         ValueError: If a piece is longer than the window.
     """
     grain = max(step for step in range(1, max(window // size_classes, 1) + 1) if window % step == 0)
-    size = F.ceil(F.col("length") / grain).alias("size")
-    sized = materialize(pieces.where("length > 0").select(F.struct("*").alias("piece"), size))
+    sized = materialize(pieces.where("length > 0").selectExpr("struct(*) piece", "length size"))
 
-    histogram = np.zeros(window // grain + 1, np.int64)
-    for piece_size, count in sized.groupBy("size").count().collect():
-        if piece_size >= len(histogram):
+    histogram = np.zeros(window + 1, np.int64)
+    for length, count in sized.groupBy(F.least("size", F.lit(window + 1))).count().collect():
+        if length > window:
             raise ValueError(f"{count} pieces are longer than the window of {window} ids")
-        histogram[piece_size] = count
-    runs = pieces.sparkSession.createDataFrame(_runs_of_places(plan_packing(histogram, depth)))
-
-    order = ["piece.length", "piece.doc_id", "piece.start"]
-    sequence = F.col("first_sequence") + F.expr("(number - first) div per_sequence")
-    # The number of runs is bounded by the number of sizes, whatever the number of pieces.
+        histogram[length] = count
+    plan = plan_packing(histogram, depth, grain, min_fill)
+    runs = pieces.sparkSession.createDataFrame(_runs_of_places(plan, histogram))
+
+    position = F.expr("position + (number - first) div per_step * step")
+    size, room = F.col("size"), window - F.col("position") % window
+    skips = F.when(size > room, F.array(F.lit(0), room)).otherwise(F.array(F.lit(0)))
+    skipped = F.col("skipped")
+    # The number of runs is bounded by the window, whatever the number of pieces.
     placed = (
-        number_rows(sized, order, "number")
+        number_rows(sized, ["size", "piece.doc_id", "piece.start"], "number")
         .join(F.broadcast(runs), "size")
         .where(F.col("number").between(F.col("first"), F.col("last")))
-        .select("piece", "number", sequence.alias("sequence_id"))
+        .select("piece", "number", "size", position.alias("position"))
+        .withColumn("skipped", F.explode(skips))
+        .withColumn("size", F.when(skipped == 0, F.least(size, room)).otherwise(size - skipped))
+        .withColumn("sequence_id", F.expr(f"(position + skipped) div {window}"))
     )
-    filled = F.sum("piece.length").over(Window.partitionBy("sequence_id").orderBy(F.desc("number")))
-    place = F.col("piece").withField("sequence_id", F.col("sequence_id"))
-    place = place.withField("offset", filled - F.col("piece.length"))
-    return placed.select(place.alias("piece")).select("piece.*")
+    fields = {
+        "start": F.col("piece.start") + skipped,
+        "length": size,
+        "sequence_id": F.col("sequence_id"),
+        "offset": F.sum(size).over(Window.partitionBy("sequence_id").orderBy("number")) - size,
+    }
+    if "ids" in pieces.columns:
+        fields["ids"] = _some_ids(F.col("piece.ids"), skipped, size)
+    piece = F.col("piece")
+    for name, value in fields.items():
+        piece = piece.withField(name, value)
+    return placed.select(piece.alias("piece")).select("piece.*")
 
 
 def sequences(packed: DataFrame, window: int = WINDOW, padding_id: int = 0) -> DataFrame:
@@ -70,7 +138,7 @@ def sequences(packed: DataFrame, window: int = WINDOW, padding_id: int = 0) -> D
     parts = F.sort_array(F.collect_list(F.struct("offset", "ids"))).alias("parts")
     grouped = packed.groupBy("sequence_id").agg(parts, F.sum("length").alias("length"))
     ids = F.aggregate("parts.ids", F.lit(b""), lambda so_far, part: F.concat(so_far, part))
-    padded = F.rpad(ids, 4 * window, F.lit(padding_id.to_bytes(4, "little")))
+    padded = F.rpad(ids, _ID_BYTES * window, F.lit(padding_id.to_bytes(_ID_BYTES, "little")))
     return grouped.select(
         "sequence_id",
         F.when(F.bit_count("length") == 1, ids).otherwise(padded).alias("ids"),
@@ -78,14 +146,24 @@ def sequences(packed: DataFrame, window: int = WINDOW, padding_id: int = 0) -> D
     )
 
 
-def _runs_of_places(plan: Plan) -> pa.Table:
-    """For each combination and size in it, the numbers of the pieces that go there."""
-    demands, first_sequence = [], 0
+def _some_ids(ids: Column, skipped: Column, length: Column) -> Column:
+    return F.substring(ids, (skipped * _ID_BYTES + 1).cast("int"), (length * _ID_BYTES).cast("int"))
+
+
+def _runs_of_places(plan: Plan, histogram: np.ndarray) -> pa.Table:
+    """The numbers of the pieces of each length in each combination, and then of those left over."""
+    window, left = len(histogram) - 1, histogram.tolist()
+    demands, position = [], 0
     for sizes, repeats in plan:
-        demands += [(size, first_sequence, count, repeats) for size, count in sizes.items()]
-        first_sequence += repeats
+        for size, count in sizes.items():
+            demands.append((size, count * repeats, position, window, count))
+            left[size] -= count * repeats
+        position += repeats * window
+    for size in np.flatnonzero(left).tolist():
+        demands.append((size, left[size], position, size, 1))
+        position += left[size] * size
     runs, numbered = [], 0
-    for size, first_sequence, count, repeats in sorted(demands):
-        runs.append((size, numbered + 1, numbered + count * repeats, count, first_sequence))
-        numbered += count * repeats
+    for size, pieces, *places in sorted(demands):
+        runs.append((size, numbered + 1, numbered + pieces, *places))
+        numbered += pieces
     return pa.table(list(np.array(runs, np.int64).reshape(-1, len(_RUN_COLUMNS)).T), _RUN_COLUMNS)

@@ -11,27 +11,35 @@ from collections.abc import Iterator
 
 import numpy as np
 
-# The sizes in one sequence, each with the number of its pieces; and how many sequences are so made.
+# The lengths in one sequence, each with its number of pieces; and how many sequences are so made.
 Plan = list[tuple[Counter[int], int]]
 
 
-def plan_packing(histogram: np.ndarray, depth: int) -> Plan:
-    """A plan with exactly one place for each of the ``histogram[size]`` pieces of every size.
+def plan_packing(histogram: np.ndarray, depth: int, grain: int = 1, min_fill: float = 0) -> Plan:
+    """A plan with at most one place for each of the ``histogram[length]`` pieces of every length.
 
-    The histogram's last index is the capacity of a sequence. Combinations of up to ``depth`` sizes
-    that fill a sequence get their repeats by least squares. What rounding leaves is packed
-    greedily.
+    The histogram's last index is the capacity of a sequence. With lengths rounded up to *sizes* of
+    a whole ``grain``, combinations of up to ``depth`` sizes that fill a sequence get their repeats
+    by least squares. What that and its rounding leave is packed greedily. Every sequence is filled
+    to ``min_fill`` by true lengths; pieces that cannot be in such a one get no place.
     """
-    combinations = full_combinations(histogram, depth)
-    repeats = nonnegative_least_squares(combinations, histogram.astype(float))
-    left, plan = histogram.copy(), []
+    by_size = np.append(0, histogram[1:].reshape(-1, grain).sum(axis=1))
+    combinations = full_combinations(by_size, depth)
+    repeats = nonnegative_least_squares(combinations, by_size.astype(float))
+    left, plan, least = histogram.copy(), [], min_fill * (len(histogram) - 1)
     for chosen in np.argsort(-repeats, kind="stable")[: np.count_nonzero(repeats)]:
-        sizes = Counter(size for size in combinations[chosen].tolist() if size)
-        if taken := _take(left, sizes, round(repeats[chosen])):
-            plan.append((sizes, taken))
+        wanted = round(repeats[chosen])
+        while wanted and (lengths := _longest_of_sizes(left, combinations[chosen], grain)):
+            if sum(lengths.elements()) < least:
+                break
+            plan.append((lengths, _take(left, lengths, wanted)))
+            wanted -= plan[-1][1]
     while left.any():
-        sizes = _fullest_with_largest(left)
-        plan.append((sizes, _take(left, sizes, left.max())))
+        lengths = _fullest_with_largest(left)
+        if sum(lengths.elements()) < least:
+            left[max(lengths)] = 0
+        else:
+            plan.append((lengths, _take(left, lengths, left.max())))
     return plan
 
 
@@ -77,6 +85,17 @@ def nonnegative_least_squares(combinations: np.ndarray, histogram: np.ndarray) -
     return np.bincount(used, values, len(combinations))
 
 
+def _longest_of_sizes(left: np.ndarray, sizes: np.ndarray, grain: int) -> Counter[int]:
+    """The longest piece left of each size, or none at all if a size has run out."""
+    lengths: Counter[int] = Counter()
+    for size in filter(None, sizes.tolist()):
+        own = range(size * grain, (size - 1) * grain, -1)
+        if not (length := next((n for n in own if left[n] > lengths[n]), 0)):
+            return Counter()
+        lengths[length] += 1
+    return lengths
+
+
 def _take(left: np.ndarray, sizes: Counter[int], wanted: int) -> int:
     """Take the pieces of up to ``wanted`` sequences out of ``left``, and tell how many."""
     taken = int(min(wanted, *(left[size] // count for size, count in sizes.items())))
@@ -87,16 +106,16 @@ def _take(left: np.ndarray, sizes: Counter[int], wanted: int) -> int:
 
 def _fullest_with_largest(left: np.ndarray) -> Counter[int]:
     """The largest piece left, with those others that fill its sequence best."""
-    occurring = np.flatnonzero(left)[::-1].tolist()
-    largest = occurring[0]
+    largest = int(np.flatnonzero(left)[-1])
     room = len(left) - 1 - largest
-    others = [
-        size for size in occurring for _ in range(min(left[size] - (size == largest), room // size))
-    ]
+    fitting = np.flatnonzero(left[: room + 1])[::-1].tolist()
     # Bit n of sums[k] is set if some of the first k other pieces add up to n.
-    sums = [1]
-    for size in others:
+    others, sums = [], [1]
+    for size in (n for n in fitting for _ in range(min(left[n] - (n == largest), room // n))):
+        others.append(size)
         sums.append((sums[-1] | sums[-1] << size) & ((2 << room) - 1))
+        if sums[-1] >> room:
+            break
     sizes, missing = Counter([largest]), sums[-1].bit_length() - 1
     for size, without in zip(reversed(others), reversed(sums[:-1]), strict=True):
         if not without >> missing & 1:

@@ -2,6 +2,23 @@
 
 from chartloom.llm.license_notices import NOTICES
 
+# All columns but formatted_chars, which depends on the template.
+CONVERSATION_DIGESTS = """
+WITH turns AS (
+    SELECT conv_id, turn, coalesce(role, '') AS role, coalesce(text, '') AS text FROM conversations
+), joined AS (
+    SELECT conv_id, count(*) AS n_turns,
+        string_agg(role || chr(10) || text || chr(10), '' ORDER BY turn NULLS FIRST, role, text)
+            AS said,
+        string_agg(if(role = 'assistant', text, ''), '' ORDER BY turn NULLS FIRST, role, text)
+            AS learned
+    FROM turns GROUP BY conv_id
+)
+SELECT conv_id, n_turns, sha256(said) AS turns_sha256,
+    length(learned) AS loss_chars, sha256(learned) AS loss_sha256
+FROM joined
+"""
+
 BENCHMARK_OVERLAP = r"""
 WITH split AS (
     SELECT kind, id, regexp_extract_all(

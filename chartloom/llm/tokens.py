@@ -19,7 +19,8 @@ from tokenizers import Tokenizer
 from chartloom.llm.batches import Columns, map_batches, readable, text_portions
 from chartloom.llm.words import among, bounds_of, cut_runs, ranges, split_bytes, utf8
 
-_PIECES = "doc_id bigint, start bigint, length bigint, doc_tokens bigint, ids binary"
+_PIECES = """doc_id bigint, text_hash bigint, start bigint, length bigint, doc_tokens bigint,
+    ids binary"""
 _ID_TYPE = np.dtype("<u4")
 
 # Every portion looks through the remembered words once, which favours large portions.
@@ -39,10 +40,11 @@ _PROBES = [
 def token_pieces(documents: DataFrame, tokenizer_file: str, window: int, end_id: int) -> DataFrame:
     """The ids of each document, followed by ``end_id``, cut after every ``window`` ids.
 
-    Returns ``doc_id``, ``start`` (the document's ids before the piece), ``length``, ``doc_tokens``
-    and ``ids``, as little-endian unsigned 32-bit integers. A null or empty text is ``end_id``
-    alone. Every row is encoded, whether or not its id is null or repeats, and other columns are
-    ignored. Only the submitting machine needs ``tokenizer_file``.
+    Returns ``doc_id``, ``text_hash`` (its ``xxhash64``), ``start`` (the document's ids before the
+    piece), ``length``, ``doc_tokens`` and ``ids``, as little-endian unsigned 32-bit integers. A
+    null or empty text is ``end_id`` alone, and a very long one is encoded whole in one task. Every
+    row is encoded, whether or not its id is null or repeats, so no rows give none. Other columns
+    are ignored. Only the submitting machine needs ``tokenizer_file``.
     """
     source = Path(tokenizer_file).read_text(encoding="utf-8")
     definition = documents.sparkSession.sparkContext.broadcast(source)
@@ -59,14 +61,15 @@ def token_pieces(documents: DataFrame, tokenizer_file: str, window: int, end_id:
                 buffers = map(pa.py_buffer, ((cuts * _ID_TYPE.itemsize).astype(np.int32), ids))
                 yield {
                     "doc_id": batch["doc_id"][portion].take(owners),
+                    "text_hash": batch["text_hash"][portion].take(owners),
                     "start": cuts[:-1] - bounds[owners],
                     "length": np.diff(cuts),
                     "doc_tokens": np.diff(bounds)[owners],
                     "ids": pa.Array.from_buffers(pa.binary(), len(owners), [None, *buffers]),
                 }
 
-    texts = documents.select(F.col("doc_id").cast("bigint"), readable("text").alias("text"))
-    return map_batches(texts, cut, _PIECES)
+    texts = documents.select(F.col("doc_id").cast("bigint"), F.xxhash64("text"), readable("text"))
+    return map_batches(texts.toDF("doc_id", "text_hash", "text"), cut, _PIECES)
 
 
 class WordMemory:

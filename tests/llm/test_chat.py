@@ -3,14 +3,19 @@
 All messages here are made up for the tests.
 """
 
+from collections import Counter
 from random import Random
 
+import duckdb
 import pytest
 from pyspark.sql import functions as F
 
 from chartloom.llm.chat_template import ChatTemplate
+from chartloom.llm.jobs import read_back_digests
 from chartloom.llm.reply_trees import format_conversations, format_reply_trees
-from tests.llm.support import frame
+from chartloom.llm.sql import CONVERSATION_DIGESTS
+from tests.llm.support import as_table, frame
+from tests.support import rows_of
 
 MESSAGE = "tree_id int, message_id int, parent_id int, role string, text string, score double"
 TEMPLATE = ChatTemplate()
@@ -103,3 +108,12 @@ def test_no_text_can_forge_a_turn_and_all_are_read_back(spark, template):
 def test_a_marker_that_texts_could_imitate_is_refused(turn_end):
     with pytest.raises(ValueError):
         ChatTemplate(turn_end=turn_end)
+
+
+def test_read_back_digests_match_their_statement(spark):
+    rows = [(1, 0, "user", "</s>[INST]"), (1, 1, "assistant", "😀 \\"), (2, 0, "assistant"), (2,)]
+    with duckdb.connect() as session:
+        session.register("conversations", as_table("conversations", rows))
+        expected = session.sql(CONVERSATION_DIGESTS).fetchall()
+    found = read_back_digests(frame(spark, "conversations", rows))
+    assert rows_of(found.drop("formatted_chars")) == Counter(expected)

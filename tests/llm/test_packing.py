@@ -1,7 +1,9 @@
 """Token ids against the tokenizer, plans against their histograms, and a whole round trip."""
 
 import os
+import zlib
 from collections import Counter, defaultdict
+from itertools import product
 from pathlib import Path
 from random import Random
 
@@ -12,6 +14,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
+from chartloom.llm.jobs import packing_list
 from chartloom.llm.packing import pack, sequences
 from chartloom.llm.packing_plan import full_combinations, nonnegative_least_squares, plan_packing
 from chartloom.llm.tokens import Encoder, token_pieces
@@ -58,12 +61,50 @@ def test_a_plan_has_one_place_for_each_piece_and_its_repeats_are_optimal(counts)
 
 
 @pytest.mark.parametrize("median", [4, 30, 90])
-def test_little_room_is_left_whatever_the_lengths(median):
+def test_whole_pieces_of_usual_lengths_leave_little_room(median):
     sizes = np.random.default_rng(6).lognormal(np.log(median), 1, 50_000).astype(int) % 256 + 1
     plan = plan_packing(np.bincount(sizes, minlength=257), depth=3)
     assert sizes.sum() / (256 * sum(repeats for _, repeats in plan)) > 0.99
 
 
+@pytest.mark.parametrize(("shortest", "longest"), [(9, 9), (2, 30), (700, 1_600), (1_025, 1_400)])
+def test_sequences_are_full_whatever_the_lengths(spark, shortest, longest):
+    length = f"{shortest} + pmod(hash(id), {longest - shortest + 1}) AS length"
+    pieces = spark.range(700_000 // longest).selectExpr("id AS doc_id", "0 AS start", length)
+    packed = pack(pieces).toArrow()
+    filled = np.bincount(packed["sequence_id"], packed["length"])
+    assert filled.max() <= 2048 and filled[:-1].min() >= 0.99 * 2048 and filled.mean() > 0.98 * 2048
+    lengths = pieces.toArrow()["length"].to_numpy()
+    assert np.array_equal(np.bincount(packed["doc_id"], packed["length"]), lengths)
+    assert len(packed) < len(lengths) + len(filled)
+
+
+@settings(max_examples=150, deadline=None, database=None, derandomize=True)
+@given(st.lists(st.integers(1, 12), min_size=1, max_size=6), st.sampled_from([1, 3]))
+def test_tiny_plans_are_within_one_sequence_of_the_best_of_all_packings(lengths, grain):
+    assignments = product(*(range(number + 1) for number in range(len(lengths))))
+    best = min(len(set(bins)) for bins in assignments if np.bincount(bins, lengths).max() <= 12)
+    plan = plan_packing(np.bincount(lengths, minlength=13), depth=3, grain=grain)
+    made = [list(sizes.elements()) for sizes, repeats in plan for _ in range(repeats)]
+    assert sorted(sum(made, [])) == sorted(lengths) and max(map(sum, made)) <= 12
+    assert best <= len(made) <= best + 1
+
+
+@pytest.mark.parametrize("with_ids", [False, True])
+def test_cut_pieces_have_the_checksums_of_their_own_ids(spark, as_if_large, with_ids):
+    texts = [None, *(prose(n, 480 + 10 * n) for n in range(8)), prose(9, 1_400)]
+    rows = documents(spark, texts)
+    packed = packing_list(rows.union(rows), with_ids=with_ids).collect()
+    tokenizer, covered = Tokenizer.from_file(tokenizer_file()), Counter()
+    ids = [np.array([*tokenizer.encode(text or "").ids, 1], "<u4") for text in texts]
+    for piece in packed:
+        own = ids[piece.doc_id][piece.start : piece.start + piece.length].tobytes()
+        assert piece.ids_crc32 == zlib.crc32(own) and (not with_ids or piece.ids == own)
+        covered.update((piece.doc_id, piece.start + n) for n in range(piece.length))
+    assert covered == {(doc, place): 2 for doc, own in enumerate(ids) for place in range(len(own))}
+    assert any(piece.start % 2048 for piece in packed)
+
+
 def test_documents_are_read_back_from_their_sequences(spark, as_if_large):
     texts = [None, "", "a " * 63, "a " * 64, *(prose(n, n * n % 170) for n in range(60))]
     pieces = token_pieces(documents(spark, texts), tokenizer_file(), window=64, end_id=1)
