@@ -9,7 +9,6 @@ from itertools import accumulate, pairwise
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from xxhash import xxh3_64_intdigest
 
 from chartloom.llm.batches import portions
@@ -27,7 +26,7 @@ class Similarity:
 
     Attributes:
         threshold: The least Jaccard similarity of two linked shingle sets.
-        shingle_words: Words in a shingle. Words are lower-cased runs of letters and digits.
+        shingle_words: Words in a shingle: lower-cased runs of letters and digits of any script.
         bands: Pairs that agree in a band are candidates. A pair right at the threshold is missed
             with probability (1 - threshold ** 4) ** bands, which is 5e-8 by default.
         tolerance: A candidate is dropped once it reaches the threshold with a lesser probability.
@@ -46,7 +45,7 @@ class Similarity:
         A text of too few words is one shingle of them all, and one without words is one shingle
         of all its characters.
         """
-        words = Words.of(pc.utf8_lower(texts))
+        words = Words.alphanumeric(texts)
         hashes, places = words.shingles(self.shingle_words)
         sets = []
         for text, (start, end) in enumerate(pairwise(np.searchsorted(places, words.bounds))):

@@ -63,13 +63,14 @@ def fit_quality(
 def score_quality(documents: DataFrame, model: RuleEnsemble) -> DataFrame:
     """Add the statistics and ``score``, the probability of good quality, to every row.
 
-    A null text scores like an empty one. Columns that have the names of new ones are replaced.
+    A null text scores like an empty one, a very long one is measured whole in one task, and no rows
+    give none. Columns that have the names of new ones are replaced.
     """
     return with_statistics(documents).withColumn("score", model.score())
 
 
 def _statistics(texts: pa.Array) -> Columns:
-    words, lines = Words.of(pc.utf8_lower(texts)), Words.of(texts, b"\n")
+    words, lines = Words.alphanumeric(texts), Words.of(texts, b"\n")
     n_words = np.maximum(words.counts, 1)
     lengths = pc.utf8_length(words.distinct).to_numpy()[words.codes]
     stutters = (np.diff(words.codes, prepend=-1) == 0) & (np.diff(words.owners, prepend=-1) == 0)

@@ -6,13 +6,15 @@
 3. In a tile, MinHash values are compared step by step, and a pair is dropped once the posterior
    probability of reaching the threshold is below the tolerance (Satuluri and Parthasarathy,
    "Bayesian Locality Sensitive Hashing for Fast Similarity Search", 2012).
-4. Only the nodes with a pair left have their text sent to the tile, where the pair is verified.
+4. Only the nodes with a pair left in a bucket have their text sent to its tiles. There the pairs
+   are found again and verified, and reduced to counts and to edges that connect the same nodes.
 
-Pairs travel as a list for each node and tile, never as a row each, and none is capped.
+Pairs thus never leave a task unless they are asked for, and none is capped.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import cached_property, partial
 
 import numpy as np
@@ -36,6 +38,7 @@ BLOCK_NODES = 512
 BLOCK_BYTES = 4 << 20
 
 _BUCKET = ("band", "bucket")
+_PLACE = ("band", "block", "blocks", "probing")
 
 
 class SimilarityJoin:
@@ -43,7 +46,8 @@ class SimilarityJoin:
 
     A null text is empty, and texts without words are linked only to equal texts. Repeated rows are
     copies of each other. Rows that share an id are compared each by its own text, and a null id
-    counts as greater than all others. Other columns are ignored. Each step is stored in the shared
+    counts as greater than all others. Other columns are ignored, and no rows give none. Texts are
+    compared whole; the longer they are, the fewer make a block. Each step is stored in the shared
     folder when it is first needed.
     """
 
@@ -68,7 +72,7 @@ class SimilarityJoin:
         - ``is_first``: true for one id and text of each class, that of ``class_id``;
         - ``n_links``: the number of other rows that it is linked to, copies included.
         """
-        return self._classes(self._all_links)
+        return self._classes(self._links(self._all_probing))
 
     def duplicates(self) -> DataFrame:
         """The rows of ``classes`` that have any link, without ``n_links``.
@@ -84,14 +88,12 @@ class SimilarityJoin:
 
     def pairs(self) -> DataFrame:
         """``left_id``, ``right_id`` and ``similarity``, once for every link between two sets."""
-        pairs = self._all_links.select("node", F.inline(F.arrays_zip("partners", "similarities")))
-        for end in ("node", "partners"):
+        pairs = materialize(self._verified(self._all_probing, tiles.links, tiles.LINKS))
+        for end in ("node", "partner"):
             ids = self._nodes.select("node", "first.doc_id").toDF(end, f"{end}_id")
             pairs = lookup(pairs, ids, [end], "inner")
-        ends = F.array_sort(F.array("node_id", "partners_id"))
-        return pairs.select(ends[0], ends[1], "similarities").toDF(
-            "left_id", "right_id", "similarity"
-        )
+        ends = F.array_sort(F.array("node_id", "partner_id"))
+        return pairs.select(ends[0].alias("left_id"), ends[1].alias("right_id"), "similarity")
 
     @cached_property
     def _sketches(self) -> DataFrame:
@@ -124,9 +126,9 @@ class SimilarityJoin:
         placed = sparse_lookup(members, shared, _BUCKET, keys_like=members)
         return materialize(placed.withColumn("block", _one_of(F.col("blocks"))))
 
-    @cached_property
-    def _all_links(self) -> DataFrame:
-        return self._links(self._buckets.withColumn("probing", F.col("blocks")))
+    @property
+    def _all_probing(self) -> DataFrame:
+        return self._buckets.withColumn("probing", F.col("blocks"))
 
     def _blocks_for(self, nodes: Column, n_bytes: Column) -> Column:
         return F.ceil(F.greatest(nodes / self._block_nodes, n_bytes / BLOCK_BYTES))
@@ -159,25 +161,45 @@ class SimilarityJoin:
         )
 
     def _links(self, members: DataFrame) -> DataFrame:
-        """The links in the tiles that the first ``probing`` blocks of a bucket make with all."""
-        own, other = F.col("block"), F.col("other")
+        """Each linked node once, with its ``linked_documents`` and the least node that it reached.
+
+        The other nodes that it reached get an edge to that least one, which many nodes share.
+        """
+        reached = F.collect_set("least_reached")
+        return materialize(
+            self._verified(members, tiles.spanning, tiles.SPANNING)
+            .groupBy("node")
+            .agg(F.sum("linked_documents").alias("documents"), reached.alias("reached"))
+            .withColumn("least_reached", F.array_min("reached"))
+            .select("*", F.posexplode(F.array_prepend("reached", F.col("node"))).alias("n", "end"))
+            .groupBy(F.col("end").alias("node"), "least_reached")
+            .agg(F.sum(F.when(F.col("n") == 0, F.col("documents"))).alias("linked_documents"))
+        )
+
+    def _verified(self, members: DataFrame, step: Callable, schema: str) -> DataFrame:
+        """What ``step`` makes of the tiles, given the texts of the members with promising pairs."""
+        sketch = ("node", "n_shingles", "signature")
+        signed = lookup(members.select("node", *_PLACE), self._nodes.select(*sketch), ["node"])
+        wanted = materialize(
+            self._in_tiles(signed, tiles.involved, tiles.INVOLVED)
+            .groupBy("node")
+            .agg(F.collect_set(F.struct(*_PLACE)).alias("places"))
+            .join(self._nodes.select(*sketch, "copies", F.col("first").alias("document")), "node")
+        )
+        texts = sparse_lookup(self._texts, wanted, ["document"]).dropDuplicates(["node"])
+        placed = texts.select(*sketch, "copies", "text", F.inline("places"))
+        return self._in_tiles(placed, step, schema)
+
+    def _in_tiles(self, members: DataFrame, step: Callable, schema: str) -> DataFrame:
+        """Apply ``step`` to the tiles that a bucket's first ``probing`` blocks make with all."""
+        own, other, bucket = F.col("block"), F.col("other"), F.col("signature")[F.col("band")]
         met = F.when(own < F.col("probing"), F.col("blocks")).otherwise(F.col("probing"))
         tiled = members.withColumn("other", F.explode(F.sequence(F.lit(0), met - 1))).select(
-            F.xxhash64(*_BUCKET, F.least(own, other), F.greatest(own, other)).alias("tile"),
-            "band",
-            "node",
+            F.xxhash64("band", bucket, F.least(own, other), F.greatest(own, other)).alias("tile"),
             F.signum(own - other).cast("int").alias("side"),
+            *members.columns,
         )
-        signed = lookup(tiled, self._nodes.select("node", "n_shingles", "signature"), ["node"])
-        prune, verify = (partial(step, self._similarity) for step in (tiles.prune, tiles.verify))
-        candidates = materialize(map_groups(signed, "tile", prune, tiles.CANDIDATES, ["side"]))
-
-        wanted = self._nodes.join(candidates.select("node").distinct(), "node").select(
-            "node", "copies", F.col("first").alias("document")
-        )
-        texts = sparse_lookup(self._texts, materialize(wanted), ["document"]).drop("document")
-        with_texts = lookup(candidates, texts.dropDuplicates(["node"]), ["node"], "inner")
-        return materialize(map_groups(with_texts, "tile", verify, tiles.LINKS, ["node"]))
+        return map_groups(tiled, "tile", partial(step, self._similarity), schema, ["side"])
 
     def _classes(self, links: DataFrame) -> DataFrame:
         degrees = links.groupBy("node").agg(F.sum("linked_documents").alias("degree"))

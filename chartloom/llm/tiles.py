@@ -1,6 +1,7 @@
 """What a task does with the tiles of a similarity join: prune their pairs, and verify the rest.
 
-Both steps get the rows of many whole tiles, and the bounds between the tiles.
+Every step gets the rows of many whole tiles, and the bounds between the tiles. The pairs of a tile
+exist only within its task.
 """
 
 from __future__ import annotations
@@ -14,17 +15,47 @@ import pyarrow.compute as pc
 
 from chartloom.llm.batches import PORTION_BYTES, Columns, portions, text_portions
 from chartloom.llm.minhash import Similarity
-from chartloom.llm.words import bounds_of, lists, owners_of, ranges
+from chartloom.llm.words import bounds_of, owners_of, ranges
 
-CANDIDATES = "tile bigint, node bigint, partners array<bigint>"
-LINKS = """node bigint, linked_documents bigint, least_reached bigint,
-    partners array<bigint>, similarities array<double>"""
+INVOLVED = "node bigint, band int, block bigint, blocks bigint, probing bigint"
+SPANNING = "node bigint, linked_documents bigint, least_reached bigint"
+LINKS = "node bigint, partner bigint, similarity double"
 
 _PAIRS_AT_ONCE = 1 << 15
+_MASK_BITS = 63
 
 
-def prune(similarity: Similarity, rows: pa.RecordBatch, bounds: np.ndarray) -> Iterator[Columns]:
-    """The nodes of each tile that have a promising pair; a pair is listed with one of its nodes."""
+def involved(similarity: Similarity, rows: pa.RecordBatch, bounds: np.ndarray) -> Iterator[Columns]:
+    """The nodes of each tile that have a promising pair, with their place in its bucket."""
+    for pairs in promising_pairs(similarity, rows, bounds):
+        members = rows.drop_columns("signature").take(np.unique(pairs))
+        yield dict(zip(members.column_names, members.columns, strict=True))
+
+
+def spanning(similarity: Similarity, rows: pa.RecordBatch, bounds: np.ndarray) -> Iterator[Columns]:
+    """For each node with links in a tile, the documents they reach and one edge in their place."""
+    for part, left, right, _ in _verified(similarity, rows, bounds):
+        nodes, copies = part["node"].to_numpy(), part["copies"].to_numpy()
+        near, far = np.append(left, right), np.append(right, left)
+        linked = np.unique(near)
+        yield {
+            "node": nodes[linked],
+            "linked_documents": np.bincount(near, copies[far])[linked].astype(np.int64),
+            "least_reached": _least_reached(nodes, near, far)[linked],
+        }
+
+
+def links(similarity: Similarity, rows: pa.RecordBatch, bounds: np.ndarray) -> Iterator[Columns]:
+    """A row for each link."""
+    for part, left, right, jaccard in _verified(similarity, rows, bounds):
+        nodes = part["node"].to_numpy()
+        yield {"node": nodes[left], "partner": nodes[right], "similarity": jaccard}
+
+
+def promising_pairs(
+    similarity: Similarity, rows: pa.RecordBatch, bounds: np.ndarray
+) -> Iterator[np.ndarray]:
+    """The pairs of rows that survive pruning, in order of the first row, a few tiles at a time."""
     side, band, sizes = (rows[name].to_numpy() for name in ("side", "band", "n_shingles"))
     signatures = rows["signature"].flatten().to_numpy().reshape(len(rows), -1)
     tile = owners_of(bounds)
@@ -32,65 +63,62 @@ def prune(similarity: Similarity, rows: pa.RecordBatch, bounds: np.ndarray) -> I
     # A row meets the last rows of its tile: those of the other block, or all that follow it.
     in_second_block = np.bincount(tile[side > 0], minlength=len(bounds))[tile]
     met = np.select([side < 0, side == 0], [in_second_block, ends - np.arange(len(rows)) - 1])
+    crowds = np.zeros(len(rows), np.int64)
 
+    # A pair that shares several buckets belongs to the first.
     for tiles in portions(np.add.reduceat(met, bounds[:-1]), _PAIRS_AT_ONCE):
         members = np.arange(bounds[tiles.start], bounds[tiles.stop])
+        crowds[members] = _earlier_crowds(signatures[members], band[members])
+        # A row that was in very many of those has met every other in one of them.
+        visits = np.bitwise_count(crowds[members])
+        members = members[visits + visits.min() <= band[members]]
         kept = []
         for some in (members[portion] for portion in portions(met[members], _PAIRS_AT_ONCE)):
             others = ranges(ends[some] - met[some], met[some])
             pairs = np.array([np.repeat(some, met[some]), others])
+            pairs = pairs[:, crowds[pairs[0]] & crowds[pairs[1]] == 0]
             size_ratio = sizes[pairs].min(axis=0) / sizes[pairs].max(axis=0)
             pairs = pairs[:, size_ratio >= similarity.threshold]
-            # A pair that shares several buckets belongs to the first.
             first_band = (signatures[pairs[0]] == signatures[pairs[1]]).argmax(axis=1)
             kept.append(similarity.promising(signatures, pairs[:, first_band == band[pairs[0]]]))
-        left, right = np.concatenate(kept, axis=1)
-        involved = np.union1d(left, right)
-        yield {
-            "tile": rows["tile"].take(involved),
-            "node": rows["node"].take(involved),
-            "partners": _listed_by(involved, left, rows["node"].take(right)),
-        }
+        yield np.concatenate(kept, axis=1)
 
 
-def verify(similarity: Similarity, rows: pa.RecordBatch, bounds: np.ndarray) -> Iterator[Columns]:
-    """A row for each node with links in a tile; a link is listed with one of its nodes."""
+def _earlier_crowds(signatures: np.ndarray, band: np.ndarray) -> np.ndarray:
+    """For each row, a bit for each band before its own in which it has the median bucket.
+
+    Where most rows share a bucket, that is the median. Rows with a common bit have met before.
+    """
+    bands = np.arange(min(signatures.shape[1], _MASK_BITS))
+    median = np.partition(signatures[:, bands], len(band) // 2, axis=0)[len(band) // 2]
+    return ((signatures[:, bands] == median) & (bands < band[:, None])) @ (1 << bands)
+
+
+def _verified(similarity: Similarity, rows: pa.RecordBatch, bounds: np.ndarray) -> Iterator[tuple]:
+    """Portions of the rows, each with the two rows and the exact similarity of its links."""
     tile_bytes = np.add.reduceat(pc.binary_length(rows["text"]).to_numpy(), bounds[:-1])
     for tiles in portions(tile_bytes, PORTION_BYTES):
         cuts = bounds[tiles.start : tiles.stop + 1]
         part = rows[cuts[0] : cuts[-1]]
-        left, right, jaccard = _exact_similarities(similarity, part, cuts - cuts[0])
-        alike = jaccard >= similarity.threshold
-        left, right, jaccard = left[alike], right[alike], jaccard[alike]
-
-        nodes, copies = part["node"].to_numpy(), part["copies"].to_numpy()
-        near, far = np.append(left, right), np.append(right, left)
-        involved = np.unique(near)
-        yield {
-            "node": nodes[involved],
-            "linked_documents": np.bincount(near, copies[far])[involved].astype(np.int64),
-            "least_reached": _least_reached(nodes, near, far)[involved],
-            "partners": _listed_by(involved, left, nodes[right]),
-            "similarities": _listed_by(involved, left, jaccard),
-        }
+        pairs = np.concatenate(list(promising_pairs(similarity, part, cuts - cuts[0])), axis=1)
+        if pairs.size:
+            is_paired = np.bincount(pairs.ravel(), minlength=len(part)) > 0
+            part, (left, right) = part.filter(is_paired), bounds_of(is_paired)[pairs]
+            jaccard = _exact_similarities(similarity, part["text"], left, right)
+            alike = jaccard >= similarity.threshold
+            yield part, left[alike], right[alike], jaccard[alike]
 
 
 def _exact_similarities(
-    similarity: Similarity, rows: pa.RecordBatch, bounds: np.ndarray
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The two rows of every candidate pair, and the Jaccard similarity of their shingle sets."""
-    texts, nodes = rows["text"], rows["node"].to_numpy()
+    similarity: Similarity, texts: pa.Array, left: np.ndarray, right: np.ndarray
+) -> np.ndarray:
+    """The Jaccard similarity of the shingle sets of pairs of texts, sorted by ``left``."""
     sets = [own for some in text_portions(texts) for own in similarity.shingle_sets(texts[some])]
     sizes = np.array([len(shingles) for shingles in sets])
     codes, starts = _deviations(sets)
     lengths, is_ours = np.diff(starts), np.zeros(codes.max(initial=0) + 1, bool)
 
-    partners = rows["partners"].flatten().to_numpy()
-    listed = bounds_of(pc.list_value_length(rows["partners"]).to_numpy())
-    right, shared = np.empty_like(partners), np.empty_like(partners)
-    for start, end in pairwise(bounds):
-        pairs = slice(listed[start], listed[end])
-        right[pairs] = start + np.searchsorted(nodes[start:end], partners[pairs])
+    listed, shared = np.searchsorted(left, np.arange(len(sets) + 1)), np.empty_like(left)
     for row in np.flatnonzero(np.diff(listed)):
         pairs, ours = slice(listed[row], listed[row + 1]), codes[starts[row] : starts[row + 1]]
         theirs = right[pairs]
@@ -98,9 +126,8 @@ def _exact_similarities(
         found = np.flatnonzero(is_ours[codes[ranges(starts[theirs], lengths[theirs])]])
         shared[pairs] = np.diff(np.searchsorted(found, bounds_of(lengths[theirs])))
         is_ours[ours] = False
-    left = owners_of(listed)
     total, unshared = sizes[left] + sizes[right], lengths[left] + lengths[right] - 2 * shared
-    return left, right, (total - unshared) / (total + unshared)
+    return (total - unshared) / (total + unshared)
 
 
 def _deviations(sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
@@ -128,8 +155,3 @@ def _least_reached(nodes: np.ndarray, near: np.ndarray, far: np.ndarray) -> np.n
         np.minimum.at(least, near, least[far])
         least = least[least]
     return distinct[least[places]]
-
-
-def _listed_by(rows: np.ndarray, owners: np.ndarray, values: pa.Array | np.ndarray) -> pa.Array:
-    """For each of the sorted ``rows``, its ``values``, whose sorted ``owners`` are among them."""
-    return lists(values, np.append(np.searchsorted(owners, rows), len(owners)))

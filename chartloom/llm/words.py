@@ -128,6 +128,19 @@ class Words:
         encoded = words.dictionary_encode()
         return cls(encoded.dictionary, encoded.indices.to_numpy(), bounds)
 
+    @classmethod
+    def alphanumeric(cls, texts: pa.Array) -> Words:
+        """The lower-cased runs of letters, digits and combining marks of any script."""
+        words = cls.of(pc.utf8_lower(texts))
+        is_mixed = pc.invert(pc.utf8_is_alnum(words.distinct))
+        if not is_mixed.true_count:
+            return words
+        spaced = pc.replace_substring_regex(words.distinct.filter(is_mixed), r"[^\pL\pN\pM]", " ")
+        parts = cls.of(pc.replace_with_mask(words.distinct, is_mixed, spaced))
+        sizes = parts.counts[words.codes]
+        codes = parts.codes[ranges(parts.bounds[words.codes], sizes)]
+        return cls(parts.distinct, codes, bounds_of(sizes)[words.bounds])
+
     @cached_property
     def counts(self) -> np.ndarray:
         """The number of words of each text."""

@@ -10,6 +10,7 @@ import pytest
 from chartloom.llm import tiles
 from chartloom.llm.minhash import Similarity
 from chartloom.llm.similarity_join import SimilarityJoin
+from chartloom.runtime.scratch import materialize
 from tests.llm.support import documents, frame, prose
 from tests.support import rows_of
 
@@ -27,12 +28,15 @@ def edited(text: str, random: Random, edits: int) -> str:
 
 
 def corpus() -> list[str | None]:
-    """Copies, a crowd around the threshold, a long chain, a shared passage and short texts."""
+    """Copies, a crowd around the threshold, a long chain, a shared passage, and odd texts."""
     random, counting = Random(12), [f"w{n}" for n in range(400)]
     texts = [None, "", "?", "!", "a b", "A, b!", "b a", prose(1), prose(1), prose(1).upper()]
     texts += [edited(prose(2, 120), random, random.randrange(4)) for _ in range(90)]
     texts += [" ".join(counting[n : n + 49]) for n in range(0, 300, 5)]
     texts += [f"{prose(3)} {prose(n, 15)}" for n in range(100, 130)]
+    clauses = ["".join(chr(0x4E00 + random.randrange(999)) for _ in range(9)) for _ in range(200)]
+    texts += ["，".join(clauses), "。".join(["眼", *clauses[1:]]), prose(8).replace(" ", "\xa0")]
+    texts += [prose(8), *(f"{prose(9, 12)} it{mark}s {prose(10, 12)}" for mark in "'’—")]
     random.shuffle(texts)
     return texts
 
@@ -77,18 +81,32 @@ def test_rows_with_null_or_repeated_ids_are_compared_each_by_its_text(spark, as_
 
 
 def test_grouping_a_crowd_does_not_compare_its_members_with_each_other(spark, monkeypatch):
-    verify, verified = tiles.verify, spark.sparkContext.accumulator(0)
+    spanning, verified = tiles.spanning, spark.sparkContext.accumulator(0)
 
-    def counting(similarity, rows, bounds):
-        verified.add(len(rows["partners"].flatten()))
-        return verify(similarity, rows, bounds)
+    def counting(*tile):
+        verified.add(sum(pairs.shape[1] for pairs in tiles.promising_pairs(*tile)))
+        return spanning(*tile)
 
-    monkeypatch.setattr(tiles, "verify", counting)
+    monkeypatch.setattr(tiles, "spanning", counting)
     crowd = documents(spark, (f"{prose(7, 100)} page{n}" for n in range(1_000)))
     assert rows_of(SimilarityJoin(crowd, block_nodes=16).duplicates(), "class_id") == {(0,): 1_000}
     assert 0 < verified.value < 50 * 1_000
 
 
+def test_counting_the_links_of_a_crowd_stores_no_pairs(spark, monkeypatch):
+    stored = []
+
+    def recorded(rows):
+        stored.append(materialize(rows))
+        return stored[-1]
+
+    monkeypatch.setattr("chartloom.llm.similarity_join.materialize", recorded)
+    crowd = documents(spark, (f"{prose(7, 100)} page{n}" for n in range(2_000)))
+    assert rows_of(SimilarityJoin(crowd).classes(), "class_id", "n_links") == {(0, 1_999): 2_000}
+    # Each node's partners alone would take 8,000 bytes.
+    assert sum(table.toArrow().nbytes for table in stored) < 3_000 * 2_000
+
+
 def test_posteriors_are_the_tails_of_beta_distributions():
     grid = np.linspace(0, 1, 200_001)
     for matches, posterior in enumerate(Similarity().posteriors(32)):
