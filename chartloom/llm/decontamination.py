@@ -5,6 +5,9 @@ has all of them, so with shingles ordered by their rarity in the corpus, the fir
 prefix that needs joining. A match fixes where the window would lie in the document; length and
 position must leave room for it, and then the words there are compared exactly.
 
+Items often share windows, as in a common instruction. Each distinct window is joined once and
+stands for its *item set*, and each document has its distinct item sets spelled out once.
+
 The corpus is read twice, to count shingles and to find the prefixes, and is never shuffled. Tasks
 know the wanted shingles by a bitmap of bounded size. A fuller bitmap only lets more rows into the
 joins, so the benchmark may have any size.
@@ -61,17 +64,21 @@ def contamination(
     ``item_ids`` (of the items that have a window in it, as sorted strings) and ``contaminated``.
     Null texts have no words. Rows that share an id, even null, are treated each by its own text,
     which ``text_hash`` (its ``xxhash64``) names. An item with a null id hits words but is not
-    listed, and a repeated item counts once. Other columns are ignored.
+    listed, and a repeated item counts once. Other columns are ignored. No documents give no rows,
+    and no items no hits. A text of any length is searched whole, in time that grows in proportion.
     """
     shingle_words = min(shingle_words, window_words)
     items = benchmark.select(F.col("item_id").cast("string"), "text").distinct()
-    windows = materialize(
+    owned = materialize(
         with_text_columns(items, partial(_windows, window_words, shingle_words), _WINDOWS)
         .select("item_id", F.inline_outer("windows"))
         .where(F.col("words").isNotNull())
+        .distinct()
     )
+    digest = F.array(*(F.bit_xor(F.xxhash64(F.lit(half), "item_id")) for half in range(2)))
+    windows = materialize(owned.groupBy("words", "shingles").agg(digest.alias("item_set")))
     shingles = windows.select(
-        "item_id",
+        "item_set",
         "words",
         F.least(F.size("words"), F.lit(shingle_words)).alias("width"),
         F.posexplode("shingles").alias("offset", "shingle"),
@@ -83,16 +90,16 @@ def contamination(
     probed = materialize(
         with_text_columns(documents.select(key, "text"), find_prefixes, _PROBES).drop("text")
     )
-    hits = (
+    hits = materialize(
         _occurrences(probed, prefixes)
         .groupBy("document")
         .agg(
             _covered(F.collect_set(F.struct("start", "end"))).alias("n_hit"),
-            F.sort_array(F.collect_set("item_id")).alias("item_ids"),
+            F.collect_set("item_set").alias("item_sets"),
         )
     )
     n_hit = or_zero("n_hit").cast("bigint")
-    return lookup(probed.drop("probes"), hits, ["document"]).select(
+    return lookup(probed.drop("probes"), _with_items(hits, prefixes, owned), ["document"]).select(
         "document.*",
         "n_words",
         n_hit.alias("n_hit"),
@@ -101,20 +108,35 @@ def contamination(
     )
 
 
+def _with_items(hits: DataFrame, windows: DataFrame, owned: DataFrame) -> DataFrame:
+    """Replace each document's ``item_sets`` by the sorted ``item_ids`` in them."""
+    members = materialize(
+        windows.groupBy("item_set")
+        .agg(F.min("words").alias("words"))
+        .join(owned, "words")
+        .groupBy("item_set")
+        .agg(F.collect_set("item_id").alias("item_ids"))
+    )
+    sets = hits.select("document", "n_hit", F.explode("item_sets").alias("item_set"))
+    merged = F.sort_array(F.array_distinct(F.flatten(F.collect_list("item_ids"))))
+    spelled = split_lookup(sets, members, ["item_set"], "inner", keys_like=sets)
+    return spelled.groupBy("document", "n_hit").agg(merged.alias("item_ids"))
+
+
 def _rarest(shingles: DataFrame, counts: DataFrame) -> DataFrame:
     """The prefix of each window. A window with a shingle that no document has is left out."""
     rarity = F.struct(or_zero("occurrences").alias("occurrences"), "shingle", "offset", "width")
     return (
         lookup(shingles, counts, ["shingle"])
-        .groupBy("item_id", "words")
+        .groupBy("item_set", "words")
         .agg(F.min(rarity).alias("prefix"))
-        .select("item_id", "words", "prefix.*")
+        .select("item_set", "words", "prefix.*")
         .where(F.col("occurrences") > 0)
     )
 
 
 def _occurrences(probed: DataFrame, prefixes: DataFrame) -> DataFrame:
-    """``document``, ``item_id``, ``start`` and ``end`` wherever a window stands in a document."""
+    """``document``, ``item_set``, ``start`` and ``end`` of every occurrence of a window."""
     probes = probed.select("document", "n_words", F.inline("probes"))
     length = F.size("words")
     start = F.col("position") - F.col("offset")
@@ -123,7 +145,7 @@ def _occurrences(probed: DataFrame, prefixes: DataFrame) -> DataFrame:
     return (
         split_lookup(probes, prefixes, ["shingle"], "inner", keys_like=probes)
         .where(fits & (aligned == F.col("words")))
-        .select("document", "item_id", start.alias("start"), (start + length).alias("end"))
+        .select("document", "item_set", start.alias("start"), (start + length).alias("end"))
     )
 
 

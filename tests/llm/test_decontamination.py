@@ -7,7 +7,7 @@ from random import Random
 import duckdb
 import pytest
 
-from chartloom.llm import sql
+from chartloom.llm import decontamination, sql
 from chartloom.llm.decontamination import contamination
 from chartloom.llm.jobs import benchmark_overlap
 from tests.llm.support import frame, prose
@@ -55,6 +55,24 @@ def test_every_occurrence_of_a_window_is_found(
     assert Counter(actual) == Counter(brute_force(*row, items, window_words) for row in rows)
 
 
+def test_a_window_that_many_items_share_is_verified_once(spark, monkeypatch):
+    verified, verify = [], decontamination._occurrences
+
+    def recorded(*tables):
+        verified.append(verify(*tables))
+        return verified[-1]
+
+    monkeypatch.setattr(decontamination, "_occurrences", recorded)
+    instruction = " ".join(f"w{n}" for n in range(40))
+    texts, items = (
+        frame(spark, table, [(n, f"{instruction} {table}{n}") for n in range(500)])
+        for table in ("documents", "benchmark")
+    )
+    found = contamination(texts, items).selectExpr("n_hit", "size(item_ids)")
+    assert rows_of(found) == {(40, 500): 500}
+    assert verified[0].count() == 500 * 28
+
+
 def test_the_job_matches_its_statement(spark, sample_source):
     with duckdb.connect() as session:
         for table in ("documents", "benchmark"):
