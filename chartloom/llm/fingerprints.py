@@ -36,7 +36,8 @@ def text_fingerprints(
     """``keys`` and the ``fingerprint`` of ``text``, whose lower-cased words weigh their counts.
 
     A null text is empty, and a text without words is its own single term. Rows that repeat both
-    keys and text give one row; null is a key like any other. Other columns are ignored.
+    keys and text give one row; null is a key like any other. Other columns are ignored, and no rows
+    give none. A text of any length is counted whole in one task, by sorting its words.
     """
     text = text_or_empty()
     terms = documents.select(

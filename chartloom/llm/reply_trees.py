@@ -37,7 +37,8 @@ def format_reply_trees(
     A null role or text is empty, a null or NaN score is 0, and null tree ids make one tree. A
     message whose parent is null or missing is a root. One without an id, or that leads into a
     cycle, is on no path. Of rows that repeat an id, that with the highest score counts, ties going
-    to the greatest parent, role and text.
+    to the greatest parent, role and text. No messages give no rows. A path of any length becomes
+    one row, which has to fit a task.
     """
 
     def pointer(name: str) -> Column:
@@ -62,7 +63,8 @@ def format_conversations(
     Each turn replies to the one before it. Returns ``conv_id``, ``formatted`` and ``loss_spans``.
     Every row is kept: a null turn comes first, and rows of the same turn are ordered by role, then
     text. A null role or text is empty, null ids make one conversation, and other columns are
-    ignored.
+    ignored. No rows give none. A conversation of any length becomes one row, which has to fit a
+    task.
     """
     rows = conversations.select(
         _id(F.col("conv_id"), F.col("turn")).alias("id"), _turn().alias("content")

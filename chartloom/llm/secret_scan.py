@@ -60,7 +60,8 @@ def find_secrets(
     Places count code points from 0, the end excluded. Secrets are ordered by start, then as in
     ``KINDS``. Those of one kind never overlap, and an assignment includes its keyword. A random
     token is only added if it reaches beyond what the patterns found. A null or empty text has no
-    secrets, every row is kept, and a column that is already named ``secrets`` is replaced.
+    secrets, and a very long one is scanned whole in one task. Every row is kept, repeated or not,
+    so no rows give none. A column that is already named ``secrets`` is replaced.
     """
     text = text_or_empty()
 
