@@ -2,24 +2,32 @@
 
 Each stage takes (spark, docs, sf_dir), where ``docs`` is all that the stage before it kept and
 ``sf_dir`` is the folder of the corpus's tables. All stages but the last return the columns of the
-``documents`` table; other columns are ignored. No documents in give no rows out.
+``documents`` table; other columns are ignored. No documents in give no rows out. Every stage reads
+whole texts; a very long one is held by one task, in time and room that grow in proportion.
 """
 
 from __future__ import annotations
 
+from contextlib import nullcontext
+from functools import partial
+from hashlib import sha256
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartloom.llm.bitmaps import sparse_lookup
 from chartloom.llm.decontamination import contamination
 from chartloom.llm.jobs import packing_list
-from chartloom.llm.language import fit_languages, identify_languages
+from chartloom.llm.language import UNDETERMINED, fit_languages, identify_languages
 from chartloom.llm.markov import fit_randomness
+from chartloom.llm.packing import sequences
 from chartloom.llm.secret_scan import find_secrets, redacted, training_samples
 from chartloom.llm.similarity_join import SimilarityJoin
+from chartloom.llm.stages import run_stages
 from chartloom.llm.tables import COLUMNS, read_table
-from chartloom.runtime.scratch import materialize, temporary_folder, temporary_tables
-from chartloom.runtime.steps import step
+from chartloom.operators.hot_keys import expected_bytes
+from chartloom.runtime.scratch import materialize, temporary_tables
+from chartloom.sources.warehouse import Warehouse
 
 DOCUMENT_COLUMNS = COLUMNS["documents"]
 # A document that quotes other languages stays; one in which none prevails goes.
@@ -27,13 +35,16 @@ MIN_LANGUAGE_SHARE = 0.4
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that are null, have no letter, or have no prevailing language.
+    """Drop the documents that are null, have no letter, or in which no known language prevails.
 
     Languages are learned from the documents that have a ``lang``; if none has, all with a letter
-    stay. The kept rows are unchanged, repeated ones included.
+    stay. A null ``lang`` becomes the predicted one. Otherwise the kept rows are unchanged, repeated
+    ones included.
     """
     identified = identify_languages(docs.select(*DOCUMENT_COLUMNS), fit_languages(docs))
-    return identified.where(F.col("score") >= MIN_LANGUAGE_SHARE).select(*DOCUMENT_COLUMNS)
+    lang = F.coalesce("lang", F.nullif("lang_pred", F.lit(UNDETERMINED)))
+    kept = identified.where(F.col("score") >= MIN_LANGUAGE_SHARE)
+    return kept.withColumn("lang", lang).select(*DOCUMENT_COLUMNS)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -49,10 +60,13 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
         .count()
         .where(~F.col("is_first") | (F.col("count") > 1))
     )
-    repeated = _matching(docs, decided.where("is_first"), "left_semi")
+    kept = _matching(docs, decided, "left_anti")
+    if decided.where("is_first").isEmpty():
+        return kept
+    repeated = _matching(docs, materialize(decided.where("is_first")), "left_semi")
     least = F.min(F.struct("lang", "source", "n_chars")).alias("rest")
     once = repeated.groupBy("doc_id", "text").agg(least).select("doc_id", "text", "rest.*")
-    return _matching(docs, decided, "left_anti").unionByName(once)
+    return kept.unionByName(once)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -66,7 +80,10 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace every secret by a marker and count ``n_chars`` anew. Other rows stay as they are."""
+    """Replace every secret by a marker and count ``n_chars`` anew.
+
+    Every row is kept, repeated or not. Those without a secret, null texts included, are unchanged.
+    """
     found = find_secrets(docs.select(*DOCUMENT_COLUMNS), fit_randomness(training_samples(docs)))
     n_chars = F.when(F.size("secrets") > 0, F.length("text")).otherwise(F.col("n_chars"))
     return (
@@ -77,8 +94,11 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """List where each piece of each row's token ids goes; a null text counts as empty."""
-    return packing_list(docs)
+    """Each piece of each row's token ``ids``, with its place in a sequence.
+
+    A null text counts as empty, and rows that repeat or lack an id are packed like all others.
+    """
+    return packing_list(docs, with_ids=True)
 
 
 STAGES = [
@@ -90,15 +110,30 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is written to the shared folder and reread."""
-    docs = read_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        folder = temporary_folder(spark, name)
-        with step(name), temporary_tables(spark):
-            stage(spark, docs, sf_dir).write.parquet(folder)
-        docs = spark.read.parquet(folder)
-    return docs
+def run(spark: SparkSession, sf_dir: str, target: str | None = None) -> DataFrame:
+    """Apply the stages to ``documents``, and return the packed pieces.
+
+    Each stage's result is written to the shared folder, reread, and removed once the next is there.
+    The warehouse ``target`` gets the kept ``documents``, their ``pieces`` and the padded
+    ``sequences``. Run again with it, a run that stopped goes on after its last finished stage.
+    """
+    docs, store = read_table(spark, sf_dir, "documents"), Warehouse(spark, target)
+    stages = [(name, partial(stage, spark, sf_dir=sf_dir)) for name, stage in STAGES]
+    delivered = {"packing": "pieces"}
+    if target is not None:
+        stages.append(("sequences", sequences))
+        delivered |= {"secret_scan": "documents", "sequences": "sequences"}
+    origin = _origin(docs, read_table(spark, sf_dir, "benchmark"))
+    # Without a target, nobody can go on from what a failure leaves.
+    with temporary_tables(spark) if target is None else nullcontext():
+        run_stages(docs, stages, store, delivered, origin)
+    return store.read("pieces")
+
+
+def _origin(*tables: DataFrame) -> str:
+    """A digest of the names and sizes of the tables' files."""
+    files = [(sorted(table.inputFiles()), expected_bytes(table)) for table in tables]
+    return sha256(repr(files).encode()).hexdigest()
 
 
 def _matching(docs: DataFrame, decided: DataFrame, how: str) -> DataFrame:

@@ -2,9 +2,16 @@
 
 from collections import Counter
 
+import numpy as np
+import pytest
+from tokenizers import Tokenizer
+
 import corpus_pipeline
 from chartloom.llm.tables import COLUMNS
+from chartloom.runtime.steps import StepFailed
+from chartloom.sources.warehouse import Warehouse
 from tests.llm.support import frame, prose
+from tests.llm.test_packing import tokenizer_file
 from tests.support import rows_of
 
 
@@ -14,8 +21,9 @@ def document(doc_id: int | None, text: str | None, lang: str | None = "aa") -> t
 
 def test_every_stage_removes_or_changes_only_what_it_should(spark, corpus_of):
     clean = [document(n, prose(n, 90, lang), lang) for n, lang in enumerate(["aa", "bb"] * 15)]
-    clean += [document(None, prose("no id"), None), document(0, prose("shared id"))]
+    clean += [document(None, prose("no id")), document(0, prose("shared id"))]
     wordless = [document(40, None), document(41, ""), document(42, "12 34 ?!")]
+    unknown = [document(43, "съешь же ещё этих мягких булок", None)]
     copies = [clean[3], document(50, clean[0][1]), document(51, f"{clean[2][1]} tana")]
     leaked = [document(60, f"{prose('own')} {prose('item', 15)}"), document(1, prose("item", 14))]
     # A credential made up for the test.
@@ -23,7 +31,8 @@ def test_every_stage_removes_or_changes_only_what_it_should(spark, corpus_of):
     redacted = [document(70, f"{prose('key')} [REDACTED] mi")]
     source = corpus_of(benchmark=[(1, prose("item", 30))])
 
-    rows = clean + wordless + copies + leaked + secret
+    unlabelled = [document(*row[:2], None) if row[0] is None else row for row in clean]
+    rows = unlabelled + wordless + unknown + copies + leaked + secret
     kept = [copies + leaked + secret, leaked + secret, secret, redacted]
     for (name, stage), others in zip(corpus_pipeline.STAGES[:-1], kept, strict=True):
         result = stage(spark, frame(spark, "documents", rows), source)
@@ -39,5 +48,27 @@ def test_an_odd_corpus_runs_through_to_its_packed_pieces(spark, odd_corpus_sourc
     assert all(doc_tokens == total for _, doc_tokens, total in totals)
 
 
+def test_a_stopped_run_goes_on_and_delivers_sequences_of_the_kept_texts(
+    spark, corpus_of, tmp_path, monkeypatch
+):
+    # A credential made up for the test.
+    rows = [document(n, f"{prose(n, 600)} passwd=hunter22") for n in range(5)]
+    source, target = corpus_of(documents=rows), Warehouse(spark, str(tmp_path))
+    monkeypatch.setattr(corpus_pipeline, "STAGES", corpus_pipeline.STAGES[-2:])
+    with monkeypatch.context() as broken, pytest.raises(StepFailed, match="packing"):
+        broken.setenv("TOKENIZER_DIR", str(tmp_path))
+        corpus_pipeline.run(spark, source, target.root)
+    monkeypatch.delattr(corpus_pipeline, "find_secrets")
+    pieces = corpus_pipeline.run(spark, source, target.root).orderBy("start").collect()
+
+    stored = {row[0]: np.frombuffer(row.ids, "<u4") for row in target.read("sequences").collect()}
+    tokenizer, kept = Tokenizer.from_file(tokenizer_file()), target.read("documents").collect()
+    assert len(kept) == 5 and all(row.text.endswith("[REDACTED]") for row in kept)
+    for row in kept:
+        own = (piece for piece in pieces if piece.doc_id == row.doc_id)
+        ids = np.concatenate([stored[p.sequence_id][p.offset : p.offset + p.length] for p in own])
+        assert ids.tolist() == [*tokenizer.encode(row.text).ids, 1]
+
+
 def test_no_documents_give_no_pieces(spark, empty_corpus_source):
     assert corpus_pipeline.run(spark, empty_corpus_source).isEmpty()
