@@ -40,7 +40,7 @@ def sparse_lookup(
     """
     if is_small(table) or (keys := table.count()) * _LEAST_BITS_PER_KEY > MAX_BITS:
         return split_lookup(rows, table, on, how, keys_like=keys_like)
-    size = min(1 << (keys * _BITS_PER_KEY).bit_length(), MAX_BITS)
+    size = min(max(1 << (keys * _BITS_PER_KEY).bit_length(), _USUAL_BITS), MAX_BITS)
     passing = _by_bitmap(rows, table, on, "left_semi", size)
     joined = split_lookup(passing, table, on, how, keys_like=keys_like)
     if how == "left_anti":

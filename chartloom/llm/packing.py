@@ -60,8 +60,10 @@ def pack_documents(
     if has_repeats := not copies.where("count > 1").isEmpty():
         texts = texts.dropDuplicates(["document"])
     again = token_pieces(texts, tokenizer_file, window, end_id).withColumns(key).select(*key, "ids")
+    # Hashing the narrow side spares sorting the ids.
+    narrow = wanted.hint("shuffle_hash")
     filled = (
-        split_lookup(wanted, again, list(key), "inner", keys_like=wanted if has_repeats else None)
+        split_lookup(narrow, again, list(key), "inner", keys_like=wanted if has_repeats else None)
         .withColumn("ids", _some_ids(F.col("ids"), skipped, F.col("length")))
         .withColumn("ids_crc32", checksum)
     )
