@@ -1,5 +1,6 @@
 """Forward-backward against all label sequences, and the fitted model on held-out texts."""
 
+import zlib
 from itertools import pairwise, product
 from random import Random
 
@@ -8,6 +9,7 @@ import pyarrow as pa
 import pytest
 
 from chartloom.llm.crf import ChainModel
+from chartloom.llm.jobs import document_languages
 from chartloom.llm.language import fit_languages, identify_languages, label_words
 from tests.llm.support import SYLLABLES, by_id, documents, frame, prose
 
@@ -87,3 +89,11 @@ def test_without_labels_every_text_is_undetermined(spark):
     unlabelled = documents(spark, ["some words", None])
     found = identify_languages(unlabelled, fit_languages(unlabelled))
     assert by_id(found, "lang_pred") == ["und", "und"]
+
+
+def test_held_out_languages_are_never_learned(spark, corpus_of):
+    held_out = [zlib.crc32(b"%d" % n) % 4 == 2 for n in range(40)]
+    languages = ["bb" if is_held_out else "aa" for is_held_out in held_out]
+    rows = [(n, prose(n, lang=lang), lang) for n, lang in enumerate(languages)]
+    found = sorted(document_languages(spark, corpus_of(documents=rows)).collect())
+    assert [row[1:3] for row in found] == [(is_held_out, "aa") for is_held_out in held_out]

@@ -6,11 +6,13 @@ Every credential here is made up for the tests.
 import math
 import re
 import string
+from hashlib import sha256
 from random import Random
 
 import pytest
 from pyspark.sql import functions as F
 
+from chartloom.llm.jobs import secret_spans
 from chartloom.llm.markov import fit_randomness
 from chartloom.llm.secret_scan import KINDS, find_secrets, redacted, training_samples
 from tests.llm.support import by_id, documents, prose
@@ -93,3 +95,12 @@ def test_training_words_are_bounded_and_come_from_the_whole_text(spark):
     corpus = documents(spark, ["early " * 500 + "late " * 500, None, "42"])
     samples = training_samples(corpus, max_words=10).where("sample IN ('early', 'late')")
     assert dict(samples.groupBy("sample").count().collect()) == {"early": 5, "late": 5}
+
+
+def test_the_job_counts_and_digests_what_the_patterns_find(spark, corpus_of):
+    texts = [None, prose(1), f"😀 token={'0a1b' * 7} AKIA{'Q1' * 8}, Passwd: 'hunter22' secret=x"]
+    rows = sorted(secret_spans(spark, corpus_of(documents=list(enumerate(texts)))).collect())
+    for row, spans in zip(rows, map(by_pattern, texts), strict=True):
+        listed = ",".join(f"{kind}:{start}:{end}" for start, kind, end in spans)
+        counts = (sum(span[1] == kind for span in spans) for kind in PATTERNS)
+        assert row[1:] == (*counts, sha256(listed.encode()).hexdigest(), listed)

@@ -4,6 +4,8 @@ The insults and their disguises are made up for the tests.
 """
 
 import re
+import zlib
+from collections import Counter
 from itertools import pairwise, product
 
 import numpy as np
@@ -11,6 +13,7 @@ import pyarrow as pa
 import pytest
 
 from chartloom.llm.deobfuscation import CharacterModel, lattice
+from chartloom.llm.jobs import toxicity_scores
 from chartloom.llm.toxicity import fit_toxicity, score_toxicity
 from chartloom.llm.words import code_points
 from tests.llm.support import by_id, documents, frame, prose
@@ -132,3 +135,25 @@ def test_without_labels_every_text_scores_a_half(spark):
     unlabelled = documents(spark, ["some w0rds", None])
     model = fit_toxicity(unlabelled, frame(spark, "labels", []))
     assert by_id(score_toxicity(unlabelled, model), "score") == [0.5, 0.5]
+
+
+def test_scores_are_those_of_counting_terms_plainly(model):
+    def plain_score(text: str) -> float:
+        words = text.split()
+        uses = Counter(words + [f"{w[:n]}-" for w in words for n in (4, 6) if len(w) >= n])
+        counts = np.array([uses[term] for term in model.terms.to_pylist()])
+        features = np.column_stack([counts > 0, (counts > 1) & (200 * counts >= len(words))])
+        return 1 / (1 + np.exp(-model.intercept - model.weights[features].sum()))
+
+    texts = [f"{prose(n, 40 * n)} {f'{INSULTS[n % 4]} ' * (n % 3)}" for n in range(20)]
+    assert model.score(pa.array(texts)) == pytest.approx(list(map(plain_score, texts)))
+
+
+def test_held_out_labels_are_never_learned(spark, corpus_of):
+    held_out = [zlib.crc32(b"%d" % n) % 5 == 0 for n in range(100)]
+    source = corpus_of(
+        documents=[(n, prose(n) + " idiot" * toxic) for n, toxic in enumerate(held_out)],
+        labels=[(n, None, int(toxic)) for n, toxic in enumerate(held_out)],
+    )
+    found = sorted(toxicity_scores(spark, source).collect())
+    assert [(row.held_out, row.predicted) for row in found] == [(toxic, 0) for toxic in held_out]
