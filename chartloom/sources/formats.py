@@ -6,8 +6,12 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+# The first and the last of the days that the Gregorian reform left out.
+_SKIPPED_DAYS = ("1582-10-05", "1582-10-14")
+
 
 @dataclass(frozen=True)
 class FileFormat:
@@ -29,6 +33,18 @@ class FileFormat:
         return reader.options(**self.options, **self.read_options).load(list(folders))
 
 
+class _Orc(FileFormat):
+    """ORC's calendar lacks ten days, which Spark would silently write as the day after them."""
+
+    def write(self, rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> None:
+        checked = {}
+        for name in (name for name, data_type in rows.dtypes if data_type == "date"):
+            day = rows[name]
+            refusal = F.raise_error(F.concat(F.lit(f"ORC cannot hold the {name} "), day))
+            checked[name] = F.when(day.between(*_SKIPPED_DAYS), refusal).otherwise(day)
+        super().write(rows.withColumns(checked), folder, partition_by)
+
+
 def _sheet(name: str, separator: str) -> FileFormat:
     """UTF-8 text with a header, quoted the way spreadsheets expect."""
     return FileFormat(
@@ -50,7 +66,7 @@ def _sheet(name: str, separator: str) -> FileFormat:
 
 
 PARQUET = FileFormat("parquet", "parquet")
-ORC = FileFormat("orc", "orc")
+ORC = _Orc("orc", "orc")
 TSV = _sheet("tsv", "\t")
 CSV = _sheet("csv", ",")
 LINES = FileFormat("lines", "text", {"lineSep": "\n"})
