@@ -158,6 +158,10 @@ PUBLISHING = Statement(
 )
 
 _LINKED_TO = {"provider": "1", "cost": "cost_event_id"}
+_COST_OF_KEPT_EVENTS = """cost
+    JOIN (SELECT domain, event_id, kept_id FROM kept_events
+          UNION ALL SELECT 'Measurement', measurement_id, kept_id FROM kept_measurements)
+      ON domain = cost_domain_id AND event_id = cost_event_id"""
 
 
 def _fresh_links(table: str, built: str) -> str:
@@ -169,10 +173,8 @@ def _kept_links(table: str) -> str:
     if table == "provider":
         return f"SELECT kept_id, 1 FROM {_with_kept_id(table)}"
     if table == "cost":
-        return """SELECT row_number() OVER (ORDER BY cost_domain_id, kept_id), kept_id FROM cost
-            JOIN (SELECT domain, event_id, kept_id FROM kept_events
-                  UNION ALL SELECT 'Measurement', measurement_id, kept_id FROM kept_measurements)
-              ON domain = cost_domain_id AND event_id = cost_event_id"""
+        return f"""SELECT row_number() OVER (ORDER BY cost_domain_id, kept_id), kept_id
+            FROM {_COST_OF_KEPT_EVENTS}"""
     if table in ("observation_period", "condition_occurrence"):
         own_id, rows = "row_number() OVER (ORDER BY kept_id)", table
     elif table == "note":
@@ -200,6 +202,46 @@ TARGET_RELOAD = Statement(
     **cdm.TABLES,
 )
 
+_RENUMBERED = {
+    "observation_period": """SELECT observation_period.* REPLACE (
+            row_number() OVER (ORDER BY kept_id) AS observation_period_id, kept_id AS person_id)
+        FROM observation_period JOIN kept_persons USING (person_id)""",
+    "cost": f"""SELECT cost.* REPLACE (kept_id AS cost_event_id,
+            row_number() OVER (ORDER BY cost_domain_id, kept_id, cost.cost_id) AS cost_id)
+        FROM {_COST_OF_KEPT_EVENTS}""",
+}
+
+
+def _drifted(table: str) -> str:
+    """Each id that differs, whether the warehouse and the target have it, and what has changed."""
+    own_id = f"{table}_id"
+    if table not in _RENUMBERED:
+        return f"""SELECT id, true, false, NULL FROM ({_ids_after_catching_up(table)}) stored(id)
+            ANTI JOIN old_{table} ON id = {own_id}"""
+    return f"""SELECT id, loaded IS NOT NULL, sent IS NOT NULL, array_to_string(list_sort([
+            name FOR name IN json_keys(loaded)
+            IF (loaded ->> name) IS DISTINCT FROM (sent ->> name)]), ',')
+        FROM (SELECT {own_id} AS id, to_json(new) AS loaded FROM ({_RENUMBERED[table]}) new)
+        FULL JOIN (SELECT {own_id} AS id, to_json(old) AS sent FROM old_{table} old) USING (id)
+        WHERE loaded IS DISTINCT FROM sent"""
+
+
+TARGET_DRIFT = Statement(
+    union_all(
+        f"""SELECT '{table}' AS table_name, row_id,
+            CASE WHEN NOT is_sent THEN 'missing' WHEN is_loaded THEN 'changed' ELSE 'surplus' END
+                AS difference,
+            is_loaded::BIGINT AS expected_rows, is_sent::BIGINT AS found_rows,
+            if(is_loaded AND is_sent, changed::VARCHAR, NULL) AS changed_columns
+        FROM ({_drifted(table)}) drifted(row_id, is_loaded, is_sent, changed)"""
+        for table in cdm.TABLES
+    ),
+    old_coded_conditions=of_history(cdm.CONDITION_OCCURRENCE_WITH_CODE),
+    **_HISTORY,
+    **_KEPT,
+    **cdm.TABLES,
+)
+
 _DAY_AND_CONCEPT = {
     "person": ("NULL::INTEGER", "NULL::DATE"),
     "visit_occurrence": ("visit_concept_id", "visit_start_date"),
