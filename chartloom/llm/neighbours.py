@@ -5,10 +5,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from chartloom.operators.hot_keys import expected_bytes
 from chartloom.runtime.scratch import materialize
 from chartloom.runtime.session import shuffle_partitions
 
-CHUNKS_PER_PARTITION = 16
+# Chunks have random sizes. So many of them make partitions that typically differ by an eighth.
+CHUNKS_PER_PARTITION = 64
+# A table too large for the session's shuffle partitions gets one for so many of its stored bytes.
+BYTES_PER_PARTITION = 32 << 20
+# The bounds of all chunks reach every task, so many partitions share this many chunks.
+MAX_CHUNKS = 1 << 20
+MAX_PARTITIONS = 1 << 18
 
 CHUNK, PLACE, IS_GUEST = "_chunk", "_place", "_is_guest"
 
@@ -28,12 +35,14 @@ def in_chunks(rows: DataFrame, order: Column) -> DataFrame:
 
     Nulls sort first, and no rows give none. Rows that tie in ``order`` share a chunk, in any order,
     so it should tell different rows apart. The chunks' first keys are drawn by hash, at most twice
-    ``CHUNKS_PER_PARTITION`` for each partition. They reach the tasks as data, not within the plan.
+    ``MAX_CHUNKS``, and reach the tasks as data, not within the plan. Chunks are dealt to the
+    partitions in turn, so each gets as many, and a stretch of long rows is spread over all.
     """
-    partitions, key = shuffle_partitions(rows.sparkSession), F.col("_key")
+    n_rows, key = rows.count(), F.col("_key")
+    partitions = _partitions_for(rows, n_rows)
     keyed = rows.withColumn("_key", F.struct(order))
-    wanted = partitions * CHUNKS_PER_PARTITION
-    drawn = keyed.select(key).where(F.pmod(F.xxhash64(key), rows.count() // wanted + 1) == 0)
+    wanted = min(partitions * CHUNKS_PER_PARTITION, MAX_CHUNKS)
+    drawn = keyed.select(key).where(F.pmod(F.xxhash64(key), n_rows // wanted + 1) == 0)
     firsts = drawn.distinct().limit(2 * wanted).union(keyed.agg(F.min(key)))
     listed = materialize(firsts.agg(F.sort_array(F.collect_set(key)).alias("firsts")))
 
@@ -49,7 +58,13 @@ def in_chunks(rows: DataFrame, order: Column) -> DataFrame:
         keyed.withColumn(IS_GUEST, roles)
         .withColumn(IS_GUEST, F.explode_outer(IS_GUEST))
         .withColumn(CHUNK, F.pmod(chunk - F.col(IS_GUEST).cast("int"), n_chunks))
-        .repartition(partitions, CHUNK)
+        .repartitionById(partitions, chunk)
         .withColumn(PLACE, F.row_number().over(Window.partitionBy(CHUNK).orderBy(IS_GUEST, key)))
         .drop("_key")
     )
+
+
+def _partitions_for(rows: DataFrame, n_rows: int) -> int:
+    """Spark takes a table of unknown size to be huge, so the count of rows limits this too."""
+    by_size = min(expected_bytes(rows) // BYTES_PER_PARTITION, n_rows // CHUNKS_PER_PARTITION)
+    return max(min(by_size, MAX_PARTITIONS), shuffle_partitions(rows.sparkSession))

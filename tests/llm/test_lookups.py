@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from chartloom.llm.bitmaps import sparse_lookup
-from chartloom.llm.neighbours import with_next
+from chartloom.llm.neighbours import in_chunks, with_next
 from tests.support import executed_plan
 
 
@@ -23,7 +23,28 @@ def test_no_keys_stand_in_the_plan_and_repeated_rows_all_stay(spark):
     assert sum(row.key == row.next for row in following.collect()) == 2_000
     assert following.count() == 3_000
     plan = executed_plan(following)
-    assert plan.count("Exchange hashpartitioning") == 1 and not re.search(r"\b\d{13}\b", plan)
+    assert len(re.findall(r"Exchange \w+\(", plan)) == 1 and not re.search(r"\b\d{13}\b", plan)
+
+
+def partition_sizes(rows) -> list[int]:
+    chunked = in_chunks(rows, F.col("id")).select(F.spark_partition_id().alias("partition"))
+    return [size for _, size in chunked.groupBy("partition").count().collect()]
+
+
+def test_no_partition_gets_half_more_than_its_share(spark, configure):
+    configure({"spark.sql.shuffle.partitions": "50"})
+    sizes = partition_sizes(spark.range(200_000))
+    assert len(sizes) == 50 and max(sizes) < 1.5 * sum(sizes) / 50
+
+
+def test_partitions_grow_with_the_table_while_the_bounds_stay_few(spark, monkeypatch):
+    monkeypatch.setattr("chartloom.llm.neighbours.BYTES_PER_PARTITION", 8_000)
+    monkeypatch.setattr("chartloom.llm.neighbours.MAX_CHUNKS", 200)
+    for size in (20_000, 40_000):
+        sizes = partition_sizes(spark.range(size))
+        assert len(sizes) == size // 1_000 and sum(sizes) - size <= 2 * 200 + 1
+    following = with_next(spark.range(size), F.col("id"), "id", "next")
+    assert sorted(following.collect()) == [(n, (n + 1) % size) for n in range(size)]
 
 
 @pytest.mark.parametrize("max_bits", [1 << 28, 64])
