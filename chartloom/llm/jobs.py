@@ -12,7 +12,7 @@ from chartloom.llm.decontamination import contamination
 from chartloom.llm.fingerprints import text_fingerprints
 from chartloom.llm.html_text import extract_text
 from chartloom.llm.language import fit_languages, identify_languages
-from chartloom.llm.licenses import find_licenses
+from chartloom.llm.licenses import find_licenses, read_templates, standard_templates
 from chartloom.llm.markov import fit_randomness
 from chartloom.llm.packing import pack_documents
 from chartloom.llm.periodic_runs import find_runs
@@ -181,13 +181,19 @@ def run_report(documents: DataFrame) -> DataFrame:
     )
 
 
-def license_labels(spark: SparkSession, source: str) -> DataFrame:
-    """Where each document names a license, and the labels of those and of the notices it holds."""
+def license_labels(spark: SparkSession, source: str, template_dir: str | None = None) -> DataFrame:
+    """Where each document names a license, and the labels of those and of the notices it holds.
+
+    The files of ``template_dir`` are searched for beside the standard notices.
+    """
+    templates = standard_templates(spark)
+    if template_dir is not None:
+        templates = templates.unionByName(read_templates(spark, template_dir))
 
     def listed(labels: Column) -> Column:
         return F.array_join(F.sort_array(F.array_distinct(labels)), ",")
 
-    return find_licenses(read_table(spark, source, "documents")).select(
+    return find_licenses(read_table(spark, source, "documents"), templates).select(
         "doc_id",
         "n_words",
         F.size("mentions").cast("bigint").alias("n_base"),

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from chartloom.functions.amounts import or_zero
 from chartloom.llm.bitmaps import likely_matches
-from chartloom.llm.expressions import text_or_empty
+from chartloom.llm.expressions import let, text_or_empty
 from chartloom.llm.license_notices import NOTICES, PHRASES
 from chartloom.operators.frames import literal_rows
 from chartloom.operators.hot_keys import split_lookup
@@ -48,6 +48,15 @@ def standard_templates(spark: SparkSession) -> DataFrame:
     return literal_rows(spark, rows, "label string, text string")
 
 
+def read_templates(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``text`` of each file in a folder, such as one of whole licenses, and as its ``label``
+    the file's name in lower case, without ``.txt``.
+    """
+    name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
+    label = F.regexp_replace(F.lower(name), r"\.txt\z", "").alias("label")
+    return spark.read.text(folder, wholetext=True).select(label, F.col("value").alias("text"))
+
+
 def find_licenses(
     documents: DataFrame,
     templates: DataFrame | None = None,
@@ -216,12 +225,14 @@ def _verified(candidates: DataFrame, blocks: DataFrame, templates: DataFrame) ->
     """The ``notices`` of each ``row`` that has any."""
     pairs = materialize(candidates.join(blocks, _BLOCK))
     shared = F.size(F.array_intersect("tokens", "wanted"))
-    places = F.filter("uses", lambda use: F.array_contains("wanted", use["rank"]))["position"]
-    notice = F.struct(
-        F.array_min(places).alias("start"),
-        (F.array_max(places) + len(_TOKEN)).alias("end"),
-        "label",
-        (shared / F.size("wanted")).alias("containment"),
+    notice = let(
+        _shared_span(F.col("uses"), F.col("wanted")),
+        lambda span: F.struct(
+            span["first"].alias("start"),
+            (span["last"] + len(_TOKEN)).alias("end"),
+            "label",
+            (shared / F.size("wanted")).alias("containment"),
+        ),
     )
     return (
         split_lookup(pairs, templates.drop("stride"), ["template"], "inner", keys_like=pairs)
@@ -229,3 +240,25 @@ def _verified(candidates: DataFrame, blocks: DataFrame, templates: DataFrame) ->
         .groupBy("row")
         .agg(F.sort_array(F.collect_set(notice)).alias("notices"))
     )
+
+
+def _shared_span(uses: Column, wanted: Column) -> Column:
+    """The ``first`` and ``last`` position of the ``uses`` whose rank is ``wanted``.
+
+    Searching a whole license for each use would take the square of its length. Instead each wanted
+    rank is sorted in before its uses, as a use without a position, and one pass goes over them.
+    """
+
+    def extend(span: Column, use: Column) -> Column:
+        rank, position = use["rank"], use["position"]
+        widened = F.struct(
+            rank.alias("rank"),
+            F.least(span["first"], position).alias("first"),
+            F.greatest(span["last"], position).alias("last"),
+        )
+        return F.when(position.isNull() | (rank == span["rank"]), widened).otherwise(span)
+
+    nowhere = F.lit(None).cast("int").alias("position")
+    leads = F.transform(wanted, lambda rank: F.struct(rank.alias("rank"), nowhere))
+    no_span = F.lit(None).cast("struct<rank bigint, first int, last int>")
+    return F.aggregate(F.sort_array(F.concat(leads, uses)), no_span, extend)

@@ -10,6 +10,7 @@ import duckdb
 import pytest
 
 from chartloom.llm import licenses
+from chartloom.llm.__main__ import main
 from chartloom.llm.jobs import license_labels
 from chartloom.llm.license_notices import NOTICES
 from chartloom.llm.licenses import find_licenses
@@ -88,6 +89,34 @@ def test_mentions_and_edited_notices(spark, corpus_of):
     assert [row[1:] for row in sorted(found.collect())] == list(texts.values())
 
 
+def test_a_whole_license_is_located_in_long_texts(spark):
+    random, words = Random(3), [f"w{n}" for n in range(300)]
+    # A license made up for the test, as long as the longest real ones.
+    template, texts = random.choices(words, k=6000), []
+    for kept in (1.0, 0.93, 0.85):
+        copy = [word for word in template if random.random() < kept]
+        texts.append(random.choices(words, k=7000) + copy + random.choices(words, k=5000))
+    templates = spark.createDataFrame([("long", " ".join(template))], TEMPLATES)
+    found = find_licenses(documents(spark, map(" ".join, texts)), templates)
+    expected = [plain_notices(text, [("long", template)], Fraction("0.8")) for text in texts]
+    assert by_id(found, "notices") == expected
+    assert list(map(bool, expected)) == [True, True, False]
+
+
+def test_a_folder_of_templates_adds_its_labels(spark, corpus_of, tmp_path):
+    # Licenses made up for the test.
+    files = {"Own-1.0+.TXT": "Copy this\r\nfreely on Sundays", "house rules": "Ask before you copy"}
+    (tmp_path / "templates").mkdir()
+    for name, text in {**files, "empty.txt": ""}.items():
+        (tmp_path / "templates" / name).write_text(text)
+    texts = ["copy this freely on sundays", "All rights reserved: ask before you copy!", "copy"]
+    source, target = corpus_of(documents=list(enumerate(texts))), str(tmp_path / "labels")
+    folders = ["--source", source, "--target", target, "--templates", str(tmp_path / "templates")]
+    main(["license_labels", *folders])
+    found = by_id(spark.read.parquet(target), "labels")
+    assert found == ["own-1.0+", "all-rights-reserved,house rules", ""]
+
+
 def test_a_sample_matches_its_statement(spark, sample_source):
     with duckdb.connect() as session:
         session.execute(f"CREATE VIEW documents AS FROM '{sample_source}/documents.parquet'")
