@@ -68,6 +68,18 @@ class IdMap:
             self.assign(warehouse, keys.select(*self.key))
         return warehouse.read(self.name)
 
+    def add(self, warehouse: Warehouse, entries: DataFrame) -> int:
+        """Store and count entries that come with ids. No key or id of theirs may be in use."""
+        added, highest = entries.agg(F.count("*"), F.max(self.id_column)).first()
+        if added:
+            layout = self._bucketed_for(warehouse, entries)
+            with warehouse.transaction(unless_changed=[self.name]) as changes:
+                if warehouse.folders(self.name):
+                    highest = max(highest, int(warehouse.labels()[self._highest_label]))
+                changes.append(self.name, entries.select(*self.key, self.id_column), layout)
+                changes.label(self._highest_label, str(highest))
+        return added
+
     def recall(self, warehouse: Warehouse, rows: DataFrame) -> DataFrame:
         """Those of ``rows`` whose key has a stored id, with that id. The map is not changed."""
         if warehouse.buckets(self.name):
