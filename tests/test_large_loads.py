@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from chartloom.cdm.conversion import Conversion
 from chartloom.mapping.routing import Router
-from chartloom.operators import repeats
+from chartloom.operators import hot_keys, repeats
+from chartloom.sources import buckets
 from chartloom.sources.extract import Extract
 from chartloom.sources.records import line_key_hash, typed_lines
 from tests.support import executed_plan, rows_of
@@ -15,6 +16,12 @@ from tests.support import executed_plan, rows_of
 pytestmark = pytest.mark.usefixtures("as_if_large")
 
 
+@pytest.fixture
+def untuned(configure):
+    """As in a session with Spark's defaults, which sorts both sides of every large join."""
+    configure({"spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "0"})
+
+
 def test_only_lines_whose_key_repeats_in_any_spelling_are_left_to_shuffle(spark, source_of):
     spellings = [
         {},
@@ -50,3 +57,29 @@ def test_events_below_the_high_water_are_dropped_before_any_shuffle(
     below = [plan[place + 1] for place, line in enumerate(plan) if "> 987654" in line]
     assert any("_salt" in line for line in plan)
     assert below and all(re.search(r"- Relation ", line) for line in below)
+
+
+def test_events_meet_their_visits_and_persons_unsorted(odd_extract, warehouse, untuned):
+    rows = Conversion.for_tables(odd_extract, warehouse, ["drug_exposure"]).rows("drug_exposure")
+    joins = re.findall(r"(\w+Join) \[[^\]]*\bpt#", executed_plan(rows))
+    assert joins == ["ShuffledHashJoin"] * 2
+
+
+@pytest.mark.parametrize(("limit", "join"), [(1 << 20, "ShuffledHashJoin"), (1, "SortMergeJoin")])
+def test_only_buckets_that_fit_a_task_are_hashed(
+    spark, warehouse, untuned, monkeypatch, limit, join
+):
+    monkeypatch.setattr(buckets, "MAX_HASHED_BUCKET_BYTES", limit)
+    layout = buckets.BucketedParquet(key=("id",), buckets=8)
+    stored = warehouse.replace("doubles", spark.range(99).selectExpr("id", "id * 2 twice"), layout)
+    folders = warehouse.folders("doubles")
+    with layout.joined(spark.range(98, 100), folders, stored.schema, "left") as joined:
+        assert rows_of(joined) == {(98, 196): 1, (99, None): 1}
+        assert join in executed_plan(joined)
+
+
+def test_tasks_grow_with_the_files_and_need_a_known_size(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(hot_keys, "BYTES_PER_TASK", 10_000)
+    few, many = (warehouse.replace("ids", spark.range(rows)) for rows in (50_000, 500_000))
+    assert hot_keys.tasks_for(many) > 8 * hot_keys.tasks_for(few)
+    assert hot_keys.tasks_for(many, spark.createDataFrame([(1,)], "id bigint")) is None
