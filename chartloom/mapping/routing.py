@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from chartloom.functions.parsing import as_integer
 from chartloom.mapping.code_maps import CONCEPT_PAIR, CodeMaps
 from chartloom.model import concepts
-from chartloom.operators.hot_keys import hot_values
+from chartloom.operators.frames import in_tasks
+from chartloom.operators.hot_keys import hot_values, tasks_for
 from chartloom.operators.joins import lookup
 from chartloom.sources.extract import Extract
 from chartloom.sources.records import DRUG_FEE_CLASS, LINE_KEY, MATERIAL_FEE_CLASS, complete, has
@@ -134,7 +135,7 @@ class Router:
             unshuffled = self._lone_events(self.route(lone, domains))
             return unshuffled.union(self._collapsed_events(routed))
         if not hot_values(lines, F.xxhash64(*LINE_KEY), most=1):
-            routed = routed.repartition(*LINE_KEY, "domain")
+            routed = in_tasks(routed, tasks_for(lines), *LINE_KEY, "domain")
         return self._collapsed_events(routed)
 
     def _lone_events(self, routed: DataFrame) -> DataFrame:

@@ -53,6 +53,11 @@ def repeat_rows(rows: DataFrame, times: str) -> DataFrame:
     return blocks.withColumn(times, each).drop(times)
 
 
+def in_tasks(rows: DataFrame, tasks: int | None, *key: str) -> DataFrame:
+    """Partition by ``key`` into so many ``tasks``, or into as many as Spark chooses."""
+    return rows.repartition(tasks, *key) if tasks else rows.repartition(*key)
+
+
 def over_all_cores(rows: DataFrame, *key: str) -> DataFrame:
     """Partition by ``key`` for a step that multiplies its rows many times over.
 

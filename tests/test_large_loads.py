@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from chartloom.cdm.conversion import Conversion
+from chartloom.mapping.jobs import line_domain_events
 from chartloom.mapping.routing import Router
 from chartloom.operators import hot_keys, repeats
 from chartloom.sources import buckets
@@ -83,3 +84,15 @@ def test_tasks_grow_with_the_files_and_need_a_known_size(spark, warehouse, monke
     few, many = (warehouse.replace("ids", spark.range(rows)) for rows in (50_000, 500_000))
     assert hot_keys.tasks_for(many) > 8 * hot_keys.tasks_for(few)
     assert hot_keys.tasks_for(many, spark.createDataFrame([(1,)], "id bigint")) is None
+
+
+def test_more_lines_are_routed_in_more_tasks_of_the_same_size(spark, source_of, monkeypatch):
+    monkeypatch.setattr(hot_keys, "BYTES_PER_TASK", 10_000)
+
+    def largest_task(lines: int) -> int:
+        drugs = [{"order_no": str(n), "fee_class": "3"} for n in range(lines)]
+        events = line_domain_events(spark, source_of(charge_lines=drugs))
+        (tasks,) = re.findall(r"Exchange \w+\(pt.* (\d+)\), REPARTITION", executed_plan(events))
+        return lines // int(tasks)
+
+    assert largest_task(20_000) < 1.5 * largest_task(5_000)
