@@ -57,13 +57,19 @@ def lines_in_units(extract: Extract) -> DataFrame:
     return materialize(billed_on(outpatient, "svc_date").union(billed_on(in_stays, "admit_date")))
 
 
-def allocate(lines: DataFrame, totals: DataFrame) -> DataFrame:
+def allocate(
+    lines: DataFrame, totals: DataFrame, onto: DataFrame | None = None, tasks: int | None = None
+) -> DataFrame:
     """Add each line's charge and payments, in whole won.
 
     What the insurer is charged counts as paid; the patient's part counts as far as the patient
     paid the unit's bill. Amounts are null without a receipt, or if the class's lines sum to 0.
     Sums are aggregated and joined back, not taken over a window, as one stay can be very large.
+
+    The amounts go ``onto`` other rows, if those are made from some of the lines; shares are still
+    those among all ``lines``. ``tasks`` is that of ``split_lookup``.
     """
+    rows = lines if onto is None else onto
     class_totals = (
         lines.groupBy(*COVERAGE_CLASS)
         .agg(F.sum("amount").alias("class_amount"))
@@ -83,8 +89,8 @@ def allocate(lines: DataFrame, totals: DataFrame) -> DataFrame:
         "paid_by_payer": (0.0, share * payer),
         "paid_by_patient": (own_charge * paid_ratio, None),
     }
-    return split_lookup(lines, class_totals, COVERAGE_CLASS, keys_like=lines).select(
-        *lines.columns,
+    return split_lookup(rows, class_totals, COVERAGE_CLASS, keys_like=lines, tasks=tasks).select(
+        *rows.columns,
         *(
             F.round(F.when(F.col("non_covered"), own).otherwise(covered)).alias(name)
             for name, (own, covered) in formulas.items()

@@ -11,7 +11,7 @@ from chartloom.billing.allocation import allocate, unit_totals
 from chartloom.cdm.ids import EVENT_IDS
 from chartloom.model import concepts
 from chartloom.operators.frames import union_all
-from chartloom.operators.hot_keys import split_lookup
+from chartloom.operators.hot_keys import split_lookup, tasks_for
 from chartloom.sources.extract import CARE_SETTINGS
 from chartloom.sources.records import LINE_KEY
 
@@ -45,9 +45,11 @@ def costs(
     )
     label = F.when(F.col("non_covered"), NON_COVERED_LABEL).otherwise(COVERED_LABEL)
     charged = lines.where(F.col("amount") != 0)
+    tasks = tasks_for(*events.values())
+    rows = split_lookup(charged, first_events, LINE_KEY, "inner", keys_like=lines, tasks=tasks)
     if receipts is not None:
-        charged = allocate(charged, unit_totals(receipts))
-    return split_lookup(charged, first_events, LINE_KEY, "inner", keys_like=lines).withColumns(
+        rows = allocate(charged, unit_totals(receipts), rows, tasks_for(lines, receipts))
+    return rows.withColumns(
         {
             "cost_type_concept_id": F.lit(concepts.EHR_RECORD),
             "currency_concept_id": F.lit(concepts.KOREAN_WON),

@@ -49,9 +49,7 @@ class Links:
     def _lookup(
         self, rows: DataFrame, ids: DataFrame, on: list[str], how: str, keys_like: DataFrame | None
     ) -> DataFrame:
-        # Only ids spread a hot key evenly enough to do without Spark's own splitting of skew.
-        is_even = self.row_id is not None and keys_like is not None
-        tasks = tasks_for(ids) if is_even and not is_small(keys_like) else None
+        tasks = None if keys_like is None or is_small(keys_like) else tasks_for(ids)
         return split_lookup(
             rows, ids, on, how, keys_like=keys_like, row_id=self.row_id, tasks=tasks
         )

@@ -93,6 +93,8 @@ def split_lookup(
     if keys_like is None or not (hot := hot_values(keys_like, key)):
         return lookup(rows, table, on, how, tasks)
 
+    # A hot key may lie in few input partitions, so Spark must stay free to split those further.
+    tasks = tasks if row_id else None
     # The hot keys share about as many salts as there are partitions, each by its size.
     rows_per_salt = sum(hot.values()) / (tasks or shuffle_partitions(rows.sparkSession))
     shares = ", ".join(f"{hash_}L, {math.ceil(n / rows_per_salt)}" for hash_, n in hot.items())

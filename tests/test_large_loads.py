@@ -5,14 +5,16 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from chartloom.cdm import sql as cdm_sql
 from chartloom.cdm.conversion import Conversion
+from chartloom.cdm.jobs import cdm_cost
 from chartloom.mapping.jobs import line_domain_events
 from chartloom.mapping.routing import Router
 from chartloom.operators import hot_keys, repeats
 from chartloom.sources import buckets
 from chartloom.sources.extract import Extract
 from chartloom.sources.records import line_key_hash, typed_lines
-from tests.support import executed_plan, rows_of
+from tests.support import assert_matches_sql, executed_plan, rows_of
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
 
@@ -96,3 +98,16 @@ def test_more_lines_are_routed_in_more_tasks_of_the_same_size(spark, source_of,
         return lines // int(tasks)
 
     assert largest_task(20_000) < 1.5 * largest_task(5_000)
+
+
+def test_lines_meet_events_and_bills_in_tasks_that_spark_does_not_merge(
+    odd_extract, warehouse, untuned
+):
+    plan = executed_plan(Conversion.for_tables(odd_extract, warehouse, ["cost"]).rows("cost"))
+    for last_key in ("order_no", "non_covered"):
+        assert re.search(rf"ShuffledHashJoin \[[^\]]*{last_key}#\d+\]", plan)
+        assert len(re.findall(rf"{last_key}#\d+, \d+\), REPARTITION_BY_NUM", plan)) == 2
+
+
+def test_costs_of_large_tables_are_those_of_the_sql(spark, odd_source):
+    assert_matches_sql(cdm_cost(spark, odd_source), odd_source, cdm_sql.COST)
