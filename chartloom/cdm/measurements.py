@@ -16,8 +16,16 @@ from chartloom.model.tables import EVENT_TABLES, MEASUREMENT
 from chartloom.operators.frames import union_all
 from chartloom.operators.hot_keys import split_lookup
 from chartloom.operators.joins import lookup
+from chartloom.operators.repeats import split_by_repeats
 from chartloom.sources.extract import INPATIENT, LAB_SLOTS
-from chartloom.sources.records import LAB_RUN_KEY, has, lab_items, lab_values, typed_lab_runs
+from chartloom.sources.records import (
+    LAB_RUN_KEY,
+    has,
+    lab_items,
+    lab_run_key_hash,
+    lab_values,
+    typed_lab_runs,
+)
 
 # The src under which device readings are numbered, next to charged tests from OP and IP.
 DEVICE_READING = "LAB"
@@ -35,17 +43,21 @@ def reading_as_number(value: str) -> Column:
 def first_readings(lab_results: DataFrame) -> DataFrame:
     """One ``value`` per run key and slot. If a run was repeated, the first value counts.
 
-    Runs are merged while they are one row each; only then do their slots multiply them.
+    Runs are merged while they are one row each; only then do their slots multiply them. A run
+    that was not repeated has nothing to merge, and is not shuffled.
     """
     values = (f"trim(slots[{slot - 1}])" for slot in LAB_SLOTS)
     firsts = (f"min(IF({v} <> '', struct(entered_at, {v} AS value), NULL)).value" for v in values)
-    merged = (
-        typed_lab_runs(lab_results)
-        .where(has(*LAB_RUN_KEY))
-        .groupBy(*LAB_RUN_KEY)
-        .agg(F.expr(f"array({', '.join(firsts)})").alias("slots"))
-    )
-    return lab_values(merged).drop("raw_value")
+
+    def keyed(runs: DataFrame) -> DataFrame:
+        return typed_lab_runs(runs).where(has(*LAB_RUN_KEY))
+
+    lone, others = split_by_repeats(lab_results, lab_run_key_hash())
+    slots = F.expr(f"array({', '.join(firsts)})").alias("slots")
+    readings = lab_values(keyed(others).groupBy(*LAB_RUN_KEY).agg(slots))
+    if lone is not None:
+        readings = lab_values(keyed(lone).select(*LAB_RUN_KEY, "slots")).union(readings)
+    return readings.drop("raw_value")
 
 
 def describe_readings(readings: DataFrame, lab_devices: DataFrame, maps: CodeMaps) -> DataFrame:

@@ -8,13 +8,14 @@ from pyspark.sql import functions as F
 from chartloom.cdm import sql as cdm_sql
 from chartloom.cdm.conversion import Conversion
 from chartloom.cdm.jobs import cdm_cost
+from chartloom.cdm.measurements import first_readings
 from chartloom.mapping.jobs import line_domain_events
 from chartloom.mapping.routing import Router
 from chartloom.operators import hot_keys, repeats
 from chartloom.sources import buckets
 from chartloom.sources.extract import Extract
 from chartloom.sources.records import line_key_hash, typed_lines
-from tests.support import assert_matches_sql, executed_plan, rows_of
+from tests.support import LATE, assert_matches_sql, executed_plan, rows_of
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
 
@@ -111,3 +112,16 @@ def test_lines_meet_events_and_bills_in_tasks_that_spark_does_not_merge(
 
 def test_costs_of_large_tables_are_those_of_the_sql(spark, odd_source):
     assert_matches_sql(cdm_cost(spark, odd_source), odd_source, cdm_sql.COST)
+
+
+def test_only_repeated_device_runs_are_merged(spark, source_of):
+    runs = [
+        {"lab_id": 1, "item1": " lone ", "item2": " "},
+        {"lab_id": 2, "item1": "first"},
+        {"lab_id": 2, "item1": "again", "item2": "added", "pt": " A", "entered_at": LATE},
+    ]
+    readings = first_readings(Extract.at(spark, source_of(lab_results=runs))["lab_results"])
+    expected = [(1, "Item1", "lone"), (2, "Item1", "first"), (2, "Item2", "added")]
+    assert rows_of(readings, "lab_id", "item_no", "value") == dict.fromkeys(expected, 1)
+    unshuffled, shuffled = executed_plan(readings).split("Exchange hashpartitioning(pt")
+    assert "LeftAnti" in unshuffled and "LeftSemi" in shuffled
