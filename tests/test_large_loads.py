@@ -5,6 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from chartloom.analytics.counts import family_counts
 from chartloom.cdm import sql as cdm_sql
 from chartloom.cdm.conversion import Conversion
 from chartloom.cdm.jobs import cdm_cost
@@ -125,3 +126,12 @@ def test_only_repeated_device_runs_are_merged(spark, source_of):
     assert rows_of(readings, "lab_id", "item_no", "value") == dict.fromkeys(expected, 1)
     unshuffled, shuffled = executed_plan(readings).split("Exchange hashpartitioning(pt")
     assert "LeftAnti" in unshuffled and "LeftSemi" in shuffled
+
+
+def test_the_persons_of_a_family_are_only_held_after_they_are_dealt_out(spark, warehouse):
+    records = spark.range(6).selectExpr("id div 2 person_id", "id % 2 concept_id", "5L count")
+    ancestry = spark.range(1).selectExpr("0L ancestor_concept_id", "1L descendant_concept_id")
+    counts = family_counts(warehouse.replace("records", records), ancestry)
+    assert rows_of(counts) == {(0, 15, 30, 3): 1, (1, 15, 15, 3): 1}
+    _, before_dealing = executed_plan(counts).split("REPARTITION_BY_NUM")
+    assert not re.search(r"Aggregate.*person_id", before_dealing)
