@@ -13,6 +13,7 @@ from chartloom.cdm.measurements import first_readings
 from chartloom.mapping.jobs import line_domain_events
 from chartloom.mapping.routing import Router
 from chartloom.operators import hot_keys, repeats
+from chartloom.plans import in_place
 from chartloom.sources import buckets
 from chartloom.sources.extract import Extract
 from chartloom.sources.records import line_key_hash, typed_lines
@@ -135,3 +136,12 @@ def test_the_persons_of_a_family_are_only_held_after_they_are_dealt_out(spark, w
     assert rows_of(counts) == {(0, 15, 30, 3): 1, (1, 15, 15, 3): 1}
     _, before_dealing = executed_plan(counts).split("REPARTITION_BY_NUM")
     assert not re.search(r"Aggregate.*person_id", before_dealing)
+
+
+def test_line_amounts_are_not_parsed_again_by_filters(odd_extract, warehouse, monkeypatch):
+    plans = []
+    monkeypatch.setattr(in_place, "append_unmatched", lambda *a: plans.append(executed_plan(a[2])))
+    events = Conversion.for_tables(odd_extract, warehouse, ["drug_exposure"]).events
+    in_place.append_line_amounts(warehouse, odd_extract, events)
+    (plan,) = plans
+    assert "RLIKE(amount" in plan and not re.search(r"Filter .*RLIKE\((amount|svc_date)", plan)
