@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from chartloom.analytics.counts import family_counts
+from chartloom.analytics.events import yearly_event_counts
 from chartloom.cdm import sql as cdm_sql
 from chartloom.cdm.conversion import Conversion
 from chartloom.cdm.jobs import cdm_cost
@@ -145,3 +146,9 @@ def test_line_amounts_are_not_parsed_again_by_filters(odd_extract, warehouse, mo
     in_place.append_line_amounts(warehouse, odd_extract, events)
     (plan,) = plans
     assert "RLIKE(amount" in plan and not re.search(r"Filter .*RLIKE\((amount|svc_date)", plan)
+
+
+def test_yearly_counts_meet_the_patients_in_as_many_tasks_as_needed(odd_extract, monkeypatch):
+    monkeypatch.setattr("chartloom.analytics.events.tasks_for", lambda *scans: 13)
+    plan = executed_plan(yearly_event_counts(odd_extract))
+    assert len(re.findall(r"hashpartitioning\(pt#\d+, 13\), REPARTITION_BY_NUM", plan)) == 2
