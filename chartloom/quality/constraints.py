@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from chartloom.functions.amounts import or_zero, total
 from chartloom.model.layout import Layout
 from chartloom.operators.frames import literal_rows, union_all
+from chartloom.operators.hot_keys import is_small
+from chartloom.operators.id_sets import with_unstored_ids
 from chartloom.sources.records import has
 
 Tables = Mapping[str, DataFrame]
@@ -149,7 +151,8 @@ def text_lengths(tables: Tables, layouts: Iterable[Layout]) -> DataFrame:
 def orphans(tables: Tables, keys: Sequence[Constraint]) -> DataFrame:
     """Per foreign key: its non-null values, and the rows and values whose parent is missing.
 
-    References are counted per value before they meet their parent, so no value is hot.
+    References are counted per value before they meet their parent, so no value is hot. Those to a
+    large parent with numbered rows are tested against its bitmap, and only orphans are shuffled.
     """
 
     def references_to(parent: str) -> DataFrame:
@@ -157,21 +160,25 @@ def orphans(tables: Tables, keys: Sequence[Constraint]) -> DataFrame:
             table: {number: key for number, key in found.items() if key.parent_table == parent}
             for table, found in _by_table(keys).items()
         }
-        known = tables[parent].select(F.col(f"{parent}_id").alias("known")).distinct()
+        values = _values(tables, numbered, "{}")
+        ids = tables[parent].select(F.col(f"{parent}_id").alias("value"))
+        if all(("value", "bigint") in side.dtypes for side in (values, ids)) and not is_small(ids):
+            checked = values.groupBy("number").agg(F.count("*").alias("checked"))
+            unknown = with_unstored_ids(values, ids, "value").groupBy("value", "number")
+            return union_all([checked, unknown.agg(F.count("*").alias("orphans")).drop("value")])
         return (
-            _values(tables, numbered, "{}")
-            .groupBy("value", "number")
-            .count()
-            .join(known, F.col("value") == F.col("known"), "left")
-            .select("number", "count", F.col("known").isNull().alias("orphan"))
+            values.groupBy("value", "number")
+            .agg(F.count("*").alias("checked"))
+            .join(ids.toDF("known").distinct(), F.col("value") == F.col("known"), "left")
+            .selectExpr("number", "checked", "IF(known IS NULL, checked, NULL) AS orphans")
         )
 
     return _report(
         keys,
         union_all(map(references_to, dict.fromkeys(key.parent_table for key in keys))),
-        F.sum("count").alias("checked_rows"),
-        F.sum(F.when(F.col("orphan"), F.col("count"))).alias("orphan_rows"),
-        F.count_if("orphan").alias("orphan_values"),
+        F.sum("checked").alias("checked_rows"),
+        F.sum("orphans").alias("orphan_rows"),
+        F.count("orphans").alias("orphan_values"),
     ).drop("number", "length_limit")
 
 
