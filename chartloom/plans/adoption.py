@@ -18,6 +18,7 @@ from chartloom.cdm.ids import ID_MAPS
 from chartloom.functions.parsing import as_date, as_integer, as_text, text_or_empty
 from chartloom.operators.frames import union_all
 from chartloom.operators.id_map import IdMap
+from chartloom.operators.repeats import split_by_repeats
 from chartloom.runtime.filesystem import SharedPath
 from chartloom.runtime.scratch import materialize
 from chartloom.runtime.steps import run_each
@@ -139,17 +140,19 @@ def _merged(warehouse: Warehouse, id_map: IdMap, written: DataFrame) -> DataFram
 def _faults(id_map: IdMap, merged: DataFrame) -> DataFrame:
     """Clashes are counted, never listed, so a key with a mass of ids costs no more than others."""
     readable = merged.where(F.col("unreadable").isNull())
+    # Keys have up to ten columns, so only those whose hash repeats are shuffled whole.
+    _, alike = split_by_repeats(readable, F.xxhash64(*id_map.key))
 
     def reported(fault: str, rows: DataFrame, entry: Column) -> DataFrame:
         columns = (F.lit(id_map.name), F.lit(fault), entry, "count")
         return rows.select(*columns).toDF("id_map", "fault", "entry", "count")
 
-    def repeated(fault: str, columns: Sequence[str]) -> DataFrame:
-        several = readable.groupBy(*columns).count().where(F.col("count") > 1)
+    def repeated(fault: str, entries: DataFrame, columns: Sequence[str]) -> DataFrame:
+        several = entries.groupBy(*columns).count().where(F.col("count") > 1)
         return reported(fault, several, F.to_json(F.struct(*columns)))
 
     return materialize(
         reported("unreadable", merged.dropna(subset="unreadable"), F.col("unreadable"))
-        .union(repeated("key_with_several_ids", id_map.key))
-        .union(repeated("id_with_several_keys", [id_map.id_column]))
+        .union(repeated("key_with_several_ids", alike, id_map.key))
+        .union(repeated("id_with_several_keys", readable, [id_map.id_column]))
     )
