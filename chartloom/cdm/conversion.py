@@ -225,6 +225,14 @@ class Conversion:
         person_ids = PERSON_IDS.extend(warehouse, SHARED_KEYS[PERSON_IDS](self.extract))
         return replace(self, keyed={**self.keyed, PERSON_IDS: person_ids})
 
+    def with_written_keys(self) -> Conversion:
+        """This draft with its patients, doctors and visits found once, not once for each table."""
+        shared = [id_map for id_map in SHARED_KEYS if id_map in self.keyed]
+        steps = {m.name: partial(materialize, self.keyed[m].select(*m.key)) for m in shared}
+        written = run_steps(self.extract.spark, steps)
+        keyed = {id_map: id_map.stand_in(written[id_map.name]) for id_map in shared}
+        return replace(self, keyed={**self.keyed, **keyed}).with_visit_lists()
+
     def with_visit_lists(self) -> Conversion:
         """Write a large visit map down by patient, which spares every linked table a shuffle."""
         if (visits := self.keyed.get(VISIT_IDS)) is None or is_small(visits):

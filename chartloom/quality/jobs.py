@@ -32,7 +32,6 @@ from chartloom.quality.constraints import (
 from chartloom.quality.plausibility import doubtful_dates
 from chartloom.runtime.scratch import materialize, temporary_folder, temporary_tables
 from chartloom.runtime.steps import run_each, run_steps
-from chartloom.sources.extract import Extract
 from chartloom.sources.hospital_tables import open_extract
 from chartloom.sources.records import LAB_RUN_KEY, LINE_KEY, typed_lab_runs, typed_lines
 from chartloom.sources.warehouse import Warehouse
@@ -73,14 +72,13 @@ VOCABULARY_KEYS = (
 
 
 def _from_drafts(
-    extract: Extract, names: Collection[str], reduce: Callable[[Layout, DataFrame], DataFrame]
+    draft: Conversion, names: Collection[str], reduce: Callable[[Layout, DataFrame], DataFrame]
 ) -> dict[str, DataFrame]:
     """Build the tables side by side, each once, and keep what ``reduce`` leaves of them."""
-    conversion = Conversion.draft(extract, id_maps_of(names))
     return run_each(
-        extract.spark,
+        draft.extract.spark,
         names,
-        lambda name: materialize(reduce(CDM_TABLES[name], conversion.rows(name))),
+        lambda name: materialize(reduce(CDM_TABLES[name], draft.rows(name))),
     )
 
 
@@ -104,9 +102,10 @@ def check_not_null(spark: SparkSession, source: str) -> DataFrame:
 
 def check_text_lengths(spark: SparkSession, source: str) -> DataFrame:
     """Find the source texts that are longer than the model allows where a load puts them."""
+    names = ["person", "provider", "visit_occurrence", *EVENT_TABLES]
     reports = _from_drafts(
-        open_extract(spark, source),
-        ["person", "provider", "visit_occurrence", *EVENT_TABLES],
+        Conversion.draft(open_extract(spark, source), id_maps_of(names)),
+        names,
         lambda layout, rows: text_lengths({layout.name: rows}, [layout]),
     )
     return union_all(reports.values())
@@ -116,9 +115,10 @@ def check_foreign_keys(spark: SparkSession, source: str) -> DataFrame:
     """Count the built rows that point to a missing person, visit, provider or concept."""
     extract = open_extract(spark, source)
     key_columns = {key.column_name for key in CLINICAL_KEYS}
+    names = [name for name in CDM_TABLES if name != "cost"]
     tables = _from_drafts(
-        extract,
-        [name for name in CDM_TABLES if name != "cost"],
+        Conversion.draft(extract, id_maps_of(names)).with_written_keys(),
+        names,
         lambda _, rows: rows.select(*(name for name in rows.columns if name in key_columns)),
     )
     tables[CONCEPT.name] = delivered_table(extract, CONCEPT)
