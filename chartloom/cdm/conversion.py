@@ -32,7 +32,7 @@ from chartloom.mapping.code_maps import CodeMaps
 from chartloom.mapping.routing import Router
 from chartloom.model import concepts
 from chartloom.model.tables import EVENT_TABLES
-from chartloom.operators.hot_keys import is_small
+from chartloom.operators.hot_keys import is_small, tasks_for
 from chartloom.operators.id_map import IdMap
 from chartloom.operators.repeats import split_by_repeats
 from chartloom.runtime.scratch import materialize
@@ -175,7 +175,7 @@ class Conversion:
             keyed[id_map] = id_map.extend(warehouse, SHARED_KEYS[id_map](extract))
 
         def number_events(id_map: IdMap, events: DataFrame) -> None:
-            keyed[id_map] = id_map.assign(warehouse, events)
+            keyed[id_map] = id_map.assign(warehouse, events, tasks_for(events))
 
         def route_and_number_events() -> None:
             events = domain_events(extract, maps, _domains_of(id_maps), keys_only)

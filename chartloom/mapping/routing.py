@@ -125,7 +125,7 @@ class Router:
 
         Lines equal in key and code collapse before they fan out: ``line_count`` counts them, and
         ``entry`` is the first entered, raw. One shuffle by key serves collapsing and numbering.
-        Only if some key repeats very often are lines collapsed on the map side, which takes two.
+        Only the lines of a key that repeats very often collapse on the map side, which takes two.
 
         ``lone`` holds further lines, each known to have its key to itself. They are not shuffled,
         and the few ``lines`` that remain are always collapsed on the map side.
@@ -134,9 +134,13 @@ class Router:
         if lone is not None:
             unshuffled = self._lone_events(self.route(lone, domains))
             return unshuffled.union(self._collapsed_events(routed))
-        if not hot_values(lines, F.xxhash64(*LINE_KEY), most=1):
-            routed = in_tasks(routed, tasks_for(lines), *LINE_KEY, "domain")
-        return self._collapsed_events(routed)
+        key_hash = F.xxhash64(*LINE_KEY)
+        hot = hot_values(lines, F.when(has(*LINE_KEY), key_hash)).keys() - {None}
+        ordinary = routed.where(~key_hash.isin(*hot)) if hot else routed
+        events = self._collapsed_events(in_tasks(ordinary, tasks_for(lines), *LINE_KEY, "domain"))
+        if hot:
+            events = events.union(self._collapsed_events(routed.where(key_hash.isin(*hot))))
+        return events
 
     def _lone_events(self, routed: DataFrame) -> DataFrame:
         """A line that has its key to itself numbers its events as its code orders its concepts."""

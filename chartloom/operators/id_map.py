@@ -20,7 +20,7 @@ from chartloom.runtime.session import shuffle_partitions
 from chartloom.sources.buckets import BucketedParquet
 from chartloom.sources.warehouse import Warehouse
 
-# A map gets a bucket for so many bytes, up to the number of shuffle partitions.
+# A map gets a bucket for so many bytes, up to the number of tasks or shuffle partitions.
 BYTES_PER_BUCKET = 1 << 20
 # It is rewritten once it deserves so many times its buckets, or appends have left so many folders.
 MAX_GROWTH = 4
@@ -41,13 +41,14 @@ class IdMap:
     key: tuple[str, ...]
     added_later: Mapping[str, int | str] = field(default_factory=dict, compare=False)
 
-    def assign(self, warehouse: Warehouse, rows: DataFrame) -> DataFrame:
+    def assign(self, warehouse: Warehouse, rows: DataFrame, tasks: int | None = None) -> DataFrame:
         """Return ``rows``, one per key, with their ids, after storing the ids of unseen keys.
 
-        Unseen rows are numbered whole, so they are never joined back to the map.
+        Unseen rows are numbered whole, so they are never joined back to the map. ``tasks`` is how
+        many it takes to hold ``rows``; they are sorted, and the map is bucketed, in up to so many.
         """
         self.upgrade(warehouse)
-        layout = self._bucketed_for(warehouse, rows)
+        layout = self._bucketed_for(warehouse, rows, tasks)
         # Two writers numbering on from the same id would hand it out twice, so the later one fails.
         with warehouse.transaction(unless_changed=[self.name]) as changes:
             known, highest = None, 0
@@ -56,7 +57,7 @@ class IdMap:
                 matched = self._joined(warehouse, rows, "left")
                 known = matched.dropna(subset=self.id_column)
                 rows = matched.where(F.isnull(self.id_column)).drop(self.id_column)
-            fresh = number_rows(rows, self.key, self.id_column, after=highest)
+            fresh = number_rows(rows, self.key, self.id_column, after=highest, tasks=tasks)
             if (added := fresh.count()) or known is None:
                 changes.append(self.name, fresh.select(*self.key, self.id_column), layout)
                 changes.label(self._highest_label, str(highest + added))
@@ -122,11 +123,13 @@ class IdMap:
         with layout.joined(rows, folders, schema, how) as joined:
             return materialize(joined)
 
-    def _bucketed_for(self, warehouse: Warehouse, rows: DataFrame) -> BucketedParquet:
+    def _bucketed_for(
+        self, warehouse: Warehouse, rows: DataFrame, tasks: int | None = None
+    ) -> BucketedParquet:
         """The map's layout, after rewriting a map that has no buckets or too few for ``rows``."""
         stored, buckets = warehouse.find(self.name), warehouse.buckets(self.name)
         size = max(expected_bytes(side) for side in (rows, stored) if side is not None)
-        deserved = min(size // BYTES_PER_BUCKET + 1, shuffle_partitions(warehouse.spark))
+        deserved = min(size // BYTES_PER_BUCKET + 1, tasks or shuffle_partitions(warehouse.spark))
         if deserved < buckets * MAX_GROWTH and len(warehouse.folders(self.name)) < MAX_FOLDERS:
             return BucketedParquet(key=self.key, buckets=buckets)
         layout = BucketedParquet(key=self.key, buckets=max(deserved, buckets))

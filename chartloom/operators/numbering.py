@@ -22,7 +22,10 @@ _ROW_BITS = 33
 
 
 def sorted_chunks(
-    rows: DataFrame, order: Sequence[ColumnOrName], then_by: str | None = None
+    rows: DataFrame,
+    order: Sequence[ColumnOrName],
+    then_by: str | None = None,
+    tasks: int | None = None,
 ) -> DataFrame:
     """``rows`` with a ``POSITION`` that rises along ``order``, frozen in shared storage.
 
@@ -32,11 +35,13 @@ def sorted_chunks(
 
     That sample of ``order`` leaves the executors, so a long text belongs in ``then_by``, with its
     key from ``text_order`` ending ``order``. Ties then stay in one chunk and are sorted there.
+
+    There are as many chunks as ``tasks``, or as Spark chooses.
     """
     spread, within = (["_origin"], []) if then_by is None else ([], [then_by])
     return materialize(
         rows.withColumn("_origin", F.spark_partition_id())
-        .repartitionByRange(*order, *spread)
+        .repartitionByRange(*([tasks] if tasks else []), *order, *spread)
         .drop("_origin")
         .sortWithinPartitions(*order, *within)
         .withColumn(POSITION, F.monotonically_increasing_id())
@@ -53,9 +58,10 @@ def number_rows(
     name: str,
     after: int = 0,
     then_by: str | None = None,
+    tasks: int | None = None,
 ) -> DataFrame:
     """Add the bigint column ``name``, counting from ``after + 1`` without gaps along ``order``."""
-    chunks = sorted_chunks(rows, order, then_by)
+    chunks = sorted_chunks(rows, order, then_by, tasks)
     number = F.col(POSITION).bitwiseAND((1 << _ROW_BITS) - 1) + (after + 1)
     if len(chunks.inputFiles()) > 1:
         sizes = dict(chunks.groupBy(_chunk()).count().collect())
