@@ -149,7 +149,8 @@ class Conversion:
     ) -> Conversion:
         """Store the ids that ``tables`` need, and meanwhile find each line's bill for the costs."""
         id_maps, keys_only = id_maps_of(tables), EVENT_TABLES.keys().isdisjoint(tables)
-        steps = {"ids": partial(cls.with_ids, extract, warehouse, id_maps, maps, keys_only)}
+        with_ids = partial(cls.with_ids, keys_only=keys_only, buckets_on_demand=True)
+        steps = {"ids": partial(with_ids, extract, warehouse, id_maps, maps)}
         if "cost" in tables:
             steps["billing units"] = partial(lines_in_units, extract)
         done = run_steps(extract.spark, steps)
@@ -163,10 +164,12 @@ class Conversion:
         id_maps: Collection[IdMap],
         maps: CodeMaps | None = None,
         keys_only: bool = False,
+        buckets_on_demand: bool = False,
     ) -> Conversion:
         """Extend the warehouse's ``id_maps`` with the extract's unseen keys, and build on them.
 
         ``keys_only`` events are enough for the cost table, but not for their own tables.
+        ``buckets_on_demand`` is that of ``IdMap.assign``, for the maps of events.
         """
         maps = maps or CodeMaps.of(extract)
         keyed: dict[IdMap, DataFrame] = {}
@@ -175,7 +178,7 @@ class Conversion:
             keyed[id_map] = id_map.extend(warehouse, SHARED_KEYS[id_map](extract))
 
         def number_events(id_map: IdMap, events: DataFrame) -> None:
-            keyed[id_map] = id_map.assign(warehouse, events, tasks_for(events))
+            keyed[id_map] = id_map.assign(warehouse, events, tasks_for(events), buckets_on_demand)
 
         def route_and_number_events() -> None:
             events = domain_events(extract, maps, _domains_of(id_maps), keys_only)

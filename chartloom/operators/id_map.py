@@ -18,6 +18,7 @@ from chartloom.operators.numbering import number_rows
 from chartloom.runtime.scratch import materialize, temporary_tables
 from chartloom.runtime.session import shuffle_partitions
 from chartloom.sources.buckets import BucketedParquet
+from chartloom.sources.formats import PARQUET
 from chartloom.sources.warehouse import Warehouse
 
 # A map gets a bucket for so many bytes, up to the number of tasks or shuffle partitions.
@@ -41,11 +42,20 @@ class IdMap:
     key: tuple[str, ...]
     added_later: Mapping[str, int | str] = field(default_factory=dict, compare=False)
 
-    def assign(self, warehouse: Warehouse, rows: DataFrame, tasks: int | None = None) -> DataFrame:
+    def assign(
+        self,
+        warehouse: Warehouse,
+        rows: DataFrame,
+        tasks: int | None = None,
+        buckets_on_demand: bool = False,
+    ) -> DataFrame:
         """Return ``rows``, one per key, with their ids, after storing the ids of unseen keys.
 
         Unseen rows are numbered whole, so they are never joined back to the map. ``tasks`` is how
         many it takes to hold ``rows``; they are sorted, and the map is bucketed, in up to so many.
+
+        With ``buckets_on_demand``, a large new map is stored in key order, which takes no shuffle
+        and a fraction of the room. The first call that has to join it deals it into buckets.
         """
         self.upgrade(warehouse)
         layout = self._bucketed_for(warehouse, rows, tasks)
@@ -57,6 +67,8 @@ class IdMap:
                 matched = self._joined(warehouse, rows, "left")
                 known = matched.dropna(subset=self.id_column)
                 rows = matched.where(F.isnull(self.id_column)).drop(self.id_column)
+            elif buckets_on_demand and layout.buckets > 1:
+                layout = PARQUET
             fresh = number_rows(rows, self.key, self.id_column, after=highest, tasks=tasks)
             if (added := fresh.count()) or known is None:
                 changes.append(self.name, fresh.select(*self.key, self.id_column), layout)
@@ -85,7 +97,8 @@ class IdMap:
         """Those of ``rows`` whose key has a stored id, with that id. The map is not changed."""
         if warehouse.buckets(self.name):
             return self._joined(warehouse, rows, "inner")
-        return join_null_safe(rows, warehouse.read(self.name), self.key, "inner")
+        # Keys in order compress so well that Spark could take a large map for one to broadcast.
+        return join_null_safe(rows, warehouse.read(self.name).hint("merge"), self.key, "inner")
 
     def stand_in(self, rows: DataFrame) -> DataFrame:
         """``rows`` with their key in place of an id, for work that only tells rows apart."""
