@@ -57,6 +57,24 @@ def lines_in_units(extract: Extract) -> DataFrame:
     return materialize(billed_on(outpatient, "svc_date").union(billed_on(in_stays, "admit_date")))
 
 
+def _class_totals(lines: DataFrame, totals: DataFrame) -> DataFrame:
+    """Each class's amount beside its unit's totals. Summing by unit shares the join's shuffle."""
+    classes = (
+        F.struct(
+            F.lit(kind).alias("non_covered"),
+            F.sum(F.when(F.col("non_covered") == kind, F.col("amount"))).alias("class_amount"),
+        )
+        for kind in (False, True)
+    )
+    return (
+        lines.groupBy(*BILLING_UNIT)
+        .agg(F.array(*classes).alias("classes"))
+        .join(totals, list(BILLING_UNIT))
+        .select(*totals.columns, F.inline("classes"))
+        .where(has("class_amount"))
+    )
+
+
 def allocate(
     lines: DataFrame, totals: DataFrame, onto: DataFrame | None = None, tasks: int | None = None
 ) -> DataFrame:
@@ -70,11 +88,7 @@ def allocate(
     those among all ``lines``. ``tasks`` is that of ``split_lookup``.
     """
     rows = lines if onto is None else onto
-    class_totals = (
-        lines.groupBy(*COVERAGE_CLASS)
-        .agg(F.sum("amount").alias("class_amount"))
-        .join(totals, list(BILLING_UNIT))
-    )
+    class_totals = _class_totals(lines, totals)
     payer, patient, paid, non_covered_part = (F.col(n).cast("double") for n in RECEIPT_AMOUNTS)
     share = F.try_divide("amount", "class_amount")
     paid_ratio = F.when(patient == 0, 1.0).otherwise(F.try_divide(paid, patient))

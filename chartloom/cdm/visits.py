@@ -9,7 +9,9 @@ from chartloom.cdm.links import Links
 from chartloom.functions.parsing import non_empty
 from chartloom.mapping.code_maps import ADMIT_FROM, DISCHARGE_TO, CodeMaps
 from chartloom.model import concepts
+from chartloom.operators.dealing import dealt_by
 from chartloom.operators.frames import union_all
+from chartloom.operators.hot_keys import tasks_for
 from chartloom.operators.joins import lookup
 from chartloom.sources.extract import INPATIENT, OUTPATIENT, STAY_HISTORY, comes_from
 from chartloom.sources.records import complete, has, typed_encounters
@@ -57,18 +59,21 @@ def outpatient_days(encounters: DataFrame) -> DataFrame:
     """One visit per patient and day. Its source value lists the kind of every registration.
 
     Registrations are counted per kind first, so the list is put together from a few counts
-    however many rows a day has.
+    however many rows a day has. For a large table, both aggregations share one shuffle.
     """
     folds = [fold(name).alias(name) for name, fold in REGISTRATION_FOLDS.items()]
     kind = F.col("visit_kind")
     repeats = F.repeat(F.concat(F.lit(","), kind), (F.col("registration_count") - 1).cast("int"))
     run = F.when(kind.isNotNull(), F.struct(kind, F.concat(kind, repeats).alias("text")))
     kinds = non_empty(F.array_join(F.sort_array(F.collect_list(run))["text"], ","))
+
+    def per_kind(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*VISIT_DAY, kind).agg(*folds)
+
+    rows, tasks = registrations(encounters), tasks_for(encounters)
+    counted = dealt_by(rows, VISIT_DAY, per_kind, tasks) if tasks else per_kind(rows)
     return (
-        registrations(encounters)
-        .groupBy(*VISIT_DAY, kind)
-        .agg(*folds)
-        .groupBy(*VISIT_DAY)
+        counted.groupBy(*VISIT_DAY)
         .agg(*folds, kinds.alias("visit_source_value"))
         .select(
             *VISIT_DAY,
